@@ -21,8 +21,16 @@ PLAUSIBLE = {
 
 
 def kelvin_to_celsius(kelvin: Column | str) -> Column:
-    """Celsius to two decimals, subtracted in doubles and with halves going away from zero."""
-    return F.round(as_column(kelvin) - ZERO_CELSIUS_IN_KELVIN, 2)
+    """Celsius to two decimals, subtracted in doubles and with halves going away from zero.
+
+    Spark's ``round`` goes through decimal text, which would be a third of the cost of flattening.
+    It is needed only near a half; elsewhere the nearest whole hundredth is the same number.
+    """
+    celsius = as_column(kelvin) - ZERO_CELSIUS_IN_KELVIN
+    hundredths = F.rint(celsius * 100)
+    clear_cut = (F.abs(celsius * 100 - hundredths) < 0.49) & (F.abs(celsius) < 1e9)
+    without_negative_zero = hundredths / 100 + 0.0
+    return F.when(clear_cut, without_negative_zero).otherwise(F.round(celsius, 2))
 
 
 def first_description(weather: Column | str) -> Column:

@@ -4,28 +4,27 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import DAY
 from forecastlake.functions.weather import is_plausible
 from forecastlake.operators.history import current_forecasts
 from forecastlake.session import checkpoint, local_table, materialize
-from forecastlake.sources.datasets import read_table
 
 _TRAITS = ("mean_celsius", "sd_celsius", "mean_wind")
-_PATTERN_SCHEMA = "city_name STRING, pattern INT, loading DOUBLE, variance_share DOUBLE, days BIGINT"
+_PATTERN_SCHEMA = """city_name STRING, pattern INT, loading DOUBLE,
+    variance_share DOUBLE, days BIGINT"""
 
 
-def _current_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = current_forecasts(read_table(spark, data_dir, "forecast_history"))
-    return current.where(is_plausible("temperature_celsius"))
+def _current_temperatures(history: DataFrame) -> DataFrame:
+    return current_forecasts(history).where(is_plausible("temperature_celsius"))
 
 
-def climate_clusters(spark: SparkSession, data_dir: str, kinds: int = 6) -> DataFrame:
+def climate_clusters(history: DataFrame, kinds: int = 6) -> DataFrame:
     """Group cities into six kinds by k-means on their standardized warmth, variability and wind."""
     cities = checkpoint(
-        _current_temperatures(spark, data_dir)
+        _current_temperatures(history)
         .where(is_plausible("wind_speed"))
         .groupBy("city_name")
         .agg(
@@ -47,14 +46,14 @@ def climate_clusters(spark: SparkSession, data_dir: str, kinds: int = 6) -> Data
     return kmeans.fit(points).transform(points).drop("features")
 
 
-def diurnal_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def diurnal_cycle_fit(history: DataFrame) -> DataFrame:
     """Each city's daily temperature cycle as a cosine: its level, swing and warmest UTC hour.
 
     A shifted cosine is a sum of a cosine and a sine, so the fit follows from their covariances.
     """
     covariances = {"cc": "c, c", "cs": "c, s", "ss": "s, s", "ct": "c, t", "st": "s, t"}
     moments = (
-        _current_temperatures(spark, data_dir)
+        _current_temperatures(history)
         .selectExpr("city_name", "temperature_celsius AS t", f"pmod(dt, {DAY}) AS clock")
         .selectExpr(
             "*", f"cos(2 * pi() * clock / {DAY}) AS c", f"sin(2 * pi() * clock / {DAY}) AS s"
@@ -100,7 +99,7 @@ def _daily_anomalies(current: DataFrame) -> DataFrame:
     )
 
 
-def regional_temperature_patterns(spark: SparkSession, data_dir: str, patterns: int = 5) -> DataFrame:
+def regional_temperature_patterns(history: DataFrame, patterns: int = 5) -> DataFrame:
     """The leading patterns by which cities' temperatures rise and fall together.
 
     Each city is its series of daily anomalies, scaled to length 1, with 0 for missing days. The
@@ -108,10 +107,10 @@ def regional_temperature_patterns(spark: SparkSession, data_dir: str, patterns:
     days, which does not grow with the number of cities. A city's ``loading``, from -1 to 1, is its
     correlation with a ``pattern``, and ``variance_share`` is what the pattern explains overall.
     """
-    cities = materialize(_daily_anomalies(_current_temperatures(spark, data_dir)))
+    cities = materialize(_daily_anomalies(_current_temperatures(history)))
     numbers = cities.selectExpr("explode(map_keys(anomalies))").distinct().collect()
     if not numbers:
-        return local_table(spark, [], _PATTERN_SCHEMA)
+        return local_table(history.sparkSession, [], _PATTERN_SCHEMA)
     calendar = f"array({', '.join(f'{day}L' for (day,) in sorted(numbers))})"
     scaled = f"transform({calendar}, day -> sign * coalesce(anomalies[day], 0D) / length)"
     # With every series also negated the mean is zero, so that PCA keeps what all cities share.

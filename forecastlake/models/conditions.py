@@ -2,19 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecastlake.functions.times import lead_days
 from forecastlake.functions.weather import condition, plausible, wet
 from forecastlake.models.backoff import BackoffModel
-from forecastlake.models.holdout import DEFAULT_CUTOFF, fetched_from, settled_before
+from forecastlake.models.holdout import fetched_from, settled_before
 from forecastlake.operators.blocks import overlapping_blocks
-from forecastlake.operators.history import distinct_rows, timed_forecasts
-from forecastlake.operators.outcomes import with_outcome
-from forecastlake.operators.skew import find_busy_keys
+from forecastlake.operators.history import timed_forecasts
+from forecastlake.operators.outcomes import cases_of
+from forecastlake.operators.skew import by_key
+from forecastlake.schemas import LINEAGE_COLUMNS
 from forecastlake.session import materialize
-from forecastlake.sources.datasets import read_table
 
 _RAIN_CONTEXTS = [
     ("condition", "lead_day", "pressure_band"),
@@ -33,14 +32,11 @@ def rain_chances(history: DataFrame, cutoff: date) -> DataFrame:
 
     It is the share of wet outcomes among earlier cases of like description, lead and pressure.
     """
-    described = timed_forecasts(history.where("description IS NOT NULL"))
-    rows = described.withColumns({"lead": lead_days(), "wet": wet()})
-    early = distinct_rows(
-        rows, ["city_name", "dt", "fetched_at", "lead", "wet", "description", "pressure"]
+    described = timed_forecasts(history.where("description IS NOT NULL")).select(
+        "city_name", "dt", "description", "pressure", wet().alias("wet"), *LINEAGE_COLUMNS
     )
-    busy = find_busy_keys(history, "city_name")
     cases = materialize(
-        with_outcome(early, rows, ["dt", "city_name"], "wet", busy).select(
+        cases_of(described, "wet").select(
             "snapshot_name",
             "pos",
             "dt",
@@ -60,42 +56,37 @@ def rain_chances(history: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _with_neighbouring_labels(rows: DataFrame) -> DataFrame:
+    """Each distinct row with the ``label`` of the entry ``before`` and ``after`` it in its list."""
+    entries, in_list = overlapping_blocks(
+        rows.distinct(), "snapshot_name", "pos", length=4_096, behind=1, ahead=1
+    )
+    neighbours = {
+        name: F.when(
+            F.lag("pos", back).over(in_list) == F.col("pos").cast("bigint") - back,
+            F.lag("label", back).over(in_list),
+        )
+        for name, back in (("before", 1), ("after", -1))
+    }
+    return entries.withColumns(neighbours).where("own").drop("block", "own")
+
+
 def imputed_descriptions(history: DataFrame, cutoff: date) -> DataFrame:
     """A ``predicted`` condition for every row without one, and for all fetched from ``cutoff`` on.
 
     Weather changes gradually, so the entries just before and after say most. Temperature and wind
     tell snow from rain and fog from cloud. A row's own description is never used.
     """
-    features = [
-        "fetched_at",
+    features = history.select(
+        *LINEAGE_COLUMNS,
         condition().alias("label"),
         F.expr("int(temperature_celsius < 0) + int(temperature_celsius < 5) AS chill"),
         F.expr("wind_speed < 2 AS calm"),
-    ]
-    entries, in_list = overlapping_blocks(
-        distinct_rows(history, features), "snapshot_name", "pos", length=4_096, behind=1, ahead=1
-    )
-    neighbours = {
-        "before": F.max("label").over(in_list.rangeBetween(-1, -1)),
-        "after": F.max("label").over(in_list.rangeBetween(1, 1)),
-    }
-    rows = materialize(
-        entries.withColumns(neighbours)
-        .where("own")
-        .selectExpr("* EXCEPT (block, own)", "coalesce(before, after) AS adjacent")
     )
+    rows = materialize(by_key(features, ["snapshot_name"], _with_neighbouring_labels))
+    rows = rows.withColumn("adjacent", F.coalesce("before", "after"))
     commonest = F.expr("min_by(label, struct(-examples, label))")
     training = rows.where(F.isnotnull("label") & ~fetched_from(cutoff))
     model = BackoffModel.fit(training, _DESCRIPTION_CONTEXTS, "label", commonest, least_examples=3)
     wanted = rows.where(F.isnull("label") | fetched_from(cutoff))
     return model.predict(wanted, "predicted").select("snapshot_name", "pos", "label", "predicted")
-
-
-def rain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the chance of rain or snow from the warehouse's early forecasts."""
-    return rain_chances(read_table(spark, data_dir, "forecast_history"), DEFAULT_CUTOFF)
-
-
-def impute_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to fill in the warehouse's missing weather descriptions."""
-    return imputed_descriptions(read_table(spark, data_dir, "forecast_history"), DEFAULT_CUTOFF)

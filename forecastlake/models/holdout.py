@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from forecastlake.functions.times import DAY
 
-DEFAULT_CUTOFF = date(2024, 3, 18)
-
 
 def settled_before(cutoff: date) -> Column:
     """Cases for a time before the cutoff. Their outcome, too, was fetched before it."""

@@ -1,13 +1,12 @@
 """Find snapshots that are unlike the others, without being told what is wrong with them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import HOUR, epoch_seconds
 from forecastlake.operators.ranking import with_overall_place
-from forecastlake.operators.skew import broadcast_if_small
+from forecastlake.operators.skew import lookup_join
 from forecastlake.session import materialize
-from forecastlake.sources.datasets import read_table
 
 ODD_SCORE = 5.0
 
@@ -67,7 +66,7 @@ def snapshot_traits(snapshots: DataFrame) -> DataFrame:
         )
     )
     usual = traits.groupBy("city_query").agg(F.percentile_approx("temperature", 0.5).alias("usual"))
-    return traits.join(broadcast_if_small(usual), "city_query").selectExpr(
+    return lookup_join(traits, usual, ["city_query"]).selectExpr(
         *traits.columns, "temperature - usual AS unlike_its_city"
     )
 
@@ -96,8 +95,3 @@ def score_snapshots(snapshots: DataFrame) -> DataFrame:
         f"worst.score > {ODD_SCORE} AS odd",
     )
     return with_overall_place(scored, [F.desc("score"), "snapshot_name"])
-
-
-def odd_snapshot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the archive's odd snapshots: wrong units, stale lists or another city's weather."""
-    return score_snapshots(read_table(spark, data_dir, "snapshots"))

@@ -3,14 +3,13 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecastlake.models.holdout import DEFAULT_CUTOFF, fetched_from, settled_before
+from forecastlake.models.holdout import fetched_from, settled_before
 from forecastlake.operators.outcomes import temperature_cases
-from forecastlake.operators.skew import broadcast_if_small
-from forecastlake.session import materialize
-from forecastlake.sources.datasets import read_table
+from forecastlake.operators.skew import lookup_join
+from forecastlake.session import checkpoint, materialize
 
 # The bias stops growing beyond the usual five days of a forecast.
 _REACH = "least(lead, 5D)"
@@ -36,7 +35,7 @@ class Correction:
     @classmethod
     def fit(cls, cases: DataFrame) -> "Correction":
         """Take each city's moments in one aggregation. The 2 x 2 system is solved in `apply`."""
-        cities = broadcast_if_small(
+        cities = checkpoint(
             cases.groupBy("city_name").agg(
                 F.count("*").alias("n"),
                 F.avg("error").alias("mean_error"),
@@ -63,7 +62,7 @@ class Correction:
                + ({a} * {v} - {b} * {u}) * (temperature_celsius - mean_celsius))
               / ({a} * {c} - {b} * {b})"""
         corrected = f"temperature_celsius - {drift} * {_REACH} - coalesce({own_error}, 0D)"
-        joined = cases.join(self.cities, "city_name", "left")
+        joined = lookup_join(cases, self.cities, ["city_name"], "left")
         return joined.selectExpr(*cases.columns, f"{corrected} AS corrected_celsius")
 
 
@@ -81,7 +80,7 @@ def with_intervals(corrected: DataFrame, cutoff: date, coverage: float = 0.8) ->
     """
     tail = (1 - coverage) / 2
     missed = F.expr("outcome - corrected_celsius")
-    own = broadcast_if_small(
+    own = checkpoint(
         corrected.where(settled_before(cutoff))
         .groupBy("city_name", F.expr(_LEAD_DAY))
         .agg(F.count("*").alias("n"), F.percentile_approx(missed, [tail, 1 - tail]).alias("own"))
@@ -96,23 +95,7 @@ def with_intervals(corrected: DataFrame, cutoff: date, coverage: float = 0.8) ->
     return (
         corrected.where(fetched_from(cutoff))
         .selectExpr("*", _LEAD_DAY)
-        .join(own, ["city_name", "lead_day"], "left")
+        .transform(lookup_join, own, ["city_name", "lead_day"], "left")
         .join(F.broadcast(one_row_per_lead_day), "lead_day", "left")
         .selectExpr(*corrected.columns, f"{bound(0)} AS low_celsius", f"{bound(1)} AS high_celsius")
     )
-
-
-def temperature_correction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct early temperature forecasts toward what the last forecast will say."""
-    cases = corrected_cases(read_table(spark, data_dir, "forecast_history"), DEFAULT_CUTOFF)
-    return cases.where(fetched_from(DEFAULT_CUTOFF)).select(
-        "snapshot_name", "pos", "city_name", "temperature_celsius", "outcome", "corrected_celsius"
-    )
-
-
-def temperature_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An 80% range around each early temperature forecast."""
-    cases = corrected_cases(read_table(spark, data_dir, "forecast_history"), DEFAULT_CUTOFF)
-    return with_intervals(cases, DEFAULT_CUTOFF).select(
-        "snapshot_name", "pos", "outcome", "low_celsius", "high_celsius"
-    )

@@ -1,14 +1,22 @@
-"""Views of the append-only warehouse table, in which many fetches forecast each city and time."""
+"""Views of the append-only warehouse table, in which many fetches forecast each city and time.
 
-from collections.abc import Sequence
+Rows of that table that are equal in ``snapshot_name`` and ``pos`` are copies from repeated loads.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
 
-from forecastlake.functions.times import epoch_seconds, parse_forecast_time
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from forecastlake.functions.times import DAY, epoch_seconds, parse_forecast_time
 from forecastlake.operators.evaluation import with_column_once
-from forecastlake.operators.ranking import Columns, first_per_group, newest_row_first
-from forecastlake.operators.skew import find_busy_keys
-from forecastlake.operators.timeline import Timeline
+from forecastlake.operators.ranking import (
+    Columns,
+    first_per_group,
+    newest_per_city_and_time,
+    newest_row_first,
+)
+from forecastlake.operators.timeline import Timeline, TimelineSteps
 from forecastlake.schemas import FORECAST_KEY
 
 
@@ -19,12 +27,24 @@ def newest_forecasts(
     return first_per_group(rows, keys, order or newest_row_first())
 
 
-def distinct_rows(history: DataFrame, columns: Columns) -> DataFrame:
-    """``columns`` of every row once, however often its snapshot was loaded.
+def count_distinct_rows(
+    history: DataFrame, per: str, tests: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """For each value of ``per``, count ``table_rows`` with copies and ``distinct_rows`` without.
 
-    Rows equal in ``snapshot_name`` and ``pos`` are copies, so no other column need be shuffled.
+    Each of ``tests`` adds a column that counts the distinct rows that pass it. A row sets the bit
+    of its position, which a copy sets again, so one word per snapshot is shuffled for 64 rows.
     """
-    return history.select("snapshot_name", "pos", *columns).distinct()
+    tests = {"distinct_rows": F.lit(True), **(tests or {})}
+    bit = F.expr("shiftleft(1L, pos & 63)")
+    words = history.groupBy(per, F.col("snapshot_name").alias("_name"), F.shiftright("pos", 6)).agg(
+        F.count("*").alias("table_rows"),
+        *(F.bit_or(F.when(test, bit).otherwise(0)).alias(name) for name, test in tests.items()),
+    )
+    return words.groupBy(per).agg(
+        F.sum("table_rows").alias("table_rows"),
+        *(F.sum(F.bit_count(name)).alias(name) for name in tests),
+    )
 
 
 def timed_forecasts(history: DataFrame) -> DataFrame:
@@ -39,10 +59,14 @@ def current_forecasts(history: DataFrame) -> DataFrame:
 
     However often a city was polled, it is left with one row per time on the calendar.
     """
-    return newest_forecasts(timed_forecasts(history), ["dt", "city_name"])
+    return newest_per_city_and_time(timed_forecasts(history), "city_name")
 
 
-def issued_forecasts(history: DataFrame) -> tuple[DataFrame, Timeline]:
-    """One row per city, valid time and fetch time, and the timeline of each city and time."""
-    issues = newest_forecasts(timed_forecasts(history), ["fetched_at", "dt", "city_name"])
-    return issues, Timeline(["dt", "city_name"], busy=find_busy_keys(history, "city_name"))
+def along_fetches(rows: DataFrame, steps: TimelineSteps, city: str = "city_name") -> DataFrame:
+    """Run ``steps`` along the forecasts for each city and ``dt``, from the oldest to the newest.
+
+    A city's times of one day stay in one task, so that sums per city shrink before they move on.
+    """
+    placed = rows.selectExpr("*", f"floor(dt / {DAY}) AS _day", "-bigint(pos) AS _earliness")
+    timeline = Timeline(["dt", city, "_day"], ["fetched_at", "snapshot_name", "_earliness"])
+    return timeline.run(placed, steps, shuffle_by=[city, "_day"]).drop("_day", "_earliness")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecastlake.functions.geo import great_circle_km
 from forecastlake.operators.ranking import top_per_group
-from forecastlake.operators.skew import find_busy_keys, salted_join
+from forecastlake.operators.skew import salted_join
 from forecastlake.session import checkpoint
 
 # Level 0 is one cube around the whole sphere. A cube of the finest level is 38 cm wide.
@@ -82,7 +82,7 @@ def nearest_places(places: DataFrame, count: int) -> DataFrame:
     chord_squared = " + ".join(f"pow({axis} - neighbour_{axis}, 2)" for axis in _AXES)
     distance = great_circle_km("lat", "lon", "neighbour_lat", "neighbour_lon")
     pairs = (
-        salted_join(candidates, _cubes_in_reach(seekers), _CUBE, find_busy_keys(candidates, *_CUBE))
+        salted_join(candidates, _cubes_in_reach(seekers), _CUBE)
         .where(f"id != neighbour_id AND {chord_squared} <= reach * reach")
         .select("id", "neighbour_id", distance.alias("distance_km"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.operators.ranking import top_per_group
-from forecastlake.operators.skew import find_busy_keys, salted_join
+from forecastlake.operators.skew import salted_join
 from forecastlake.session import materialize
 
 REGION_PROFILES = 256
@@ -130,7 +130,7 @@ def nearest_earlier_profiles(
     )
     first_look = candidates.unionByName(oldest.where(f"region < {2**regions.depth}").drop("place"))
     placed = materialize(regions.spread(targets).withColumn("region", F.expr(enclosing)))
-    met = salted_join(placed, first_look, ["region"], find_busy_keys(placed, "region"))
+    met = salted_join(placed, first_look, ["region"])
     met = met.where("analog_date < date").selectExpr(*placed.columns, distance)
     bounded = (
         top_per_group(met, ["city_name", "region"], ["distance"], count)
@@ -143,7 +143,7 @@ def nearest_earlier_profiles(
 
     seekers = materialize(regions.spread(bounded, "reach * (1 + 1e-9) + 1e-9"))
     pairs = (
-        salted_join(seekers, candidates, ["region"], find_busy_keys(seekers, "region"))
+        salted_join(seekers, candidates, ["region"])
         .where("analog_date < date")
         .selectExpr("city_name", "date AS target_date", *oldest_first, "reach", distance)
         .where("distance <= reach")

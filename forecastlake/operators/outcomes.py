@@ -4,35 +4,39 @@ The tables hold no observations, so the newest forecast made less than a day ahe
 the truth. A case is a forecast made at least a day ahead for which there is such an outcome.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from forecastlake.functions.times import lead_days
 from forecastlake.functions.weather import is_plausible
-from forecastlake.operators.history import distinct_rows, timed_forecasts
-from forecastlake.operators.ranking import first_per_group, newest_row_first
-from forecastlake.operators.skew import find_busy_keys, salted_join
+from forecastlake.operators.history import along_fetches, timed_forecasts
+from forecastlake.operators.timeline import Timeline
+from forecastlake.schemas import LINEAGE_COLUMNS
 
 
-def with_outcome(
-    early: DataFrame, late: DataFrame, keys: Sequence[str], value: str, busy: Column | None
-) -> DataFrame:
-    """The cases among ``early``, each with ``outcome``: ``value`` of the right row of ``late``.
+def cases_of(rows: DataFrame, value: str, city: str = "city_name") -> DataFrame:
+    """The distinct cases among timed rows, with their ``lead`` in days and their ``outcome``.
 
-    Both sides need a ``lead`` in days. The cases of ``busy`` cities are spread over many tasks.
+    The outcome is the column ``value`` of the newest short-range row in which it is not null.
     """
-    short_range = late.where(f"lead >= 0 AND lead < 1 AND {value} IS NOT NULL")
-    newest = first_per_group(short_range, keys, newest_row_first())
-    outcomes = newest.selectExpr(*keys, f"{value} AS outcome")
-    return salted_join(early.where("lead >= 1"), outcomes, keys, busy)
 
+    def judge(forecasts: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            forecasts.withColumn("lead", lead_days())
+            .transform(timeline.last, "outcome", f"IF(lead >= 0 AND lead < 1, {value}, NULL)")
+            .where("lead >= 1 AND outcome IS NOT NULL")
+            .transform(timeline.once_per, timeline.order)
+        )
 
-def temperature_cases(history: DataFrame) -> DataFrame:
-    """Distinct cases among plausible temperatures, with ``lead``, ``outcome`` and ``error``."""
+    return along_fetches(rows, judge, city)
+
+
+def plausible_temperatures(history: DataFrame) -> DataFrame:
+    """The city, ``dt``, temperature and origin of the rows whose temperature is plausible."""
     rows = timed_forecasts(history.where(is_plausible("temperature_celsius")))
-    rows = rows.withColumn("lead", lead_days())
-    early = distinct_rows(rows, ["city_name", "dt", "fetched_at", "lead", "temperature_celsius"])
-    busy = find_busy_keys(history, "city_name")
-    cases = with_outcome(early, rows, ["dt", "city_name"], "temperature_celsius", busy)
+    return rows.select("city_name", "dt", "temperature_celsius", *LINEAGE_COLUMNS)
+
+
+def temperature_cases(history: DataFrame) -> DataFrame:
+    """The cases among plausible temperatures, with ``lead``, ``outcome`` and ``error``."""
+    cases = cases_of(plausible_temperatures(history), "temperature_celsius")
     return cases.selectExpr("*", "temperature_celsius - outcome AS error")

@@ -47,6 +47,16 @@ def recency() -> Column:
     return F.expr("struct(fetched_at, snapshot_name, -bigint(pos) AS earliness)")
 
 
+def newest_per_city_and_time(rows: DataFrame, city: str) -> DataFrame:
+    """The newest row for each value of the column ``city`` and each ``dt``.
+
+    Spark's sort compares the first eight bytes of its key cheaply and the rest slowly. A leading
+    number made of both columns lets those bytes settle nearly every comparison.
+    """
+    leading = F.expr(f"shiftleft(bigint(hash({city})), 32) ^ dt")
+    return first_per_group(rows, [leading, "dt", city], newest_row_first())
+
+
 def latest_snapshot(snapshots: DataFrame, per: Columns = ()) -> DataFrame:
     """The newest snapshot of each group in ``per``, or the newest of all."""
     if per:

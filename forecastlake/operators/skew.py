@@ -1,64 +1,92 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Grouping and joining that stay balanced when one key holds much of a table.
 
-from collections.abc import Sequence
+Nothing here changes a result. It only decides which rows meet in which task.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.session import checkpoint
 
 BUSY_ROWS_SETTING = "spark.forecastlake.busyKeyRows"
-BROADCAST_ROWS_SETTING = "spark.forecastlake.broadcastRows"
-
-# A key outside the 1,000 largest holds less than a thousandth of the rows, and is left unsplit.
-_MOST_BUSY_KEYS = 1_000
-_MOST_SALTS = 256
+BROADCAST_BYTES_SETTING = "spark.forecastlake.broadcastBytes"
 
+# A key outside the 10,000 largest holds less than one core's share of a cluster of 10,000 cores.
+_MOST_BUSY_KEYS = 10_000
+_MOST_SALTS = 1_024
 
-def busy_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key is worth splitting over several tasks."""
-    return int(spark.conf.get(BUSY_ROWS_SETTING, "100000"))
+Steps = Callable[[DataFrame], DataFrame]
 
 
-def find_busy_keys(rows: DataFrame, *keys: str) -> Column | None:
-    """Count rows by ``keys`` and return a test for the busy ones, or None if there are none.
+def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that have too many rows for one task; None if there are none.
 
-    Only the key columns are read. The test applies to any DataFrame with columns of those names
-    and types. It decides how rows are spread over tasks and never changes a result.
+    The test applies to any DataFrame with key columns of the same names and types.
     """
+    most_rows = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, "100000"))
     key_hash = f"xxhash64({', '.join(keys)})"
-    counts = rows.groupBy(F.expr(key_hash).alias("key_hash")).count()
-    busy = counts.where(f"count > {busy_rows(rows.sparkSession)}")
+    busy = rows.groupBy(F.expr(key_hash).alias("key_hash")).count().where(f"count > {most_rows}")
     largest = busy.orderBy(F.desc("count")).limit(_MOST_BUSY_KEYS).collect()
     if not largest:
         return None
     return F.expr(f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in largest)})")
 
 
+def by_key(
+    rows: DataFrame, keys: Sequence[str], steps: Steps, busy_steps: Steps | None = None
+) -> DataFrame:
+    """Run ``steps``, which never combine rows that differ in ``keys``, on a single shuffle.
+
+    A shuffle by ``keys`` serves every finer grouping and window that follows it. Busy keys are
+    kept out of it and take the steps, or else ``busy_steps``, by themselves. There each grouping
+    aggregates within the tasks first and then shuffles by its own, finer key.
+    """
+    busy = find_busy_keys(rows, keys)
+    if busy is None:
+        return steps(rows.repartition(*keys))
+    calm = steps(rows.where(~busy).repartition(*keys))
+    return calm.unionByName((busy_steps or steps)(rows.where(busy)))
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], busy: Column | None, how: str = "inner"
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that spreads the busy keys of ``rows`` over many tasks.
+    """An inner or left join of any kind that spreads the busy keys of ``rows`` over many tasks.
 
     Rows of a busy key get a salt from their own content, so a repeated task salts them alike.
-    Only the lookup rows of busy keys are copied, once for each salt.
+    The other side's rows of those keys are copied once for each salt. ``rows`` is read twice.
     """
+    busy = find_busy_keys(rows, on)
     if busy is None:
-        return rows.join(lookup, list(on), how)
+        return rows.join(other, list(on), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(4 * partitions, _MOST_SALTS)
     own_salt = F.when(busy, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(busy, salts - 1).otherwise(0)))
-    salted, copied = rows.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
+    salted, copied = rows.withColumn("_salt", own_salt), other.withColumn("_salt", every_salt)
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _fits_a_broadcast(stored: DataFrame) -> bool:
+    """Measure the rows as JSON, which accounts for long texts and arrays as a count would not."""
+    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))
+    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return size <= limit
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute and count a narrow lookup table, and mark it for broadcast only if it is small.
+    """Compute and measure one side of a join on well-spread keys. A large one is shuffled."""
+    stored = checkpoint(lookup)
+    return F.broadcast(stored) if _fits_a_broadcast(stored) else stored
 
-    A large one is shuffled. Being stored, it then enters the join as a plain shuffle, which is
-    the shape in which adaptive execution can split the other side's skewed partitions.
-    """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "500000"))
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on keys that may be busy: by broadcast if ``lookup`` measures small, else salted."""
     stored = checkpoint(lookup)
-    return F.broadcast(stored) if stored.count() <= limit else stored.hint("merge")
+    if _fits_a_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(on), how)
+    return salted_join(rows, stored, on, how)

@@ -1,109 +1,125 @@
-"""Ordered steps over groups that grow with every fetch."""
+"""Ordered steps over groups that grow with every fetch.
+
+A window sends all rows of a key to one task, which is right for a city that is fetched daily and
+wrong for one that is polled non-stop. Steps are therefore written once, against `Timeline`, and
+`Timeline.run` gives busy keys a variant that computes the same values over many tasks.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forecastlake.functions.times import epoch_seconds
+from forecastlake.operators.ranking import first_per_group
+from forecastlake.operators.skew import broadcast_if_small, by_key, lookup_join
 from forecastlake.session import checkpoint
 
-_SLICE_SECONDS = 600
+TimelineSteps = Callable[[DataFrame, "Timeline"], DataFrame]
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in the order of ``fetched_at``, then ``tie_break``.
+    """The rows of each key, ascending by the columns in ``order``. None of these may be null.
 
-    A plain window would send all fetches of a city that is polled non-stop to one task. Rows
-    that pass the ``busy`` test (see `find_busy_keys`) are cut into ten-minute slices instead. The
-    window runs inside each slice, a second one runs over one summary row per slice, and the two
-    are combined. Without busy keys only the plain window runs. Keys must not be null.
+    Wherever a method takes a ``value``, that is an SQL expression over one row.
     """
 
     keys: Sequence[str]
-    tie_break: Sequence[str] = ()
-    busy: Column | None = None
+    order: Sequence[str]
+
+    def run(
+        self, rows: DataFrame, steps: TimelineSteps, shuffle_by: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Apply ``steps`` to all keys. ``shuffle_by`` may name fewer columns than ``keys``."""
+        sliced = _SlicedTimeline(self.keys, self.order)
+        return by_key(
+            rows,
+            shuffle_by or self.keys,
+            steps=lambda calm: steps(calm, self),
+            busy_steps=lambda busy: steps(busy, sliced).drop("_slice"),
+        )
+
+    def once_per(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Keep the last of the rows that are equal in ``columns``, with which ``order`` begins."""
+        moment = F.struct(*columns)
+        marked = rows.withColumn("_hidden", F.lead(moment).over(self._window).eqNullSafe(moment))
+        return marked.where("NOT _hidden").drop("_hidden")
 
     def previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
-        """Add the last non-null result of the SQL expression ``value`` among earlier rows."""
-        return self._nearest(rows, name, value, "lag", "max_by")
+        """Add the last non-null ``value`` among the earlier rows."""
+        return self._nearest(rows, name, value, "lag")
 
     def following(self, rows: DataFrame, name: str, value: str) -> DataFrame:
-        """Add the first non-null result of the SQL expression ``value`` among later rows."""
-        return self._nearest(rows, name, value, "lead", "min_by")
+        """Add the first non-null ``value`` among the later rows."""
+        return self._nearest(rows, name, value, "lead")
+
+    def last(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        """Add the last non-null ``value`` among all rows of the key."""
+        whole = self._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumn(name, F.last(F.expr(value), ignorenulls=True).over(whole))
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position among the rows of its key, from 1."""
-        return self._add(
-            rows,
-            name,
-            within=F.row_number(),
-            summary=F.count("*"),
-            across=lambda slices: F.sum("_summary").over(slices) - F.col("_summary"),
-            combine=lambda within, before: (within + F.zeroifnull(before)).cast("int"),
-        )
-
-    def last_fetch(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the greatest ``fetched_at`` of each row's key."""
-        return self._add(
-            rows,
-            name,
-            within=F.max("fetched_at"),
-            summary=F.max("fetched_at"),
-            across=lambda slices: F.max("_summary").over(_whole(slices)),
-            combine=F.greatest,
-            frame=_whole,
-        )
+        return rows.withColumn(name, F.row_number().over(self._window))
 
     @property
-    def _order(self) -> list[str]:
-        return ["fetched_at", *self.tie_break]
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-    def _nearest(self, rows: DataFrame, name: str, value: str, shift: str, pick: str) -> DataFrame:
-        position = f"IF(({value}) IS NULL, NULL, struct({', '.join(self._order)}))"
-        return self._add(
-            rows,
-            name,
-            within=F.expr(f"{shift}({value}) IGNORE NULLS"),
-            summary=F.expr(f"{pick}({value}, {position})"),
-            across=F.expr(f"{shift}(_summary) IGNORE NULLS").over,
-            combine=F.coalesce,
-        )
+    def _nearest(self, rows: DataFrame, name: str, value: str, shift: str) -> DataFrame:
+        return rows.withColumn(name, F.expr(f"{shift}({value}) IGNORE NULLS").over(self._window))
 
-    def _add(
-        self,
-        rows: DataFrame,
-        name: str,
-        within: Column,
-        summary: Column,
-        across: Callable[[WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-        frame: Callable[[WindowSpec], WindowSpec] = lambda window: window,
-    ) -> DataFrame:
-        """Add the window function ``within``, in two levels if some keys are busy.
-
-        ``summary`` reduces a slice to one value, ``across`` turns the other slices' summaries
-        into what a slice inherits, and ``combine`` joins that with the result inside the slice.
-        """
-        if self.busy is None:
-            whole_key = Window.partitionBy(*self.keys).orderBy(*self._order)
-            return rows.withColumn(name, within.over(frame(whole_key)))
-
-        slice_key = [*self.keys, "_slice"]
-        time_slice = F.floor(epoch_seconds("fetched_at") / _SLICE_SECONDS)
-        sliced = rows.withColumn("_slice", F.when(self.busy, time_slice))
-        summaries = sliced.where(self.busy).groupBy(*slice_key).agg(summary.alias("_summary"))
-        slices = Window.partitionBy(*self.keys).orderBy("_slice")
-        inherited = checkpoint(summaries.select(*slice_key, across(slices).alias("_inherited")))
-        one_slice = Window.partitionBy(*slice_key).orderBy(*self._order)
-        return (
-            sliced.join(inherited, slice_key, "left")
-            .withColumn(name, combine(within.over(frame(one_slice)), F.col("_inherited")))
-            .drop("_slice", "_inherited")
-        )
 
+class _SlicedTimeline(Timeline):
+    """The same steps for keys of any size.
+
+    A range partitioner cuts the rows into slices of about equal size. A step runs inside each
+    slice and again over one summary row per slice, and the two results are combined.
+    """
+
+    def once_per(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return first_per_group(rows, [*self.keys, *columns], [F.desc(each) for each in self.order])
+
+    def last(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        return lookup_join(rows, self._pick(rows, self.keys, name, value, "max_by"), self.keys, "left")
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        rows = self._sliced(rows)
+        before = F.sum("count").over(self._across._window) - F.col("count")
+        slices = rows.groupBy(*self._inside.keys).count().withColumn("_inherited", before)
+        numbered = self._inside.numbered(self._inherit(rows, slices), name)
+        return numbered.withColumn(name, F.expr(f"int({name} + _inherited)")).drop("_inherited")
+
+    def _nearest(self, rows: DataFrame, name: str, value: str, shift: str) -> DataFrame:
+        rows = self._sliced(rows)
+        pick = "max_by" if shift == "lag" else "min_by"
+        edges = self._pick(rows, self._inside.keys, "_edge", value, pick)
+        slices = self._across._nearest(edges, "_inherited", "_edge", shift)
+        found = self._inside._nearest(self._inherit(rows, slices), name, value, shift)
+        return found.withColumn(name, F.coalesce(name, "_inherited")).drop("_inherited")
+
+    @property
+    def _inside(self) -> Timeline:
+        return Timeline([*self.keys, "_slice"], self.order)
+
+    @property
+    def _across(self) -> Timeline:
+        return Timeline(self.keys, ["_slice"])
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice`` once. It is stored, since a second partitioning would cut elsewhere."""
+        if "_slice" in rows.columns:
+            return rows
+        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+
+    def _pick(
+        self, rows: DataFrame, per: Sequence[str], name: str, value: str, pick: str
+    ) -> DataFrame:
+        position = f"IF(({value}) IS NULL, NULL, struct({', '.join(self.order)}))"
+        return rows.groupBy(*per).agg(F.expr(f"{pick}({value}, {position})").alias(name))
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def _inherit(self, rows: DataFrame, slices: DataFrame) -> DataFrame:
+        keys = list(self._inside.keys)
+        return rows.join(broadcast_if_small(slices.select(*keys, "_inherited")), keys)

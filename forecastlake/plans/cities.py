@@ -1,27 +1,24 @@
 """Which names, request texts and ids mean the same city."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.operators.components import connected_components
-from forecastlake.operators.skew import broadcast_if_small
+from forecastlake.operators.skew import lookup_join
 from forecastlake.session import checkpoint
-from forecastlake.sources.datasets import read_table
 
 
-def ambiguous_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_city_names(snapshots: DataFrame) -> DataFrame:
     """Names shared by several cities, whose forecasts the name-keyed warehouse table mixes up.
 
     Only the lists of such names are exploded, to count the times at which they collide.
     """
-    snapshots = (
-        read_table(spark, data_dir, "snapshots")
-        .where("city.id IS NOT NULL AND city.name IS NOT NULL")
-        .selectExpr("city.name AS city_name", "city.id", "city.country", "city_query", "list.dt")
+    named = snapshots.where("city.id IS NOT NULL AND city.name IS NOT NULL").selectExpr(
+        "city.name AS city_name", "city.id", "city.country", "city_query", "list.dt"
     )
     several_ids = F.expr("min(id) < max(id) AS shared")
-    names = snapshots.groupBy("city_name").agg(several_ids).where("shared").select("city_name")
-    ambiguous = snapshots.join(broadcast_if_small(names), "city_name", "left_semi")
+    names = named.groupBy("city_name").agg(several_ids).where("shared").select("city_name")
+    ambiguous = lookup_join(named, names, ["city_name"], "left_semi")
     collisions = (
         ambiguous.selectExpr("city_name", "id", "explode_outer(dt) AS dt")
         .groupBy("city_name", "dt")
@@ -37,13 +34,13 @@ def ambiguous_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.join(collisions, "city_name")
 
 
-def city_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_alias_groups(snapshots: DataFrame) -> DataFrame:
     """Group the request texts that lead to the same cities, directly or through one another.
 
     Texts and ids are the nodes of one graph, told apart by their first letter. A text that never
     led to an id is linked to itself.
     """
-    links = read_table(spark, data_dir, "snapshots").selectExpr(
+    links = snapshots.selectExpr(
         "'q' || city_query AS a", "coalesce('c' || string(city.id), 'q' || city_query) AS b"
     )
     nodes = checkpoint(
@@ -57,4 +54,4 @@ def city_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(city_query IS NULL) AS group_cities"),
     )
     queries = nodes.where("city_query IS NOT NULL")
-    return queries.join(broadcast_if_small(groups), "component").drop("component")
+    return lookup_join(queries, groups, ["component"]).drop("component")

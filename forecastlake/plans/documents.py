@@ -1,6 +1,6 @@
 """What the raw documents are: listed, decoded, encoded, and described by the paths they hold."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import fetch_date
@@ -15,11 +15,10 @@ from forecastlake.operators.payloads import (
 )
 from forecastlake.operators.ranking import latest_snapshot
 from forecastlake.session import checkpoint
-from forecastlake.sources.datasets import read_table
-from forecastlake.sources.document_lake import newest_name, read_lake_table
+from forecastlake.sources.document_lake import newest_name
 
 
-def list_lake(lake: DataFrame) -> DataFrame:
+def list_snapshots(lake: DataFrame) -> DataFrame:
     """Every object with its size, marking the newest of all and of each city.
 
     An empty lake is an error. The marks are joined by name, which is unique, and not by city.
@@ -34,7 +33,7 @@ def list_lake(lake: DataFrame) -> DataFrame:
     )
 
 
-def scan_lake(lake: DataFrame) -> DataFrame:
+def scan_snapshots(lake: DataFrame) -> DataFrame:
     """Decode every object, and give its city and time range or else flag it as corrupt."""
     return decode_documents(lake).selectExpr(
         "snapshot_name",
@@ -47,42 +46,26 @@ def scan_lake(lake: DataFrame) -> DataFrame:
     )
 
 
-def list_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every object in the lake and mark the newest, overall and per city."""
-    return list_lake(read_lake_table(spark, data_dir))
-
-
-def scan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the whole lake with the declared schema and flag the corrupt documents."""
-    return scan_lake(read_lake_table(spark, data_dir))
-
-
-def filter_valid_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the request log that hold an answer worth storing."""
-    return usable_payloads(read_table(spark, data_dir, "payloads"))
-
-
-def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Decode each answered request into a typed snapshot, or flag it as corrupt."""
-    answered = read_table(spark, data_dir, "payloads").where(is_answered())
-    decoded = decode_documents(with_snapshot_name(answered))
+    decoded = decode_documents(with_snapshot_name(payloads.where(is_answered())))
     columns = ["request_id", "snapshot_name", "corrupt", "city", "list"]
     return distinct_requests(decoded.select(*columns))
 
 
-def serialize_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def serialize_snapshots(snapshots: DataFrame) -> DataFrame:
     """Encode each archived snapshot as an indented JSON document that keeps its nulls."""
-    encoded = encode_documents(read_table(spark, data_dir, "snapshots"))
+    encoded = encode_documents(snapshots)
     return encoded.selectExpr("snapshot_name", "body", "array_size(list) AS entries")
 
 
-def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_document_schema(lake: DataFrame) -> DataFrame:
     """One type for every path in the lake's documents, unused fields included.
 
     Whole and fractional numbers agree on 'double'. Any other mix is a conflict and falls back to
     'string', as does a path that only ever holds null.
     """
-    paths = count_paths(read_lake_table(spark, data_dir).select(outline("body").alias("outline")))
+    paths = count_paths(lake.select(outline("body").alias("outline")))
     seen = paths.groupBy("path").agg(
         F.expr("array_except(flatten(collect_set(kinds)), array('null')) AS kinds"),
         F.expr("sum(IF(kinds = array('null'), 0, documents)) AS documents"),
@@ -97,13 +80,12 @@ def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_schema_drift(payloads: DataFrame) -> DataFrame:
     """When each path and JSON type was first and last seen in the service's usable answers.
 
     One that starts after the log's first date has appeared, and one that ends early has vanished.
     """
-    answered = read_table(spark, data_dir, "payloads").where(is_answered())
-    outlined = answered.select(
+    outlined = payloads.where(is_answered()).select(
         "request_id", fetch_date().alias("fetch_date"), outline("body").alias("outline")
     )
     json_type = """explode(array_distinct(transform(kinds, kind -> CASE

@@ -1,31 +1,28 @@
 """How well fetching works, from the log of requests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import HOUR, epoch_micros, fetch_date
 from forecastlake.operators.payloads import is_usable, usable_payloads
-from forecastlake.operators.skew import find_busy_keys
-from forecastlake.operators.timeline import Timeline
+from forecastlake.operators.timeline import Timeline, TimelineSteps
 from forecastlake.session import checkpoint
-from forecastlake.sources.datasets import read_table
 
 _REQUEST = ("request_id", "city_query", "fetched_at")
 _MOMENT = "struct(fetched_at, request_id)"
 
 
-def _in_request_order(requests: DataFrame) -> tuple[DataFrame, Timeline]:
-    """Distinct requests, stored so that no body is parsed twice, and their timeline per city."""
-    stored = checkpoint(requests.distinct())
-    return stored, Timeline(["city_query"], ["request_id"], find_busy_keys(stored, "city_query"))
+def _along_requests(requests: DataFrame, steps: TimelineSteps) -> DataFrame:
+    """Run ``steps`` along each city's distinct requests, stored so that no body is read twice."""
+    timeline = Timeline(["city_query"], ["fetched_at", "request_id"])
+    return timeline.run(checkpoint(requests.distinct()), steps)
 
 
-def location_fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_fetch_coverage(locations: DataFrame, payloads: DataFrame) -> DataFrame:
     """For each listed city, the days without a usable fetch and how stale its last one is.
 
     A city is due on every day of the log from the day it was listed.
     """
-    payloads = read_table(spark, data_dir, "payloads")
     period = payloads.selectExpr("struct(min(fetched_at) AS first, max(fetched_at) AS last)")
     successes = (
         usable_payloads(payloads)
@@ -36,8 +33,7 @@ def location_fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     due = f"IF({first_due} <= {last_due}, sequence({first_due}, {last_due}), array())"
     staleness = epoch_micros("period.last") - epoch_micros("last_success")
     return (
-        read_table(spark, data_dir, "locations")
-        .where("city_query IS NOT NULL")
+        locations.where("city_query IS NOT NULL")
         .groupBy("city_query")
         .agg(F.min("added_at").alias("listed_at"))
         .join(successes, "city_query", "left")
@@ -53,15 +49,17 @@ def location_fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fetch_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_failure_streaks(payloads: DataFrame) -> DataFrame:
     """Each city's runs of failed requests, during which loads silently reuse an old snapshot.
 
     The failures of one run are those that share the success that follows them.
     """
-    payloads = read_table(spark, data_dir, "payloads")
-    requests, timeline = _in_request_order(payloads.select(*_REQUEST, is_usable().alias("usable")))
+
+    def with_recovery(requests: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.following(requests, "recovery", f"IF(usable, {_MOMENT}, NULL)")
+
     return (
-        timeline.following(requests, "recovery", f"IF(usable, {_MOMENT}, NULL)")
+        _along_requests(payloads.select(*_REQUEST, is_usable().alias("usable")), with_recovery)
         .where("NOT usable")
         .groupBy("city_query", "recovery")
         .agg(
@@ -74,21 +72,21 @@ def fetch_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unchanged_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def unchanged_payloads(payloads: DataFrame) -> DataFrame:
     """Fetches that returned the city's previous answer again, and since when it has been the same.
 
     Bodies are compared by the SHA-256 digest of their whole text, so none is shuffled.
     """
-    usable = usable_payloads(read_table(spark, data_dir, "payloads"))
-    digest = F.unhex(F.sha2("body", 256)).alias("digest")
-    requests, timeline = _in_request_order(usable.select(*_REQUEST, digest))
-    return (
-        requests.transform(timeline.previous, "before", "digest")
-        .transform(timeline.previous, "change", f"IF(digest <=> before, NULL, {_MOMENT})")
-        .where("digest = before")
-        .selectExpr(
-            *_REQUEST,
-            "change.request_id AS first_request_id",
-            "change.fetched_at AS unchanged_since",
+
+    def repeats(requests: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            requests.transform(timeline.previous, "before", "digest")
+            .transform(timeline.previous, "change", f"IF(digest <=> before, NULL, {_MOMENT})")
+            .where("digest = before")
         )
+
+    digest = F.unhex(F.sha2("body", 256)).alias("digest")
+    requests = usable_payloads(payloads).select(*_REQUEST, digest)
+    return _along_requests(requests, repeats).selectExpr(
+        *_REQUEST, "change.request_id AS first_request_id", "change.fetched_at AS unchanged_since"
     )

@@ -1,69 +1,60 @@
-"""The forecasts themselves: all of them, the newest, and previews."""
+"""The forecasts themselves: all of them, each city's latest, and a fair preview."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import epoch_to_date
 from forecastlake.functions.weather import finite, first_description, kelvin_to_celsius
-from forecastlake.operators.entries import ENTRY_FIELDS, explode_entries, flatten, identified_entries
-from forecastlake.operators.history import newest_forecasts
-from forecastlake.operators.quality import PREVIEW_ROWS, preview
+from forecastlake.operators.entries import (
+    ENTRY_FIELDS,
+    explode_entries,
+    flatten,
+    identified_entries,
+)
+from forecastlake.operators.history import count_distinct_rows
+from forecastlake.operators.quality import PREVIEW_ROWS
 from forecastlake.operators.ranking import latest_snapshot, top_per_group
-from forecastlake.schemas import FORECAST_COLUMNS, HISTORY_COLUMNS
-from forecastlake.sources.datasets import read_table
+from forecastlake.schemas import FORECAST_COLUMNS
 
 
-def explode_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every list entry of the archive as a row, with all its fields in the service's units."""
-    snapshots = read_table(spark, data_dir, "snapshots")
+def explode_forecasts(snapshots: DataFrame) -> DataFrame:
+    """Every list entry as a row, with all its fields in the service's units."""
     fields = [field for field in ENTRY_FIELDS if field != "dt"]
     carry = ["snapshot_name", "fetched_at", "city.id AS city_id", "city.name AS city_name"]
     entries = explode_entries(snapshots, fields, carry)
     return entries.withColumn("description", first_description("weather")).drop("weather")
 
 
-def flatten_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every list entry of the archive as a forecast row in Celsius, with its origin."""
-    return flatten(read_table(spark, data_dir, "snapshots"))
+def latest_forecast_per_city(snapshots: DataFrame) -> DataFrame:
+    """Each city's newest snapshot in Celsius, one row per time. No other list is exploded."""
+    newest = latest_snapshot(snapshots, per=["city.name"])
+    return flatten(newest, first_per_time=True).select(*FORECAST_COLUMNS)
 
 
-def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest archived snapshot of each city name, whole."""
-    return latest_snapshot(read_table(spark, data_dir, "snapshots"), per=["city.name"])
-
-
-def latest_forecast_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's latest forecast in Celsius: its newest snapshot, one row per time."""
-    rows = flatten(latest_snapshots(spark, data_dir), first_per_time=True)
-    return rows.select(*FORECAST_COLUMNS)
-
-
-def dedup_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse table reduced to its newest row per city and time."""
-    return newest_forecasts(read_table(spark, data_dir, "forecast_history"))
-
-
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 20 rows of the warehouse table in a stable order."""
-    return preview(read_table(spark, data_dir, "forecast_history"))
-
-
-def sample_rows_per_city(spark: SparkSession, data_dir: str, size: int = PREVIEW_ROWS) -> DataFrame:
-    """A random preview of equally many rows for every city, however busy.
+def sample_rows_per_city(history: DataFrame, size: int = PREVIEW_ROWS) -> DataFrame:
+    """A random preview of equally many distinct rows for every city, however busy.
 
     Rows are drawn in the order of a hash of their identity, so a table always gives one sample.
+    Each task first draws from its own rows, and only those finalists are shuffled.
     """
-    rows = read_table(spark, data_dir, "forecast_history").distinct()
-    shuffled = [F.xxhash64("snapshot_name", "pos"), "snapshot_name", "pos"]
-    drawn = top_per_group(rows, ["city_name"], shuffled, size, "draw")
-    totals = rows.groupBy("city_name").count().toDF("counted_city", "city_rows")
-    joined = drawn.join(totals, F.expr("city_name <=> counted_city"))
-    return joined.select(*HISTORY_COLUMNS, "draw", "city_rows")
+    by_lot = [F.xxhash64("snapshot_name", "pos"), "snapshot_name", "pos"]
+    in_task = Window.partitionBy(F.xxhash64("city_name", "task"), "city_name").orderBy(*by_lot)
+    finalists = (
+        history.withColumn("task", F.spark_partition_id())
+        .withColumn("draw", F.dense_rank().over(in_task))
+        .where(f"draw <= {size}")
+        .select(*history.columns)
+        .distinct()
+    )
+    totals = count_distinct_rows(history, "city_name").selectExpr(
+        "city_name AS counted_city", "distinct_rows AS city_rows"
+    )
+    drawn = top_per_group(finalists, ["city_name"], by_lot, size, "draw")
+    return drawn.join(totals, F.expr("city_name <=> counted_city")).drop("counted_city")
 
 
-def local_day_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_day_outlook(snapshots: DataFrame) -> DataFrame:
     """Each city's latest outlook by its own calendar days: low, high, rain and chance of rain."""
-    snapshots = read_table(spark, data_dir, "snapshots")
     newest = latest_snapshot(snapshots.where("array_max(list.dt) IS NOT NULL"), per=["city.id"])
     carry = ["city.name AS city_name", "coalesce(city.timezone, 0) AS utc_offset"]
     entries = identified_entries(newest, ["kelvin", "pop", "rain_mm"], carry, first_per_time=True)

@@ -3,7 +3,7 @@
 import itertools
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.geo import EARTH_RADIUS_KM, great_circle_km, is_on_earth
@@ -13,9 +13,8 @@ from forecastlake.operators.components import connected_components
 from forecastlake.operators.entries import current_entries
 from forecastlake.operators.nearest_places import nearest_places
 from forecastlake.operators.ranking import latest_snapshot
-from forecastlake.operators.skew import find_busy_keys, salted_join
+from forecastlake.operators.skew import salted_join
 from forecastlake.session import checkpoint, materialize
-from forecastlake.sources.datasets import read_table
 
 NEIGHBOURS = 5
 NEIGHBOURHOOD_KM = 500
@@ -35,25 +34,21 @@ def city_positions(snapshots: DataFrame) -> DataFrame:
     return latest_snapshot(placed, per=["city_id"]).select("city_id", "lat", "lon")
 
 
-def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_cities(snapshots: DataFrame) -> DataFrame:
     """Each city's five nearest other cities, which can stand in when its forecast is missing."""
-    cities = city_positions(read_table(spark, data_dir, "snapshots"))
+    cities = city_positions(snapshots)
     nearest = nearest_places(cities.withColumnRenamed("city_id", "id"), NEIGHBOURS)
     return nearest.withColumnRenamed("id", "city_id")
 
 
-def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_temperature_check(snapshots: DataFrame) -> DataFrame:
     """Compare each temperature with the median of nearby cities at the same time."""
-    entries = current_entries(read_table(spark, data_dir, "snapshots"), ["kelvin"])
+    entries = current_entries(snapshots, ["kelvin"])
     temperatures = materialize(entries.where(is_finite("kelvin")).select("city_id", "dt", "kelvin"))
-    near = nearest_cities(spark, data_dir).where(f"distance_km <= {NEIGHBOURHOOD_KM}")
+    near = nearest_cities(snapshots).where(f"distance_km <= {NEIGHBOURHOOD_KM}")
     links = checkpoint(near.select("city_id", "neighbour_id"))
-    theirs = salted_join(
-        links,
-        temperatures.toDF("neighbour_id", "dt", "neighbour_kelvin"),
-        ["neighbour_id"],
-        find_busy_keys(links, "neighbour_id"),
-    )
+    offered = temperatures.toDF("neighbour_id", "dt", "neighbour_kelvin")
+    theirs = salted_join(links, offered, ["neighbour_id"])
     return (
         temperatures.unionByName(theirs, allowMissingColumns=True)
         .groupBy("city_id", "dt")
@@ -91,9 +86,8 @@ def _grid_weights(cities: DataFrame) -> DataFrame:
     )
 
 
-def temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_grid(snapshots: DataFrame) -> DataFrame:
     """Current temperatures on a one-degree grid, weighted by inverse squared distance."""
-    snapshots = read_table(spark, data_dir, "snapshots")
     mean_kelvin = "sum(weight * kelvin) / sum(weight)"
     return (
         current_entries(snapshots, ["kelvin"])
@@ -112,9 +106,8 @@ def _cell_id(step: str, lat: str, lon: str) -> str:
     return f"(({step}) * 200 + ({lat}) + 100) * 360 + pmod(({lon}) + 180, 360)"
 
 
-def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_systems(snapshots: DataFrame) -> DataFrame:
     """Connected areas of forecast rain, in cells of one degree and three hours."""
-    snapshots = read_table(spark, data_dir, "snapshots")
     rain = materialize(
         current_entries(snapshots, ["rain_mm"], ["city.coord.lat", "city.coord.lon"])
         .where((finite("rain_mm") > 0) & is_on_earth("lat", "lon"))

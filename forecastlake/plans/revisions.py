@@ -1,59 +1,54 @@
 """How the forecast for one city and time changes from fetch to fetch."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import DAY, epoch_micros, epoch_to_text, lead_days
-from forecastlake.functions.weather import is_plausible
-from forecastlake.operators.history import issued_forecasts, timed_forecasts
+from forecastlake.operators.history import along_fetches, timed_forecasts
+from forecastlake.operators.outcomes import plausible_temperatures
 from forecastlake.operators.ranking import recency
 from forecastlake.operators.timeline import Timeline
-from forecastlake.sources.datasets import read_table
 
 
-def _issued_temperatures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timeline]:
-    history = read_table(spark, data_dir, "forecast_history")
-    return issued_forecasts(history.where(is_plausible("temperature_celsius")))
+def _with_time_as_text(rows: DataFrame) -> DataFrame:
+    """Times are shuffled as the number ``dt``, and written out only at the end."""
+    figures = [name for name in rows.columns if name not in ("city_name", "dt")]
+    return rows.select("city_name", epoch_to_text("dt").alias("forecast_time"), *figures)
 
 
-def _per_forecast(rows: DataFrame, *figures: Column) -> DataFrame:
-    """Aggregate per city and time. The time is shuffled as a number and written out afterwards."""
-    grouped = rows.groupBy("dt", "city_name").agg(*figures)
-    forecast_time = epoch_to_text("dt").alias("forecast_time")
-    return grouped.select("city_name", forecast_time, *grouped.columns[2:])
+def forecast_revisions(history: DataFrame) -> DataFrame:
+    """How far each temperature forecast moved from fetch to fetch, and how often it turned."""
 
+    def summarize(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            rows.transform(timeline.once_per, ["fetched_at"])
+            .transform(timeline.previous, "before", "temperature_celsius")
+            .selectExpr("*", "coalesce(temperature_celsius - before, 0D) AS revision")
+            .transform(timeline.previous, "last_move", "IF(revision = 0, NULL, revision)")
+            .groupBy(*timeline.keys)
+            .agg(
+                F.count("*").alias("issues"),
+                F.min_by("temperature_celsius", "fetched_at").alias("first_celsius"),
+                F.max_by("temperature_celsius", "fetched_at").alias("last_celsius"),
+                F.expr("max(abs(revision)) AS largest_revision"),
+                F.expr("sum(abs(revision)) AS total_movement"),
+                F.expr("count_if(sign(revision) = -sign(last_move)) AS reversals"),
+            )
+        )
 
-def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each temperature forecast moved from fetch to fetch, and how often it turned."""
-    issues, timeline = _issued_temperatures(spark, data_dir)
-    revisions = (
-        issues.transform(timeline.previous, "before", "temperature_celsius")
-        .selectExpr("*", "coalesce(temperature_celsius - before, 0D) AS revision")
-        .transform(timeline.previous, "last_move", "IF(revision = 0, NULL, revision)")
-    )
-    return _per_forecast(
-        revisions,
-        F.count("*").alias("issues"),
-        F.min_by("temperature_celsius", "fetched_at").alias("first_celsius"),
-        F.max_by("temperature_celsius", "fetched_at").alias("last_celsius"),
-        F.expr("max(abs(revision)) AS largest_revision"),
-        F.expr("sum(abs(revision)) AS total_movement"),
-        F.expr("count_if(sign(revision) = -sign(last_move)) AS reversals"),
-    )
+    return _with_time_as_text(along_fetches(plausible_temperatures(history), summarize))
 
 
-def day_ahead_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_ahead_forecasts(history: DataFrame) -> DataFrame:
     """What was known one, two and three days ahead of each forecast time, side by side."""
-    history = read_table(spark, data_dir, "forecast_history")
     rows = timed_forecasts(history).withColumns({"lead": lead_days(), "recency": recency()})
-    known = _per_forecast(
-        rows,
+    known = rows.groupBy("dt", "city_name").agg(
         F.expr("""max_by(struct(temperature_celsius, description, fetched_at),
             IF(lead >= 1, recency, NULL)) AS day_ahead"""),
         F.expr("max_by(temperature_celsius, IF(lead >= 2, recency, NULL)) AS celsius_2d"),
         F.expr("max_by(temperature_celsius, IF(lead >= 3, recency, NULL)) AS celsius_3d"),
     )
-    return known.selectExpr(
+    return _with_time_as_text(known).selectExpr(
         "city_name",
         "forecast_time",
         "day_ahead.temperature_celsius AS celsius_1d",
@@ -64,15 +59,25 @@ def day_ahead_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lagged_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All forecasts for a city and time blended into one, halving the weight per day of age."""
-    issues, timeline = _issued_temperatures(spark, data_dir)
+def lagged_ensemble(history: DataFrame) -> DataFrame:
+    """All forecasts for a city and time blended into one, halving the weight per day of age.
+
+    The exact median keeps a count per distinct value, and loads leave only 15,001 plausible ones.
+    """
     age_days = (epoch_micros("newest") - epoch_micros("fetched_at")) / (DAY * 1e6)
-    members = timeline.last_fetch(issues, "newest").withColumn("weight", F.pow(0.5, age_days))
-    return _per_forecast(
-        members,
-        F.count("*").alias("members"),
-        F.expr("sum(weight * temperature_celsius) / sum(weight) AS blend_celsius"),
-        F.median("temperature_celsius").alias("median_celsius"),
-        F.stddev_samp("temperature_celsius").alias("spread"),
-    )
+
+    def blend(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            rows.transform(timeline.last, "newest", "fetched_at")
+            .transform(timeline.once_per, ["fetched_at"])
+            .withColumn("weight", F.pow(0.5, age_days))
+            .groupBy(*timeline.keys)
+            .agg(
+                F.count("*").alias("members"),
+                F.expr("sum(weight * temperature_celsius) / sum(weight) AS blend_celsius"),
+                F.median("temperature_celsius").alias("median_celsius"),
+                F.stddev_samp("temperature_celsius").alias("spread"),
+            )
+        )
+
+    return _with_time_as_text(along_fetches(plausible_temperatures(history), blend))

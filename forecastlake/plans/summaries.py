@@ -1,6 +1,6 @@
 """The current forecasts summed up by city, country, day and month."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import epoch_to_date
@@ -12,9 +12,9 @@ from forecastlake.functions.weather import (
     plausible,
 )
 from forecastlake.operators.entries import current_entries
-from forecastlake.operators.history import current_forecasts, distinct_rows
+from forecastlake.operators.history import current_forecasts
 from forecastlake.operators.ranking import top_per_group
-from forecastlake.sources.datasets import read_table
+from forecastlake.operators.skew import by_key
 
 DEGREE_DAY_BASE_CELSIUS = 18
 CALM_BELOW = 0.5
@@ -24,14 +24,13 @@ COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 _QUANTILE_ACCURACY = 1_000
 
 
-def _dated_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = current_forecasts(read_table(spark, data_dir, "forecast_history"))
-    return current.withColumn("forecast_date", epoch_to_date("dt"))
+def _dated_forecasts(history: DataFrame) -> DataFrame:
+    return current_forecasts(history).withColumn("forecast_date", epoch_to_date("dt"))
 
 
-def daily_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_city_summary(history: DataFrame) -> DataFrame:
     """Temperatures, pressure, wind and the prevailing weather per city and UTC day."""
-    by_day = _dated_forecasts(spark, data_dir).groupBy("city_name", "forecast_date")
+    by_day = _dated_forecasts(history).groupBy("city_name", "forecast_date")
     celsius = finite("temperature_celsius")
     return by_day.agg(
         F.count("*").alias("points"),
@@ -44,12 +43,12 @@ def daily_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_degree_days(history: DataFrame) -> DataFrame:
     """Heating and cooling demand per city and month: how far its days lie from 18 °C."""
     midrange = "(min(temperature_celsius) + max(temperature_celsius)) / 2"
     to_date = Window.partitionBy("city_name").orderBy("month_start")
     return (
-        _dated_forecasts(spark, data_dir)
+        _dated_forecasts(history)
         .where(is_plausible("temperature_celsius"))
         .groupBy("city_name", "forecast_date")
         .agg(F.expr(f"{midrange} - {DEGREE_DAY_BASE_CELSIUS} AS excess"))
@@ -63,11 +62,11 @@ def monthly_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_extreme_cities(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def daily_extreme_cities(history: DataFrame, places: int = 10) -> DataFrame:
     """The ten hottest, coldest and windiest cities of each day, by plausible values only."""
     celsius = plausible("temperature_celsius")
     extremes = (
-        _dated_forecasts(spark, data_dir)
+        _dated_forecasts(history)
         .groupBy("forecast_date", "city_name")
         .agg(
             F.max(celsius).alias("hottest"),
@@ -82,12 +81,11 @@ def daily_extreme_cities(spark: SparkSession, data_dir: str, places: int = 10) -
     return ranked.select("forecast_date", "category", "place", "city_name", "extreme")
 
 
-def country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_rollup(snapshots: DataFrame) -> DataFrame:
     """The archive's current forecasts by country and day, by country, and overall.
 
     Entries are summed per city and day first, so the rollup triples those few rows only.
     """
-    snapshots = read_table(spark, data_dir, "snapshots")
     entries = current_entries(snapshots, ["kelvin", "wind_speed", "rain_mm"], ["city.country"])
     forecast_date = epoch_to_date("dt").alias("forecast_date")
     city_days = entries.groupBy("country", forecast_date, "city_id").agg(
@@ -108,9 +106,9 @@ def country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolled.selectExpr("grain", "* EXCEPT (grain)")
 
 
-def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_rose(snapshots: DataFrame) -> DataFrame:
     """How often and how hard the wind is forecast from each compass direction, per city."""
-    entries = current_entries(read_table(spark, data_dir, "snapshots"), ["wind_speed", "wind_deg"])
+    entries = current_entries(snapshots, ["wind_speed", "wind_deg"])
     nearest = F.get(F.lit(list(COMPASS)), F.expr("int(wind_deg / 45 + 0.5D) % 8"))
     sector = F.when(F.col("wind_speed") < CALM_BELOW, "calm").otherwise(nearest)
     return (
@@ -125,17 +123,26 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_city_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_city_quantiles(history: DataFrame) -> DataFrame:
     """Each city's usual range of forecast temperature and its strong-wind level, from sketches."""
-    history = read_table(spark, data_dir, "forecast_history").where("city_name IS NOT NULL")
-    measures = [finite("temperature_celsius").alias("celsius"), finite("wind_speed").alias("wind")]
     quantiles = f"percentile_approx(celsius, array(0.05, 0.5, 0.95), {_QUANTILE_ACCURACY})"
-    by_city = distinct_rows(history, ["city_name", *measures]).groupBy("city_name")
-    return by_city.agg(
-        F.count("celsius").alias("temperature_count"),
-        F.count("wind").alias("wind_count"),
-        F.expr(f"{quantiles}[0] AS celsius_p05"),
-        F.expr(f"{quantiles}[1] AS celsius_p50"),
-        F.expr(f"{quantiles}[2] AS celsius_p95"),
-        F.percentile_approx("wind", 0.95, _QUANTILE_ACCURACY).alias("wind_p95"),
+
+    def sketch(rows: DataFrame) -> DataFrame:
+        by_city = rows.distinct().groupBy("city_name")
+        return by_city.agg(
+            F.count("celsius").alias("temperature_count"),
+            F.count("wind").alias("wind_count"),
+            F.expr(f"{quantiles}[0] AS celsius_p05"),
+            F.expr(f"{quantiles}[1] AS celsius_p50"),
+            F.expr(f"{quantiles}[2] AS celsius_p95"),
+            F.percentile_approx("wind", 0.95, _QUANTILE_ACCURACY).alias("wind_p95"),
+        )
+
+    measures = history.where("city_name IS NOT NULL").select(
+        "snapshot_name",
+        "pos",
+        "city_name",
+        finite("temperature_celsius").alias("celsius"),
+        finite("wind_speed").alias("wind"),
     )
+    return by_key(measures, ["city_name"], sketch)

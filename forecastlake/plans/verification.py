@@ -1,25 +1,19 @@
 """How good early forecasts are, judged by the last short-range forecast for the same time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import epoch_to_date, lead_days
 from forecastlake.functions.weather import first_description, is_plausible, wet
 from forecastlake.operators.entries import identified_entries
-from forecastlake.operators.outcomes import temperature_cases, with_outcome
-from forecastlake.operators.skew import find_busy_keys
-from forecastlake.sources.datasets import read_table
+from forecastlake.operators.outcomes import cases_of, temperature_cases
 
 NEW_DAY_WEIGHT = 0.1
 
 
-def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return temperature_cases(read_table(spark, data_dir, "forecast_history"))
-
-
-def error_by_lead_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_lead_day(history: DataFrame) -> DataFrame:
     """Bias, mean absolute error and root mean squared error per city and whole days of lead."""
-    by_lead = _cases(spark, data_dir).groupBy("city_name", F.expr("int(lead) AS lead_day"))
+    by_lead = temperature_cases(history).groupBy("city_name", F.expr("int(lead) AS lead_day"))
     return by_lead.agg(
         F.count("*").alias("case_count"),
         F.avg("error").alias("bias"),
@@ -28,11 +22,11 @@ def error_by_lead_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lead_bias_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_bias_regression(history: DataFrame) -> DataFrame:
     """For every city, the least-squares line of its temperature error on the lead in days."""
     varies = "min(lead) < max(lead)"
     unexplained = "var_pop(error) - covar_pop(error, lead) * regr_slope(error, lead)"
-    by_city = _cases(spark, data_dir).groupBy("city_name")
+    by_city = temperature_cases(history).groupBy("city_name")
     return by_city.agg(
         F.count("*").alias("case_count"),
         F.expr(f"IF({varies}, regr_slope(error, lead), NULL) AS slope"),
@@ -41,7 +35,7 @@ def lead_bias_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def running_bias_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_bias_estimate(history: DataFrame) -> DataFrame:
     """Each city's temperature bias day by day, as a decaying average of its daily mean error.
 
     The recurrence runs over one number per city and calendar day, not over the cases.
@@ -52,7 +46,7 @@ def running_bias_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         (biases, error) -> array_append(
             biases, {1 - NEW_DAY_WEIGHT} * element_at(biases, -1) + {NEW_DAY_WEIGHT} * error))"""
     return (
-        _cases(spark, data_dir)
+        temperature_cases(history)
         .groupBy("city_name", epoch_to_date("dt").alias("forecast_date"))
         .agg(F.avg("error").alias("day_error"))
         .groupBy("city_name")
@@ -63,24 +57,18 @@ def running_bias_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rain_probability_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_probability_reliability(snapshots: DataFrame) -> DataFrame:
     """Whether early chances of rain match how often rain or snow is forecast in the end."""
-    snapshots = read_table(spark, data_dir, "snapshots")
-    chances, descriptions = (
-        identified_entries(snapshots, [field], first_per_time=True).withColumn("lead", lead_days())
-        for field in ("pop", "weather")
-    )
-    cases = with_outcome(
-        early=chances.where(is_plausible("pop")).select("dt", "city_id", "lead", "pop"),
-        late=descriptions.withColumn("wet", wet(first_description("weather"))),
-        keys=["dt", "city_id"],
-        value="wet",
-        busy=find_busy_keys(chances, "city_id"),
-    )
-    bins = cases.groupBy(F.expr("int(lead) AS lead_day"), F.expr("least(int(10 * pop), 9) AS pop_bin"))
-    return bins.agg(
-        F.count("*").alias("case_count"),
-        F.avg("pop").alias("mean_pop"),
-        F.avg("outcome").alias("wet_share"),
-        F.expr("avg(pow(pop - outcome, 2)) AS brier"),
+    entries = identified_entries(snapshots, ["pop", "weather"], first_per_time=True)
+    described = entries.withColumn("wet", wet(first_description("weather"))).drop("weather")
+    return (
+        cases_of(described, "wet", city="city_id")
+        .where(is_plausible("pop"))
+        .groupBy(F.expr("int(lead) AS lead_day"), F.expr("least(int(10 * pop), 9) AS pop_bin"))
+        .agg(
+            F.count("*").alias("case_count"),
+            F.avg("pop").alias("mean_pop"),
+            F.avg("outcome").alias("wet_share"),
+            F.expr("avg(pow(pop - outcome, 2)) AS brier"),
+        )
     )
