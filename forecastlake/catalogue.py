@@ -1,31 +1,23 @@
-"""Every ready-made query by name: the public functions that take ``(spark, data_dir)``."""
+"""Every ready-made query by name."""
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecastlake import jobs, models, plans, streaming
+from forecastlake.jobs import queries as jobs
+from forecastlake.models import queries as models
+from forecastlake.plans import queries as reports
+from forecastlake.streaming import queries as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def _is_query(name: str, member: object) -> bool:
-    return (
-        inspect.isfunction(member)
-        and not name.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-    )
-
-
 def all_queries() -> dict[str, Query]:
-    """The queries of all jobs, streams, reports and models, in that order."""
-    found = {}
-    for package in (jobs, streaming, plans, models):
-        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(listed.name)).items():
-                if _is_query(name, member) and member.__module__ == listed.name:
-                    found[name] = member
-    return found
+    """The public functions of the four ``queries`` modules. Each takes ``(spark, data_dir)``."""
+    return {
+        name: function
+        for module in (jobs, streams, reports, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,13 +2,14 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.operators.evaluation import distinct_dates
 from forecastlake.operators.entries import flatten
-from forecastlake.operators.history import issued_forecasts
+from forecastlake.operators.history import along_fetches, timed_forecasts
 from forecastlake.operators.ranking import recency
+from forecastlake.operators.timeline import Timeline
 from forecastlake.schemas import (
     FORECAST_COLUMNS,
     FORECAST_KEY,
@@ -16,7 +17,6 @@ from forecastlake.schemas import (
     HISTORY_COLUMNS,
     LINEAGE_COLUMNS,
 )
-from forecastlake.sources.datasets import read_table
 from forecastlake.sources.versioned_table import VersionedTable
 
 WEEK = "forecast_week"
@@ -64,26 +64,18 @@ def forecast_versions(history: DataFrame) -> DataFrame:
 
     A version holds from ``valid_from`` until just before ``valid_to``, which is null for the last.
     """
-    issues, timeline = issued_forecasts(history)
     values = f"struct({', '.join(FORECAST_VALUES)})"
-    return (
-        issues.transform(timeline.previous, "before", values)
-        .where(f"NOT before <=> {values}")
-        .transform(timeline.numbered, "version")
-        .transform(timeline.following, "valid_to", "fetched_at")
-        .selectExpr(*FORECAST_COLUMNS, "version", "fetched_at AS valid_from", "valid_to")
-    )
-
-
-def upsert_current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the warehouse's current forecasts, then merge the archived snapshots into them."""
-    table = VersionedTable.scratch(spark, partition_by=WEEK)
-    merge_forecasts(read_table(spark, data_dir, "forecast_history"), table)
-    return merge_forecasts(flatten(read_table(spark, data_dir, "snapshots")), table)
 
-
-def forecast_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the warehouse's forecast versions as a table, and read it back."""
-    table = VersionedTable.scratch(spark)
-    table.replace(forecast_versions(read_table(spark, data_dir, "forecast_history")))
-    return table.read()
+    def changes(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            rows.transform(timeline.once_per, ["fetched_at"])
+            .transform(timeline.previous, "before", values)
+            .where(f"NOT before <=> {values}")
+            .drop("before")
+            .transform(timeline.numbered, "version")
+            .transform(timeline.following, "valid_to", "fetched_at")
+        )
+
+    return along_fetches(timed_forecasts(history), changes).selectExpr(
+        *FORECAST_COLUMNS, "version", "fetched_at AS valid_from", "valid_to"
+    )

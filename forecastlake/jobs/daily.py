@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import fetch_date
@@ -12,8 +12,6 @@ from forecastlake.jobs.load import LoadReport, load_documents
 from forecastlake.operators.evaluation import distinct_dates
 from forecastlake.operators.ranking import first_per_group, newest_request_first
 from forecastlake.session import local_table
-from forecastlake.sources.catalog_table import CatalogTable
-from forecastlake.sources.datasets import read_table
 from forecastlake.sources.envelope_lake import EnvelopeLake
 
 
@@ -40,13 +38,11 @@ def run_day(day: date, payloads: DataFrame, lake: EnvelopeLake, table: StoredTab
     return DailyRun(day, landed, load_documents(newest, table))
 
 
-def daily_extract_then_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every day of the request log from an empty lake and table; one row per run."""
-    payloads = read_table(spark, data_dir, "payloads")
-    lake, table = EnvelopeLake.scratch(spark), CatalogTable.scratch(spark, "forecasts")
+def run_all_days(payloads: DataFrame, lake: EnvelopeLake, table: StoredTable) -> DataFrame:
+    """Run every day of a request log in order; one row per run."""
     days = sorted(map(date.fromisoformat, distinct_dates(payloads, fetch_date())))
     runs = [run_day(day, payloads, lake, table) for day in days]
     rows = [(day, landed, load.counts.rows_written, *load.audit) for day, landed, load in runs]
     schema = """run_date DATE, landed BIGINT, appended BIGINT, total_rows BIGINT,
         earliest_forecast STRING, latest_forecast STRING, unique_cities BIGINT"""
-    return local_table(spark, rows, schema)
+    return local_table(payloads.sparkSession, rows, schema)

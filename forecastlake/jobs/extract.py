@@ -1,21 +1,15 @@
 """Request every listed city's forecast and store the answers."""
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.json_text import is_json
-from forecastlake.functions.naming import request_url, snapshot_name
+from forecastlake.functions.naming import snapshot_name
 from forecastlake.operators.evaluation import with_column_once
 from forecastlake.operators.payloads import is_answered, is_usable
 from forecastlake.session import materialize
-from forecastlake.sources.datasets import read_table
 from forecastlake.sources.envelope_lake import EnvelopeLake
-from forecastlake.sources.service import EXAMPLE_ENDPOINT, HttpService, ReplayService, Service
-
-API_KEY_VARIABLE = "FORECAST_API_KEY"
-ENDPOINT_SETTING = "spark.forecastlake.endpoint"
+from forecastlake.sources.service import Service
 
 
 def fetch_payloads(locations: DataFrame, service: Service, api_key: str) -> DataFrame:
@@ -48,26 +42,3 @@ def extract(
     return with_column_once(payloads, "outcome", outcome).select(
         "city_query", "fetched_at", "status", "outcome", name.alias("snapshot_name")
     )
-
-
-def extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the extract job into a new lake, with the request log standing in for the service."""
-    service = ReplayService(read_table(spark, data_dir, "payloads"))
-    locations = read_table(spark, data_dir, "locations")
-    return extract(locations, EnvelopeLake.scratch(spark), service, api_key="unused-in-a-replay")
-
-
-def fetch_live_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the configured endpoint for every listed city and record each answer or error.
-
-    Without a key in the environment the requests go without one, and the refusals are recorded.
-    """
-    service = HttpService(spark.conf.get(ENDPOINT_SETTING, EXAMPLE_ENDPOINT))
-    locations = read_table(spark, data_dir, "locations")
-    return fetch_payloads(locations, service, os.environ.get(API_KEY_VARIABLE, ""))
-
-
-def request_urls(spark: SparkSession, data_dir: str, endpoint: str = EXAMPLE_ENDPOINT) -> DataFrame:
-    """The address at which each listed city is requested, without the API key."""
-    url = request_url(endpoint, "city_query").alias("url")
-    return read_table(spark, data_dir, "locations").select("location_id", "city_query", url)

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecastlake.jobs.counting import AppendCounts, StoredTable, append_counted
@@ -14,10 +14,8 @@ from forecastlake.operators.payloads import decode_documents
 from forecastlake.operators.ranking import latest_snapshot
 from forecastlake.operators.skew import broadcast_if_small
 from forecastlake.schemas import FORECAST_COLUMNS
-from forecastlake.session import local_table, materialize
-from forecastlake.sources.catalog_table import CatalogTable
-from forecastlake.sources.datasets import read_table
-from forecastlake.sources.document_lake import EmptyLakeError, newest_name, read_lake_table
+from forecastlake.session import materialize
+from forecastlake.sources.document_lake import EmptyLakeError, newest_name
 
 log = logging.getLogger(__name__)
 
@@ -93,42 +91,3 @@ def load_newest(lake: DataFrame, table: StoredTable | None, per_city: bool = Tru
     A corrupt document gives no rows, and no older one takes its place.
     """
     return load_documents(newest_objects_per_city(lake) if per_city else newest_object(lake), table)
-
-
-def _copy_of_warehouse(spark: SparkSession, data_dir: str) -> CatalogTable:
-    table = CatalogTable.scratch(spark, "forecasts")
-    table.append(read_table(spark, data_dir, "forecast_history").select(*FORECAST_COLUMNS))
-    return table
-
-
-def load_newest_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lake's newest object into a copy of the warehouse table; return the new rows."""
-    table = _copy_of_warehouse(spark, data_dir)
-    return load_newest(read_lake_table(spark, data_dir), table, per_city=False).rows
-
-
-def load_newest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each city's newest snapshot into a copy of the warehouse table; return the new rows."""
-    return load_newest(read_lake_table(spark, data_dir), _copy_of_warehouse(spark, data_dir)).rows
-
-
-def transform_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and the nulls of the batch that a load would take now. No table is touched."""
-    report = load_newest(read_lake_table(spark, data_dir), table=None)
-    rows = [(name, report.row_count, nulls) for name, nulls in report.null_counts.items()]
-    return local_table(spark, rows, "column_name STRING, row_count BIGINT, null_count BIGINT")
-
-
-def append_and_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new table's size around three loads: the warehouse's rows, then the archive's twice."""
-    table = CatalogTable.scratch(spark, "forecasts")
-    history = read_table(spark, data_dir, "forecast_history").select(*FORECAST_COLUMNS)
-    archived = newest_forecasts(flatten(read_table(spark, data_dir, "snapshots")))
-    archived = materialize(archived.select(*FORECAST_COLUMNS))
-    loads = [
-        (number, *append_counted(table, batch))
-        for number, batch in enumerate([history, archived, archived], start=1)
-    ]
-    schema = """load_number INT, table_existed BOOLEAN,
-        rows_before BIGINT, rows_written BIGINT, rows_after BIGINT"""
-    return local_table(spark, loads, schema)

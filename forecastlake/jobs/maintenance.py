@@ -3,17 +3,14 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import fetch_date, parse_forecast_time
 from forecastlake.jobs.counting import AppendCounts, StoredTable, append_counted, require_equal
 from forecastlake.operators.entries import flatten
 from forecastlake.operators.evaluation import distinct_dates
-from forecastlake.schemas import HISTORY_COLUMNS
 from forecastlake.session import materialize
-from forecastlake.sources.catalog_table import CatalogTable
-from forecastlake.sources.datasets import read_table
 from forecastlake.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -21,7 +18,7 @@ log = logging.getLogger(__name__)
 UNUSED_MEASURES = ("humidity", "wind_deg", "rain_mm")
 
 
-def _with_partition(rows: DataFrame, column: str | None) -> DataFrame:
+def with_partition(rows: DataFrame, column: str | None) -> DataFrame:
     """Add the date by which the warehouse table is divided, if it is."""
     if column == "fetch_date":
         return rows.withColumn(column, fetch_date())
@@ -32,7 +29,7 @@ def _with_partition(rows: DataFrame, column: str | None) -> DataFrame:
 
 def _append(table: StoredTable, rows: DataFrame) -> AppendCounts:
     column = table.partition_by if isinstance(table, VersionedTable) else None
-    counts = append_counted(table, _with_partition(rows, column))
+    counts = append_counted(table, with_partition(rows, column))
     log.info("appended: %s", counts)
     return counts
 
@@ -56,6 +53,17 @@ def append_wider(
     return _append(table, flatten(snapshots, first_per_time=True, extra_fields=fields))
 
 
+def new_column_coverage(rows: DataFrame) -> DataFrame:
+    """Per fetch date, how many rows of a widened table have each of the `UNUSED_MEASURES`."""
+    return rows.groupBy(fetch_date().alias("fetch_date")).agg(
+        F.count("*").alias("row_count"),
+        F.count("humidity").alias("humidity_rows"),
+        F.count("wind_deg").alias("wind_deg_rows"),
+        F.count("rain_mm").alias("rain_rows"),
+        F.avg("humidity").alias("mean_humidity"),
+    )
+
+
 def rebuild_dates(snapshots: DataFrame, table: VersionedTable) -> DataFrame:
     """Replace every fetch date that the archive covers with rows made afresh from it.
 
@@ -65,7 +73,7 @@ def rebuild_dates(snapshots: DataFrame, table: VersionedTable) -> DataFrame:
     if table.partition_by != "fetch_date":
         raise ValueError("only a table divided by fetch_date can be rebuilt by date")
     before = table.read()
-    rows = _with_partition(flatten(snapshots, first_per_time=True), "fetch_date")
+    rows = with_partition(flatten(snapshots, first_per_time=True), "fetch_date")
     table.replace_partitions(rows, distinct_dates(snapshots, fetch_date()))
 
     archived = snapshots.select(fetch_date().alias("fetch_date"), F.lit(1).alias("archived"))
@@ -99,44 +107,4 @@ def compact_history(history: DataFrame, table: VersionedTable) -> None:
         require_equal("rows accounted for after compaction", found, expected)
 
     merged = history.groupBy(*columns).agg(F.expr(f"sum({copies}) AS copies"))
-    table.replace(_with_partition(merged, "forecast_date"), partition_by="forecast_date", check=check)
-
-
-def _copy_of_history(spark: SparkSession, data_dir: str) -> CatalogTable:
-    table = CatalogTable.scratch(spark, "forecast_history")
-    table.append(read_table(spark, data_dir, "forecast_history"))
-    return table
-
-
-def backfill_unloaded_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch a copy of the warehouse table up with the archive; return the rows added."""
-    rows, _ = backfill(read_table(spark, data_dir, "snapshots"), _copy_of_history(spark, data_dir))
-    return rows
-
-
-def append_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen a copy of the warehouse table, and count the new columns' values per fetch date."""
-    table = _copy_of_history(spark, data_dir)
-    append_wider(read_table(spark, data_dir, "snapshots"), table)
-    by_date = table.read().groupBy(fetch_date().alias("fetch_date"))
-    return by_date.agg(
-        F.count("*").alias("row_count"),
-        F.count("humidity").alias("humidity_rows"),
-        F.count("wind_deg").alias("wind_deg_rows"),
-        F.count("rain_mm").alias("rain_rows"),
-        F.avg("humidity").alias("mean_humidity"),
-    )
-
-
-def rebuild_fetch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the warehouse table by fetch date, then reprocess the archived dates in it."""
-    table = VersionedTable.scratch(spark, partition_by="fetch_date")
-    table.append(_with_partition(read_table(spark, data_dir, "forecast_history"), "fetch_date"))
-    return rebuild_dates(read_table(spark, data_dir, "snapshots"), table)
-
-
-def compact_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the warehouse table without the copies of repeated loads, and read it back."""
-    table = VersionedTable.scratch(spark)
-    compact_history(read_table(spark, data_dir, "forecast_history"), table)
-    return table.read().select(*HISTORY_COLUMNS, "forecast_date", "copies")
+    table.replace(with_partition(merged, "forecast_date"), partition_by="forecast_date", check=check)

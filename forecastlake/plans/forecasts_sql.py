@@ -20,10 +20,10 @@ FROM {ARCHIVED}"""
 
 FLATTEN_FORECASTS_SQL = f"SELECT {HISTORY} FROM {ARCHIVED}"
 
-LATEST_SNAPSHOTS_SQL = f"FROM {first_per('snapshots', 'city.name', _NEWEST_FIRST)}"
+LATEST_SNAPSHOT_SQL = f"FROM {first_per('snapshots', 'city.name', _NEWEST_FIRST)}"
 
 LATEST_FORECAST_PER_CITY_SQL = f"""
-SELECT {FORECAST} FROM {first_per(entries(f"({LATEST_SNAPSHOTS_SQL})"), "city_name, dt", "pos")}"""
+SELECT {FORECAST} FROM {first_per(entries(f"({LATEST_SNAPSHOT_SQL})"), "city_name, dt", "pos")}"""
 
 DEDUP_FORECASTS_SQL = f"FROM {first_per('forecast_history', 'city_name, forecast_time')}"
 

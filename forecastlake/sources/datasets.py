@@ -13,6 +13,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities to request."""
+    return read_table(spark, data_dir, "locations")
+
+
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of requests and their answers."""
+    return read_table(spark, data_dir, "payloads")
+
+
+def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of decoded documents."""
+    return read_table(spark, data_dir, "snapshots")
+
+
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The append-only warehouse table of flat forecast rows."""
+    return read_table(spark, data_dir, "forecast_history")
+
+
 def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
     """A stream reader that takes every new file, in batches of limited size.
 

@@ -1,6 +1,6 @@
 """Streams that watch the service, the warehouse table and the forecasts themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import epoch_to_date
@@ -9,10 +9,9 @@ from forecastlake.jobs.current import WEEK
 from forecastlake.operators.entries import identified_entries
 from forecastlake.operators.evaluation import distinct_dates
 from forecastlake.operators.payloads import is_usable
-from forecastlake.operators.skew import broadcast_if_small, find_busy_keys
+from forecastlake.operators.skew import broadcast_if_small
 from forecastlake.operators.timeline import Timeline
-from forecastlake.session import materialize, scratch_folder
-from forecastlake.sources.datasets import stream_table
+from forecastlake.session import materialize
 from forecastlake.sources.versioned_table import VersionedTable
 from forecastlake.streaming.batches import request_ledger, run_batches, run_new_requests
 
@@ -82,9 +81,11 @@ def track_city_audit(history: DataFrame, folder: str) -> DataFrame:
 
 def revision_alerts(temperatures: DataFrame) -> DataFrame:
     """The temperatures that differ by `ALERT_DEGREES` or more from the fetch before."""
-    busy = find_busy_keys(temperatures, "city_id")
-    timeline = Timeline(["dt", "city_id"], ["snapshot_name"], busy)
-    compared = timeline.previous(temperatures, "before", "struct(snapshot_name, kelvin)")
+
+    def compare(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.previous(rows, "before", "struct(snapshot_name, kelvin)")
+
+    compared = Timeline(["dt", "city_id"], ["fetched_at", "snapshot_name"]).run(temperatures, compare)
     return compared.selectExpr(
         "snapshot_name",
         "dt",
@@ -125,10 +126,9 @@ def failure_recoveries(requests: DataFrame) -> DataFrame:
     """Each failed request with its city's first later success, if that came within the hour."""
     marked = requests.selectExpr("*", "outcome != 'usable' AS failed")
     # Successes come first among requests of one instant, so they never follow its failures.
-    timeline = Timeline(
-        ["city_query"], ["failed", "request_id"], find_busy_keys(requests, "city_query")
-    )
-    matched = timeline.following(marked, "next", "IF(failed, NULL, struct(request_id, fetched_at))")
+    timeline = Timeline(["city_query"], ["fetched_at", "failed", "request_id"])
+    success = "IF(failed, NULL, struct(request_id, fetched_at))"
+    matched = timeline.run(marked, lambda rows, each: each.following(rows, "next", success))
     in_time = f"next.fetched_at <= fetched_at + {RECOVERY_TIME}"
     return matched.where("failed").selectExpr(
         "request_id",
@@ -160,27 +160,3 @@ def track_failure_recovery(payloads: DataFrame, folder: str) -> DataFrame:
 
     run_new_requests(_request_outcomes(payloads), folder, match)
     return failures.read().drop("fetch_date")
-
-
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the request log into failure rates over sliding six-hour windows."""
-    payloads = stream_table(spark, data_dir, "payloads")
-    return track_fetch_health(payloads, scratch_folder(spark, "health"))
-
-
-def stream_audit_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the warehouse table into a running audit per city."""
-    history = stream_table(spark, data_dir, "forecast_history")
-    return track_city_audit(history, scratch_folder(spark, "audit"))
-
-
-def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the archive into alerts on temperatures that moved by five degrees or more."""
-    snapshots = stream_table(spark, data_dir, "snapshots")
-    return track_revision_alerts(snapshots, scratch_folder(spark, "alerts"))
-
-
-def stream_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the request log into its failures, each with the rerun that made up for it."""
-    payloads = stream_table(spark, data_dir, "payloads")
-    return track_failure_recovery(payloads, scratch_folder(spark, "recovery"))

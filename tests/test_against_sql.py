@@ -1,26 +1,32 @@
 """Every query whose result SQL can state gives exactly what DuckDB computes."""
 
 import importlib
-import importlib.util
+import pkgutil
 
 import pytest
 
+import forecastlake
 from forecastlake.catalogue import all_queries
-from forecastlake.operators.skew import BROADCAST_ROWS_SETTING, BUSY_ROWS_SETTING
+from forecastlake.operators.skew import BROADCAST_BYTES_SETTING, BUSY_ROWS_SETTING
 from forecastlake.sources.document_lake import EmptyLakeError
 from tests.helpers import assert_matches_sql, settings
 
 QUERIES = all_queries()
 
 
-def _statement(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
+def _statements() -> dict[str, str]:
+    """The constants ``<QUERY>_SQL`` of the library's ``*_sql`` modules, by query name."""
+    modules = pkgutil.walk_packages(forecastlake.__path__, "forecastlake.")
+    return {
+        name.removesuffix("_SQL").lower(): statement
+        for module in modules
+        if module.name.endswith("_sql")
+        for name, statement in vars(importlib.import_module(module.name)).items()
+        if name.endswith("_SQL")
+    }
 
 
-STATEMENTS = {name: statement for name in QUERIES if (statement := _statement(name))}
+STATEMENTS = _statements()
 NEED_A_LAKE = {"list_snapshots", "load_newest_file", "load_newest_per_city", "transform_dry_run"}
 SPLIT_BUSY_KEYS = [
     "ambiguous_city_names",
@@ -55,7 +61,7 @@ def test_on_awkward_tables(spark, awkward_dir, name):
 def test_with_busy_keys_split_and_nothing_broadcast(spark, awkward_dir, name):
     as_if_huge = {
         BUSY_ROWS_SETTING: 2,
-        BROADCAST_ROWS_SETTING: 0,
+        BROADCAST_BYTES_SETTING: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.ansi.enabled": "false",
     }
