@@ -1,4 +1,6 @@
-"""Argument handling shared by the column functions."""
+"""Small helpers for building column expressions."""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,3 +9,9 @@ from pyspark.sql import functions as F
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def is_one_of(name: str, texts: Collection[str]) -> Column:
+    """As ``isin``, but passed to Spark in one call where that takes several for each text."""
+    literals = ", ".join(f"X'{text.encode().hex()}'" for text in texts)
+    return F.expr(f"binary({name}) IN ({literals})") if texts else F.lit(False)

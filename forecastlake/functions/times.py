@@ -38,9 +38,10 @@ def epoch_to_date(seconds: Column | str) -> Column:
     return epoch_to_timestamp(seconds).cast("date")
 
 
-def epoch_micros(timestamp: Column | str) -> Column:
-    """A zoneless timestamp as microseconds since 1970."""
-    return F.call_function("div", as_column(timestamp) - F.expr(_EPOCH), F.expr(_MICROSECOND))
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """Fractional days from one zoneless timestamp to another."""
+    micros = F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))
+    return micros / (DAY * 1e6)
 
 
 def epoch_seconds(timestamp: Column | str) -> Column:
@@ -48,7 +49,7 @@ def epoch_seconds(timestamp: Column | str) -> Column:
     return (as_column(timestamp) - F.expr(_EPOCH)).cast("bigint")
 
 
-def parse_forecast_time(text: Column | str) -> Column:
+def parse_forecast_time(text: Column | str = "forecast_time") -> Column:
     """The timestamp in ``text``; null unless it is a real time written ``yyyy-MM-dd HH:mm:ss``."""
     text = as_column(text)
     return F.when(text.rlike(_FORECAST_TIME_SHAPE), text.try_cast("timestamp_ntz"))
@@ -59,6 +60,6 @@ def fetch_date(fetched_at: Column | str = "fetched_at") -> Column:
     return as_column(fetched_at).cast("date")
 
 
-def lead_days(dt: Column | str = "dt", fetched_at: Column | str = "fetched_at") -> Column:
-    """Fractional days from a fetch to the time it forecasts, given in seconds since 1970."""
-    return (as_column(dt) * 1e6 - epoch_micros(fetched_at)) / (DAY * 1e6)
+def forecast_week(text: Column | str = "forecast_time") -> Column:
+    """The Monday of a forecast time. A five-day forecast touches at most two such weeks."""
+    return F.trunc(F.substring(text, 1, 10).try_cast("date"), "week")

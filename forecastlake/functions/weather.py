@@ -66,4 +66,5 @@ def condition(description: Column | str = "description") -> Column:
 
 def wet(description: Column | str = "description") -> Column:
     """1 if a description speaks of rain or snow, 0 if not, null without a description."""
-    return F.lower(description).rlike("rain|snow").cast("int")
+    text = F.lower(description)
+    return (text.contains("rain") | text.contains("snow")).cast("int")

@@ -2,9 +2,9 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from forecastlake.operators.evaluation import count_while_writing
 from forecastlake.sources.catalog_table import CatalogTable
 from forecastlake.sources.versioned_table import VersionedTable
 
@@ -33,6 +33,5 @@ def require_equal(what: str, found: int, expected: int) -> None:
 def append_counted(table: StoredTable, rows: DataFrame) -> AppendCounts:
     """Append rows, counting them as they are written and the stored table before and after."""
     existed, before = table.exists(), table.row_count()
-    written = Observation()
-    table.append(rows.observe(written, F.count("*").alias("rows")))
-    return AppendCounts(existed, before, written.get.get("rows", 0), table.row_count())
+    written = count_while_writing(rows, table.append)
+    return AppendCounts(existed, before, written, table.row_count())

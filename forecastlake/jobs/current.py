@@ -2,12 +2,12 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecastlake.functions.times import forecast_week
 from forecastlake.operators.evaluation import distinct_dates
-from forecastlake.operators.entries import flatten
-from forecastlake.operators.history import along_fetches, timed_forecasts
+from forecastlake.operators.history import along_fetches, keyed_forecasts, timed_forecasts
 from forecastlake.operators.ranking import recency
 from forecastlake.operators.timeline import Timeline
 from forecastlake.schemas import (
@@ -16,16 +16,10 @@ from forecastlake.schemas import (
     FORECAST_VALUES,
     HISTORY_COLUMNS,
     LINEAGE_COLUMNS,
+    WEEK,
 )
 from forecastlake.sources.versioned_table import VersionedTable
 
-WEEK = "forecast_week"
-
-
-def forecast_week() -> Column:
-    """The Monday of ``forecast_time``. A five-day forecast touches at most two such partitions."""
-    return F.expr("trunc(try_cast(left(forecast_time, 10) AS DATE), 'week')")
-
 
 def merge_forecasts(rows: DataFrame, table: VersionedTable) -> DataFrame:
     """Merge forecast rows into a table, divided by `WEEK`, of one row per city and time.
@@ -35,7 +29,7 @@ def merge_forecasts(rows: DataFrame, table: VersionedTable) -> DataFrame:
     this merge did to each row in ``action``: 'inserted', 'updated' or 'kept'.
     """
     merge_id = uuid.uuid4().hex
-    arriving = rows.dropna(subset=FORECAST_KEY).select(
+    arriving = keyed_forecasts(rows).select(
         *HISTORY_COLUMNS,
         forecast_week().alias(WEEK),
         F.lit(merge_id).alias("inserted_by"),
@@ -52,7 +46,7 @@ def merge_forecasts(rows: DataFrame, table: VersionedTable) -> DataFrame:
         .agg(winner.alias("winner"), F.max_by("inserted_by", is_stored).alias("inserted_by"))
         .select(*FORECAST_KEY, "winner.*", "inserted_by", WEEK)
     )
-    table.replace_partitions(merged, weeks)
+    table.replace_partitions(merged.hint("rebalance", WEEK), weeks)
 
     action = f"""CASE '{merge_id}'
         WHEN inserted_by THEN 'inserted' WHEN updated_by THEN 'updated' ELSE 'kept' END AS action"""
@@ -76,6 +70,6 @@ def forecast_versions(history: DataFrame) -> DataFrame:
             .transform(timeline.following, "valid_to", "fetched_at")
         )
 
-    return along_fetches(timed_forecasts(history), changes).selectExpr(
+    return timed_forecasts(along_fetches(history, changes)).selectExpr(
         *FORECAST_COLUMNS, "version", "fetched_at AS valid_from", "valid_to"
     )

@@ -1,6 +1,6 @@
 """The scheduled job: land a day's answers, then load each city's newest snapshot."""
 
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from forecastlake.functions.times import fetch_date
 from forecastlake.jobs.counting import StoredTable
-from forecastlake.jobs.load import LoadReport, load_documents
+from forecastlake.jobs.load import LoadReport, load_batch
+from forecastlake.operators.entries import flatten
 from forecastlake.operators.evaluation import distinct_dates
-from forecastlake.operators.ranking import first_per_group, newest_request_first
-from forecastlake.session import local_table
+from forecastlake.session import local_table, materialize
 from forecastlake.sources.envelope_lake import EnvelopeLake
+from forecastlake.streaming.loads import track_newest_snapshots
+
+_RUN_SCHEMA = """run_date DATE, landed BIGINT, appended BIGINT, total_rows BIGINT,
+    earliest_forecast STRING, latest_forecast STRING, unique_cities BIGINT"""
 
 
 class DailyRun(NamedTuple):
-    """How many of a day's answers the lake holds, and what the load made of the lake."""
+    """How many answers a run added to the lake, and what its load made of the lake."""
 
     run_date: date
     landed: int
@@ -24,25 +28,23 @@ class DailyRun(NamedTuple):
 
 
 def run_day(day: date, payloads: DataFrame, lake: EnvelopeLake, table: StoredTable) -> DailyRun:
-    """Land the answers fetched on one UTC day, then load from the lake as it stood that evening.
+    """Land the answers fetched on one UTC day, then load the newest that the lake holds.
 
     Only the lake connects the two steps. A city whose request failed today therefore has its last
-    good snapshot loaded again.
+    good snapshot loaded again. Of a log that is divided by ``fetch_date``, one folder is read.
     """
-    start, end = (f"TIMESTAMP_NTZ '{each}'" for each in (day, day + timedelta(days=1)))
-    lake.land(payloads.where(f"fetched_at >= {start} AND fetched_at < {end}"))
-
-    held = lake.envelopes().where(f"fetch_date <= DATE '{day}'")
-    newest = first_per_group(held, [F.lower("city_query")], newest_request_first())
-    landed = held.where(f"fetch_date = DATE '{day}'").count()
-    return DailyRun(day, landed, load_documents(newest, table))
+    dates = F.col("fetch_date") if "fetch_date" in payloads.columns else fetch_date()
+    landed = lake.land(payloads.where(dates == day.isoformat()))
+    return DailyRun(day, landed, load_batch(flatten(track_newest_snapshots(lake)), table))
 
 
 def run_all_days(payloads: DataFrame, lake: EnvelopeLake, table: StoredTable) -> DataFrame:
-    """Run every day of a request log in order; one row per run."""
-    days = sorted(map(date.fromisoformat, distinct_dates(payloads, fetch_date())))
-    runs = [run_day(day, payloads, lake, table) for day in days]
+    """Run every day of a request log in order; one row per run.
+
+    The log is divided by date first, so that the runs together read it only once.
+    """
+    log = materialize(payloads.withColumn("fetch_date", fetch_date()), partition_by="fetch_date")
+    days = sorted(map(date.fromisoformat, distinct_dates(log, "fetch_date")))
+    runs = [run_day(day, log, lake, table) for day in days]
     rows = [(day, landed, load.counts.rows_written, *load.audit) for day, landed, load in runs]
-    schema = """run_date DATE, landed BIGINT, appended BIGINT, total_rows BIGINT,
-        earliest_forecast STRING, latest_forecast STRING, unique_cities BIGINT"""
-    return local_table(payloads.sparkSession, rows, schema)
+    return local_table(payloads.sparkSession, rows, _RUN_SCHEMA)

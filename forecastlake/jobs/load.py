@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from forecastlake.functions.columns import is_one_of
 from forecastlake.jobs.counting import AppendCounts, StoredTable, append_counted
 from forecastlake.operators import quality
 from forecastlake.operators.entries import flatten
@@ -19,8 +20,6 @@ from forecastlake.sources.document_lake import EmptyLakeError, newest_name
 
 log = logging.getLogger(__name__)
 
-MOST_NAMES_IN_A_FILTER = 10_000
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -50,27 +49,27 @@ def newest_object(lake: DataFrame) -> DataFrame:
     return lake.where(F.col("snapshot_name") == newest_name(lake))
 
 
-def newest_objects_per_city(lake: DataFrame) -> DataFrame:
+def newest_objects_per_city(lake: DataFrame, most_names: int = 10_000) -> DataFrame:
     """Each city's newest snapshot, chosen by name and time before any content is read.
 
-    A short list of names becomes a filter, with which the scan skips all other files.
+    Up to ``most_names`` become a filter, so that the scan skips other files. More are joined.
     """
     listing = lake.where("city_key IS NOT NULL").select("snapshot_name", "fetched_at", "city_key")
     names = latest_snapshot(listing, per=["city_key"]).select("snapshot_name")
-    few = [name for (name,) in names.limit(MOST_NAMES_IN_A_FILTER + 1).collect()]
+    few = [name for (name,) in names.limit(most_names + 1).collect()]
+    if len(few) > most_names:
+        return lake.join(broadcast_if_small(names), "snapshot_name", "left_semi")
     if not few and lake.isEmpty():
         raise EmptyLakeError
-    if len(few) <= MOST_NAMES_IN_A_FILTER:
-        return lake.where(F.col("snapshot_name").isin(few))
-    return lake.join(broadcast_if_small(names), "snapshot_name", "left_semi")
+    return lake.where(is_one_of("snapshot_name", few))
 
 
-def load_documents(documents: DataFrame, table: StoredTable | None) -> LoadReport:
-    """Append the newest forecast per city and time in ``documents``; with no table, only report.
+def load_batch(batch: DataFrame, table: StoredTable | None) -> LoadReport:
+    """Append the newest of a batch's rows per city and time; with no table, only report.
 
-    The documents are parsed once. Nothing is compared with the table, so a rerun appends again.
+    The batch is read three times, so it should be stored. Nothing is compared with the table, and
+    a rerun appends the same rows again.
     """
-    batch = materialize(flatten(decode_documents(documents)))
     profile = quality.count_nulls(batch).collect()
     rows = newest_forecasts(batch).select(*FORECAST_COLUMNS)
     report = LoadReport(
@@ -90,4 +89,5 @@ def load_newest(lake: DataFrame, table: StoredTable | None, per_city: bool = Tru
 
     A corrupt document gives no rows, and no older one takes its place.
     """
-    return load_documents(newest_objects_per_city(lake) if per_city else newest_object(lake), table)
+    documents = newest_objects_per_city(lake) if per_city else newest_object(lake)
+    return load_batch(materialize(flatten(decode_documents(documents))), table)

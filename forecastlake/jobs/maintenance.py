@@ -10,6 +10,7 @@ from forecastlake.functions.times import fetch_date, parse_forecast_time
 from forecastlake.jobs.counting import AppendCounts, StoredTable, append_counted, require_equal
 from forecastlake.operators.entries import flatten
 from forecastlake.operators.evaluation import distinct_dates
+from forecastlake.operators.history import split_off_reloads
 from forecastlake.session import materialize
 from forecastlake.sources.versioned_table import VersionedTable
 
@@ -23,7 +24,7 @@ def with_partition(rows: DataFrame, column: str | None) -> DataFrame:
     if column == "fetch_date":
         return rows.withColumn(column, fetch_date())
     if column == "forecast_date":
-        return rows.withColumn(column, parse_forecast_time("forecast_time").cast("date"))
+        return rows.withColumn(column, parse_forecast_time().cast("date"))
     return rows
 
 
@@ -98,13 +99,17 @@ def compact_history(history: DataFrame, table: VersionedTable) -> None:
     ``history`` is usually ``table.read()``. The column ``copies`` tells how often a row had been
     loaded, and the new files are published only if the copies add up to the old table.
     """
-    columns = [name for name in history.columns if name not in ("forecast_date", "copies")]
-    copies = "coalesce(copies, 1)" if "copies" in history.columns else "1"
-    expected = history.selectExpr(f"coalesce(sum({copies}), 0)").first()[0]
+    copies = F.expr("coalesce(copies, 1)" if "copies" in history.columns else "1L")
+    counted = history.drop("fetch_date", "forecast_date").withColumn("copies", copies)
+
+    def total_copies(rows: DataFrame) -> int:
+        return rows.agg(F.zeroifnull(F.sum("copies"))).first()[0]
 
     def check(written: DataFrame) -> None:
-        found = written.selectExpr("coalesce(sum(copies), 0)").first()[0]
-        require_equal("rows accounted for after compaction", found, expected)
+        require_equal("rows after compaction", total_copies(written), total_copies(counted))
 
-    merged = history.groupBy(*columns).agg(F.expr(f"sum({copies}) AS copies"))
-    table.replace(with_partition(merged, "forecast_date"), partition_by="forecast_date", check=check)
+    once, rest = split_off_reloads(counted)
+    merged = rest.groupBy(*rest.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+    rows = with_partition(once.unionByName(merged), "forecast_date")
+    in_few_files = rows.hint("rebalance", "forecast_date")
+    table.replace(in_few_files, partition_by="forecast_date", check=check)

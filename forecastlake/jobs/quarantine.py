@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecastlake.functions.times import parse_forecast_time
 from forecastlake.functions.weather import is_plausible
 from forecastlake.operators.evaluation import with_column_once
+from forecastlake.operators.history import distinct_rows
 from forecastlake.operators.payloads import distinct_requests, judge_payloads
 
 
@@ -34,11 +35,11 @@ def quarantine_forecasts(history: DataFrame, path: str) -> DataFrame:
     """
     broken = {
         "no_city": F.expr("coalesce(trim(city_name), '') = ''"),
-        "no_time": F.isnull(parse_forecast_time("forecast_time")),
+        "no_time": F.isnull(parse_forecast_time()),
         "temperature": ~is_plausible("temperature_celsius"),
         "pressure": ~is_plausible("pressure"),
         "wind": ~is_plausible("wind_speed"),
     }
     named = F.array(*(F.when(test, rule).otherwise("") for rule, test in broken.items()))
-    checked = with_column_once(history.distinct(), "reasons", F.array_remove(named, ""))
+    checked = with_column_once(distinct_rows(history), "reasons", F.array_remove(named, ""))
     return _write_apart(checked, "array_size(reasons) = 0", path)

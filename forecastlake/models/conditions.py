@@ -9,10 +9,9 @@ from forecastlake.functions.weather import condition, plausible, wet
 from forecastlake.models.backoff import BackoffModel
 from forecastlake.models.holdout import fetched_from, settled_before
 from forecastlake.operators.blocks import overlapping_blocks
-from forecastlake.operators.history import timed_forecasts
+from forecastlake.operators.history import distinct_rows
 from forecastlake.operators.outcomes import cases_of
-from forecastlake.operators.skew import by_key
-from forecastlake.schemas import LINEAGE_COLUMNS
+from forecastlake.schemas import FORECAST_KEY, LINEAGE_COLUMNS
 from forecastlake.session import materialize
 
 _RAIN_CONTEXTS = [
@@ -27,31 +26,28 @@ _DESCRIPTION_CONTEXTS = [
 ]
 
 
+def _rain_cases(history: DataFrame) -> DataFrame:
+    """The cases among described rows, with ``wet``, its ``outcome`` and the model's features."""
+    described = history.where("description IS NOT NULL").select(
+        *FORECAST_KEY, "description", "pressure", wet().alias("wet"), *LINEAGE_COLUMNS
+    )
+    features = {
+        "condition": condition(),
+        "lead_day": F.expr("least(int(lead), 5)"),
+        "pressure_band": F.floor(plausible("pressure") / 10),
+    }
+    return cases_of(described, "wet").withColumns(features)
+
+
 def rain_chances(history: DataFrame, cutoff: date) -> DataFrame:
     """For cases fetched from ``cutoff`` on, the ``probability`` that the outcome is wet.
 
     It is the share of wet outcomes among earlier cases of like description, lead and pressure.
     """
-    described = timed_forecasts(history.where("description IS NOT NULL")).select(
-        "city_name", "dt", "description", "pressure", wet().alias("wet"), *LINEAGE_COLUMNS
-    )
-    cases = materialize(
-        cases_of(described, "wet").select(
-            "snapshot_name",
-            "pos",
-            "dt",
-            "fetched_at",
-            "wet",
-            "outcome",
-            condition().alias("condition"),
-            F.expr("least(int(lead), 5) AS lead_day"),
-            F.floor(plausible("pressure") / 10).alias("pressure_band"),
-        )
-    )
     wet_share = F.expr("(sum(outcome * examples) + 0.5D) / (sum(examples) + 1)")
-    training = cases.where(settled_before(cutoff))
+    training = _rain_cases(history.where(settled_before(cutoff)))
     model = BackoffModel.fit(training, _RAIN_CONTEXTS, "outcome", wet_share, least_examples=100)
-    return model.predict(cases.where(fetched_from(cutoff)), "share").selectExpr(
+    return model.predict(_rain_cases(history.where(fetched_from(cutoff))), "share").selectExpr(
         "snapshot_name", "pos", "wet", "outcome", "coalesce(share, double(wet)) AS probability"
     )
 
@@ -59,7 +55,7 @@ def rain_chances(history: DataFrame, cutoff: date) -> DataFrame:
 def _with_neighbouring_labels(rows: DataFrame) -> DataFrame:
     """Each distinct row with the ``label`` of the entry ``before`` and ``after`` it in its list."""
     entries, in_list = overlapping_blocks(
-        rows.distinct(), "snapshot_name", "pos", length=4_096, behind=1, ahead=1
+        distinct_rows(rows), ["fetched_at", "snapshot_name"], "pos", length=4_096, behind=1, ahead=1
     )
     neighbours = {
         name: F.when(
@@ -83,7 +79,7 @@ def imputed_descriptions(history: DataFrame, cutoff: date) -> DataFrame:
         F.expr("int(temperature_celsius < 0) + int(temperature_celsius < 5) AS chill"),
         F.expr("wind_speed < 2 AS calm"),
     )
-    rows = materialize(by_key(features, ["snapshot_name"], _with_neighbouring_labels))
+    rows = materialize(_with_neighbouring_labels(features))
     rows = rows.withColumn("adjacent", F.coalesce("before", "after"))
     commonest = F.expr("min_by(label, struct(-examples, label))")
     training = rows.where(F.isnotnull("label") & ~fetched_from(cutoff))

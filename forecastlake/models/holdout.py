@@ -1,16 +1,18 @@
-"""The split in time between what a model learns from and what it is applied to."""
+"""The split in time between what a model learns from and what it is applied to.
+
+Both tests apply to warehouse rows, before they are paired with outcomes. An outcome has its
+case's time and a later fetch, so either test keeps it whenever it keeps the case.
+"""
 
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecastlake.functions.times import DAY
-
 
 def settled_before(cutoff: date) -> Column:
-    """Cases for a time before the cutoff. Their outcome, too, was fetched before it."""
-    return F.expr(f"dt < unix_date(DATE '{cutoff}') * {DAY}L")
+    """Rows for a time before the cutoff, by when their outcome had been fetched too."""
+    return F.col("forecast_time") < cutoff.isoformat()
 
 
 def fetched_from(cutoff: date) -> Column:

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecastlake.models import climate, conditions, oddness, temperature
-from forecastlake.models.holdout import fetched_from
 from forecastlake.sources.datasets import read_history, read_snapshots
 
 # Models learn from what was settled before this date, and are applied to fetches from then on.
@@ -16,16 +15,14 @@ def temperature_correction_model(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Correct early temperature forecasts toward what the last forecast will say."""
-    cases = temperature.corrected_cases(read_history(spark, data_dir), cutoff)
-    return cases.where(fetched_from(cutoff)).select(
+    return temperature.corrected_cases(read_history(spark, data_dir), cutoff).select(
         "snapshot_name", "pos", "city_name", "temperature_celsius", "outcome", "corrected_celsius"
     )
 
 
 def temperature_intervals(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """An 80% range around each early temperature forecast."""
-    cases = temperature.corrected_cases(read_history(spark, data_dir), cutoff)
-    return temperature.with_intervals(cases, cutoff).select(
+    return temperature.bounded_cases(read_history(spark, data_dir), cutoff).select(
         "snapshot_name", "pos", "outcome", "low_celsius", "high_celsius"
     )
 

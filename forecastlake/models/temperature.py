@@ -12,7 +12,7 @@ from forecastlake.operators.skew import lookup_join
 from forecastlake.session import checkpoint, materialize
 
 # The bias stops growing beyond the usual five days of a forecast.
-_REACH = "least(lead, 5D)"
+_DRIFT_DAYS = "least(lead, 5D)"
 _LEAD_DAY = "least(int(lead), 4) AS lead_day"
 # How many cases' worth of weight the behaviour of all cities has in the fit for one.
 _PRIOR_CASES = 30
@@ -27,6 +27,8 @@ class Correction:
     The lead term is the city's drift. The temperature term draws extreme forecasts toward the
     city's mean as far as they proved unreliable. Both are shrunk toward ``drift``, the error per
     day of lead over all cities, which is also all that a city without history gets.
+
+    ``cities`` holds what each city adds to that: ``offset``, ``per_day`` and ``per_degree``.
     """
 
     cities: DataFrame
@@ -34,68 +36,91 @@ class Correction:
 
     @classmethod
     def fit(cls, cases: DataFrame) -> "Correction":
-        """Take each city's moments in one aggregation. The 2 x 2 system is solved in `apply`."""
-        cities = checkpoint(
-            cases.groupBy("city_name").agg(
+        """Take each city's moments in one aggregation, and solve its two normal equations."""
+        pairs = ("days_days", "days_celsius", "celsius_celsius", "days_error", "celsius_error")
+        moments = checkpoint(
+            cases.selectExpr(
+                "city_name",
+                f"{_DRIFT_DAYS} AS days",
+                "temperature_celsius AS celsius",
+                "temperature_celsius - outcome AS error",
+            )
+            .groupBy("city_name")
+            .agg(
                 F.count("*").alias("n"),
-                F.avg("error").alias("mean_error"),
-                F.expr(f"avg({_REACH}) AS mean_lead"),
-                F.avg("temperature_celsius").alias("mean_celsius"),
-                F.expr(f"var_pop({_REACH}) AS lead_lead"),
-                F.expr(f"covar_pop({_REACH}, temperature_celsius) AS lead_celsius"),
-                F.var_pop("temperature_celsius").alias("celsius_celsius"),
-                F.expr(f"covar_pop({_REACH}, error) AS lead_error"),
-                F.covar_pop("temperature_celsius", "error").alias("celsius_error"),
+                *(F.avg(name).alias(name) for name in ("days", "celsius", "error")),
+                *(F.covar_pop(*pair.split("_")).alias(pair) for pair in pairs),
             )
         )
-        drift = cities.selectExpr("sum(n * mean_error) / sum(n * mean_lead)").first()[0]
-        return cls(cities, drift or 0.0)
-
-    def apply(self, cases: DataFrame) -> DataFrame:
-        """Add ``corrected_celsius``, which depends on a case's city, lead and temperature alone."""
-        drift, prior = f"double({self.drift!r})", f"({_PRIOR_CASES} / n)"
-        a, b = f"(lead_lead + {prior})", "lead_celsius"
-        c = f"(celsius_celsius + {prior} * {_USUAL_VARIANCE})"
-        u, v = f"(lead_error - {drift} * lead_lead)", f"(celsius_error - {drift} * lead_celsius)"
-        own_error = f"""(mean_error - {drift} * mean_lead) / (1 + {prior})
-            + (({c} * {u} - {b} * {v}) * ({_REACH} - mean_lead)
-               + ({a} * {v} - {b} * {u}) * (temperature_celsius - mean_celsius))
-              / ({a} * {c} - {b} * {b})"""
-        corrected = f"temperature_celsius - {drift} * {_REACH} - coalesce({own_error}, 0D)"
-        joined = lookup_join(cases, self.cities, ["city_name"], "left")
-        return joined.selectExpr(*cases.columns, f"{corrected} AS corrected_celsius")
+        drift = moments.selectExpr("sum(n * error) / sum(n * days)").first()[0] or 0.0
+
+        prior = _PRIOR_CASES / F.col("n")
+        days_days, days_celsius = F.col("days_days") + prior, F.col("days_celsius")
+        celsius_celsius = F.col("celsius_celsius") + prior * _USUAL_VARIANCE
+        days_rest = F.col("days_error") - drift * F.col("days_days")
+        celsius_rest = F.col("celsius_error") - drift * days_celsius
+        determinant = days_days * celsius_celsius - days_celsius * days_celsius
+        per_day = (celsius_celsius * days_rest - days_celsius * celsius_rest) / determinant
+        per_degree = (days_days * celsius_rest - days_celsius * days_rest) / determinant
+        mean_rest = (F.col("error") - drift * F.col("days")) / (1 + prior)
+        offset = mean_rest - per_day * F.col("days") - per_degree * F.col("celsius")
+        terms = {"offset": offset, "per_day": per_day, "per_degree": per_degree}
+        return cls(moments.withColumns(terms).select("city_name", *terms), drift)
+
+    def apply(self, forecasts: DataFrame) -> DataFrame:
+        """Add ``corrected_celsius``, from ``city_name``, ``lead`` and the temperature alone."""
+        own_error = F.expr(f"offset + per_day * {_DRIFT_DAYS} + per_degree * temperature_celsius")
+        error = self.drift * F.expr(_DRIFT_DAYS) + F.zeroifnull(own_error)
+        corrected = (F.col("temperature_celsius") - error).alias("corrected_celsius")
+        joined = lookup_join(forecasts, self.cities, ["city_name"], "left")
+        return joined.select(*forecasts.columns, corrected)
 
 
-def corrected_cases(history: DataFrame, cutoff: date) -> DataFrame:
-    """All cases, corrected by what those settled before ``cutoff`` teach."""
-    cases = materialize(temperature_cases(history))
-    return Correction.fit(cases.where(settled_before(cutoff))).apply(cases)
+@dataclass(frozen=True)
+class Intervals:
+    """Quantiles of what a `Correction` missed in training, per city and day of lead.
 
+    Where a city has few cases, its bounds lean on those of the typical city.
+    """
 
-def with_intervals(corrected: DataFrame, cutoff: date, coverage: float = 0.8) -> DataFrame:
-    """The `corrected_cases` fetched from ``cutoff`` on, with ``low_celsius`` and ``high_celsius``.
+    bounds: DataFrame
 
-    The bounds are quantiles of what the correction missed in training, per city and day of lead.
-    Where a city has few cases they lean on the typical city's.
-    """
-    tail = (1 - coverage) / 2
-    missed = F.expr("outcome - corrected_celsius")
-    own = checkpoint(
-        corrected.where(settled_before(cutoff))
-        .groupBy("city_name", F.expr(_LEAD_DAY))
-        .agg(F.count("*").alias("n"), F.percentile_approx(missed, [tail, 1 - tail]).alias("own"))
-    )
-    medians = "array(percentile_approx(own[0], 0.5), percentile_approx(own[1], 0.5)) AS typical"
-    one_row_per_lead_day = own.groupBy("lead_day").agg(F.expr(medians))
-
-    def bound(side: int) -> str:
-        weighted = f"coalesce(n * own[{side}], 0) + {_PRIOR_CASES} * coalesce(typical[{side}], 0)"
-        return f"corrected_celsius + ({weighted}) / (coalesce(n, 0) + {_PRIOR_CASES})"
-
-    return (
-        corrected.where(fetched_from(cutoff))
-        .selectExpr("*", _LEAD_DAY)
-        .transform(lookup_join, own, ["city_name", "lead_day"], "left")
-        .join(F.broadcast(one_row_per_lead_day), "lead_day", "left")
-        .selectExpr(*corrected.columns, f"{bound(0)} AS low_celsius", f"{bound(1)} AS high_celsius")
-    )
+    @classmethod
+    def fit(cls, corrected: DataFrame, coverage: float) -> "Intervals":
+        """Sketch the two quantiles between which the share ``coverage`` of the misses lie."""
+        tail = (1 - coverage) / 2
+        own = F.percentile_approx(F.expr("outcome - corrected_celsius"), [tail, 1 - tail], 1_000)
+        by_city_and_lead = corrected.groupBy("city_name", F.expr(_LEAD_DAY))
+        return cls(checkpoint(by_city_and_lead.agg(F.count("*").alias("n"), own.alias("own"))))
+
+    def apply(self, corrected: DataFrame) -> DataFrame:
+        """Add ``low_celsius`` and ``high_celsius`` around ``corrected_celsius``."""
+        medians = "array(percentile_approx(own[0], 0.5), percentile_approx(own[1], 0.5)) AS typical"
+        one_row_per_lead_day = self.bounds.groupBy("lead_day").agg(F.expr(medians))
+
+        def bound(side: int, name: str) -> str:
+            own, typical = f"coalesce(n * own[{side}], 0)", f"coalesce(typical[{side}], 0)"
+            blend = f"({own} + {_PRIOR_CASES} * {typical}) / (coalesce(n, 0) + {_PRIOR_CASES})"
+            return f"corrected_celsius + {blend} AS {name}"
+
+        return (
+            corrected.selectExpr("*", _LEAD_DAY)
+            .transform(lookup_join, self.bounds, ["city_name", "lead_day"], "left")
+            .join(F.broadcast(one_row_per_lead_day), "lead_day", "left")
+            .selectExpr(*corrected.columns, bound(0, "low_celsius"), bound(1, "high_celsius"))
+        )
+
+
+def corrected_cases(history: DataFrame, cutoff: date) -> DataFrame:
+    """The cases fetched from ``cutoff`` on, corrected by what those settled before it teach."""
+    correction = Correction.fit(temperature_cases(history.where(settled_before(cutoff))))
+    return correction.apply(temperature_cases(history.where(fetched_from(cutoff))))
+
+
+def bounded_cases(history: DataFrame, cutoff: date, coverage: float = 0.8) -> DataFrame:
+    """As `corrected_cases`, with a range meant to hold the share ``coverage`` of outcomes."""
+    training = temperature_cases(history.where(settled_before(cutoff)))
+    training = materialize(training.select("city_name", "lead", "temperature_celsius", "outcome"))
+    correction = Correction.fit(training)
+    intervals = Intervals.fit(correction.apply(training), coverage)
+    return intervals.apply(correction.apply(temperature_cases(history.where(fetched_from(cutoff)))))

@@ -1,10 +1,12 @@
 """Windows of limited reach over series of unlimited length."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 
 
 def overlapping_blocks(
-    rows: DataFrame, key: str, position: str, length: int, behind: int, ahead: int = 0
+    rows: DataFrame, keys: Sequence[str], position: str, length: int, behind: int, ahead: int = 0
 ) -> tuple[DataFrame, WindowSpec]:
     """Cut each key's series into blocks of ``length`` along the whole number ``position``.
 
@@ -16,4 +18,4 @@ def overlapping_blocks(
     last = f"floor((bigint({position}) + {behind}) / {length})"
     copied = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
     marked = copied.selectExpr("*", f"block = floor({position} / {length}) AS own")
-    return marked, Window.partitionBy(key, "block").orderBy(position)
+    return marked, Window.partitionBy(*keys, "block").orderBy(position)

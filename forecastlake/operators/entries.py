@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecastlake.functions.times import epoch_to_text
 from forecastlake.functions.weather import first_description, kelvin_to_celsius
-from forecastlake.operators.ranking import newest_per_city_and_time
+from forecastlake.operators.ranking import first_per_group, newest_row_first
 
 # Flat column names and where their values lie in a snapshot.
 ENTRY_FIELDS = {
@@ -102,4 +102,5 @@ def current_entries(
     snapshots: DataFrame, fields: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
     """The newest entry for each ``city_id`` and ``dt``."""
-    return newest_per_city_and_time(identified_entries(snapshots, fields, carry), "city_id")
+    entries = identified_entries(snapshots, fields, carry)
+    return first_per_group(entries, ["city_id", "dt"], newest_row_first())

@@ -1,6 +1,8 @@
 """Control over how often costly expressions run, and small results that steer a job."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -17,3 +19,11 @@ def distinct_dates(rows: DataFrame, date: Column | str) -> list[str | None]:
     """The dates that occur in ``rows``, as ISO text: a list that the calendar keeps short."""
     dates = rows.select(date).toDF("date").distinct()
     return [text for (text,) in dates.selectExpr("string(date)").collect()]
+
+
+def count_while_writing(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Pass ``rows`` to ``write`` and return their number, without computing them twice."""
+    seen = Observation()
+    write(rows.observe(seen, F.count("*").alias("rows")))
+    # Nothing is observed if the optimizer finds that there are no rows.
+    return seen.get.get("rows", 0)

@@ -8,16 +8,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecastlake.functions.times import DAY, epoch_seconds, parse_forecast_time
+from forecastlake.functions.times import epoch_seconds, parse_forecast_time
 from forecastlake.operators.evaluation import with_column_once
-from forecastlake.operators.ranking import (
-    Columns,
-    first_per_group,
-    newest_per_city_and_time,
-    newest_row_first,
-)
+from forecastlake.operators.ranking import Columns, first_per_group, newest_row_first
+from forecastlake.operators.skew import fits_a_broadcast
 from forecastlake.operators.timeline import Timeline, TimelineSteps
 from forecastlake.schemas import FORECAST_KEY
+from forecastlake.session import checkpoint
 
 
 def newest_forecasts(
@@ -47,26 +44,62 @@ def count_distinct_rows(
     )
 
 
-def timed_forecasts(history: DataFrame) -> DataFrame:
-    """Rows with a city and a valid time, which is added as ``dt`` in seconds since 1970."""
-    dt = epoch_seconds(parse_forecast_time("forecast_time"))
-    named = history.where("city_name IS NOT NULL AND forecast_time IS NOT NULL")
-    return with_column_once(named, "dt", dt).where("dt IS NOT NULL")
+def split_off_reloads(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are known to occur once, and the rest, among which all copies lie.
+
+    Few snapshots are ever loaded twice, so most rows need no shuffle to be rid of copies. If the
+    names of the reloaded snapshots are too many to broadcast, all rows count as the rest.
+    """
+    counts = count_distinct_rows(history, "snapshot_name")
+    reloaded = checkpoint(counts.where("table_rows > distinct_rows").select("snapshot_name"))
+    if not fits_a_broadcast(reloaded):
+        return history.limit(0), history
+    once = history.join(F.broadcast(reloaded), "snapshot_name", "left_anti")
+    rest = history.join(F.broadcast(reloaded), "snapshot_name", "left_semi")
+    return once.select(*history.columns), rest.select(*history.columns)
+
+
+def distinct_rows(history: DataFrame) -> DataFrame:
+    """Every row once, however often its snapshot was loaded."""
+    once, rest = split_off_reloads(history)
+    return once.unionByName(rest.distinct())
+
+
+def keyed_forecasts(history: DataFrame) -> DataFrame:
+    """The rows that have both a city and a time, be it valid or not."""
+    return history.where("city_name IS NOT NULL AND forecast_time IS NOT NULL")
+
+
+def timed_forecasts(rows: DataFrame) -> DataFrame:
+    """The rows with a city and a valid time, which is added as ``dt`` in seconds since 1970.
+
+    A time has only one valid spelling, so rows can be grouped by the text first and the far fewer
+    groups be parsed afterwards.
+    """
+    dt = epoch_seconds(parse_forecast_time())
+    return with_column_once(keyed_forecasts(rows), "dt", dt).where("dt IS NOT NULL")
 
 
 def current_forecasts(history: DataFrame) -> DataFrame:
-    """The newest row for each city and valid time.
+    """The newest row for each city and valid time, with ``dt``.
 
     However often a city was polled, it is left with one row per time on the calendar.
     """
-    return newest_per_city_and_time(timed_forecasts(history), "city_name")
+    return timed_forecasts(newest_forecasts(history))
 
 
-def along_fetches(rows: DataFrame, steps: TimelineSteps, city: str = "city_name") -> DataFrame:
-    """Run ``steps`` along the forecasts for each city and ``dt``, from the oldest to the newest.
+def along_fetches(history: DataFrame, steps: TimelineSteps) -> DataFrame:
+    """Run ``steps`` along the forecasts for each city and time, from the oldest to the newest.
 
     A city's times of one day stay in one task, so that sums per city shrink before they move on.
     """
-    placed = rows.selectExpr("*", f"floor(dt / {DAY}) AS _day", "-bigint(pos) AS _earliness")
-    timeline = Timeline(["dt", city, "_day"], ["fetched_at", "snapshot_name", "_earliness"])
-    return timeline.run(placed, steps, shuffle_by=[city, "_day"]).drop("_day", "_earliness")
+    rows = keyed_forecasts(history).selectExpr(
+        "*",
+        "xxhash64(city_name, left(forecast_time, 10)) AS _city_day",
+        "-bigint(pos) AS _earliness",
+    )
+    timeline = Timeline(
+        keys=["_city_day", "forecast_time", "city_name"],
+        order=["fetched_at", "snapshot_name", "_earliness"],
+    )
+    return timeline.run(rows, steps, shuffle_by=["_city_day"]).drop("_city_day", "_earliness")

@@ -1,46 +1,80 @@
 """Exact search for the most similar earlier days, without comparing all pairs.
 
-The space of temperature profiles is cut into regions of a few hundred profiles each. A first look
-around a target bounds how far its nearest analogs can be. The target is then joined only with the
+The space of temperature profiles is cut into regions of a few thousand profiles each. A target is
+sent to its own region first, which bounds how far its analogs can be, and then only to the other
 regions that reach within that distance.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecastlake.operators.ranking import top_per_group
-from forecastlake.operators.skew import salted_join
-from forecastlake.session import materialize
+from forecastlake.operators.skew import salt_busy_keys
+from forecastlake.session import empty_table, materialize
 
-REGION_PROFILES = 256
+REGION_PROFILES = 2_048
 
-# These bound the sample from which the cuts are chosen: 524,288 profiles, or 34 MB.
-_MOST_CUTS_DEEP = 16
-_SAMPLES_PER_REGION = 8
+# These bound the sample from which the cuts are chosen: about a million profiles, or 67 MB.
+_MOST_CUTS_DEEP = 18
+_SAMPLES_PER_REGION = 4
+_FEWEST_SAMPLES = 16_384
+# How much a task works on at a time.
+_ROWS_PER_STEP = 1_024
+_DISTANCES_PER_STEP = 100_000
+
+_MATCH = pa.schema(
+    {
+        "city_name": pa.string(),
+        "target_date": pa.date32(),
+        "analog_city": pa.string(),
+        "analog_date": pa.date32(),
+        "distance": pa.float64(),
+    }
+)
+
+
+def _profiles(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["profile"]).to_numpy().reshape(rows.num_rows, -1)
+
+
+def _days(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return rows["date"].cast(pa.int32()).to_numpy()
 
 
 @dataclass(frozen=True)
 class _Regions:
-    """Nested cuts at medians. Region 1 is everything, and region n is cut into 2n and 2n + 1."""
+    """Nested cuts at medians. Region 1 is everything, and region n is cut into 2n and 2n + 1.
+
+    ``first_day`` is the day of each region's oldest profile. Until `holding` has noted it, all
+    regions count as empty and so every row stays in its own.
+    """
 
     rotation: np.ndarray
     axis: np.ndarray
     cut: np.ndarray
     depth: int
+    first_day: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> "_Regions":
-        """Cut along the sample's principal axes, each time where it is most spread out."""
+    def fit(cls, profiles: DataFrame, total: int, region_profiles: int) -> "_Regions":
+        """Cut a sample along its principal axes, each time where it is most spread out.
+
+        The cuts decide how much work is done, never the result.
+        """
+        depth = min(max(math.ceil(math.log2(total / region_profiles)), 0), _MOST_CUTS_DEEP)
+        share = min(max(_SAMPLES_PER_REGION * 2**depth, _FEWEST_SAMPLES) / total, 1.0)
+        sample = _profiles(profiles.select("profile").sample(share, seed=1).toArrow())
         tamed = np.clip(sample, *np.quantile(sample, [0.01, 0.99], axis=0))
-        centred = tamed - tamed.mean(axis=0)
-        rotation = np.linalg.eigh(centred.T @ centred).eigenvectors
-        axis, cut = np.zeros(2**depth, int), np.zeros(2**depth)
+        rotation = np.linalg.eigh(np.cov(tamed, rowvar=False, bias=True)).eigenvectors
+        axis, cut = np.zeros(2**depth, np.int8), np.zeros(2**depth)
         members = {1: tamed @ rotation}
         for region in range(1, 2**depth):
             points = members.pop(region)
@@ -49,55 +83,75 @@ class _Regions:
                 cut[region] = np.median(points[:, axis[region]])
             above = points[:, axis[region]] > cut[region]
             members[2 * region], members[2 * region + 1] = points[~above], points[above]
-        return cls(rotation, axis, cut, depth)
+        return cls(rotation, axis, cut, depth, first_day=np.full(2 ** (depth + 1), np.inf))
+
+    def holding(self, placed: DataFrame) -> "_Regions":
+        """Note each region's oldest profile, so that no target goes where nothing is earlier."""
+        one_row_per_region = placed.groupBy("region").agg(F.min("date").alias("date")).toArrow()
+        regions, first_day = one_row_per_region["region"].to_numpy(), self.first_day.copy()
+        for up in range(self.depth + 1):
+            np.minimum.at(first_day, regions >> up, _days(one_row_per_region))
+        return replace(self, first_day=first_day)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Each row in its own ``region``, and in those with earlier days within its ``reach``."""
 
-    def within(self, profiles: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers, each with its own smallest region and those nearer than its ``reach``."""
-        points = profiles @ self.rotation
-        row, region = np.arange(len(points)), np.ones(len(points), int)
+        def spread_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, _ROWS_PER_STEP):
+                    some = batch.slice(start, _ROWS_PER_STEP)
+                    row, region = self._descend(some)
+                    yield some.take(row).append_column("region", pa.array(region))
+
+        return rows.mapInArrow(spread_batches, f"{rows.schema.toNullable().toDDL()}, region BIGINT")
+
+    def _descend(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        points, days = _profiles(rows) @ self.rotation, _days(rows)
+        # The margin covers what the rotation rounds away.
+        reach = rows["reach"].to_numpy() + 1e-9 * (1 + np.abs(points).max(axis=1))
+        row, region = np.arange(len(points)), np.ones(len(points), np.int64)
         gaps = np.zeros_like(points)
         for _ in range(self.depth):
             offset = points[row, self.axis[region]] - self.cut[region]
             near = 2 * region + (offset > 0)
-            far_gaps = gaps.copy()
+            far, far_gaps = near ^ 1, gaps.copy()
             far_gaps[np.arange(len(row)), self.axis[region]] = offset
-            crosses = np.linalg.norm(far_gaps, axis=1) < reach[row]
+            close_enough = np.linalg.norm(far_gaps, axis=1) <= reach[row]
+            crosses = close_enough & (self.first_day[far] < days[row])
             row = np.concatenate([row, row[crosses]])
-            region = np.concatenate([near, near[crosses] ^ 1])
+            region = np.concatenate([near, far[crosses]])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
         return row, region
 
-    def spread(self, rows: DataFrame, reach: str = "0D") -> DataFrame:
-        """Each row once for every ``region`` within ``reach``, an SQL expression, of its profile."""
-
-        def spread_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                row, region = self.within(_matrix(batch["profile"]), batch["region"].to_numpy())
-                yield batch.drop_columns("region").take(row).append_column("region", pa.array(region))
-
-        with_reach = rows.selectExpr("*", f"{reach} AS region")
-        schema = f"{rows.schema.toNullable().toDDL()}, region BIGINT"
-        return with_reach.mapInArrow(spread_batches, schema)
 
+def _nearest(targets: pa.Table, known: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
+    """Each target's nearest earlier rows of ``known`` within its reach. Older ones win ties."""
+    known = known.sort_by([("date", "ascending"), ("city_name", "ascending")])
+    known_hours, known_days = _profiles(known).T.copy(), _days(known)
+    labels = known.select(["city_name", "date"]).combine_chunks().to_batches()[0]
+    for some in targets.to_batches(max(_DISTANCES_PER_STEP // known.num_rows, 1)):
+        hours = zip(_profiles(some).T, known_hours)
+        distances = np.sqrt(sum(np.subtract.outer(own, other) ** 2 for own, other in hours))
+        distances[_days(some)[:, None] <= known_days] = np.inf
+        row = np.arange(some.num_rows)
+        for _ in range(count):
+            best = distances.argmin(axis=1)
+            distance, distances[row, best] = distances[row, best], np.inf
+            columns = [some["city_name"], some["date"], *labels.take(best).columns, distance]
+            found = np.isfinite(distance) & (distance <= some["reach"].to_numpy())
+            yield pa.record_batch(columns, schema=_MATCH).filter(found)
 
-def _matrix(profiles: pa.ListArray) -> np.ndarray:
-    return profiles.flatten().to_numpy().reshape(len(profiles), -1)
 
+def _search(seekers: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """The best matches of each seeker in each ``region`` that it was sent to."""
 
-def _fit_regions(profiles: DataFrame, region_profiles: int) -> _Regions:
-    """Choose the cuts from a sample. They decide the work that is done, never the result."""
-    total = profiles.count()
-    if total == 0:
-        return _Regions.fit(np.zeros((1, 1)), 0)
-    depth = min(max(math.ceil(math.log2(total / region_profiles)), 0), _MOST_CUTS_DEEP)
-    wanted = max(_SAMPLES_PER_REGION * 2**depth, 4_096)
-    sample = profiles.select("profile").sample(min(wanted / total, 1.0), seed=1).toArrow()
-    return _Regions.fit(_matrix(sample["profile"].combine_chunks()), depth)
-
+    def search_region(targets: pa.Table, known: pa.Table) -> pa.Table:
+        matches = _nearest(targets, known, count) if targets.num_rows and known.num_rows else []
+        return pa.Table.from_batches(matches, _MATCH).combine_chunks()
 
-def _distance(steps: int) -> str:
-    gaps = [f"(profile[{step}] - analog_profile[{step}])" for step in range(steps)]
-    return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+    seekers, candidates, keys = salt_busy_keys(seekers, candidates, ["region"])
+    both = seekers.groupBy(*keys).cogroup(candidates.groupBy(*keys))
+    return both.applyInArrow(search_region, from_arrow_schema(_MATCH))
 
 
 def nearest_earlier_profiles(
@@ -106,48 +160,29 @@ def nearest_earlier_profiles(
     """For each target, the ``count`` profiles of earlier dates at the least Euclidean distance.
 
     Both inputs have ``city_name``, ``date`` and a ``profile`` of finite numbers; a city has one
-    target. ``profiles`` is read several times, so it should be stored. Returns ``city_name``,
-    ``place``, ``target_date``, ``analog_city``, ``analog_date`` and ``distance``.
+    target. Returns ``city_name``, ``place``, ``target_date``, ``analog_city``, ``analog_date`` and
+    ``distance``.
     """
-    regions = _fit_regions(profiles, region_profiles)
-    distance = f"{_distance(len(regions.rotation))} AS distance"
-    oldest_first = ["analog_date", "analog_city"]
-
     # Of many equal profiles, the oldest are open to the most targets and the rest add nothing.
-    distinct = top_per_group(profiles, ["profile"], ["date", "city_name"], count).drop("place")
-    candidates = materialize(
-        regions.spread(distinct).selectExpr(
-            "region", "city_name AS analog_city", "date AS analog_date", "profile AS analog_profile"
-        )
-    )
-
-    # A target's own region may hold too few earlier days, so it also meets the oldest profiles of
-    # each region around that one. Those of region 1 are earlier than the target if any are.
-    enclosing = f"explode(transform(sequence(0, {regions.depth}), up -> shiftright(region, up)))"
-    oldest = top_per_group(candidates, ["region"], oldest_first, count)
-    oldest = top_per_group(
-        oldest.withColumn("region", F.expr(enclosing)), ["region"], oldest_first, count
-    )
-    first_look = candidates.unionByName(oldest.where(f"region < {2**regions.depth}").drop("place"))
-    placed = materialize(regions.spread(targets).withColumn("region", F.expr(enclosing)))
-    met = salted_join(placed, first_look, ["region"])
-    met = met.where("analog_date < date").selectExpr(*placed.columns, distance)
-    bounded = (
-        top_per_group(met, ["city_name", "region"], ["distance"], count)
-        .groupBy(*placed.columns)
-        .agg(F.max("distance").alias("reach"), F.count("*").alias("found"))
-        .where(f"found = {count} OR region = 1")
-        .groupBy(*targets.columns)
-        .agg(F.min("reach").alias("reach"))
-    )
-
-    seekers = materialize(regions.spread(bounded, "reach * (1 + 1e-9) + 1e-9"))
-    pairs = (
-        salted_join(seekers, candidates, ["region"])
-        .where("analog_date < date")
-        .selectExpr("city_name", "date AS target_date", *oldest_first, "reach", distance)
-        .where("distance <= reach")
-    )
-    return top_per_group(pairs, ["city_name"], ["distance", *oldest_first], count).select(
-        "city_name", "place", "target_date", "analog_city", "analog_date", "distance"
-    )
+    useful = top_per_group(profiles, ["profile"], ["date", "city_name"], count)
+    useful = materialize(useful.drop("place"))
+    total = useful.count()
+    if total == 0:
+        return _ranked(empty_table(profiles.sparkSession, from_arrow_schema(_MATCH)), count)
+
+    regions = _Regions.fit(useful, total, region_profiles)
+    anywhere = F.lit(math.inf)
+    candidates = materialize(regions.spread(useful.withColumn("reach", anywhere)).drop("reach"))
+    at_home = materialize(regions.spread(targets.withColumn("reach", anywhere)))
+    near = materialize(_search(at_home, candidates, count))
+
+    bound = F.when(F.count("*") == count, F.max("distance"))
+    bounded = at_home.join(near.groupBy("city_name").agg(bound.alias("bound")), "city_name", "left")
+    bounded = bounded.selectExpr(*targets.columns, "region AS home", "least(bound, reach) AS reach")
+    away = materialize(regions.holding(candidates).spread(bounded).where("region != home"))
+    return _ranked(near.unionByName(_search(away, candidates, count)), count)
+
+
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
+    best = top_per_group(matches, ["city_name"], ["distance", "analog_date", "analog_city"], count)
+    return best.selectExpr("city_name", "place", "* EXCEPT (city_name, place)")

@@ -6,34 +6,38 @@ the truth. A case is a forecast made at least a day ahead for which there is suc
 
 from pyspark.sql import DataFrame
 
-from forecastlake.functions.times import lead_days
+from forecastlake.functions.times import days_between, parse_forecast_time
 from forecastlake.functions.weather import is_plausible
-from forecastlake.operators.history import along_fetches, timed_forecasts
+from forecastlake.operators.history import along_fetches
 from forecastlake.operators.timeline import Timeline
-from forecastlake.schemas import LINEAGE_COLUMNS
+from forecastlake.schemas import FORECAST_KEY, LINEAGE_COLUMNS
 
+IS_SHORT_RANGE = "lead >= 0 AND lead < 1"
+IS_EARLY = "lead >= 1"
 
-def cases_of(rows: DataFrame, value: str, city: str = "city_name") -> DataFrame:
-    """The distinct cases among timed rows, with their ``lead`` in days and their ``outcome``.
 
-    The outcome is the column ``value`` of the newest short-range row in which it is not null.
+def cases_of(history: DataFrame, value: str) -> DataFrame:
+    """The distinct cases among warehouse rows, with their ``lead`` in days and their ``outcome``.
+
+    The outcome is the column ``value`` of the newest short-range row in which it is not null. A
+    row with an invalid time has no lead, and so is neither a case nor an outcome.
     """
 
-    def judge(forecasts: DataFrame, timeline: Timeline) -> DataFrame:
+    def judge(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return (
-            forecasts.withColumn("lead", lead_days())
-            .transform(timeline.last, "outcome", f"IF(lead >= 0 AND lead < 1, {value}, NULL)")
-            .where("lead >= 1 AND outcome IS NOT NULL")
+            rows.withColumn("lead", days_between("fetched_at", parse_forecast_time()))
+            .transform(timeline.last, "outcome", f"IF({IS_SHORT_RANGE}, {value}, NULL)")
+            .where(f"{IS_EARLY} AND outcome IS NOT NULL")
             .transform(timeline.once_per, timeline.order)
         )
 
-    return along_fetches(rows, judge, city)
+    return along_fetches(history, judge)
 
 
 def plausible_temperatures(history: DataFrame) -> DataFrame:
-    """The city, ``dt``, temperature and origin of the rows whose temperature is plausible."""
-    rows = timed_forecasts(history.where(is_plausible("temperature_celsius")))
-    return rows.select("city_name", "dt", "temperature_celsius", *LINEAGE_COLUMNS)
+    """The city, time, temperature and origin of the rows whose temperature is plausible."""
+    rows = history.where(is_plausible("temperature_celsius"))
+    return rows.select(*FORECAST_KEY, "temperature_celsius", *LINEAGE_COLUMNS)
 
 
 def temperature_cases(history: DataFrame) -> DataFrame:

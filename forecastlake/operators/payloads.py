@@ -9,17 +9,9 @@ from forecastlake.operators.evaluation import with_column_once
 from forecastlake.operators.ranking import first_per_group
 from forecastlake.schemas import USED_DOCUMENT
 
-# Spark reads any JSON value into a STRING, so texts are read as VARIANT and checked afterwards.
-_DOCUMENT_WITH_RAW_TEXTS = USED_DOCUMENT.replace("STRING", "VARIANT")
-_IS_CORRUPT = """
-    _parsed.unreadable IS NOT NULL
-    OR NOT array_size(_parsed.values) <=> 2
-    OR get(_parsed.values, 0) IS NULL
-    OR (
-        schema_of_variant(get(_parsed.values, 0).city.name) NOT IN ('STRING', 'VOID')
-        OR exists(get(_parsed.values, 0).list, entry -> exists(entry.weather, weather ->
-            schema_of_variant(weather.description) NOT IN ('STRING', 'VOID')))
-    ) IS TRUE"""
+_FITS_SCHEMA = "_parsed.unreadable IS NULL AND array_size(_parsed.values) = 2"
+_TEXT_FIELDS = """city STRUCT<name: VARIANT>,
+    list ARRAY<STRUCT<weather: ARRAY<STRUCT<description: VARIANT>>>>"""
 
 
 def is_answered() -> Column:
@@ -47,17 +39,38 @@ def with_snapshot_name(payloads: DataFrame) -> DataFrame:
     return payloads.withColumn("snapshot_name", snapshot_name("city_query", "fetched_at"))
 
 
+def _text_fields(document: Column) -> Column:
+    """The city's name and all descriptions, as one array."""
+    descriptions = F.flatten(F.array_compact(document["list"]["weather"]))["description"]
+    return F.array_append(F.coalesce(descriptions, F.array()), document["city"]["name"])
+
+
+def _has_only_real_texts(document: Column) -> Column:
+    """Whether the text fields of the ``document`` decoded from ``body`` were JSON texts or null.
+
+    Spark reads any JSON value into a STRING as it was written. The rare document in which a text
+    starts like another kind of value is therefore read again, with the kinds kept.
+    """
+    lines = F.concat_ws("\n", F.lit(""), _text_fields(document))
+    doubtful = lines.rlike(r"\n([-\d\[{]|true|false)")
+    with_kinds = _text_fields(F.from_json("body", _TEXT_FIELDS))
+    all_texts = F.forall(
+        with_kinds, lambda each: each.isNull() | F.schema_of_variant(each).isin("STRING", "VOID")
+    )
+    return F.when(doubtful, all_texts).otherwise(True)
+
+
 def decode_documents(rows: DataFrame) -> DataFrame:
     """Parse each ``body`` once, and add ``corrupt`` and the used fields of ``city`` and ``list``.
 
     A body is corrupt if it is not one JSON object or if a used field has the wrong type. Nothing
     of a corrupt body is kept, because a partly read document would load as if it were complete.
     """
-    parsed = json_text.parse_checked("body", _DOCUMENT_WITH_RAW_TEXTS)
-    document = f"IF({_IS_CORRUPT}, NULL, CAST(get(_parsed.values, 0) AS {USED_DOCUMENT}))"
+    document = F.expr("get(_parsed.values, 0)")
+    sound = F.when(F.expr(_FITS_SCHEMA) & _has_only_real_texts(document), document)
     return (
-        rows.transform(with_column_once, "_parsed", parsed)
-        .transform(with_column_once, "_document", F.expr(document))
+        rows.transform(with_column_once, "_parsed", json_text.parse_checked("body", USED_DOCUMENT))
+        .transform(with_column_once, "_document", sound)
         .select(*rows.columns, F.isnull("_document").alias("corrupt"), "_document.*")
     )
 

@@ -1,4 +1,4 @@
-"""Counts and previews that tell what a batch or a table holds. Each takes one pass."""
+"""Counts and previews that tell what a batch or a table holds. None reads a column twice."""
 
 from collections.abc import Sequence
 
@@ -16,14 +16,12 @@ def count_rows(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"))
 
 
-def count_nulls(
-    rows: DataFrame, columns: Sequence[str] = FORECAST_COLUMNS, per: Sequence[str] = ()
-) -> DataFrame:
+def count_nulls(rows: DataFrame, columns: Sequence[str] = FORECAST_COLUMNS) -> DataFrame:
     """``row_count`` and ``null_count`` for each ``column_name``. NaN and '' are not null."""
     nulls = [F.count_if(F.isnull(name)).alias(name) for name in columns]
-    counts = rows.groupBy(*per).agg(F.count("*").alias("row_count"), *nulls)
-    listed = counts.unpivot([*per, "row_count"], list(columns), "column_name", "null_count")
-    return listed.select(*per, "column_name", "row_count", "null_count")
+    counts = rows.agg(F.count("*").alias("row_count"), *nulls)
+    listed = counts.unpivot("row_count", list(columns), "column_name", "null_count")
+    return listed.select("column_name", "row_count", "null_count")
 
 
 def filter_null_rows(rows: DataFrame, columns: Sequence[str] = FORECAST_COLUMNS) -> DataFrame:
@@ -35,13 +33,17 @@ def filter_null_rows(rows: DataFrame, columns: Sequence[str] = FORECAST_COLUMNS)
 
 
 def audit(forecasts: DataFrame) -> DataFrame:
-    """One row: the table's size, its first and last forecast time as text, and its cities."""
+    """One row: the table's size, its first and last forecast time as text, and its cities.
+
+    The cities are counted in a scan of their own column. Beside a minimum of texts, a distinct
+    count would make Spark sort the whole table.
+    """
+    cities = forecasts.select(F.count_distinct("city_name")).scalar()
     return forecasts.agg(
         F.count("*").alias("total_rows"),
         F.min("forecast_time").alias("earliest_forecast"),
         F.max("forecast_time").alias("latest_forecast"),
-        F.count_distinct("city_name").alias("unique_cities"),
-    )
+    ).withColumn("unique_cities", cities)
 
 
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS, order: Columns | None = None) -> DataFrame:

@@ -47,16 +47,6 @@ def recency() -> Column:
     return F.expr("struct(fetched_at, snapshot_name, -bigint(pos) AS earliness)")
 
 
-def newest_per_city_and_time(rows: DataFrame, city: str) -> DataFrame:
-    """The newest row for each value of the column ``city`` and each ``dt``.
-
-    Spark's sort compares the first eight bytes of its key cheaply and the rest slowly. A leading
-    number made of both columns lets those bytes settle nearly every comparison.
-    """
-    leading = F.expr(f"shiftleft(bigint(hash({city})), 32) ^ dt")
-    return first_per_group(rows, [leading, "dt", city], newest_row_first())
-
-
 def latest_snapshot(snapshots: DataFrame, per: Columns = ()) -> DataFrame:
     """The newest snapshot of each group in ``per``, or the newest of all."""
     if per:
@@ -74,10 +64,11 @@ def with_overall_place(rows: DataFrame, order: Columns) -> DataFrame:
             "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
         )
     )
-    ranges = ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
-    shifts, before = [], 0
-    for number, first_serial, size in sorted(ranges):
-        shifts.append(f"{number}, {before + 1 - first_serial}L")
+    one_row_per_range = ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
+    shifts, before = {}, 0
+    for number, first_serial, size in sorted(one_row_per_range):
+        shifts[number] = before + 1 - first_serial
         before += size
-    shift = f"map({', '.join(shifts)})[_range]" if shifts else "0"
+    by_range = [f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1)]
+    shift = f"array({', '.join(by_range)})[_range]"
     return ranged.selectExpr(f"_serial + {shift} AS place", *rows.columns)

@@ -1,9 +1,9 @@
-"""Grouping and joining that stay balanced when one key holds much of a table.
+"""Joins that stay balanced when one key holds much of a table, and measured broadcasts.
 
 Nothing here changes a result. It only decides which rows meet in which task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,64 +13,60 @@ from forecastlake.session import checkpoint
 BUSY_ROWS_SETTING = "spark.forecastlake.busyKeyRows"
 BROADCAST_BYTES_SETTING = "spark.forecastlake.broadcastBytes"
 
-# A key outside the 10,000 largest holds less than one core's share of a cluster of 10,000 cores.
-_MOST_BUSY_KEYS = 10_000
-_MOST_SALTS = 1_024
 
-Steps = Callable[[DataFrame], DataFrame]
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many parts the session divides a shuffle of ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that have too many rows for one task; None if there are none.
+    """A test for the keys that would hold up their task; None if there are none.
 
-    The test applies to any DataFrame with key columns of the same names and types.
+    A key is busy if it has more rows than `BUSY_ROWS_SETTING` allows and would fill over half of
+    an average shuffle partition. So fewer than two keys per partition are ever collected. The test
+    applies to any DataFrame with key columns of the same names and types.
     """
-    most_rows = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, "100000"))
+    harmless = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, "100000"))
     key_hash = f"xxhash64({', '.join(keys)})"
-    busy = rows.groupBy(F.expr(key_hash).alias("key_hash")).count().where(f"count > {most_rows}")
-    largest = busy.orderBy(F.desc("count")).limit(_MOST_BUSY_KEYS).collect()
-    if not largest:
+    sizes = rows.groupBy(F.expr(key_hash).alias("key_hash")).agg(F.count("*").alias("size"))
+    share = sizes.select(F.sum("size") / (2 * shuffle_partitions(rows))).scalar()
+    busy = sizes.where(F.col("size") > F.greatest(F.lit(harmless), share)).collect()
+    if not busy:
         return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in largest)})")
+    return F.expr(f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in busy)})")
 
 
-def by_key(
-    rows: DataFrame, keys: Sequence[str], steps: Steps, busy_steps: Steps | None = None
-) -> DataFrame:
-    """Run ``steps``, which never combine rows that differ in ``keys``, on a single shuffle.
+def salt_busy_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join or cogroup, and keys that spread the busy ones of ``rows`` widely.
 
-    A shuffle by ``keys`` serves every finer grouping and window that follows it. Busy keys are
-    kept out of it and take the steps, or else ``busy_steps``, by themselves. There each grouping
-    aggregates within the tasks first and then shuffles by its own, finer key.
+    Rows of a busy key get a ``_salt`` from their own content, so a repeated task salts them alike.
+    The other side's rows of those keys are copied once for each salt. ``rows`` is read twice.
     """
     busy = find_busy_keys(rows, keys)
     if busy is None:
-        return steps(rows.repartition(*keys))
-    calm = steps(rows.where(~busy).repartition(*keys))
-    return calm.unionByName((busy_steps or steps)(rows.where(busy)))
+        return rows, other, list(keys)
+    salts = 4 * shuffle_partitions(rows)
+    own_salt = F.when(busy, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(busy, salts - 1).otherwise(0)))
+    salted, copied = rows.withColumn("_salt", own_salt), other.withColumn("_salt", every_salt)
+    return salted, copied, [*keys, "_salt"]
 
 
 def salted_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join of any kind that spreads the busy keys of ``rows`` over many tasks.
+    """An inner or left join of any kind that spreads the busy keys of ``rows`` over many tasks."""
+    rows, other, keys = salt_busy_keys(rows, other, on)
+    return rows.join(other, keys, how).drop("_salt")
 
-    Rows of a busy key get a salt from their own content, so a repeated task salts them alike.
-    The other side's rows of those keys are copied once for each salt. ``rows`` is read twice.
-    """
-    busy = find_busy_keys(rows, on)
-    if busy is None:
-        return rows.join(other, list(on), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(4 * partitions, _MOST_SALTS)
-    own_salt = F.when(busy, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(busy, salts - 1).otherwise(0)))
-    salted, copied = rows.withColumn("_salt", own_salt), other.withColumn("_salt", every_salt)
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
+def fits_a_broadcast(stored: DataFrame) -> bool:
+    """Whether checkpointed rows stay within `BROADCAST_BYTES_SETTING`.
 
-def _fits_a_broadcast(stored: DataFrame) -> bool:
-    """Measure the rows as JSON, which accounts for long texts and arrays as a count would not."""
+    They are measured as JSON, which accounts for long texts and arrays as a count would not.
+    """
     limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))
     size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     return size <= limit
@@ -79,7 +75,7 @@ def _fits_a_broadcast(stored: DataFrame) -> bool:
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute and measure one side of a join on well-spread keys. A large one is shuffled."""
     stored = checkpoint(lookup)
-    return F.broadcast(stored) if _fits_a_broadcast(stored) else stored
+    return F.broadcast(stored) if fits_a_broadcast(stored) else stored
 
 
 def lookup_join(
@@ -87,6 +83,6 @@ def lookup_join(
 ) -> DataFrame:
     """Join on keys that may be busy: by broadcast if ``lookup`` measures small, else salted."""
     stored = checkpoint(lookup)
-    if _fits_a_broadcast(stored):
+    if fits_a_broadcast(stored):
         return rows.join(F.broadcast(stored), list(on), how)
     return salted_join(rows, stored, on, how)

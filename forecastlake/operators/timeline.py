@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecastlake.operators.ranking import first_per_group
-from forecastlake.operators.skew import broadcast_if_small, by_key, lookup_join
+from forecastlake.operators.skew import broadcast_if_small, find_busy_keys, lookup_join
 from forecastlake.session import checkpoint
 
 TimelineSteps = Callable[[DataFrame, "Timeline"], DataFrame]
@@ -31,14 +31,18 @@ class Timeline:
     def run(
         self, rows: DataFrame, steps: TimelineSteps, shuffle_by: Sequence[str] | None = None
     ) -> DataFrame:
-        """Apply ``steps`` to all keys. ``shuffle_by`` may name fewer columns than ``keys``."""
-        sliced = _SlicedTimeline(self.keys, self.order)
-        return by_key(
-            rows,
-            shuffle_by or self.keys,
-            steps=lambda calm: steps(calm, self),
-            busy_steps=lambda busy: steps(busy, sliced).drop("_slice"),
-        )
+        """Apply ``steps`` to all keys.
+
+        One shuffle by ``shuffle_by``, which may name fewer columns than ``keys``, serves all the
+        windows and groupings in the steps. Busy keys are kept out of it.
+        """
+        shuffle_by = shuffle_by or self.keys
+        busy = find_busy_keys(rows, shuffle_by)
+        if busy is None:
+            return steps(rows.repartition(*shuffle_by), self)
+        calm = steps(rows.where(~busy).repartition(*shuffle_by), self)
+        sliced = steps(rows.where(busy), _SlicedTimeline(self.keys, self.order))
+        return calm.unionByName(sliced.drop("_slice"))
 
     def once_per(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Keep the last of the rows that are equal in ``columns``, with which ``order`` begins."""
@@ -82,7 +86,8 @@ class _SlicedTimeline(Timeline):
         return first_per_group(rows, [*self.keys, *columns], [F.desc(each) for each in self.order])
 
     def last(self, rows: DataFrame, name: str, value: str) -> DataFrame:
-        return lookup_join(rows, self._pick(rows, self.keys, name, value, "max_by"), self.keys, "left")
+        last_values = self._pick(rows, self.keys, name, value, "max_by")
+        return lookup_join(rows, last_values, self.keys, "left")
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         rows = self._sliced(rows)

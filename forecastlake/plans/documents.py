@@ -10,7 +10,6 @@ from forecastlake.operators.payloads import (
     distinct_requests,
     encode_documents,
     is_answered,
-    usable_payloads,
     with_snapshot_name,
 )
 from forecastlake.operators.ranking import latest_snapshot

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecastlake.functions.times import HOUR, epoch_micros, fetch_date
+from forecastlake.functions.times import days_between, fetch_date
 from forecastlake.operators.payloads import is_usable, usable_payloads
 from forecastlake.operators.timeline import Timeline, TimelineSteps
 from forecastlake.session import checkpoint
@@ -31,7 +31,6 @@ def location_fetch_coverage(locations: DataFrame, payloads: DataFrame) -> DataFr
     )
     first_due, last_due = "date(greatest(listed_at, period.first))", "date(period.last)"
     due = f"IF({first_due} <= {last_due}, sequence({first_due}, {last_due}), array())"
-    staleness = epoch_micros("period.last") - epoch_micros("last_success")
     return (
         locations.where("city_query IS NOT NULL")
         .groupBy("city_query")
@@ -44,7 +43,7 @@ def location_fetch_coverage(locations: DataFrame, payloads: DataFrame) -> DataFr
             F.array_size("due").alias("due_days"),
             F.expr("array_except(due, coalesce(served, array())) AS missed_dates"),
             "last_success",
-            (staleness / (HOUR * 1e6)).alias("hours_stale"),
+            (days_between("last_success", "period.last") * 24).alias("hours_stale"),
         )
     )
 

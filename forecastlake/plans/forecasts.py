@@ -1,6 +1,6 @@
 """The forecasts themselves: all of them, each city's latest, and a fair preview."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import epoch_to_date
@@ -11,7 +11,7 @@ from forecastlake.operators.entries import (
     flatten,
     identified_entries,
 )
-from forecastlake.operators.history import count_distinct_rows
+from forecastlake.operators.history import count_distinct_rows, distinct_rows
 from forecastlake.operators.quality import PREVIEW_ROWS
 from forecastlake.operators.ranking import latest_snapshot, top_per_group
 from forecastlake.schemas import FORECAST_COLUMNS
@@ -35,21 +35,12 @@ def sample_rows_per_city(history: DataFrame, size: int = PREVIEW_ROWS) -> DataFr
     """A random preview of equally many distinct rows for every city, however busy.
 
     Rows are drawn in the order of a hash of their identity, so a table always gives one sample.
-    Each task first draws from its own rows, and only those finalists are shuffled.
     """
     by_lot = [F.xxhash64("snapshot_name", "pos"), "snapshot_name", "pos"]
-    in_task = Window.partitionBy(F.xxhash64("city_name", "task"), "city_name").orderBy(*by_lot)
-    finalists = (
-        history.withColumn("task", F.spark_partition_id())
-        .withColumn("draw", F.dense_rank().over(in_task))
-        .where(f"draw <= {size}")
-        .select(*history.columns)
-        .distinct()
-    )
+    drawn = top_per_group(distinct_rows(history), ["city_name"], by_lot, size, "draw")
     totals = count_distinct_rows(history, "city_name").selectExpr(
         "city_name AS counted_city", "distinct_rows AS city_rows"
     )
-    drawn = top_per_group(finalists, ["city_name"], by_lot, size, "draw")
     return drawn.join(totals, F.expr("city_name <=> counted_city")).drop("counted_city")
 
 

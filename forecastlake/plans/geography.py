@@ -13,7 +13,7 @@ from forecastlake.operators.components import connected_components
 from forecastlake.operators.entries import current_entries
 from forecastlake.operators.nearest_places import nearest_places
 from forecastlake.operators.ranking import latest_snapshot
-from forecastlake.operators.skew import salted_join
+from forecastlake.operators.skew import salted_join, shuffle_partitions
 from forecastlake.session import checkpoint, materialize
 
 NEIGHBOURS = 5
@@ -41,23 +41,32 @@ def nearest_cities(snapshots: DataFrame) -> DataFrame:
     return nearest.withColumnRenamed("id", "city_id")
 
 
+def _neighbourhoods(snapshots: DataFrame) -> DataFrame:
+    """For each ``city_id``, its ``neighbour_id`` by ``place``, with the city itself in place 0."""
+    near = nearest_cities(snapshots).where(f"distance_km <= {NEIGHBOURHOOD_KM}")
+    links = near.selectExpr(
+        "city_id", "neighbour_id", "explode(IF(place = 1, array(0, 1), array(place))) AS place"
+    ).withColumn("neighbour_id", F.expr("IF(place = 0, city_id, neighbour_id)"))
+    # Each link will meet a whole series, so even few links are worth spreading over all tasks.
+    return checkpoint(links.repartition(shuffle_partitions(links), "city_id"))
+
+
 def neighbour_temperature_check(snapshots: DataFrame) -> DataFrame:
     """Compare each temperature with the median of nearby cities at the same time."""
-    entries = current_entries(snapshots, ["kelvin"])
-    temperatures = materialize(entries.where(is_finite("kelvin")).select("city_id", "dt", "kelvin"))
-    near = nearest_cities(snapshots).where(f"distance_km <= {NEIGHBOURHOOD_KM}")
-    links = checkpoint(near.select("city_id", "neighbour_id"))
-    offered = temperatures.toDF("neighbour_id", "dt", "neighbour_kelvin")
-    theirs = salted_join(links, offered, ["neighbour_id"])
+    entries = current_entries(snapshots, ["kelvin"]).where(is_finite("kelvin"))
+    temperatures = entries.selectExpr("city_id AS neighbour_id", "dt", "kelvin")
+    own, *others = (f"max(IF(place = {place}, kelvin, NULL))" for place in range(NEIGHBOURS + 1))
+    middle = "(around[int((neighbours - 1) / 2)] + around[int(neighbours / 2)]) / 2"
     return (
-        temperatures.unionByName(theirs, allowMissingColumns=True)
+        salted_join(_neighbourhoods(snapshots), temperatures, ["neighbour_id"])
         .groupBy("city_id", "dt")
         .agg(
-            F.max("kelvin").alias("temp_kelvin"),
-            F.expr("int(count(neighbour_kelvin)) AS neighbours"),
-            F.median("neighbour_kelvin").alias("median_kelvin"),
+            F.expr(f"{own} AS temp_kelvin"),
+            F.expr("int(count_if(place > 0)) AS neighbours"),
+            F.expr(f"sort_array(array({', '.join(others)}), false) AS around"),
         )
         .where(f"temp_kelvin IS NOT NULL AND neighbours >= {FEWEST_NEIGHBOURS}")
+        .selectExpr("* EXCEPT (around)", f"{middle} AS median_kelvin")
         .selectExpr("*", "round(temp_kelvin - median_kelvin, 3) AS deviation")
         .selectExpr("*", f"abs(deviation) > {SUSPECT_KELVIN} AS suspect")
     )
@@ -102,8 +111,11 @@ def temperature_grid(snapshots: DataFrame) -> DataFrame:
 
 
 def _cell_id(step: str, lat: str, lon: str) -> str:
-    """SQL for a number that sorts cells by time and then place, and wraps at longitude 180."""
-    return f"(({step}) * 200 + ({lat}) + 100) * 360 + pmod(({lon}) + 180, 360)"
+    """SQL for a number that sorts cells by time and then place, and wraps at longitude 180.
+
+    Steps wrap too, after 24 billion years, so that no wild time can overflow the number.
+    """
+    return f"(({step}) % {2**46} * 200 + ({lat}) + 100) * 360 + pmod(({lon}) + 180, 360)"
 
 
 def rain_systems(snapshots: DataFrame) -> DataFrame:

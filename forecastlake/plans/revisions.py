@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecastlake.functions.times import DAY, epoch_micros, epoch_to_text, lead_days
+from forecastlake.functions.times import days_between, parse_forecast_time
 from forecastlake.operators.history import along_fetches, timed_forecasts
 from forecastlake.operators.outcomes import plausible_temperatures
 from forecastlake.operators.ranking import recency
 from forecastlake.operators.timeline import Timeline
+from forecastlake.schemas import FORECAST_KEY
 
 
-def _with_time_as_text(rows: DataFrame) -> DataFrame:
-    """Times are shuffled as the number ``dt``, and written out only at the end."""
-    figures = [name for name in rows.columns if name not in ("city_name", "dt")]
-    return rows.select("city_name", epoch_to_text("dt").alias("forecast_time"), *figures)
+def _for_valid_times(groups: DataFrame) -> DataFrame:
+    figures = [name for name in groups.columns if name not in FORECAST_KEY]
+    return timed_forecasts(groups).select(*FORECAST_KEY, *figures)
 
 
 def forecast_revisions(history: DataFrame) -> DataFrame:
@@ -36,21 +36,21 @@ def forecast_revisions(history: DataFrame) -> DataFrame:
             )
         )
 
-    return _with_time_as_text(along_fetches(plausible_temperatures(history), summarize))
+    return _for_valid_times(along_fetches(plausible_temperatures(history), summarize))
 
 
 def day_ahead_forecasts(history: DataFrame) -> DataFrame:
     """What was known one, two and three days ahead of each forecast time, side by side."""
-    rows = timed_forecasts(history).withColumns({"lead": lead_days(), "recency": recency()})
-    known = rows.groupBy("dt", "city_name").agg(
+    lead = days_between("fetched_at", parse_forecast_time())
+    rows = history.withColumns({"lead": lead, "recency": recency()})
+    known = rows.groupBy(*FORECAST_KEY).agg(
         F.expr("""max_by(struct(temperature_celsius, description, fetched_at),
             IF(lead >= 1, recency, NULL)) AS day_ahead"""),
         F.expr("max_by(temperature_celsius, IF(lead >= 2, recency, NULL)) AS celsius_2d"),
         F.expr("max_by(temperature_celsius, IF(lead >= 3, recency, NULL)) AS celsius_3d"),
     )
-    return _with_time_as_text(known).selectExpr(
-        "city_name",
-        "forecast_time",
+    return _for_valid_times(known).selectExpr(
+        *FORECAST_KEY,
         "day_ahead.temperature_celsius AS celsius_1d",
         "celsius_2d",
         "celsius_3d",
@@ -64,13 +64,12 @@ def lagged_ensemble(history: DataFrame) -> DataFrame:
 
     The exact median keeps a count per distinct value, and loads leave only 15,001 plausible ones.
     """
-    age_days = (epoch_micros("newest") - epoch_micros("fetched_at")) / (DAY * 1e6)
 
     def blend(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return (
             rows.transform(timeline.last, "newest", "fetched_at")
             .transform(timeline.once_per, ["fetched_at"])
-            .withColumn("weight", F.pow(0.5, age_days))
+            .withColumn("weight", F.pow(0.5, days_between("fetched_at", "newest")))
             .groupBy(*timeline.keys)
             .agg(
                 F.count("*").alias("members"),
@@ -80,4 +79,4 @@ def lagged_ensemble(history: DataFrame) -> DataFrame:
             )
         )
 
-    return _with_time_as_text(along_fetches(plausible_temperatures(history), blend))
+    return _for_valid_times(along_fetches(plausible_temperatures(history), blend))

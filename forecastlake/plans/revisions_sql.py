@@ -11,7 +11,8 @@ WITH lists AS (
     SELECT city_name, forecast_time, list(temperature_celsius ORDER BY fetched_at) AS said
     FROM {_ISSUES} GROUP BY ALL),
 moved AS (
-    SELECT *, [said[i + 1] - said[i] FOR i IN range(1, len(said)) IF said[i + 1] != said[i]] AS moves
+    SELECT *,
+        [said[i + 1] - said[i] FOR i IN range(1, len(said)) IF said[i + 1] != said[i]] AS moves
     FROM lists)
 SELECT city_name, forecast_time, len(said) AS issues,
     said[1] AS first_celsius, said[-1] AS last_celsius,

@@ -12,9 +12,8 @@ from forecastlake.functions.weather import (
     plausible,
 )
 from forecastlake.operators.entries import current_entries
-from forecastlake.operators.history import current_forecasts
+from forecastlake.operators.history import current_forecasts, distinct_rows
 from forecastlake.operators.ranking import top_per_group
-from forecastlake.operators.skew import by_key
 
 DEGREE_DAY_BASE_CELSIUS = 18
 CALM_BELOW = 0.5
@@ -125,19 +124,6 @@ def wind_rose(snapshots: DataFrame) -> DataFrame:
 
 def approx_city_quantiles(history: DataFrame) -> DataFrame:
     """Each city's usual range of forecast temperature and its strong-wind level, from sketches."""
-    quantiles = f"percentile_approx(celsius, array(0.05, 0.5, 0.95), {_QUANTILE_ACCURACY})"
-
-    def sketch(rows: DataFrame) -> DataFrame:
-        by_city = rows.distinct().groupBy("city_name")
-        return by_city.agg(
-            F.count("celsius").alias("temperature_count"),
-            F.count("wind").alias("wind_count"),
-            F.expr(f"{quantiles}[0] AS celsius_p05"),
-            F.expr(f"{quantiles}[1] AS celsius_p50"),
-            F.expr(f"{quantiles}[2] AS celsius_p95"),
-            F.percentile_approx("wind", 0.95, _QUANTILE_ACCURACY).alias("wind_p95"),
-        )
-
     measures = history.where("city_name IS NOT NULL").select(
         "snapshot_name",
         "pos",
@@ -145,4 +131,13 @@ def approx_city_quantiles(history: DataFrame) -> DataFrame:
         finite("temperature_celsius").alias("celsius"),
         finite("wind_speed").alias("wind"),
     )
-    return by_key(measures, ["city_name"], sketch)
+    quantiles = F.percentile_approx("celsius", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY)
+    by_city = distinct_rows(measures).groupBy("city_name")
+    return by_city.agg(
+        F.count("celsius").alias("temperature_count"),
+        F.count("wind").alias("wind_count"),
+        quantiles[0].alias("celsius_p05"),
+        quantiles[1].alias("celsius_p50"),
+        quantiles[2].alias("celsius_p95"),
+        F.percentile_approx("wind", 0.95, _QUANTILE_ACCURACY).alias("wind_p95"),
+    )

@@ -1,15 +1,21 @@
 """How good early forecasts are, judged by the last short-range forecast for the same time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecastlake.functions.times import epoch_to_date, lead_days
+from forecastlake.functions.times import days_between, epoch_to_timestamp
 from forecastlake.functions.weather import first_description, is_plausible, wet
 from forecastlake.operators.entries import identified_entries
-from forecastlake.operators.outcomes import cases_of, temperature_cases
+from forecastlake.operators.evaluation import with_column_once
+from forecastlake.operators.outcomes import IS_EARLY, IS_SHORT_RANGE, temperature_cases
+from forecastlake.operators.ranking import latest_snapshot
 
 NEW_DAY_WEIGHT = 0.1
 
+# A day's weight falls by 46 orders of magnitude over this many rows: far below what a double
+# resolves, and far from what it can hold.
+_DECAY_ROWS = 1_000
+
 
 def error_by_lead_day(history: DataFrame) -> DataFrame:
     """Bias, mean absolute error and root mean squared error per city and whole days of lead."""
@@ -38,37 +44,65 @@ def lead_bias_regression(history: DataFrame) -> DataFrame:
 def running_bias_estimate(history: DataFrame) -> DataFrame:
     """Each city's temperature bias day by day, as a decaying average of its daily mean error.
 
-    The recurrence runs over one number per city and calendar day, not over the cases.
+    Unrolled, the recurrence is a running sum with growing weights. That sum starts afresh every
+    `_DECAY_ROWS` days, so that the weights never overflow, and carries its last value over.
     """
-    smoothed = f"""aggregate(
-        slice(days.day_error, 2, array_size(days)),
-        array(days[0].day_error),
-        (biases, error) -> array_append(
-            biases, {1 - NEW_DAY_WEIGHT} * element_at(biases, -1) + {NEW_DAY_WEIGHT} * error))"""
-    return (
+    days = (
         temperature_cases(history)
-        .groupBy("city_name", epoch_to_date("dt").alias("forecast_date"))
+        .groupBy("city_name", F.col("forecast_time").cast("date").alias("forecast_date"))
         .agg(F.avg("error").alias("day_error"))
-        .groupBy("city_name")
-        .agg(F.expr("sort_array(collect_list(struct(forecast_date, day_error))) AS days"))
-        .selectExpr("*", f"{smoothed} AS bias")
-        .selectExpr("city_name", "inline(arrays_zip(days, bias))")
-        .select("city_name", "days.*", "bias")
     )
+    in_city = Window.partitionBy("city_name").orderBy("forecast_date")
+    in_span = Window.partitionBy("city_name", F.expr(f"day div {_DECAY_ROWS}")).orderBy("day")
+    step = F.col("day") % _DECAY_ROWS + 1
+    decay = F.pow(1 - NEW_DAY_WEIGHT, step)
+    weighted = F.col("day_error") * F.when(F.col("day") == 0, 1).otherwise(NEW_DAY_WEIGHT)
+    span_before = F.expr(f"lag(IF((day + 1) % {_DECAY_ROWS} = 0, in_span, NULL)) IGNORE NULLS")
+    return (
+        days.withColumn("day", F.row_number().over(in_city) - 1)
+        .withColumn("in_span", F.sum(weighted / decay).over(in_span) * decay)
+        .withColumn("bias", F.col("in_span") + F.zeroifnull(span_before.over(in_city)) * decay)
+        .select(*days.columns, "bias")
+    )
+
+
+def _entries_with_lead(snapshots: DataFrame, field: str) -> DataFrame:
+    entries = identified_entries(snapshots, [field], first_per_time=True)
+    return with_column_once(entries, "lead", days_between("fetched_at", epoch_to_timestamp("dt")))
 
 
 def rain_probability_reliability(snapshots: DataFrame) -> DataFrame:
-    """Whether early chances of rain match how often rain or snow is forecast in the end."""
-    entries = identified_entries(snapshots, ["pop", "weather"], first_per_time=True)
-    described = entries.withColumn("wet", wet(first_description("weather"))).drop("weather")
+    """Whether early chances of rain match how often rain or snow is forecast in the end.
+
+    Chances are summed per bin before they meet their outcome, with their squared error for either
+    outcome. A city and time thus brings only a few rows to the join, however often it was fetched.
+    """
+    key = ["city_id", "dt"]
+    short_range = (
+        _entries_with_lead(snapshots, "weather")
+        .withColumn("description", first_description("weather"))
+        .where(f"{IS_SHORT_RANGE} AND description IS NOT NULL")
+    )
+    outcomes = latest_snapshot(short_range, per=key).select(*key, wet().alias("outcome"))
+    chances = (
+        _entries_with_lead(snapshots, "pop")
+        .where(F.expr(IS_EARLY) & is_plausible("pop"))
+        .selectExpr(*key, "pop", "int(lead) AS lead_day", "least(int(10 * pop), 9) AS pop_bin")
+        .groupBy(*key, "lead_day", "pop_bin")
+        .agg(
+            F.count("*").alias("cases"),
+            F.sum("pop").alias("pops"),
+            F.expr("sum(pop * pop) AS error_if_dry"),
+            F.expr("sum((1 - pop) * (1 - pop)) AS error_if_wet"),
+        )
+    )
     return (
-        cases_of(described, "wet", city="city_id")
-        .where(is_plausible("pop"))
-        .groupBy(F.expr("int(lead) AS lead_day"), F.expr("least(int(10 * pop), 9) AS pop_bin"))
+        chances.join(outcomes, key)
+        .groupBy("lead_day", "pop_bin")
         .agg(
-            F.count("*").alias("case_count"),
-            F.avg("pop").alias("mean_pop"),
-            F.avg("outcome").alias("wet_share"),
-            F.expr("avg(pow(pop - outcome, 2)) AS brier"),
+            F.sum("cases").alias("case_count"),
+            F.expr("sum(pops) / sum(cases) AS mean_pop"),
+            F.expr("sum(outcome * cases) / sum(cases) AS wet_share"),
+            F.expr("sum(IF(outcome = 1, error_if_wet, error_if_dry)) / sum(cases) AS brier"),
         )
     )

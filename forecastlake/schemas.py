@@ -30,6 +30,9 @@ FORECAST_COLUMNS = FORECAST_KEY + FORECAST_VALUES
 LINEAGE_COLUMNS = ("snapshot_name", "fetched_at", "pos")
 HISTORY_COLUMNS = FORECAST_COLUMNS + LINEAGE_COLUMNS
 
+# The column by which tables are divided if new fetches change their rows.
+WEEK = "forecast_week"
+
 TABLES = {
     "locations": "location_id BIGINT, city_query STRING, added_at TIMESTAMP_NTZ",
     "payloads": """request_id BIGINT, city_query STRING, fetched_at TIMESTAMP_NTZ,

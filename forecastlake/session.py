@@ -51,14 +51,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for large results of which later steps read only part."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows. The limit lets the optimizer see that, and drop whatever builds on them."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows of a report as a DataFrame. Passed through Arrow, they need no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import fetch_date
-from forecastlake.operators.evaluation import distinct_dates
+from forecastlake.operators.evaluation import count_while_writing, distinct_dates
 from forecastlake.operators.payloads import distinct_requests, usable_payloads, with_snapshot_name
 from forecastlake.operators.ranking import first_per_group, newest_request_first
-from forecastlake.session import scratch_folder
+from forecastlake.session import empty_table, scratch_folder
+from forecastlake.sources.datasets import file_stream
 from forecastlake.sources.files import Folder
 
 _COLUMNS = ("snapshot_name", "city_query", "fetched_at", "request_id", "body")
-_SCHEMA = """snapshot_name STRING, city_query STRING, fetched_at TIMESTAMP_NTZ,
-    request_id BIGINT, body STRING, fetch_date DATE"""
+_LINE_SCHEMA = """snapshot_name STRING, city_query STRING, fetched_at TIMESTAMP_NTZ,
+    request_id BIGINT, body STRING"""
+_SCHEMA = f"{_LINE_SCHEMA}, fetch_date DATE"
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 
 
@@ -35,23 +37,35 @@ class EnvelopeLake:
 
     def envelopes(self) -> DataFrame:
         """Every envelope ever written. A filter on ``fetch_date`` skips whole folders."""
-        if not Folder(self.spark, self.path).exists():
-            return self.spark.createDataFrame([], _SCHEMA).limit(0)
+        if self.is_empty():
+            return empty_table(self.spark, _SCHEMA)
         return self.spark.read.schema(_SCHEMA).options(**_OPTIONS).json(self.path)
 
+    def is_empty(self) -> bool:
+        """Whether nothing was ever landed."""
+        return not Folder(self.spark, self.path).holds_data()
+
+    def stream(self) -> DataFrame:
+        """The envelopes as a stream of the files that are written."""
+        reader = file_stream(self.spark, _LINE_SCHEMA)
+        return reader.options(recursiveFileLookup=True, **_OPTIONS).json(self.path)
+
     def snapshots(self) -> DataFrame:
         """One envelope per name. As in an object store, a later one hides an earlier namesake."""
         newest = first_per_group(self.envelopes(), ["snapshot_name"], newest_request_first())
         return newest.select("snapshot_name", "city_query", "fetched_at", "fetch_date", "body")
 
-    def land(self, payloads: DataFrame) -> None:
-        """Store every usable answer once, also if it is repeated or was landed before."""
+    def land(self, payloads: DataFrame) -> int:
+        """Store every usable answer once, also if it is repeated or was landed before.
+
+        Returns how many were new.
+        """
         usable = distinct_requests(usable_payloads(payloads).drop("status", "error"))
-        self._write(self._not_held(with_snapshot_name(usable), payloads))
+        return self._write(self._not_held(with_snapshot_name(usable), payloads))
 
-    def add(self, envelopes: DataFrame) -> None:
-        """Store distinct, named envelopes in few large files, except those held already."""
-        self._write(self._not_held(envelopes, envelopes).hint("rebalance", "fetch_date"))
+    def add(self, envelopes: DataFrame) -> int:
+        """Store distinct, named envelopes in few large files. Returns how many were new."""
+        return self._write(self._not_held(envelopes, envelopes).hint("rebalance", "fetch_date"))
 
     def _not_held(self, envelopes: DataFrame, fetches: DataFrame) -> DataFrame:
         """Drop what the lake holds. Only its folders for the dates of ``fetches`` are read."""
@@ -66,5 +80,8 @@ class EnvelopeLake:
         same = F.expr("snapshot_name = held_name AND request_id <=> held_id")
         return dated.join(held, same, "left_anti")
 
-    def _write(self, dated: DataFrame) -> None:
-        dated.write.mode("append").partitionBy("fetch_date").options(**_OPTIONS).json(self.path)
+    def _write(self, dated: DataFrame) -> int:
+        def append(rows: DataFrame) -> None:
+            rows.write.mode("append").partitionBy("fetch_date").options(**_OPTIONS).json(self.path)
+
+        return count_while_writing(dated, append)

@@ -10,6 +10,7 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecastlake.functions.naming import request_url
 from forecastlake.operators.ranking import first_per_group, newest_request_first
@@ -24,14 +25,15 @@ Service = Callable[[DataFrame, str], DataFrame]
 
 _TIMEOUT_SECONDS = 30
 _ANSWERS_PER_BATCH = 100
-_ANSWER_SCHEMA = "city_query STRING, fetched_at TIMESTAMP_NTZ, status INT, body STRING, error STRING"
-_ANSWER_TYPES = {
-    "city_query": pa.string(),
-    "fetched_at": pa.timestamp("us"),
-    "status": pa.int32(),
-    "body": pa.string(),
-    "error": pa.string(),
-}
+_ANSWER = pa.schema(
+    {
+        "city_query": pa.string(),
+        "fetched_at": pa.timestamp("us"),
+        "status": pa.int32(),
+        "body": pa.string(),
+        "error": pa.string(),
+    }
+)
 
 
 def http_get(url: str) -> tuple[int, str]:
@@ -67,12 +69,12 @@ class HttpService:
                 for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
                     requests = batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()
                     answers = [each | self._ask(each["url"], api_key) for each in requests]
-                    yield pa.RecordBatch.from_pylist(answers, pa.schema(_ANSWER_TYPES))
+                    yield pa.RecordBatch.from_pylist(answers, _ANSWER)
 
         return (
             cities.select("city_query", request_url(self.endpoint, "city_query").alias("url"))
             .repartition(self.concurrency)
-            .mapInArrow(answer_partition, _ANSWER_SCHEMA)
+            .mapInArrow(answer_partition, from_arrow_schema(_ANSWER))
             .selectExpr("xxhash64(city_query, fetched_at) AS request_id", "*")
         )
 
@@ -96,7 +98,7 @@ class HttpService:
             status, body = self.transport(url)
             error = "HTTPError" if status >= 400 else None
         except Exception as failure:
-            # An error's message tends to quote the address, key included, so only its class is kept.
+            # Messages tend to quote the address, key included, so only the class is kept.
             status, body, error = None, None, type(failure).__name__
         if body and api_key:
             body = body.replace(api_key, "[key]").replace(quote_plus(api_key), "[key]")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecastlake.session import scratch_folder
+from forecastlake.session import empty_table, scratch_folder
 from forecastlake.sources.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -20,6 +20,7 @@ class _Version(NamedTuple):
     schema: str | None = None
     partition_by: str | None = None
     folders: Sequence[str] = ()
+    last_write: str | None = None
     batch_id: int = -1
 
     def folders_of(self, partitions: Iterable) -> list[str]:
@@ -34,6 +35,7 @@ class VersionedTable:
     read what it overwrites. Here a job that stops at any point leaves the last version whole.
     Nothing is ever deleted. The table has one writer at a time, and its partitions are dates.
 
+    Each task writes one file per partition that it holds, so rebalance rows that lie scattered.
     A streaming job passes its ``batch_id`` to a write, and a replayed batch is then skipped.
     """
 
@@ -72,7 +74,13 @@ class VersionedTable:
 
     def read_like(self, rows: DataFrame, partitions: Iterable | None = None) -> DataFrame:
         """As `read`, but a missing table counts as empty, with the columns of ``rows``."""
-        return self.read(partitions) if self.exists() else rows.limit(0)
+        return self.read(partitions) if self.exists() else empty_table(self.spark, rows.schema)
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the last write put into the table."""
+        version = self._latest()
+        folders = [each for each in version.folders if each.startswith(version.last_write)]
+        return self._scan(version._replace(folders=folders))
 
     def row_count(self) -> int:
         """The number of stored rows; 0 for a missing table."""
@@ -120,7 +128,7 @@ class VersionedTable:
     def _scan(self, version: _Version) -> DataFrame:
         paths = [f"{self.path}/data/{folder}" for folder in version.folders]
         if not paths:
-            return self.spark.createDataFrame([], version.schema).limit(0)
+            return empty_table(self.spark, version.schema)
         reader = self.spark.read.schema(f"{version.schema}, write_id STRING")
         rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
         return rows.drop("write_id")
@@ -137,8 +145,7 @@ class VersionedTable:
         folder = f"write_id={uuid.uuid4().hex}"
         path, column = f"{self.path}/data/{folder}", base.partition_by
         if column:
-            # Rebalancing gives few files per partition and still splits a large partition.
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+            rows.write.partitionBy(column).parquet(path)
             names = Folder(self.spark, path).names()
             written = [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
         else:
@@ -148,6 +155,7 @@ class VersionedTable:
             number=base.number + 1,
             schema=rows.schema.toNullable().toDDL(),
             folders=[*base.folders, *written],
+            last_write=folder,
             batch_id=base.batch_id if batch_id is None else batch_id,
         )
         if check:

@@ -8,20 +8,24 @@ from forecastlake.functions.times import fetch_date
 from forecastlake.operators.evaluation import distinct_dates
 from forecastlake.operators.payloads import distinct_requests
 from forecastlake.operators.skew import broadcast_if_small
-from forecastlake.session import materialize
+from forecastlake.session import empty_table, materialize
+from forecastlake.sources.files import Folder
 from forecastlake.sources.versioned_table import VersionedTable
 
-Step = Callable[[DataFrame, int], None]
+Step = Callable[[DataFrame, int | None], None]
 
 
 def run_batches(stream: DataFrame, folder: str, step: Step, output_mode: str = "append") -> None:
     """Pass what has arrived since the last run to ``step`` with its batch id, then stop.
 
-    A batch that was cut short is passed again, under the same id and with the same rows.
+    A batch that was cut short is passed again, under the same id and with the same rows. As long
+    as nothing has ever arrived, ``step`` gets no rows and no id, so that its tables exist.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(step)
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    progress = f"{folder}/checkpoint"
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
+    writer.foreachBatch(step).trigger(availableNow=True).start().awaitTermination()
+    if not Folder(stream.sparkSession, f"{progress}/commits").holds_data():
+        step(empty_table(stream.sparkSession, stream.schema), None)
 
 
 def request_ledger(spark: SparkSession, folder: str) -> VersionedTable:
@@ -38,7 +42,7 @@ def run_new_requests(requests: DataFrame, folder: str, step: Step) -> None:
     """
     ledger = request_ledger(requests.sparkSession, folder)
 
-    def step_once(batch: DataFrame, batch_id: int) -> None:
+    def step_once(batch: DataFrame, batch_id: int | None) -> None:
         if ledger.has_batch(batch_id):
             return
         new = materialize(distinct_requests(batch).withColumn("fetch_date", fetch_date()))
@@ -48,6 +52,6 @@ def run_new_requests(requests: DataFrame, folder: str, step: Step) -> None:
             new = new.join(broadcast_if_small(copies), "request_id", "left_anti")
         step(new, batch_id)
         entries = new.select("request_id", "city_query", "fetched_at", "outcome", "fetch_date")
-        ledger.append(entries, batch_id)
+        ledger.append(entries.hint("rebalance", "fetch_date"), batch_id)
 
     run_batches(requests, folder, step_once)

@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecastlake.jobs.current import WEEK, forecast_week
+from forecastlake.functions.times import forecast_week
 from forecastlake.operators.entries import flatten
 from forecastlake.operators.evaluation import distinct_dates
 from forecastlake.operators.payloads import decode_documents, judge_payloads
-from forecastlake.operators.ranking import recency
-from forecastlake.schemas import FORECAST_COLUMNS, FORECAST_KEY, FORECAST_VALUES, LINEAGE_COLUMNS
+from forecastlake.operators.ranking import first_per_group, newest_request_first, recency
+from forecastlake.schemas import (
+    FORECAST_COLUMNS,
+    FORECAST_KEY,
+    FORECAST_VALUES,
+    LINEAGE_COLUMNS,
+    WEEK,
+)
 from forecastlake.session import materialize
 from forecastlake.sources.catalog_table import CatalogTable
+from forecastlake.sources.envelope_lake import EnvelopeLake
 from forecastlake.sources.versioned_table import VersionedTable
 from forecastlake.streaming.batches import run_batches, run_new_requests
 
@@ -30,6 +37,29 @@ def load_new_documents(lake: DataFrame, table: CatalogTable, checkpoint: str) ->
     return table.read()
 
 
+def track_newest_snapshots(lake: EnvelopeLake) -> DataFrame:
+    """Each city's newest envelope, decoded. Request texts that differ only in case are one city.
+
+    The result is kept inside the lake, and each call merges in the files landed since the last.
+    A daily load therefore reads one day's answers, however old the lake is.
+    """
+    folder = f"{lake.path}/_newest"
+    table = VersionedTable(lake.spark, folder)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        order = [*newest_request_first(), F.desc("snapshot_name")]
+        return first_per_group(rows, [F.lower("city_query")], order)
+
+    def merge(batch: DataFrame, batch_id: int | None) -> None:
+        snapshots = decode_documents(newest(batch)).drop("body")
+        if table.exists():
+            snapshots = newest(snapshots.unionByName(table.read()))
+        table.replace(snapshots, batch_id)
+
+    run_batches(lake.stream(), folder, merge)
+    return table.read()
+
+
 def ingest_payloads(payloads: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Turn streamed answers into forecast rows, and set the others aside with their verdict.
 
@@ -40,7 +70,7 @@ def ingest_payloads(payloads: DataFrame, folder: str) -> tuple[DataFrame, DataFr
     accepted = F.expr("outcome IN ('ok', 'no_entries')")
     judged = judge_payloads(payloads).withColumnRenamed("verdict", "outcome")
 
-    def store(requests: DataFrame, batch_id: int) -> None:
+    def store(requests: DataFrame, batch_id: int | None) -> None:
         origin = ["request_id", "fetched_at"]
         rows = flatten(requests.where(accepted), origin, first_per_time=True)
         forecasts.append(rows.select(*origin, *FORECAST_COLUMNS), batch_id)
@@ -69,11 +99,11 @@ def track_current_forecasts(snapshots: DataFrame, folder: str) -> DataFrame:
     table = VersionedTable(snapshots.sparkSession, f"{folder}/current", partition_by=WEEK)
     rows = flatten(snapshots, first_per_time=True).dropna(subset=FORECAST_KEY)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int | None) -> None:
         arriving = materialize(_newest_with_count(batch.withColumn("snapshots_seen", F.lit(1))))
         weeks = distinct_dates(arriving, WEEK)
         merged = _newest_with_count(arriving.unionByName(table.read_like(arriving, weeks)))
-        table.replace_partitions(merged, weeks, batch_id)
+        table.replace_partitions(merged.hint("rebalance", WEEK), weeks, batch_id)
 
     run_batches(rows, folder, merge)
     return table.read().drop("pos", WEEK)

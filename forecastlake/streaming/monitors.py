@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from forecastlake.functions.times import epoch_to_date
 from forecastlake.functions.weather import is_finite
-from forecastlake.jobs.current import WEEK
 from forecastlake.operators.entries import identified_entries
 from forecastlake.operators.evaluation import distinct_dates
 from forecastlake.operators.payloads import is_usable
-from forecastlake.operators.skew import broadcast_if_small
+from forecastlake.operators.skew import lookup_join
 from forecastlake.operators.timeline import Timeline
+from forecastlake.schemas import WEEK
 from forecastlake.session import materialize
 from forecastlake.sources.versioned_table import VersionedTable
 from forecastlake.streaming.batches import request_ledger, run_batches, run_new_requests
@@ -40,7 +40,7 @@ def track_fetch_health(payloads: DataFrame, folder: str) -> DataFrame:
     """
     hourly = VersionedTable(payloads.sparkSession, f"{folder}/hourly")
 
-    def count(requests: DataFrame, batch_id: int) -> None:
+    def count(requests: DataFrame, batch_id: int | None) -> None:
         by_hour = requests.groupBy(F.window("fetched_at", "1 hour"), "outcome").count()
         hourly.append(by_hour.selectExpr("window.start AS hour", "outcome", "count"), batch_id)
 
@@ -68,7 +68,7 @@ def track_city_audit(history: DataFrame, folder: str) -> DataFrame:
         F.expr(f"count_if({incomplete}) AS incomplete_rows"),
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int | None) -> None:
         changed = materialize(batch)
         stored = table.read_like(changed)
         cities = changed.selectExpr("city_name AS changed_city")
@@ -85,8 +85,8 @@ def revision_alerts(temperatures: DataFrame) -> DataFrame:
     def compare(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.previous(rows, "before", "struct(snapshot_name, kelvin)")
 
-    compared = Timeline(["dt", "city_id"], ["fetched_at", "snapshot_name"]).run(temperatures, compare)
-    return compared.selectExpr(
+    by_fetch = Timeline(["city_id", "dt"], ["fetched_at", "snapshot_name"])
+    return by_fetch.run(temperatures, compare).selectExpr(
         "snapshot_name",
         "dt",
         "city_id",
@@ -109,14 +109,17 @@ def track_revision_alerts(snapshots: DataFrame, folder: str) -> DataFrame:
     entries = identified_entries(snapshots, ["kelvin"], first_per_time=True)
     week = F.trunc(epoch_to_date("dt"), "week")
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        arriving = materialize(batch)
-        seen.append(arriving, batch_id)
-        weeks = distinct_dates(arriving, WEEK)
-        cities = broadcast_if_small(arriving.select("city_id").distinct())
-        revised = revision_alerts(seen.read(weeks).join(cities, "city_id", "left_semi"))
-        untouched = alerts.read_like(revised, weeks).join(cities, "city_id", "left_anti")
-        alerts.replace_partitions(revised.unionByName(untouched), weeks, batch_id)
+    def revise(batch: DataFrame, batch_id: int | None) -> None:
+        seen.append(batch.drop("pos"), batch_id)
+        arriving = seen.read_last_write()
+        if not alerts.exists():
+            alerts.append(revision_alerts(arriving).hint("rebalance", WEEK), batch_id)
+            return
+        weeks, cities = distinct_dates(arriving, WEEK), arriving.select("city_id").distinct()
+        revised = revision_alerts(lookup_join(seen.read(weeks), cities, ["city_id"], "left_semi"))
+        untouched = lookup_join(alerts.read(weeks), cities, ["city_id"], "left_anti")
+        merged = revised.unionByName(untouched).hint("rebalance", WEEK)
+        alerts.replace_partitions(merged, weeks, batch_id)
 
     run_batches(entries.where(is_finite("kelvin")).withColumn(WEEK, week), folder, revise)
     return alerts.read().drop(WEEK)
@@ -124,11 +127,14 @@ def track_revision_alerts(snapshots: DataFrame, folder: str) -> DataFrame:
 
 def failure_recoveries(requests: DataFrame) -> DataFrame:
     """Each failed request with its city's first later success, if that came within the hour."""
+
+    def with_next_success(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.following(rows, "next", "IF(failed, NULL, struct(request_id, fetched_at))")
+
     marked = requests.selectExpr("*", "outcome != 'usable' AS failed")
     # Successes come first among requests of one instant, so they never follow its failures.
-    timeline = Timeline(["city_query"], ["fetched_at", "failed", "request_id"])
-    success = "IF(failed, NULL, struct(request_id, fetched_at))"
-    matched = timeline.run(marked, lambda rows, each: each.following(rows, "next", success))
+    by_city = Timeline(["city_query"], ["fetched_at", "failed", "request_id"])
+    matched = by_city.run(marked, with_next_success)
     in_time = f"next.fetched_at <= fetched_at + {RECOVERY_TIME}"
     return matched.where("failed").selectExpr(
         "request_id",
@@ -149,7 +155,7 @@ def track_failure_recovery(payloads: DataFrame, folder: str) -> DataFrame:
     ledger = request_ledger(payloads.sparkSession, folder)
     failures = VersionedTable(payloads.sparkSession, f"{folder}/failures", "fetch_date")
 
-    def match(requests: DataFrame, batch_id: int) -> None:
+    def match(requests: DataFrame, batch_id: int | None) -> None:
         earliest = f"date(fetched_at - {RECOVERY_TIME})"
         changed = distinct_dates(requests, F.expr(f"explode(array({earliest}, fetch_date))"))
         if ledger.exists():
