@@ -12,12 +12,19 @@ from forecastlake.streaming import queries as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+GROUPS = {"jobs": jobs, "streams": streams, "reports": reports, "models": models}
 
-def all_queries() -> dict[str, Query]:
-    """The public functions of the four ``queries`` modules. Each takes ``(spark, data_dir)``."""
+
+def queries_of(group: str) -> dict[str, Query]:
+    """The public functions of one of `GROUPS`. Each takes ``(spark, data_dir)``."""
+    module = GROUPS[group]
     return {
-        name: function
-        for module in (jobs, streams, reports, models)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all groups."""
+    return {name: query for group in GROUPS for name, query in queries_of(group).items()}

@@ -12,6 +12,13 @@ from forecastlake.sources.envelope_lake import EnvelopeLake
 from forecastlake.sources.service import Service
 
 
+class MissingApiKeyError(ValueError):
+    """The extract job was started without a key for the service."""
+
+    def __init__(self) -> None:
+        super().__init__("the extract job needs an API key")
+
+
 def fetch_payloads(locations: DataFrame, service: Service, api_key: str) -> DataFrame:
     """Ask once for each distinct ``city_query``. A failed request is a row like any other.
 
@@ -22,16 +29,22 @@ def fetch_payloads(locations: DataFrame, service: Service, api_key: str) -> Data
 
 
 def extract(
-    locations: DataFrame, lake: EnvelopeLake, service: Service, api_key: str | None
+    locations: DataFrame,
+    lake: EnvelopeLake,
+    service: Service,
+    api_key: str | None,
+    request_log: str | None = None,
 ) -> DataFrame:
     """Fetch all cities and land each usable answer whole.
 
     Returns one row per request with its ``outcome``: 'landed', 'empty' for JSON that is no object
-    with members, or 'failed'.
+    with members, or 'failed'. All requests are also added to the Parquet folder ``request_log``.
     """
     if not (api_key and api_key.strip()):
-        raise ValueError("the extract job needs an API key")
+        raise MissingApiKeyError
     payloads = fetch_payloads(locations, service, api_key)
+    if request_log:
+        payloads.where("request_id IS NOT NULL").write.mode("append").parquet(request_log)
     lake.land(payloads)
     outcome = (
         F.when(is_usable(), "landed")

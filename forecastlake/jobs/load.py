@@ -17,6 +17,8 @@ from forecastlake.operators.skew import broadcast_if_small
 from forecastlake.schemas import FORECAST_COLUMNS
 from forecastlake.session import materialize
 from forecastlake.sources.document_lake import EmptyLakeError, newest_name
+from forecastlake.sources.envelope_lake import EnvelopeLake
+from forecastlake.streaming.loads import track_newest_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -91,3 +93,13 @@ def load_newest(lake: DataFrame, table: StoredTable | None, per_city: bool = Tru
     """
     documents = newest_objects_per_city(lake) if per_city else newest_object(lake)
     return load_batch(materialize(flatten(decode_documents(documents))), table)
+
+
+def load_newest_envelopes(
+    lake: EnvelopeLake, table: StoredTable | None, per_city: bool = True
+) -> LoadReport:
+    """As `load_newest`, from a lake of envelopes."""
+    if lake.is_empty():
+        raise EmptyLakeError
+    newest = track_newest_snapshots(lake)
+    return load_batch(flatten(newest if per_city else latest_snapshot(newest)), table)

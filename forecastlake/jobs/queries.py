@@ -23,10 +23,14 @@ from forecastlake.sources.datasets import (
 )
 from forecastlake.sources.document_lake import read_lake_table
 from forecastlake.sources.envelope_lake import EnvelopeLake
-from forecastlake.sources.service import EXAMPLE_ENDPOINT, HttpService, ReplayService
+from forecastlake.sources.service import (
+    API_KEY_VARIABLE,
+    EXAMPLE_ENDPOINT,
+    HttpService,
+    ReplayService,
+)
 from forecastlake.sources.versioned_table import VersionedTable
 
-API_KEY_VARIABLE = "FORECAST_API_KEY"
 ENDPOINT_SETTING = "spark.forecastlake.endpoint"
 
 

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +28,10 @@ class CatalogTable:
     options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, name: str) -> "CatalogTable":
-        """A table that does not exist yet, in a new namespace under the shared folder."""
-        return cls(spark, f"scratch_{uuid.uuid4().hex}", name, scratch_folder(spark, "warehouse"))
+    def scratch(cls, spark: SparkSession, name: str, folder: str | None = None) -> "CatalogTable":
+        """A table in a namespace of its own, by default in a new place under the shared folder."""
+        folder = folder or scratch_folder(spark, "warehouse")
+        return cls(spark, f"scratch_{uuid.uuid4().hex}", name, folder)
 
     @property
     def full_name(self) -> str:
@@ -65,12 +66,15 @@ class CatalogTable:
         )
 
     def attach(self) -> "CatalogTable":
-        """Register what earlier runs left in ``folder``, for a catalog that starts out empty."""
-        path = f"{self.folder}/{self.name}"
-        if self.folder and not self.exists() and Folder(self.spark, path).holds_data():
+        """The table as earlier runs left it, also in a catalog that starts every run empty."""
+        folder, settings = self.folder, self.spark.conf
+        if not folder and settings.get("spark.sql.catalogImplementation") == "in-memory":
+            folder = f"{settings.get('spark.sql.warehouse.dir')}/{self.namespace}.db"
+        table, path = replace(self, folder=folder), f"{folder}/{self.name}"
+        if folder and not table.exists() and Folder(self.spark, path).holds_data():
             reader = self.spark.read.format(self.format).options(mergeSchema=True, **self.options)
-            self.create_if_missing(reader.load(path).schema)
-        return self
+            table.create_if_missing(reader.load(path).schema)
+        return table
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, comparing nothing with the table.

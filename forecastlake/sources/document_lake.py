@@ -14,6 +14,7 @@ from forecastlake.operators.ranking import latest_snapshot
 from forecastlake.sources.datasets import file_stream, read_table
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
 class EmptyLakeError(FileNotFoundError):
@@ -40,9 +41,8 @@ def read_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake_from_files(files: DataFrame) -> DataFrame:
     # The name comes from file metadata, so a filter on it skips files without opening them.
-    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
     return files.select(
-        name.alias("snapshot_name"),
+        F.expr(_FILE_NAME).alias("snapshot_name"),
         micros_to_timestamp(F.unix_micros("modificationTime")).alias("fetched_at"),
         F.expr("length AS size_bytes"),
         F.expr("string(content) AS body"),
@@ -62,6 +62,15 @@ def stream_lake_folder(spark: SparkSession, path: str) -> DataFrame:
     return _lake_from_files(file_stream(spark, _FILE_SCHEMA).format("binaryFile").load(path))
 
 
+def read_documents(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A folder's documents with all their fields, for exploring. Without a schema it is inferred.
+
+    Loads do not use this: an inferred schema changes with the data, and a broken file gives a row.
+    """
+    documents = spark.read.json(path, schema=schema, multiLine=True)
+    return documents.withColumn("snapshot_name", F.expr(_FILE_NAME))
+
+
 def newest_name(lake: DataFrame) -> str:
     """The name of the object stored last, whatever it is. Reads no content."""
     newest = latest_snapshot(lake.select("snapshot_name", "fetched_at")).collect()

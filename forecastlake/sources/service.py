@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from forecastlake.functions.naming import request_url
 from forecastlake.operators.ranking import first_per_group, newest_request_first
 
+API_KEY_VARIABLE = "FORECAST_API_KEY"
 # A reserved address that never resolves. Deployments name their own.
 EXAMPLE_ENDPOINT = "https://forecast.example.invalid/forecast"
 
@@ -74,7 +75,7 @@ class HttpService:
         return (
             cities.select("city_query", request_url(self.endpoint, "city_query").alias("url"))
             .repartition(self.concurrency)
-            .mapInArrow(answer_partition, from_arrow_schema(_ANSWER))
+            .mapInArrow(answer_partition, from_arrow_schema(_ANSWER, prefer_timestamp_ntz=True))
             .selectExpr("xxhash64(city_query, fetched_at) AS request_id", "*")
         )
 

@@ -23,6 +23,9 @@ class _Version(NamedTuple):
     last_write: str | None = None
     batch_id: int = -1
 
+    def includes(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self.batch_id
+
     def folders_of(self, partitions: Iterable) -> list[str]:
         values = {_NULL_PARTITION if each is None else str(each) for each in partitions}
         return [folder for folder in self.folders if folder.rpartition("=")[2] in values]
@@ -59,9 +62,9 @@ class VersionedTable:
         """Whether a write was ever published."""
         return self._latest().number > 0
 
-    def has_batch(self, batch_id: int) -> bool:
+    def has_batch(self, batch_id: int | None) -> bool:
         """Whether this batch of the table's stream was already written."""
-        return self._latest().batch_id >= batch_id
+        return self._latest().includes(batch_id)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows stored now, or those of some partitions. Later writes don't change them."""
@@ -86,6 +89,13 @@ class VersionedTable:
         """The number of stored rows; 0 for a missing table."""
         return self.read().count() if self.exists() else 0
 
+    def obsolete_folders(self) -> list[str]:
+        """Where the rows lie that were replaced, for whoever decides how long to keep them."""
+        versions = [self._version(name) for name in self._version_names()]
+        used_once = {folder for version in versions for folder in version.folders}
+        obsolete = used_once.difference(*(version.folders for version in versions[-1:]))
+        return [f"{self.path}/data/{folder}" for folder in sorted(obsolete)]
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. Columns that only the old or only the new rows have are null in the others."""
         base = self._latest()
@@ -119,11 +129,15 @@ class VersionedTable:
         emptied = base._replace(folders=(), partition_by=partition_by or base.partition_by)
         self._write(rows, emptied, batch_id, check)
 
+    def _version_names(self) -> list[str]:
+        return sorted(name for name in self._versions.names() if name.endswith(".json"))
+
+    def _version(self, name: str) -> _Version:
+        return _Version(**json.loads(self._versions.read_text(name)))
+
     def _latest(self) -> _Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        if not names:
-            return self._first
-        return _Version(**json.loads(self._versions.read_text(max(names))))
+        names = self._version_names()
+        return self._version(names[-1]) if names else self._first
 
     def _scan(self, version: _Version) -> DataFrame:
         paths = [f"{self.path}/data/{folder}" for folder in version.folders]
@@ -140,7 +154,7 @@ class VersionedTable:
         batch_id: int | None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        if batch_id is not None and batch_id <= base.batch_id:
+        if base.includes(batch_id):
             return
         folder = f"write_id={uuid.uuid4().hex}"
         path, column = f"{self.path}/data/{folder}", base.partition_by

@@ -1,4 +1,8 @@
-"""The streams, each run over a table of a data folder from a new checkpoint."""
+"""The streams, each run over a table of a data folder.
+
+A stream keeps its progress and its tables in ``folder``. Given the same folder again, it takes
+only the files that have arrived since. Without one it starts afresh under the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,45 +13,46 @@ from forecastlake.sources.document_lake import lake_from_table
 from forecastlake.streaming import loads, monitors
 
 
-def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream every object of the lake into a new table, each exactly once."""
+def incremental_load(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Stream every object of the lake into a table, each exactly once."""
+    folder = folder or scratch_folder(spark, "load")
     lake = lake_from_table(stream_table(spark, data_dir, "lake_files"))
-    table = CatalogTable.scratch(spark, "forecasts")
-    return loads.load_new_documents(lake, table, scratch_folder(spark, "checkpoint"))
+    table = CatalogTable.scratch(spark, "forecasts", folder)
+    return loads.load_new_documents(lake, table, f"{folder}/checkpoint")
 
 
-def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_payloads(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Stream the request log straight into forecast rows, each request once."""
     payloads = stream_table(spark, data_dir, "payloads")
-    forecasts, _ = loads.ingest_payloads(payloads, scratch_folder(spark, "ingest"))
+    forecasts, _ = loads.ingest_payloads(payloads, folder or scratch_folder(spark, "ingest"))
     return forecasts
 
 
-def stream_current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_forecasts(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Stream the archive into a table of current forecasts."""
     snapshots = stream_table(spark, data_dir, "snapshots")
-    return loads.track_current_forecasts(snapshots, scratch_folder(spark, "current"))
+    return loads.track_current_forecasts(snapshots, folder or scratch_folder(spark, "current"))
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Stream the request log into failure rates over sliding six-hour windows."""
     payloads = stream_table(spark, data_dir, "payloads")
-    return monitors.track_fetch_health(payloads, scratch_folder(spark, "health"))
+    return monitors.track_fetch_health(payloads, folder or scratch_folder(spark, "health"))
 
 
-def stream_audit_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_audit_by_city(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Stream the warehouse table into a running audit per city."""
     history = stream_table(spark, data_dir, "forecast_history")
-    return monitors.track_city_audit(history, scratch_folder(spark, "audit"))
+    return monitors.track_city_audit(history, folder or scratch_folder(spark, "audit"))
 
 
-def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_alerts(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Stream the archive into alerts on temperatures that moved by five degrees or more."""
     snapshots = stream_table(spark, data_dir, "snapshots")
-    return monitors.track_revision_alerts(snapshots, scratch_folder(spark, "alerts"))
+    return monitors.track_revision_alerts(snapshots, folder or scratch_folder(spark, "alerts"))
 
 
-def stream_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_recovery(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Stream the request log into its failures, each with the rerun that made up for it."""
     payloads = stream_table(spark, data_dir, "payloads")
-    return monitors.track_failure_recovery(payloads, scratch_folder(spark, "recovery"))
+    return monitors.track_failure_recovery(payloads, folder or scratch_folder(spark, "recovery"))

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Paris",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )
@@ -43,3 +44,9 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 def empty_dir(spark, tmp_path_factory) -> str:
     """All tables without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    """The realistic tables and the awkward ones in turn."""
+    return request.getfixturevalue(request.param)

@@ -1,7 +1,10 @@
 """Building small tables, and comparing a result with its SQL statement."""
 
+import importlib
 import json
 import math
+import os
+import pkgutil
 import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -13,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import forecastlake
 from forecastlake.schemas import TABLES
 
 NOON = datetime(2024, 3, 30, 12)
@@ -101,6 +105,15 @@ def write_tables(folder, **rows) -> str:
     return str(folder)
 
 
+def store_document(folder, name: str, content: str, hours: int = 0) -> None:
+    """Put a file into a lake of documents, as if stored so many hours after `NOON`."""
+    path = Path(folder) / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(content)
+    stored_at = seconds(NOON + timedelta(hours=hours))
+    os.utime(path, (stored_at, stored_at))
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -129,6 +142,17 @@ def settings(spark, values: dict):
                 spark.conf.set(name, value)
 
 
+def statements() -> dict[str, str]:
+    """The constants ``<QUERY>_SQL`` of the library's ``*_sql`` modules, by query name."""
+    return {
+        name.removesuffix("_SQL").lower(): statement
+        for module in pkgutil.walk_packages(forecastlake.__path__, "forecastlake.")
+        if module.name.endswith("_sql")
+        for name, statement in vars(importlib.import_module(module.name)).items()
+        if name.endswith("_SQL")
+    }
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -1,32 +1,14 @@
 """Every query whose result SQL can state gives exactly what DuckDB computes."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-import forecastlake
 from forecastlake.catalogue import all_queries
 from forecastlake.operators.skew import BROADCAST_BYTES_SETTING, BUSY_ROWS_SETTING
 from forecastlake.sources.document_lake import EmptyLakeError
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import assert_matches_sql, settings, statements
 
 QUERIES = all_queries()
-
-
-def _statements() -> dict[str, str]:
-    """The constants ``<QUERY>_SQL`` of the library's ``*_sql`` modules, by query name."""
-    modules = pkgutil.walk_packages(forecastlake.__path__, "forecastlake.")
-    return {
-        name.removesuffix("_SQL").lower(): statement
-        for module in modules
-        if module.name.endswith("_sql")
-        for name, statement in vars(importlib.import_module(module.name)).items()
-        if name.endswith("_SQL")
-    }
-
-
-STATEMENTS = _statements()
+STATEMENTS = statements()
 NEED_A_LAKE = {"list_snapshots", "load_newest_file", "load_newest_per_city", "transform_dry_run"}
 SPLIT_BUSY_KEYS = [
     "ambiguous_city_names",
