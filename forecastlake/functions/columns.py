@@ -1,6 +1,6 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +15,9 @@ def is_one_of(name: str, texts: Collection[str]) -> Column:
     """As ``isin``, but passed to Spark in one call where that takes several for each text."""
     literals = ", ".join(f"X'{text.encode().hex()}'" for text in texts)
     return F.expr(f"binary({name}) IN ({literals})") if texts else F.lit(False)
+
+
+def names_that_apply(tests: Mapping[str, Column]) -> Column:
+    """An array of the names whose test is true, in the order given."""
+    named = [F.when(test, name).otherwise("") for name, test in tests.items()]
+    return F.array_remove(F.array(*named), "")

@@ -1,6 +1,7 @@
 """Tables that say which forecast holds for a city and time: now, and at any moment before."""
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,3 +74,9 @@ def forecast_versions(history: DataFrame) -> DataFrame:
     return timed_forecasts(along_fetches(history, changes)).selectExpr(
         *FORECAST_COLUMNS, "version", "fetched_at AS valid_from", "valid_to"
     )
+
+
+def forecasts_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The rows of `forecast_versions` that held at a moment, given in UTC."""
+    at = f"TIMESTAMP_NTZ '{moment}'"
+    return versions.where(f"valid_from <= {at} AND (valid_to > {at} OR valid_to IS NULL)")

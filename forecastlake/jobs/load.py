@@ -13,7 +13,7 @@ from forecastlake.operators.entries import flatten
 from forecastlake.operators.history import newest_forecasts
 from forecastlake.operators.payloads import decode_documents
 from forecastlake.operators.ranking import latest_snapshot
-from forecastlake.operators.skew import broadcast_if_small
+from forecastlake.operators.skew import lookup_join
 from forecastlake.schemas import FORECAST_COLUMNS
 from forecastlake.session import materialize
 from forecastlake.sources.document_lake import EmptyLakeError, newest_name
@@ -60,7 +60,7 @@ def newest_objects_per_city(lake: DataFrame, most_names: int = 10_000) -> DataFr
     names = latest_snapshot(listing, per=["city_key"]).select("snapshot_name")
     few = [name for (name,) in names.limit(most_names + 1).collect()]
     if len(few) > most_names:
-        return lake.join(broadcast_if_small(names), "snapshot_name", "left_semi")
+        return lookup_join(lake, names, ["snapshot_name"], "left_semi")
     if not few and lake.isEmpty():
         raise EmptyLakeError
     return lake.where(is_one_of("snapshot_name", few))
@@ -69,15 +69,13 @@ def newest_objects_per_city(lake: DataFrame, most_names: int = 10_000) -> DataFr
 def load_batch(batch: DataFrame, table: StoredTable | None) -> LoadReport:
     """Append the newest of a batch's rows per city and time; with no table, only report.
 
-    The batch is read three times, so it should be stored. Nothing is compared with the table, and
+    The batch is read twice, so it should be stored. Nothing is compared with the table, and
     a rerun appends the same rows again.
     """
-    profile = quality.count_nulls(batch).collect()
+    profile = quality.profile(batch)
     rows = newest_forecasts(batch).select(*FORECAST_COLUMNS)
     report = LoadReport(
-        preview=quality.preview(batch).collect(),
-        row_count=profile[0].row_count,
-        null_counts={column.column_name: column.null_count for column in profile},
+        *profile,
         rows=rows,
         counts=append_counted(table, rows) if table else None,
         audit=quality.audit(table.read()).first() if table else None,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecastlake.functions.columns import names_that_apply
 from forecastlake.functions.times import parse_forecast_time
 from forecastlake.functions.weather import is_plausible
 from forecastlake.operators.evaluation import with_column_once
@@ -40,6 +41,5 @@ def quarantine_forecasts(history: DataFrame, path: str) -> DataFrame:
         "pressure": ~is_plausible("pressure"),
         "wind": ~is_plausible("wind_speed"),
     }
-    named = F.array(*(F.when(test, rule).otherwise("") for rule, test in broken.items()))
-    checked = with_column_once(distinct_rows(history), "reasons", F.array_remove(named, ""))
+    checked = with_column_once(distinct_rows(history), "reasons", names_that_apply(broken))
     return _write_apart(checked, "array_size(reasons) = 0", path)

@@ -6,7 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecastlake.operators.skew import broadcast_if_small
+from forecastlake.operators.skew import Lookup
+
+
+def _context_key(features: Sequence[str]) -> Column:
+    """One number for the names and values of some features. Null is a value."""
+    parts = "".join(f", '{name}', {name}" for name in features)
+    return F.expr(f"xxhash64({len(features)}{parts})")
 
 
 @dataclass(frozen=True)
@@ -14,11 +20,12 @@ class BackoffModel:
     """A table of predictions by context. Training is one pass of counting.
 
     ``contexts`` are lists of feature columns, from the most to the least specific. A row that fits
-    none gets the prediction for all training rows together.
+    none gets ``overall``, the prediction for all training rows together.
     """
 
     contexts: Sequence[Sequence[str]]
-    predictions: DataFrame
+    predictions: Lookup
+    overall: str | float | None
 
     @classmethod
     def fit(
@@ -31,32 +38,27 @@ class BackoffModel:
     ) -> "BackoffModel":
         """Learn ``estimate``, an aggregate over each ``target`` value and its ``examples``."""
         features = sorted({feature for context in contexts for feature in context})
-        keys = _keys(contexts)
-        predictions = (
+        keys = F.array(*map(_context_key, [*contexts, ()]))
+        is_overall = F.col("context") == _context_key(())
+        predictions = Lookup.measure(
             examples.groupBy(*features, target)
             .count()
-            .selectExpr(f"explode(array({', '.join(keys)})) AS context", target, "count")
+            .withColumn("context", F.explode(keys))
             .groupBy("context", target)
             .agg(F.sum("count").alias("examples"))
             .groupBy("context")
             .agg(estimate.alias("prediction"), F.sum("examples").alias("support"))
-            .where(f"support >= {least_examples} OR context = {keys[-1]}")
+            .where((F.col("support") >= least_examples) | is_overall)
+            .drop("support")
         )
-        return cls(contexts, broadcast_if_small(predictions.drop("support")))
+        overall = predictions.rows.where(is_overall).first()
+        return cls(contexts, predictions, overall.prediction if overall else None)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as ``name``; null only if there was nothing to learn from."""
-        found, columns = [], rows.columns
-        for level, key in enumerate(_keys(self.contexts)):
-            known = self.predictions.toDF(f"_context_{level}", f"_prediction_{level}")
-            rows = rows.join(known, F.expr(f"{key} = _context_{level}"), "left")
-            found.append(f"_prediction_{level}")
-        return rows.select(*columns, F.coalesce(*found).alias(name))
-
-
-def _keys(contexts: Sequence[Sequence[str]]) -> list[str]:
-    """SQL for one number per context, and one for no context. A null feature is a value."""
-    return [
-        f"xxhash64({level}{''.join(f', isnull({name}), {name}' for name in context)})"
-        for level, context in enumerate([*contexts, ()])
-    ]
+        predicted = rows.withColumn(name, F.lit(self.overall))
+        for features in reversed(self.contexts):
+            keyed = predicted.withColumn("context", _context_key(features))
+            found = self.predictions.join(keyed, ["context"], "left")
+            predicted = found.select(*rows.columns, F.coalesce("prediction", name).alias(name))
+        return predicted

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecastlake.operators.skew import broadcast_if_small
+from forecastlake.operators.skew import lookup_join
 from forecastlake.session import checkpoint
 
 # What one task holds in memory at a time. A larger partition is contracted piece by piece.
@@ -80,7 +80,7 @@ def _components(edges: DataFrame, least_tasks: int, depth: int, edges_per_task:
     bridges = pieces.join(parents, "node").where("root != parent")
     bridges = bridges.selectExpr("root AS a", "parent AS b").distinct()
     merged = _components(bridges, 1, depth + 1, edges_per_task).toDF("parent", "component")
-    return parents.join(broadcast_if_small(merged), "parent", "left").selectExpr(
+    return lookup_join(parents, merged, ["parent"], "left").selectExpr(
         "node", "coalesce(component, parent) AS component"
     )
 

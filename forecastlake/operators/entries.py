@@ -22,6 +22,7 @@ ENTRY_FIELDS = {
     "rain_mm": "list.rain.mm",
 }
 ORIGIN = ("snapshot_name", "fetched_at")
+HAS_A_TIME = "array_max(list.dt) IS NOT NULL"
 HAS_REPEATED_TIMES = "array_size(array_distinct(list.dt)) < array_size(list.dt)"
 
 

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from forecastlake.functions.times import epoch_seconds, parse_forecast_time
 from forecastlake.operators.evaluation import with_column_once
 from forecastlake.operators.ranking import Columns, first_per_group, newest_row_first
-from forecastlake.operators.skew import fits_a_broadcast
+from forecastlake.operators.skew import Lookup
 from forecastlake.operators.timeline import Timeline, TimelineSteps
 from forecastlake.schemas import FORECAST_KEY
-from forecastlake.session import checkpoint
 
 
 def newest_forecasts(
@@ -51,11 +50,11 @@ def split_off_reloads(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     names of the reloaded snapshots are too many to broadcast, all rows count as the rest.
     """
     counts = count_distinct_rows(history, "snapshot_name")
-    reloaded = checkpoint(counts.where("table_rows > distinct_rows").select("snapshot_name"))
-    if not fits_a_broadcast(reloaded):
+    reloaded = Lookup.measure(counts.where("table_rows > distinct_rows").select("snapshot_name"))
+    if not reloaded.is_small:
         return history.limit(0), history
-    once = history.join(F.broadcast(reloaded), "snapshot_name", "left_anti")
-    rest = history.join(F.broadcast(reloaded), "snapshot_name", "left_semi")
+    once = reloaded.join(history, ["snapshot_name"], "left_anti")
+    rest = reloaded.join(history, ["snapshot_name"], "left_semi")
     return once.select(*history.columns), rest.select(*history.columns)
 
 

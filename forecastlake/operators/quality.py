@@ -1,8 +1,9 @@
 """Counts and previews that tell what a batch or a table holds. None reads a column twice."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from forecastlake.operators.ranking import Columns
@@ -16,10 +17,14 @@ def count_rows(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"))
 
 
+def _counters(columns: Sequence[str]) -> list[Column]:
+    nulls = [F.count_if(F.isnull(name)).alias(name) for name in columns]
+    return [F.count("*").alias("row_count"), *nulls]
+
+
 def count_nulls(rows: DataFrame, columns: Sequence[str] = FORECAST_COLUMNS) -> DataFrame:
     """``row_count`` and ``null_count`` for each ``column_name``. NaN and '' are not null."""
-    nulls = [F.count_if(F.isnull(name)).alias(name) for name in columns]
-    counts = rows.agg(F.count("*").alias("row_count"), *nulls)
+    counts = rows.agg(*_counters(columns))
     listed = counts.unpivot("row_count", list(columns), "column_name", "null_count")
     return listed.select("column_name", "row_count", "null_count")
 
@@ -51,3 +56,20 @@ def preview(rows: DataFrame, count: int = PREVIEW_ROWS, order: Columns | None =
     order = order or [F.asc_nulls_last("city_name"), "fetched_at", "snapshot_name", "pos"]
     first = rows.orderBy(*order).limit(count)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+
+class Profile(NamedTuple):
+    """A batch's first rows, its size and the nulls in each forecast column."""
+
+    preview: list[Row]
+    row_count: int
+    null_counts: dict[str, int]
+
+
+def profile(batch: DataFrame) -> Profile:
+    """Take the `preview` of a batch, and count its rows and nulls in the same pass."""
+    observation = Observation()
+    first_rows = preview(batch.observe(observation, *_counters(FORECAST_COLUMNS))).collect()
+    counts = observation.get if first_rows else {}
+    nulls = {name: counts.get(name, 0) for name in FORECAST_COLUMNS}
+    return Profile(first_rows, counts.get("row_count", 0), nulls)

@@ -4,6 +4,7 @@ Nothing here changes a result. It only decides which rows meet in which task.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from forecastlake.session import checkpoint
 
 BUSY_ROWS_SETTING = "spark.forecastlake.busyKeyRows"
+BUSY_FILL_SETTING = "spark.forecastlake.busyKeyFill"
 BROADCAST_BYTES_SETTING = "spark.forecastlake.broadcastBytes"
 
 
@@ -22,15 +24,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that would hold up their task; None if there are none.
 
-    A key is busy if it has more rows than `BUSY_ROWS_SETTING` allows and would fill over half of
-    an average shuffle partition. So fewer than two keys per partition are ever collected. The test
-    applies to any DataFrame with key columns of the same names and types.
+    A key is busy if it has more rows than `BUSY_ROWS_SETTING` and fills more of an average shuffle
+    partition than `BUSY_FILL_SETTING`. That is half by default, so fewer than two keys for each
+    partition can be collected. The test fits any DataFrame with the same key columns.
     """
-    harmless = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, "100000"))
+    settings = rows.sparkSession.conf
+    most_rows = int(settings.get(BUSY_ROWS_SETTING, "100000"))
+    greatest_share = float(settings.get(BUSY_FILL_SETTING, "0.5")) / shuffle_partitions(rows)
     key_hash = f"xxhash64({', '.join(keys)})"
     sizes = rows.groupBy(F.expr(key_hash).alias("key_hash")).agg(F.count("*").alias("size"))
-    share = sizes.select(F.sum("size") / (2 * shuffle_partitions(rows))).scalar()
-    busy = sizes.where(F.col("size") > F.greatest(F.lit(harmless), share)).collect()
+    limit = F.greatest(F.lit(most_rows), sizes.select(F.sum("size") * greatest_share).scalar())
+    busy = sizes.where(F.col("size") > limit).collect()
     if not busy:
         return None
     return F.expr(f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in busy)})")
@@ -62,27 +66,30 @@ def salted_join(
     return rows.join(other, keys, how).drop("_salt")
 
 
-def fits_a_broadcast(stored: DataFrame) -> bool:
-    """Whether checkpointed rows stay within `BROADCAST_BYTES_SETTING`.
+@dataclass(frozen=True)
+class Lookup:
+    """The stored side of a join, and whether it was measured to be small enough to broadcast."""
 
-    They are measured as JSON, which accounts for long texts and arrays as a count would not.
-    """
-    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return size <= limit
+    rows: DataFrame
+    is_small: bool
 
+    @classmethod
+    def measure(cls, rows: DataFrame) -> "Lookup":
+        """Store the rows and take their size as JSON, which counts long texts and arrays too."""
+        stored = checkpoint(rows)
+        size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))
+        return cls(stored, size <= limit)
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute and measure one side of a join on well-spread keys. A large one is shuffled."""
-    stored = checkpoint(lookup)
-    return F.broadcast(stored) if fits_a_broadcast(stored) else stored
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows``, whose keys may be busy, with the lookup: by broadcast, or else salted."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(on), how)
+        return salted_join(rows, self.rows, on, how)
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on keys that may be busy: by broadcast if ``lookup`` measures small, else salted."""
-    stored = checkpoint(lookup)
-    if fits_a_broadcast(stored):
-        return rows.join(F.broadcast(stored), list(on), how)
-    return salted_join(rows, stored, on, how)
+    """`Lookup.join` with a lookup that is used only once."""
+    return Lookup.measure(lookup).join(rows, on, how)

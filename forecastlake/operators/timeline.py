@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecastlake.operators.ranking import first_per_group
-from forecastlake.operators.skew import broadcast_if_small, find_busy_keys, lookup_join
+from forecastlake.operators.skew import find_busy_keys, lookup_join
 from forecastlake.session import checkpoint
 
 TimelineSteps = Callable[[DataFrame, "Timeline"], DataFrame]
@@ -127,4 +127,4 @@ class _SlicedTimeline(Timeline):
 
     def _inherit(self, rows: DataFrame, slices: DataFrame) -> DataFrame:
         keys = list(self._inside.keys)
-        return rows.join(broadcast_if_small(slices.select(*keys, "_inherited")), keys)
+        return lookup_join(rows, slices.select(*keys, "_inherited"), keys)

@@ -48,6 +48,23 @@ def location_fetch_coverage(locations: DataFrame, payloads: DataFrame) -> DataFr
     )
 
 
+def request_rate_peaks(payloads: DataFrame) -> DataFrame:
+    """Each day's requests and its busiest minute, beside how many the service turned away as 429.
+
+    These are the figures from which to choose a quota and the extract job's rate limit.
+    """
+    requests = payloads.select("request_id", "fetched_at", "status").distinct()
+    minutes = requests.groupBy(F.window("fetched_at", "1 minute")).agg(
+        F.count("*").alias("sent"), F.expr("count_if(status = 429) AS refused")
+    )
+    return minutes.groupBy(fetch_date("window.start").alias("fetch_date")).agg(
+        F.sum("sent").alias("requests"),
+        F.sum("refused").alias("throttled"),
+        F.expr("min_by(window.start, struct(-sent, window.start)) AS busiest_minute"),
+        F.max("sent").alias("peak_requests"),
+    )
+
+
 def fetch_failure_streaks(payloads: DataFrame) -> DataFrame:
     """Each city's runs of failed requests, during which loads silently reuse an old snapshot.
 

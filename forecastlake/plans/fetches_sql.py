@@ -22,6 +22,16 @@ SELECT city_query, count(day)::INTEGER AS due_days,
 FROM cities LEFT JOIN days ON day >= coalesce(listed_on, DATE '0001-01-01')
 GROUP BY city_query, last_success"""
 
+REQUEST_RATE_PEAKS_SQL = f"""
+SELECT fetched_at::DATE AS fetch_date, count(*) AS requests,
+    count(*) FILTER (status = 429) AS throttled,
+    first(started ORDER BY sent DESC, started) AS busiest_minute, max(sent) AS peak_requests
+FROM (
+    SELECT *, date_trunc('minute', fetched_at) AS started,
+        count(*) OVER (PARTITION BY date_trunc('minute', fetched_at)) AS sent
+    FROM {REQUESTS})
+GROUP BY ALL"""
+
 FETCH_FAILURE_STREAKS_SQL = f"""
 WITH numbered AS (
     SELECT *, sum(success::INTEGER) OVER {_IN_ORDER} AS successes,

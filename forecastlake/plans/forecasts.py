@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecastlake.functions.columns import names_that_apply
 from forecastlake.functions.times import epoch_to_date
-from forecastlake.functions.weather import finite, first_description, kelvin_to_celsius
+from forecastlake.functions.weather import PLAUSIBLE, finite, first_description, kelvin_to_celsius
 from forecastlake.operators.entries import (
     ENTRY_FIELDS,
+    HAS_A_TIME,
+    ORIGIN,
     explode_entries,
     flatten,
     identified_entries,
+    project_forecasts,
 )
 from forecastlake.operators.history import count_distinct_rows, distinct_rows
 from forecastlake.operators.quality import PREVIEW_ROWS
 from forecastlake.operators.ranking import latest_snapshot, top_per_group
-from forecastlake.schemas import FORECAST_COLUMNS
+from forecastlake.schemas import FORECAST_COLUMNS, HISTORY_COLUMNS, LINEAGE_COLUMNS
 
 
 def explode_forecasts(snapshots: DataFrame) -> DataFrame:
@@ -25,6 +29,30 @@ def explode_forecasts(snapshots: DataFrame) -> DataFrame:
     return entries.withColumn("description", first_description("weather")).drop("weather")
 
 
+def flatten_with_repaired_units(snapshots: DataFrame) -> DataFrame:
+    """Forecast rows in which wrong units are put right, with what was done in ``repairs``.
+
+    A document was sent in Celsius if most of its temperatures are plausible as that; zero says
+    nothing, as it also stands in for no value. Pressures in pascals are told apart one by one.
+    """
+    coldest, hottest = PLAUSIBLE["temperature_celsius"]
+    as_celsius = f"filter(list.main.temp, t -> t != 0 AND t >= {coldest} AND t <= {hottest})"
+    in_celsius = f"2 * array_size({as_celsius}) > array_size(array_compact(list.main.temp))"
+    carry = ["city.name AS city_name", *ORIGIN, f"{in_celsius} AS in_celsius"]
+    entries = explode_entries(snapshots, ["kelvin", "pressure", "wind_speed", "weather"], carry)
+
+    celsius = F.col("in_celsius") & F.isnotnull("kelvin")
+    pascals = (F.col("pressure") / 100).between(*PLAUSIBLE["pressure"])
+    as_sent = F.when(celsius, F.round("kelvin", 2))
+    repaired = {
+        "temperature_celsius": F.coalesce(as_sent, "temperature_celsius"),
+        "pressure": F.coalesce(F.when(pascals, F.expr("(pressure + 50) div 100")), "pressure"),
+        "repairs": names_that_apply({"celsius": celsius, "pascals": pascals}),
+    }
+    rows = project_forecasts(entries, [*LINEAGE_COLUMNS, "kelvin", "in_celsius"])
+    return rows.withColumns(repaired).select(*HISTORY_COLUMNS, "repairs")
+
+
 def latest_forecast_per_city(snapshots: DataFrame) -> DataFrame:
     """Each city's newest snapshot in Celsius, one row per time. No other list is exploded."""
     newest = latest_snapshot(snapshots, per=["city.name"])
@@ -46,7 +74,7 @@ def sample_rows_per_city(history: DataFrame, size: int = PREVIEW_ROWS) -> DataFr
 
 def local_day_outlook(snapshots: DataFrame) -> DataFrame:
     """Each city's latest outlook by its own calendar days: low, high, rain and chance of rain."""
-    newest = latest_snapshot(snapshots.where("array_max(list.dt) IS NOT NULL"), per=["city.id"])
+    newest = latest_snapshot(snapshots.where(HAS_A_TIME), per=["city.id"])
     carry = ["city.name AS city_name", "coalesce(city.timezone, 0) AS utc_offset"]
     entries = identified_entries(newest, ["kelvin", "pop", "rain_mm"], carry, first_per_time=True)
     local_date = epoch_to_date(F.try_add("dt", "utc_offset")).alias("local_date")

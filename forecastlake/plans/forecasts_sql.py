@@ -20,6 +20,19 @@ FROM {ARCHIVED}"""
 
 FLATTEN_FORECASTS_SQL = f"SELECT {HISTORY} FROM {ARCHIVED}"
 
+REPAIR_UNITS_SQL = f"""
+WITH judged AS (
+    SELECT *, entry.main.temp AS sent, pressure BETWEEN 85000 AND 110000 AS pascals,
+        sent IS NOT NULL AND avg((sent != 0 AND sent BETWEEN -90 AND 60)::INTEGER)
+            OVER (PARTITION BY snapshot_name) > 0.5 AS celsius
+    FROM {ARCHIVED})
+SELECT city_name, forecast_time,
+    if(celsius, round(sent, 2), temperature_celsius) AS temperature_celsius,
+    if(pascals, round(pressure / 100)::BIGINT, pressure) AS pressure,
+    wind_speed, description, snapshot_name, fetched_at, pos,
+    if(celsius, ['celsius'], []) || if(pascals, ['pascals'], []) AS repairs
+FROM judged WHERE celsius OR pascals"""
+
 LATEST_SNAPSHOT_SQL = f"FROM {first_per('snapshots', 'city.name', _NEWEST_FIRST)}"
 
 LATEST_FORECAST_PER_CITY_SQL = f"""

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.geo import EARTH_RADIUS_KM, great_circle_km, is_on_earth
-from forecastlake.functions.times import FORECAST_STEP
+from forecastlake.functions.times import FORECAST_STEP, fetch_date
 from forecastlake.functions.weather import ZERO_CELSIUS_IN_KELVIN, finite, is_finite, is_plausible
 from forecastlake.operators.components import connected_components
-from forecastlake.operators.entries import current_entries
+from forecastlake.operators.entries import HAS_A_TIME, current_entries, flatten
 from forecastlake.operators.nearest_places import nearest_places
-from forecastlake.operators.ranking import latest_snapshot
-from forecastlake.operators.skew import salted_join, shuffle_partitions
+from forecastlake.operators.ranking import first_per_group, latest_snapshot
+from forecastlake.operators.skew import lookup_join, salted_join, shuffle_partitions
+from forecastlake.schemas import FORECAST_VALUES
 from forecastlake.session import checkpoint, materialize
 
 NEIGHBOURS = 5
@@ -41,6 +42,27 @@ def nearest_cities(snapshots: DataFrame) -> DataFrame:
     return nearest.withColumnRenamed("id", "city_id")
 
 
+def stand_in_forecasts(snapshots: DataFrame) -> DataFrame:
+    """A borrowed forecast for each city that got none on the archive's last fetch date.
+
+    It is that day's newest of the closest city that did, among the five nearest within 500 km.
+    """
+    last_date = snapshots.select(F.max(fetch_date())).scalar()
+    fresh = snapshots.where((fetch_date() == last_date) & F.expr(HAS_A_TIME))
+    lenders = latest_snapshot(fresh.withColumn("neighbour_id", F.col("city.id")), ["neighbour_id"])
+    served = fresh.selectExpr("city.id AS city_id").distinct()
+    offers = (
+        nearest_cities(snapshots)
+        .where(f"distance_km <= {NEIGHBOURHOOD_KM}")
+        .join(served, "city_id", "left_anti")
+    )
+    offers = lookup_join(checkpoint(offers), served.toDF("neighbour_id"), ["neighbour_id"])
+    chosen = first_per_group(offers, ["city_id"], ["place"])
+    origin = ["city_id", "neighbour_id", "distance_km"]
+    rows = flatten(salted_join(chosen, lenders, ["neighbour_id"]), origin, first_per_time=True)
+    return rows.select(*origin, "forecast_time", *FORECAST_VALUES).dropna(subset="forecast_time")
+
+
 def _neighbourhoods(snapshots: DataFrame) -> DataFrame:
     """For each ``city_id``, its ``neighbour_id`` by ``place``, with the city itself in place 0."""
     near = nearest_cities(snapshots).where(f"distance_km <= {NEIGHBOURHOOD_KM}")

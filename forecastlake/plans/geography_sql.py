@@ -1,6 +1,6 @@
 """The map reports, stated in DuckDB's SQL by comparing everything with everything."""
 
-from forecastlake.sql_fragments import CURRENT_ENTRIES, ZERO_CELSIUS
+from forecastlake.sql_fragments import ARCHIVED_ONCE, CURRENT_ENTRIES, ZERO_CELSIUS
 
 _ON_EARTH = "city.coord.lat BETWEEN -90 AND 90 AND city.coord.lon BETWEEN -180 AND 180"
 _CITIES = f"""(
@@ -17,6 +17,18 @@ SELECT a.city_id,
     b.city_id AS neighbour_id, {_KM} AS distance_km
 FROM {_CITIES} AS a JOIN {_CITIES} AS b ON a.city_id != b.city_id QUALIFY place <= 5"""
 
+STAND_IN_FORECASTS_SQL = f"""
+WITH fresh AS MATERIALIZED (
+    SELECT *, city.id AS neighbour_id FROM {ARCHIVED_ONCE}
+    WHERE city.id IS NOT NULL AND dt IS NOT NULL
+        AND fetched_at::DATE = (SELECT max(fetched_at)::DATE FROM snapshots))
+SELECT city_id, neighbour_id, distance_km, forecast_time,
+    temperature_celsius, pressure, wind_speed, description
+FROM ({NEAREST_CITIES_SQL}) JOIN fresh USING (neighbour_id)
+WHERE distance_km <= 500 AND city_id NOT IN (SELECT neighbour_id FROM fresh)
+QUALIFY rank() OVER (
+    PARTITION BY city_id ORDER BY place, fetched_at DESC, snapshot_name DESC) = 1"""
+
 NEIGHBOUR_TEMPERATURE_CHECK_SQL = f"""
 WITH readings AS MATERIALIZED (
     SELECT city_id, dt, entry.main.temp AS kelvin FROM {CURRENT_ENTRIES} WHERE isfinite(kelvin))

@@ -71,6 +71,11 @@ def location_fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.location_fetch_coverage(locations, read_payloads(spark, data_dir))
 
 
+def request_rate_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's requests, its busiest minute and how many requests were throttled."""
+    return fetches.request_rate_peaks(read_payloads(spark, data_dir))
+
+
 def fetch_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's runs of failed requests."""
     return fetches.fetch_failure_streaks(read_payloads(spark, data_dir))
@@ -94,6 +99,12 @@ def flatten_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.flatten(read_snapshots(spark, data_dir))
 
 
+def repair_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's forecasts that were sent in Celsius or in pascals, put right."""
+    rows = forecasts.flatten_with_repaired_units(read_snapshots(spark, data_dir))
+    return rows.where("array_size(repairs) > 0")
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest archived snapshot of each city name, whole."""
     return ranking.latest_snapshot(read_snapshots(spark, data_dir), per=["city.name"])
@@ -193,6 +204,11 @@ def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.nearest_cities(read_snapshots(spark, data_dir))
 
 
+def stand_in_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A nearby city's forecast for each city that got none on the last fetch date."""
+    return geography.stand_in_forecasts(read_snapshots(spark, data_dir))
+
+
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures compared with the median of nearby cities at the same time."""
     return geography.neighbour_temperature_check(read_snapshots(spark, data_dir))
@@ -307,6 +323,11 @@ def running_bias_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.running_bias_estimate(read_history(spark, data_dir))
 
 
+def hazard_warning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, misses and false alarms of early frost, heat and wind warnings, by day of lead."""
+    return verification.hazard_warning_scores(read_history(spark, data_dir))
+
+
 def rain_probability_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether early chances of rain match how often rain or snow is forecast in the end."""
     return verification.rain_probability_reliability(read_snapshots(spark, data_dir))

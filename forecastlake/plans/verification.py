@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import days_between, epoch_to_timestamp
-from forecastlake.functions.weather import first_description, is_plausible, wet
+from forecastlake.functions.weather import HAZARDS, first_description, is_plausible, wet
 from forecastlake.operators.entries import identified_entries
 from forecastlake.operators.evaluation import with_column_once
-from forecastlake.operators.outcomes import IS_EARLY, IS_SHORT_RANGE, temperature_cases
+from forecastlake.operators.outcomes import IS_EARLY, IS_SHORT_RANGE, cases_of, temperature_cases
 from forecastlake.operators.ranking import latest_snapshot
+from forecastlake.schemas import FORECAST_KEY, LINEAGE_COLUMNS
 
 NEW_DAY_WEIGHT = 0.1
 
@@ -66,6 +67,35 @@ def running_bias_estimate(history: DataFrame) -> DataFrame:
     )
 
 
+def hazard_warning_scores(history: DataFrame) -> DataFrame:
+    """How far early warnings of frost, heat and strong wind can be trusted, by day of lead.
+
+    Only rows whose temperature and wind are both plausible count. Each carries one bit per hazard.
+    """
+    bits = [f"(int({' '.join(rule)}) << {bit})" for bit, rule in enumerate(HAZARDS.values())]
+    rows = history.where(is_plausible("temperature_celsius") & is_plausible("wind_speed"))
+    warned = rows.selectExpr(*FORECAST_KEY, f"{' | '.join(bits)} AS warnings", *LINEAGE_COLUMNS)
+    return (
+        cases_of(warned, "warnings")
+        .groupBy(F.expr("int(lead) AS lead_day"), "warnings", "outcome")
+        .count()
+        .select("*", F.posexplode(F.lit(list(HAZARDS))).alias("bit", "hazard"))
+        .selectExpr("*", "getbit(warnings, bit) AS warned", "getbit(outcome, bit) AS came")
+        .groupBy("hazard", "lead_day")
+        .agg(
+            F.sum("count").alias("case_count"),
+            F.expr("sum(count * warned * came) AS hits"),
+            F.expr("sum(count * (1 - warned) * came) AS misses"),
+            F.expr("sum(count * warned * (1 - came)) AS false_alarms"),
+        )
+        .selectExpr(
+            "*",
+            "try_divide(hits, hits + misses) AS hit_rate",
+            "try_divide(false_alarms, hits + false_alarms) AS false_alarm_ratio",
+        )
+    )
+
+
 def _entries_with_lead(snapshots: DataFrame, field: str) -> DataFrame:
     entries = identified_entries(snapshots, [field], first_per_time=True)
     return with_column_once(entries, "lead", days_between("fetched_at", epoch_to_timestamp("dt")))

@@ -32,6 +32,22 @@ FROM (
     SELECT city_name, ts::DATE AS forecast_date, avg(miss) AS day_error
     FROM {_CASES} GROUP BY ALL)"""
 
+HAZARD_WARNING_SCORES_SQL = f"""
+WITH judged AS MATERIALIZED (
+    SELECT *, unnest(['frost', 'heat', 'wind']) AS hazard,
+        unnest([temperature_celsius < 0, temperature_celsius >= 35, wind_speed >= 14]) AS met
+    FROM {_PLAUSIBLE} AND wind_speed BETWEEN 0 AND 120)
+SELECT hazard, floor(early.lead_days)::INTEGER AS lead_day, count(*) AS case_count,
+    count(*) FILTER (early.met AND late.met) AS hits,
+    count(*) FILTER (late.met AND NOT early.met) AS misses,
+    count(*) FILTER (early.met AND NOT late.met) AS false_alarms,
+    avg(early.met::INTEGER) FILTER (late.met) AS hit_rate,
+    avg((NOT late.met)::INTEGER) FILTER (early.met) AS false_alarm_ratio
+FROM judged AS early
+JOIN {first_per("judged WHERE lead_days >= 0 AND lead_days < 1", "hazard, city_name, ts")} AS late
+    USING (hazard, city_name, ts)
+WHERE early.lead_days >= 1 GROUP BY ALL"""
+
 _SHORT_RANGE = "timed WHERE lead_days >= 0 AND lead_days < 1 AND description IS NOT NULL"
 
 RAIN_PROBABILITY_RELIABILITY_SQL = f"""

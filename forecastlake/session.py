@@ -41,8 +41,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/forecastlake/{label}-{uuid.uuid4().hex}"
+    """A new path under the shared folder. All those of one Spark application lie together."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/forecastlake/{application}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

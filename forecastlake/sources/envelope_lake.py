@@ -25,10 +25,14 @@ _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILF
 
 @dataclass(frozen=True)
 class EnvelopeLake:
-    """An append-only folder of envelopes, each of which wraps one unchanged ``body``."""
+    """An append-only folder of envelopes, each of which wraps one unchanged ``body``.
+
+    A ``compression`` such as 'gzip' saves most of the space, but one task must then read each file.
+    """
 
     spark: SparkSession
     path: str
+    compression: str = "none"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "EnvelopeLake":
@@ -82,6 +86,7 @@ class EnvelopeLake:
 
     def _write(self, dated: DataFrame) -> int:
         def append(rows: DataFrame) -> None:
-            rows.write.mode("append").partitionBy("fetch_date").options(**_OPTIONS).json(self.path)
+            writer = rows.write.partitionBy("fetch_date").options(**_OPTIONS)
+            writer.json(self.path, mode="append", compression=self.compression)
 
         return count_while_writing(dated, append)

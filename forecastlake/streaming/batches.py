@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecastlake.functions.times import fetch_date
 from forecastlake.operators.evaluation import distinct_dates
 from forecastlake.operators.payloads import distinct_requests
-from forecastlake.operators.skew import broadcast_if_small
+from forecastlake.operators.skew import lookup_join
 from forecastlake.session import empty_table, materialize
 from forecastlake.sources.files import Folder
 from forecastlake.sources.versioned_table import VersionedTable
@@ -49,7 +49,7 @@ def run_new_requests(requests: DataFrame, folder: str, step: Step) -> None:
         if ledger.exists():
             known = ledger.read(distinct_dates(new, "fetch_date"))
             copies = new.select("request_id").join(known, "request_id", "left_semi")
-            new = new.join(broadcast_if_small(copies), "request_id", "left_anti")
+            new = lookup_join(new, copies, ["request_id"], "left_anti")
         step(new, batch_id)
         entries = new.select("request_id", "city_query", "fetched_at", "outcome", "fetch_date")
         ledger.append(entries.hint("rebalance", "fetch_date"), batch_id)

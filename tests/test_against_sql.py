@@ -3,7 +3,11 @@
 import pytest
 
 from forecastlake.catalogue import all_queries
-from forecastlake.operators.skew import BROADCAST_BYTES_SETTING, BUSY_ROWS_SETTING
+from forecastlake.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    BUSY_FILL_SETTING,
+    BUSY_ROWS_SETTING,
+)
 from forecastlake.sources.document_lake import EmptyLakeError
 from tests.helpers import assert_matches_sql, settings, statements
 
@@ -14,15 +18,19 @@ SPLIT_BUSY_KEYS = [
     "ambiguous_city_names",
     "analog_days",
     "city_alias_groups",
+    "compact_forecast_table",
     "error_by_lead_day",
     "fetch_failure_streaks",
     "forecast_revisions",
     "forecast_version_history",
+    "hazard_warning_scores",
     "lagged_ensemble",
     "nearest_cities",
     "neighbour_temperature_check",
+    "quarantine_implausible_forecasts",
     "rain_probability_reliability",
     "rain_systems",
+    "stand_in_forecasts",
     "stream_failure_recovery",
     "stream_revision_alerts",
     "unchanged_payloads",
@@ -43,6 +51,7 @@ def test_on_awkward_tables(spark, awkward_dir, name):
 def test_with_busy_keys_split_and_nothing_broadcast(spark, awkward_dir, name):
     as_if_huge = {
         BUSY_ROWS_SETTING: 2,
+        BUSY_FILL_SETTING: 0,
         BROADCAST_BYTES_SETTING: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.ansi.enabled": "false",

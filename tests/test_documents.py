@@ -8,6 +8,7 @@ from forecastlake.operators import quality
 from forecastlake.operators.entries import flatten
 from forecastlake.operators.history import newest_forecasts
 from forecastlake.operators.payloads import decode_documents, judge_payloads
+from forecastlake.plans.forecasts import flatten_with_repaired_units
 from forecastlake.plans.queries import serialize_snapshots
 from forecastlake.schemas import FORECAST_COLUMNS
 from tests.helpers import NOON, entry, frame, payload, read_rows, records, snapshot
@@ -57,6 +58,27 @@ def test_a_text_that_looks_like_another_value_is_still_a_text(spark):
     assert all(row.city is None and row.list is None for row in judged if row.corrupt)
 
 
+def test_units_are_repaired_by_document_and_a_lone_zero_is_left(spark):
+    def temperatures(name, *values):
+        return snapshot(name, [entry(NOON, value) for value in values])
+
+    snapshots = [
+        temperatures("a", 12.5, 0.0, -3.0, None),
+        temperatures("b", 0.0),
+        snapshot("c", [entry(NOON, 12.5), entry(NOON, pressure=101_350)]),
+    ]
+    rows = flatten_with_repaired_units(frame(spark, "snapshots", snapshots)).collect()
+    assert [(row.temperature_celsius, row.pressure, row.repairs) for row in rows] == [
+        (12.5, 1010, ["celsius"]),
+        (0.0, 1010, ["celsius"]),
+        (-3.0, 1010, ["celsius"]),
+        (None, 1010, []),
+        (-273.15, 1010, []),
+        (-260.65, 1010, []),
+        (7.0, 1014, ["pascals"]),
+    ]
+
+
 def _as_json_holds_it(value):
     """JSON has no NaN or infinity, so they are written as the texts that Spark reads back."""
     if isinstance(value, dict):

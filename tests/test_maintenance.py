@@ -1,6 +1,6 @@
 """Jobs that change a stored table can be repeated, and stopped, without harm."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 
 from forecastlake.jobs import maintenance
 from forecastlake.jobs.counting import CountMismatchError
-from forecastlake.jobs.current import merge_forecasts
+from forecastlake.jobs.current import forecast_versions, forecasts_as_of, merge_forecasts
 from forecastlake.jobs.quarantine import quarantine_forecasts, quarantine_payloads
-from forecastlake.schemas import HISTORY_COLUMNS, WEEK
+from forecastlake.operators.history import current_forecasts
+from forecastlake.schemas import FORECAST_COLUMNS, HISTORY_COLUMNS, WEEK
 from forecastlake.sources.datasets import read_history, read_payloads
 from forecastlake.sources.versioned_table import VersionedTable
-from tests.helpers import NOON, entry, forecast, frame, read_rows, snapshot
+from tests.helpers import (
+    NOON,
+    assert_same_rows,
+    entry,
+    forecast,
+    frame,
+    read_rows,
+    records,
+    snapshot,
+)
 
 YESTERDAY, LATER = NOON - timedelta(1), NOON + timedelta(hours=3)
 
@@ -105,6 +115,13 @@ def test_a_merge_can_be_stopped_and_repeated(spark):
     assert untouched and current.read(["2024-03-11"]).inputFiles() == untouched
 
 
+def test_versions_give_back_the_forecasts_of_a_past_moment(spark, awkward_dir):
+    history, moment = read_history(spark, awkward_dir), datetime(2024, 3, 20)
+    back_then = current_forecasts(history.where(f"fetched_at <= TIMESTAMP_NTZ '{moment}'"))
+    looked_up = forecasts_as_of(forecast_versions(history), moment)
+    assert_same_rows(*(records(rows.select(*FORECAST_COLUMNS)) for rows in (looked_up, back_then)))
+
+
 def test_every_request_ends_in_one_folder_with_its_body_unchanged(spark, awkward_dir, tmp_path):
     quarantine_payloads(read_payloads(spark, awkward_dir), f"{tmp_path}/out")
     accepted = spark.read.parquet(f"{tmp_path}/out/part=accepted").collect()

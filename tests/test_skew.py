@@ -12,8 +12,8 @@ from forecastlake.operators.ranking import with_overall_place
 from forecastlake.operators.skew import (
     BROADCAST_BYTES_SETTING,
     BUSY_ROWS_SETTING,
+    Lookup,
     find_busy_keys,
-    fits_a_broadcast,
     lookup_join,
     salt_busy_keys,
 )
@@ -65,8 +65,8 @@ def test_a_salted_join_equals_a_plain_one(spark, table, keys, how):
 
 def test_a_broadcast_is_measured_in_bytes_and_not_in_rows(spark):
     with settings(spark, {BROADCAST_BYTES_SETTING: 1_000}):
-        assert fits_a_broadcast(spark.range(50))
-        assert not fits_a_broadcast(spark.range(1).selectExpr("repeat('x', 2000)"))
+        assert Lookup.measure(spark.range(50)).is_small
+        assert not Lookup.measure(spark.range(1).selectExpr("repeat('x', 2000)")).is_small
 
 
 @pytest.mark.parametrize("route", [{}, AS_IF_HUGE], ids=["windows", "slices"])
