@@ -5,8 +5,8 @@ import inspect
 from collections.abc import Callable, Iterable
 from datetime import date
 
-from forecastlake.catalogue import GROUPS, all_queries, queries_of
 from forecastlake.cli import commands
+from forecastlake.registry import GROUPS, all_queries, queries_of
 
 Parser = argparse.ArgumentParser
 

@@ -5,13 +5,13 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecastlake.catalogue import all_queries
 from forecastlake.jobs import current, landing, maintenance
 from forecastlake.jobs import extract as extract_job
 from forecastlake.jobs.daily import run_day
 from forecastlake.jobs.load import load_newest, load_newest_envelopes
 from forecastlake.operators import quality
 from forecastlake.operators.entries import flatten
+from forecastlake.registry import all_queries
 from forecastlake.schemas import WEEK
 from forecastlake.session import local_table
 from forecastlake.sources import document_lake

@@ -1,6 +1,5 @@
 """Tables that say which forecast holds for a city and time: now, and at any moment before."""
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,12 @@ from pyspark.sql import functions as F
 
 from forecastlake.functions.times import forecast_week
 from forecastlake.operators.evaluation import distinct_dates
-from forecastlake.operators.history import along_fetches, keyed_forecasts, timed_forecasts
+from forecastlake.operators.history import (
+    along_fetches,
+    keyed_forecasts,
+    newest_forecasts,
+    timed_forecasts,
+)
 from forecastlake.operators.ranking import recency
 from forecastlake.operators.timeline import Timeline
 from forecastlake.schemas import (
@@ -19,9 +23,26 @@ from forecastlake.schemas import (
     LINEAGE_COLUMNS,
     WEEK,
 )
+from forecastlake.session import materialize
 from forecastlake.sources.versioned_table import VersionedTable
 
 
+def _winners(arriving: DataFrame, stored: DataFrame) -> DataFrame:
+    """The newer row of each key, or the stored one in a tie. ``inserted_in`` never changes."""
+    both = arriving.selectExpr("*", "false AS is_stored").unionByName(
+        stored.selectExpr("*", "true AS is_stored")
+    )
+    row = F.struct(*FORECAST_VALUES, *LINEAGE_COLUMNS, "updated_in")
+    return (
+        both.groupBy(*FORECAST_KEY, WEEK)
+        .agg(
+            F.max_by(row, F.struct(recency(), "is_stored")).alias("winner"),
+            F.max_by("inserted_in", "is_stored").alias("inserted_in"),
+        )
+        .select(*FORECAST_KEY, "winner.*", "inserted_in", WEEK)
+    )
+
+
 def merge_forecasts(rows: DataFrame, table: VersionedTable) -> DataFrame:
     """Merge forecast rows into a table, divided by `WEEK`, of one row per city and time.
 
@@ -29,29 +50,23 @@ def merge_forecasts(rows: DataFrame, table: VersionedTable) -> DataFrame:
     read and rewritten, and a stop leaves the old table as it was. Returns the new table with what
     this merge did to each row in ``action``: 'inserted', 'updated' or 'kept'.
     """
-    merge_id = uuid.uuid4().hex
-    arriving = keyed_forecasts(rows).select(
-        *HISTORY_COLUMNS,
-        forecast_week().alias(WEEK),
-        F.lit(merge_id).alias("inserted_by"),
-        F.lit(merge_id).alias("updated_by"),
-    )
-    weeks = distinct_dates(arriving, WEEK) if table.exists() else []
-    is_stored = F.col("updated_by") != merge_id
-    winner = F.max_by(
-        F.struct(*FORECAST_VALUES, *LINEAGE_COLUMNS, "updated_by"), F.struct(recency(), is_stored)
+    new_version = F.lit(table.version + 1)
+    arriving = newest_forecasts(keyed_forecasts(rows).select(*HISTORY_COLUMNS)).withColumns(
+        {"updated_in": new_version, "inserted_in": new_version, WEEK: forecast_week()}
     )
-    merged = (
-        arriving.unionByName(table.read_like(arriving, weeks))
-        .groupBy(*FORECAST_KEY, WEEK)
-        .agg(winner.alias("winner"), F.max_by("inserted_by", is_stored).alias("inserted_by"))
-        .select(*FORECAST_KEY, "winner.*", "inserted_by", WEEK)
-    )
-    table.replace_partitions(merged.hint("rebalance", WEEK), weeks)
+    if table.exists():
+        arriving = materialize(arriving)
+        weeks = distinct_dates(arriving, WEEK)
+        table.replace_partitions(_winners(arriving, table.read(weeks)), weeks)
+    else:
+        table.append(arriving.hint("rebalance", WEEK))
 
-    action = f"""CASE '{merge_id}'
-        WHEN inserted_by THEN 'inserted' WHEN updated_by THEN 'updated' ELSE 'kept' END AS action"""
-    return table.read().selectExpr(*HISTORY_COLUMNS, action)
+    action = (
+        F.when(F.col("inserted_in") == new_version, "inserted")
+        .when(F.col("updated_in") == new_version, "updated")
+        .otherwise("kept")
+    )
+    return table.read().select(*HISTORY_COLUMNS, action.alias("action"))
 
 
 def forecast_versions(history: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Find snapshots that are unlike the others, without being told what is wrong with them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecastlake.functions.geo import great_circle_km, is_on_earth
 from forecastlake.functions.times import HOUR, epoch_seconds
+from forecastlake.functions.weather import PLAUSIBLE
 from forecastlake.operators.ranking import with_overall_place
 from forecastlake.operators.skew import lookup_join
 from forecastlake.session import materialize
@@ -18,57 +20,81 @@ TRAITS = {
     "temperature_range": 3.0,
     "pressure": 5.0,
     "wind_range": 2.0,
-    "entries": 4.0,
+    "entries": 0.25,
     "hours_to_first_entry": 1.5,
-    "hours_between_entries": 0.25,
+    "hours_between_entries": 0.35,
     "missing_share": 0.05,
+    "implausible_share": 0.004,
+    "repeated_list": 0.05,
+    "km_from_usual_place": 20.0,
 }
 
+_IDENTITY = ("snapshot_name", "city_query", "fetched_at")
+_MEASURES = {"kelvin": "main.temp", "pressure": "main.pressure", "wind_speed": "wind.speed"}
+_USUAL_FOR_A_CITY = ("temperature", "lat", "lon")
+# The middle 80% of a normal distribution, in standard deviations.
+_MIDDLE_WIDTH = 2.56
 
-def _finite_sorted(values: str) -> str:
-    return f"sort_array(filter({values}, value -> abs(value) < 1e300))"
 
+def _quantile(ordered: str, share: float) -> Column:
+    return F.get(ordered, (F.array_size(ordered) * share).cast("int"))
 
-def _middle(values: str) -> str:
-    return f"get({values}, int(array_size({values}) / 2))"
+
+def _count_implausible(measure: str) -> Column:
+    return F.array_size(F.filter(measure, lambda value: ~value.between(*PLAUSIBLE[measure])))
+
+
+def _own_traits(snapshots: DataFrame) -> DataFrame:
+    """The traits that a snapshot shows by itself. ``entries`` is in doublings of its length."""
+    ordered = {
+        name: F.sort_array(F.filter(f"list.{path}", lambda value: value.between(-1e300, 1e300)))
+        for name, path in _MEASURES.items()
+    }
+    lists = snapshots.withColumns({**ordered, "times": F.array_compact("list.dt")})
+    length = F.zeroifnull(F.array_size("list.dt"))
+    present = sum(F.array_size(name) for name in _MEASURES)
+    first, last = (F.try_element_at("times", F.lit(end)) / HOUR for end in (1, -1))
+    placed = is_on_earth("city.coord.lat", "city.coord.lon")
+    traits = {
+        "temperature": _quantile("kelvin", 0.5),
+        "temperature_range": _quantile("kelvin", 0.9) - _quantile("kelvin", 0.1),
+        "pressure": _quantile("pressure", 0.5).cast("double"),
+        "wind_range": _quantile("wind_speed", 0.9) - _quantile("wind_speed", 0.1),
+        "entries": F.log2(length + 1),
+        "hours_to_first_entry": F.array_min("times") / HOUR - epoch_seconds("fetched_at") / HOUR,
+        "hours_between_entries": F.try_divide(last - first, F.array_size("times") - 1),
+        "missing_share": 1 - F.try_divide(present, length * len(_MEASURES)),
+        "implausible_share": F.try_divide(sum(map(_count_implausible, _MEASURES)), present),
+        "content": F.when(present > 0, F.xxhash64("times", *_MEASURES)),
+        "lat": F.when(placed, F.col("city.coord.lat")),
+        "lon": F.when(placed, F.col("city.coord.lon")),
+    }
+    return lists.select(*_IDENTITY, *(value.alias(name) for name, value in traits.items()))
 
 
 def snapshot_traits(snapshots: DataFrame) -> DataFrame:
-    """One row of `TRAITS` per snapshot. A trait is null if the list has nothing to tell it by."""
-    lists = snapshots.withColumn("fetched", epoch_seconds("fetched_at")).selectExpr(
-        "snapshot_name",
-        "city_query",
-        "fetched_at",
-        "fetched",
-        "coalesce(array_size(list.dt), 0) AS entries",
-        "array_compact(list.dt) AS times",
-        f"{_finite_sorted('list.main.temp')} AS temperatures",
-        f"{_finite_sorted('CAST(list.main.pressure AS ARRAY<DOUBLE>)')} AS pressures",
-        f"{_finite_sorted('list.wind.speed')} AS winds",
-    )
-    present = " + ".join(
-        f"array_size({name})" for name in ("times", "temperatures", "pressures", "winds")
-    )
-    traits = materialize(
-        lists.selectExpr(
-            "snapshot_name",
-            "city_query",
-            "fetched_at",
-            f"{_middle('temperatures')} AS temperature",
-            "array_max(temperatures) - array_min(temperatures) AS temperature_range",
-            f"{_middle('pressures')} AS pressure",
-            "array_max(winds) - array_min(winds) AS wind_range",
-            "entries",
-            f"(double(array_min(times)) - fetched) / {HOUR} AS hours_to_first_entry",
-            f"""try_divide(double(try_element_at(times, -1)) - get(times, 0), array_size(times) - 1)
-                / {HOUR} AS hours_between_entries""",
-            f"1 - try_divide({present}, 4 * entries) AS missing_share",
-        )
+    """One row of `TRAITS` per snapshot. A trait is null if there is nothing to tell it by.
+
+    Three of them compare a snapshot with the others that the same request text brought.
+    """
+    own = materialize(_own_traits(snapshots))
+    usual = own.groupBy("city_query").agg(
+        *(F.percentile_approx(name, 0.5).alias(f"usual_{name}") for name in _USUAL_FOR_A_CITY)
     )
-    usual = traits.groupBy("city_query").agg(F.percentile_approx("temperature", 0.5).alias("usual"))
-    return lookup_join(traits, usual, ["city_query"]).selectExpr(
-        *traits.columns, "temperature - usual AS unlike_its_city"
+    repeated = (
+        own.groupBy("city_query", "content")
+        .agg(F.min("fetched_at").alias("first_seen"), F.count("*").alias("fetches"))
+        .where("fetches > 1")
     )
+    compared = lookup_join(own, usual, ["city_query"])
+    compared = lookup_join(compared, repeated, ["city_query", "content"], "left")
+    distance = great_circle_km("lat", "lon", "usual_lat", "usual_lon")
+    relative = {
+        "unlike_its_city": F.col("temperature") - F.col("usual_temperature"),
+        "repeated_list": F.expr("IF(fetched_at > first_seen, 1D, 0D)"),
+        "km_from_usual_place": F.when(F.isnotnull("lat"), distance),
+    }
+    return compared.withColumns(relative).select(*_IDENTITY, *TRAITS)
 
 
 def score_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -79,19 +105,14 @@ def score_snapshots(snapshots: DataFrame) -> DataFrame:
     ``reason`` the trait that shows it.
     """
     traits = snapshot_traits(snapshots)
-    normals = traits.agg(*(F.percentile_approx(name, [0.1, 0.5, 0.9]) for name in TRAITS)).first()
+    deciles = (F.percentile_approx(name, [0.1, 0.5, 0.9], 1_000) for name in TRAITS)
     departures = []
-    for (name, least_spread), normal in zip(TRAITS.items(), normals):
+    for (name, least_spread), normal in zip(TRAITS.items(), traits.agg(*deciles).first()):
         low, middle, high = normal or (0, 0, 0)
-        # The middle 80% of a normal distribution are 2.56 standard deviations wide.
-        spread = max((high - low) / 2.56, least_spread)
-        score = f"coalesce(abs({name} - double({middle!r})) / double({spread!r}), 0D)"
-        departures.append(f"struct({score} AS score, '{name}' AS reason)")
-    scored = traits.selectExpr("*", f"greatest({', '.join(departures)}) AS worst").selectExpr(
-        "snapshot_name",
-        "city_query",
-        "fetched_at",
-        "worst.*",
-        f"worst.score > {ODD_SCORE} AS odd",
+        spread = max((high - low) / _MIDDLE_WIDTH, least_spread)
+        score = F.zeroifnull(F.abs(F.col(name) - middle) / spread)
+        departures.append(F.struct(score.alias("score"), F.lit(name).alias("reason")))
+    scored = traits.withColumn("worst", F.greatest(*departures)).selectExpr(
+        *_IDENTITY, "worst.*", f"worst.score > {ODD_SCORE} AS odd"
     )
     return with_overall_place(scored, [F.desc("score"), "snapshot_name"])

@@ -164,7 +164,8 @@ def nearest_earlier_profiles(
     ``distance``.
     """
     # Of many equal profiles, the oldest are open to the most targets and the rest add nothing.
-    useful = top_per_group(profiles, ["profile"], ["date", "city_name"], count)
+    alike = [F.xxhash64("profile"), "profile"]
+    useful = top_per_group(profiles, alike, ["date", "city_name"], count)
     useful = materialize(useful.drop("place"))
     total = useful.count()
     if total == 0:

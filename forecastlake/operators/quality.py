@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from forecastlake.operators.ranking import Columns
@@ -67,9 +67,6 @@ class Profile(NamedTuple):
 
 
 def profile(batch: DataFrame) -> Profile:
-    """Take the `preview` of a batch, and count its rows and nulls in the same pass."""
-    observation = Observation()
-    first_rows = preview(batch.observe(observation, *_counters(FORECAST_COLUMNS))).collect()
-    counts = observation.get if first_rows else {}
-    nulls = {name: counts.get(name, 0) for name in FORECAST_COLUMNS}
-    return Profile(first_rows, counts.get("row_count", 0), nulls)
+    """The `preview` and the counts of a batch, brought to the caller for a report."""
+    row_count, *nulls = batch.agg(*_counters(FORECAST_COLUMNS)).first()
+    return Profile(preview(batch).collect(), row_count, dict(zip(FORECAST_COLUMNS, nulls)))

@@ -58,9 +58,14 @@ class VersionedTable:
         """The column by which the table is divided into folders."""
         return self._latest().partition_by
 
+    @property
+    def version(self) -> int:
+        """How many writes were published."""
+        return self._latest().number
+
     def exists(self) -> bool:
         """Whether a write was ever published."""
-        return self._latest().number > 0
+        return self.version > 0
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether this batch of the table's stream was already written."""
@@ -75,10 +80,6 @@ class VersionedTable:
             version = version._replace(folders=version.folders_of(partitions))
         return self._scan(version)
 
-    def read_like(self, rows: DataFrame, partitions: Iterable | None = None) -> DataFrame:
-        """As `read`, but a missing table counts as empty, with the columns of ``rows``."""
-        return self.read(partitions) if self.exists() else empty_table(self.spark, rows.schema)
-
     def read_last_write(self) -> DataFrame:
         """The rows that the last write put into the table."""
         version = self._latest()
@@ -91,7 +92,7 @@ class VersionedTable:
 
     def obsolete_folders(self) -> list[str]:
         """Where the rows lie that were replaced, for whoever decides how long to keep them."""
-        versions = [self._version(name) for name in self._version_names()]
+        versions = [self._read_version(name) for name in self._version_names()]
         used_once = {folder for version in versions for folder in version.folders}
         obsolete = used_once.difference(*(version.folders for version in versions[-1:]))
         return [f"{self.path}/data/{folder}" for folder in sorted(obsolete)]
@@ -132,12 +133,12 @@ class VersionedTable:
     def _version_names(self) -> list[str]:
         return sorted(name for name in self._versions.names() if name.endswith(".json"))
 
-    def _version(self, name: str) -> _Version:
+    def _read_version(self, name: str) -> _Version:
         return _Version(**json.loads(self._versions.read_text(name)))
 
     def _latest(self) -> _Version:
         names = self._version_names()
-        return self._version(names[-1]) if names else self._first
+        return self._read_version(names[-1]) if names else self._first
 
     def _scan(self, version: _Version) -> DataFrame:
         paths = [f"{self.path}/data/{folder}" for folder in version.folders]

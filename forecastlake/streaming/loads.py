@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecastlake.functions.times import forecast_week
 from forecastlake.operators.entries import flatten
 from forecastlake.operators.evaluation import distinct_dates
+from forecastlake.operators.history import keyed_forecasts
 from forecastlake.operators.payloads import decode_documents, judge_payloads
 from forecastlake.operators.ranking import first_per_group, newest_request_first, recency
 from forecastlake.schemas import (
@@ -97,13 +98,17 @@ def track_current_forecasts(snapshots: DataFrame, folder: str) -> DataFrame:
     snapshot may be any amount late. Returns that table.
     """
     table = VersionedTable(snapshots.sparkSession, f"{folder}/current", partition_by=WEEK)
-    rows = flatten(snapshots, first_per_time=True).dropna(subset=FORECAST_KEY)
+    rows = keyed_forecasts(flatten(snapshots, first_per_time=True))
 
     def merge(batch: DataFrame, batch_id: int | None) -> None:
-        arriving = materialize(_newest_with_count(batch.withColumn("snapshots_seen", F.lit(1))))
-        weeks = distinct_dates(arriving, WEEK)
-        merged = _newest_with_count(arriving.unionByName(table.read_like(arriving, weeks)))
-        table.replace_partitions(merged.hint("rebalance", WEEK), weeks, batch_id)
+        arriving = _newest_with_count(batch.withColumn("snapshots_seen", F.lit(1)))
+        if table.exists():
+            arriving = materialize(arriving)
+            weeks = distinct_dates(arriving, WEEK)
+            merged = _newest_with_count(arriving.unionByName(table.read(weeks)))
+            table.replace_partitions(merged, weeks, batch_id)
+        else:
+            table.append(arriving.hint("rebalance", WEEK), batch_id)
 
     run_batches(rows, folder, merge)
     return table.read().drop("pos", WEEK)

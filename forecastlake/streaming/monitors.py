@@ -8,6 +8,7 @@ from forecastlake.functions.weather import is_finite
 from forecastlake.operators.entries import identified_entries
 from forecastlake.operators.evaluation import distinct_dates
 from forecastlake.operators.payloads import is_usable
+from forecastlake.operators.ranking import first_per_group
 from forecastlake.operators.skew import lookup_join
 from forecastlake.operators.timeline import Timeline
 from forecastlake.schemas import WEEK
@@ -69,11 +70,12 @@ def track_city_audit(history: DataFrame, folder: str) -> DataFrame:
     )
 
     def upsert(batch: DataFrame, batch_id: int | None) -> None:
-        changed = materialize(batch)
-        stored = table.read_like(changed)
-        cities = changed.selectExpr("city_name AS changed_city")
-        unchanged = stored.join(cities, F.expr("city_name <=> changed_city"), "left_anti")
-        table.replace(changed.unionByName(unchanged), batch_id)
+        # The batch is computed even in a replay, because that is what saves the stream's state.
+        rows = materialize(batch)
+        if table.exists():
+            fullest_first = [F.desc("total_rows")]
+            rows = first_per_group(rows.unionByName(table.read()), ["city_name"], fullest_first)
+        table.replace(rows, batch_id)
 
     run_batches(totals, folder, upsert, output_mode="update")
     return table.read()

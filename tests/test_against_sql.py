@@ -2,12 +2,12 @@
 
 import pytest
 
-from forecastlake.catalogue import all_queries
 from forecastlake.operators.skew import (
     BROADCAST_BYTES_SETTING,
     BUSY_FILL_SETTING,
     BUSY_ROWS_SETTING,
 )
+from forecastlake.registry import all_queries
 from forecastlake.sources.document_lake import EmptyLakeError
 from tests.helpers import assert_matches_sql, settings, statements
 

@@ -4,8 +4,8 @@ from functools import partial
 
 import pytest
 
-from forecastlake.catalogue import all_queries
 from forecastlake.cli import commands, main
+from forecastlake.registry import all_queries
 from forecastlake.sources.service import API_KEY_VARIABLE, HttpService
 from tests.helpers import NOON, entry, forecast, payload, snapshot, store_document, write_tables
 from tests.porto import PORTO

@@ -4,6 +4,8 @@ import json
 import math
 import re
 
+import pytest
+
 from forecastlake.operators import quality
 from forecastlake.operators.entries import flatten
 from forecastlake.operators.history import newest_forecasts
@@ -11,7 +13,7 @@ from forecastlake.operators.payloads import decode_documents, judge_payloads
 from forecastlake.plans.forecasts import flatten_with_repaired_units
 from forecastlake.plans.queries import serialize_snapshots
 from forecastlake.schemas import FORECAST_COLUMNS
-from tests.helpers import NOON, entry, frame, payload, read_rows, records, snapshot
+from tests.helpers import NOON, entry, forecast, frame, payload, read_rows, records, snapshot
 from tests.porto import PORTO, PORTO_ROWS
 
 
@@ -24,6 +26,14 @@ def test_a_document_flattens_to_one_row_per_entry(spark):
     assert nulls == dict(zip(FORECAST_COLUMNS, [0, 0, 0, 1, 1, 1]))
 
 
+@pytest.mark.parametrize("size", [0, 3, 50])
+def test_a_profile_counts_every_row_once_however_short_the_preview(spark, size):
+    rows = [forecast("only", pos, NOON, celsius=None) for pos in range(size)]
+    found = quality.profile(frame(spark, "forecast_history", rows))
+    assert [row.pos for row in found.preview] == [*range(min(size, 20))]
+    assert (found.row_count, found.null_counts["temperature_celsius"]) == (size, size)
+
+
 def test_null_entries_are_rows_and_share_one_time(spark):
     lists = {"none": None, "empty": [], "nulls": [None, entry(None), entry(NOON)]}
     snapshots = frame(spark, "snapshots", [snapshot(*each) for each in lists.items()])

@@ -200,7 +200,7 @@ def test_patterns_separate_two_regions_with_weather_of_their_own(spark):
 def test_planted_faults_rank_as_the_oddest_snapshots(spark):
     rng = random.Random(4)
 
-    def fetch(name, city, warmer=0.0, pressure=1010, hours_old=0):
+    def fetch(name, city, warmer=0.0, pressure=1010, hours_old=0, lat=50.0):
         entries = [
             entry(
                 NOON + timedelta(hours=3 * step - hours_old),
@@ -210,7 +210,7 @@ def test_planted_faults_rank_as_the_oddest_snapshots(spark):
             )
             for step in range(40)
         ]
-        return snapshot(name, entries, query=f"city {city}")
+        return snapshot(name, entries, query=f"city {city}", coord={"lat": lat, "lon": city})
 
     usual = [fetch(f"usual {number}", number % 10) for number in range(120)]
     faults = {
@@ -218,13 +218,15 @@ def test_planted_faults_rank_as_the_oddest_snapshots(spark):
         "pressure": fetch("in pascals", 2, pressure=101_000),
         "hours_to_first_entry": fetch("stale", 3, hours_old=24),
         "entries": snapshot("empty", [], query="city 4"),
+        "km_from_usual_place": fetch("a namesake", 5, lat=-30.0),
+        "repeated_list": usual[6] | {"snapshot_name": "same", "fetched_at": NOON.replace(minute=9)},
     }
     in_celsius = fetch("in Celsius", 1, warmer=-273.15)
     archive = frame(spark, "snapshots", [*usual, *faults.values(), in_celsius])
     found = table(oddness.score_snapshots(archive), "place")
 
-    assert found.odd.tolist() == 5 * [True] + 120 * [False]
-    reasons = dict(zip(found.snapshot_name[:5], found.reason))
+    assert found.odd.tolist() == 7 * [True] + 120 * [False]
+    reasons = dict(zip(found.snapshot_name[:7], found.reason))
     assert reasons.pop("in Celsius") in ("temperature", "unlike_its_city")
     assert reasons == {row["snapshot_name"]: reason for reason, row in faults.items()}
 

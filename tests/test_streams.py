@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from forecastlake.catalogue import queries_of
+from forecastlake.registry import queries_of
 from forecastlake.sources.catalog_table import CatalogTable
 from forecastlake.sources.datasets import BATCH_BYTES_SETTING, stream_table
 from forecastlake.sources.document_lake import stream_lake_folder
