@@ -52,11 +52,17 @@ def _service(parser: Parser) -> None:
     parser.add_argument("--request-log", help="Parquet folder to which every request is added")
 
 
-def _catalog_table(parser: Parser, required: bool = True) -> None:
-    parser.add_argument("--table", required=required, metavar="NAMESPACE.NAME")
+def _storage(parser: Parser) -> None:
     parser.add_argument("--warehouse", help="folder of the namespace, if not the catalog's choice")
-    parser.add_argument("--format", default="parquet", help="any format that Spark can write")
-    _settings(parser, "--option", "an option of that format; may be repeated")
+    parser.add_argument("--format", default="parquet", help="how a catalog table is stored")
+    _settings(parser, "--option", "an option of the format or connector; may be repeated")
+
+
+def _target(parser: Parser, required: bool = True) -> None:
+    target = parser.add_mutually_exclusive_group(required=required)
+    target.add_argument("--table", metavar="NAMESPACE.NAME", help="a table in Spark's catalog")
+    target.add_argument("--connector", help="or a connector, such as jdbc, and its options")
+    _storage(parser)
 
 
 def _versioned_table(parser: Parser) -> None:
@@ -98,18 +104,19 @@ def build_parser() -> Parser:
     add(commands.extract, _service, _lake)
 
     load = add(commands.load, _lake, _layout)
-    _catalog_table(load, required=False)
+    _target(load, required=False)
     load.add_argument("--newest-only", action="store_true", help="one snapshot, not one per city")
 
-    add(commands.daily, _service, _lake, _catalog_table)
+    add(commands.daily, _service, _lake, _target)
 
-    replay = add(commands.replay, _data, _lake, _catalog_table)
+    replay = add(commands.replay, _data, _lake, _target)
     replay.add_argument("--day", required=True, type=date.fromisoformat, help="a UTC date")
 
-    follow = add(commands.follow, _lake, _layout, _catalog_table)
+    follow = add(commands.follow, _lake, _layout, _storage)
+    follow.add_argument("--table", required=True, metavar="NAMESPACE.NAME", help="its own table")
     follow.add_argument("--checkpoint", required=True, help="folder that keeps the progress")
 
-    add(commands.audit, _catalog_table)
+    add(commands.audit, _target)
     add(commands.schema, _lake)
 
     compact_lake = add(commands.compact_lake, _lake)

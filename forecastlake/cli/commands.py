@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecastlake.jobs import current, landing, maintenance
 from forecastlake.jobs import extract as extract_job
+from forecastlake.jobs.counting import StoredTable
 from forecastlake.jobs.daily import run_day
 from forecastlake.jobs.load import load_newest, load_newest_envelopes
 from forecastlake.operators import quality
@@ -16,6 +17,7 @@ from forecastlake.schemas import WEEK
 from forecastlake.session import local_table
 from forecastlake.sources import document_lake
 from forecastlake.sources.catalog_table import CatalogTable
+from forecastlake.sources.connector_table import ConnectorTable
 from forecastlake.sources.datasets import read_payloads, read_snapshots
 from forecastlake.sources.envelope_lake import EnvelopeLake
 from forecastlake.sources.service import API_KEY_VARIABLE, HttpService
@@ -31,6 +33,12 @@ def _catalog_table(spark: SparkSession, options: Namespace) -> CatalogTable:
     return table.attach()
 
 
+def _target(spark: SparkSession, options: Namespace) -> StoredTable | None:
+    if options.connector:
+        return ConnectorTable(spark, options.connector, dict(options.option))
+    return _catalog_table(spark, options) if options.table else None
+
+
 def _history_table(spark: SparkSession, options: Namespace) -> VersionedTable:
     return VersionedTable(spark, options.folder, partition_by="fetch_date")
 
@@ -65,10 +73,9 @@ def extract(spark: SparkSession, options: Namespace) -> None:
 def load(spark: SparkSession, options: Namespace) -> None:
     """Flatten each city's newest snapshot, profile it, remove repeats, append and audit.
 
-    Without --table this is a dry run that only reports.
+    Without --table or --connector this is a dry run that only reports.
     """
-    table = _catalog_table(spark, options) if options.table else None
-    per_city = not options.newest_only
+    table, per_city = _target(spark, options), not options.newest_only
     if options.layout == "documents":
         print(load_newest(document_lake.read_lake_folder(spark, options.lake), table, per_city))
     else:
@@ -78,12 +85,12 @@ def load(spark: SparkSession, options: Namespace) -> None:
 def daily(spark: SparkSession, options: Namespace) -> None:
     """Extract and then load: the command to schedule once a day."""
     extract(spark, options)
-    print(load_newest_envelopes(EnvelopeLake(spark, options.lake), _catalog_table(spark, options)))
+    print(load_newest_envelopes(EnvelopeLake(spark, options.lake), _target(spark, options)))
 
 
 def replay(spark: SparkSession, options: Namespace) -> None:
     """Run the daily job for one day of the request log, without calling the service."""
-    lake, table = EnvelopeLake(spark, options.lake), _catalog_table(spark, options)
+    lake, table = EnvelopeLake(spark, options.lake), _target(spark, options)
     run = run_day(options.day, read_payloads(spark, options.data), lake, table)
     print(f"landed: {run.landed}\n{run.load}")
 
@@ -100,7 +107,7 @@ def follow(spark: SparkSession, options: Namespace) -> None:
 
 def audit(spark: SparkSession, options: Namespace) -> None:
     """Show a table's size, time range, number of cities and nulls per column."""
-    rows = _catalog_table(spark, options).read()
+    rows = _target(spark, options).read()
     quality.audit(rows).show(truncate=False)
     quality.count_nulls(rows).show(truncate=False)
 

@@ -38,10 +38,18 @@ def epoch_to_date(seconds: Column | str) -> Column:
     return epoch_to_timestamp(seconds).cast("date")
 
 
+def _micros_between(start: Column | str, end: Column | str) -> Column:
+    return F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """Fractional hours from one zoneless timestamp to another."""
+    return _micros_between(start, end) / (HOUR * 1e6)
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Fractional days from one zoneless timestamp to another."""
-    micros = F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))
-    return micros / (DAY * 1e6)
+    return _micros_between(start, end) / (DAY * 1e6)
 
 
 def epoch_seconds(timestamp: Column | str) -> Column:

@@ -1,14 +1,22 @@
 """Row counts around a write."""
 
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
 from forecastlake.operators.evaluation import count_while_writing
-from forecastlake.sources.catalog_table import CatalogTable
-from forecastlake.sources.versioned_table import VersionedTable
 
-StoredTable = CatalogTable | VersionedTable
+
+class StoredTable(Protocol):
+    """What a load needs of its target: a `CatalogTable`, `ConnectorTable` or `VersionedTable`."""
+
+    def exists(self) -> bool: ...
+
+    def read(self) -> DataFrame: ...
+
+    def row_count(self) -> int: ...
+
+    def append(self, rows: DataFrame) -> None: ...
 
 
 class CountMismatchError(RuntimeError):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecastlake.functions.times import days_between, fetch_date
+from forecastlake.functions.times import fetch_date, hours_between
 from forecastlake.operators.payloads import is_usable, usable_payloads
 from forecastlake.operators.timeline import Timeline, TimelineSteps
 from forecastlake.session import checkpoint
@@ -43,7 +43,7 @@ def location_fetch_coverage(locations: DataFrame, payloads: DataFrame) -> DataFr
             F.array_size("due").alias("due_days"),
             F.expr("array_except(due, coalesce(served, array())) AS missed_dates"),
             "last_success",
-            (days_between("last_success", "period.last") * 24).alias("hours_stale"),
+            hours_between("last_success", "period.last").alias("hours_stale"),
         )
     )
 

@@ -83,7 +83,7 @@ def daily_extreme_cities(history: DataFrame, places: int = 10) -> DataFrame:
 def country_rollup(snapshots: DataFrame) -> DataFrame:
     """The archive's current forecasts by country and day, by country, and overall.
 
-    Entries are summed per city and day first, so the rollup triples those few rows only.
+    Entries are summed per city and day first, so that each grain reads only those few rows.
     """
     entries = current_entries(snapshots, ["kelvin", "wind_speed", "rain_mm"], ["city.country"])
     forecast_date = epoch_to_date("dt").alias("forecast_date")
@@ -94,14 +94,20 @@ def country_rollup(snapshots: DataFrame) -> DataFrame:
         F.max(finite("wind_speed")).alias("wind"),
         F.count_if(finite("rain_mm") > 0).alias("rainy"),
     )
-    rolled = city_days.rollup("country", "forecast_date").agg(
-        F.expr("decode(grouping_id(), 0, 'country_day', 1, 'country', 'all') AS grain"),
+    figures = [
         F.count_distinct("city_id").alias("cities"),
-        F.sum("entries").alias("points"),
+        F.zeroifnull(F.sum("entries")).alias("points"),
         F.expr("try_divide(sum(celsius_sum), sum(temperatures)) AS mean_celsius"),
         F.max("wind").alias("max_wind"),
         F.expr("sum(rainy) / sum(entries) AS rain_share"),
+    ]
+    keys = ["country", "forecast_date"]
+    by_country = city_days.groupingSets([keys, ["country"]], *keys).agg(
+        F.expr("IF(grouping(forecast_date) = 0, 'country_day', 'country') AS grain"), *figures
     )
+    # Unlike a rollup, a plain aggregate gives the overall row even if there are no entries.
+    overall = city_days.agg(F.lit("all").alias("grain"), *figures)
+    rolled = by_country.unionByName(overall, allowMissingColumns=True)
     return rolled.selectExpr("grain", "* EXCEPT (grain)")
 
 

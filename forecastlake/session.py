@@ -20,6 +20,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         # Recording a Python call site costs several JVM calls for every column expression.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Jobs repeat their steps for every day or batch, and should compile them only once.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

@@ -52,6 +52,13 @@ def test_a_lake_of_documents_is_loaded_compacted_and_followed(run, spark, tmp_pa
         assert spark.table("followed.all").count() == 3
 
 
+def test_a_connector_creates_a_missing_table_and_then_appends(run, tmp_path):
+    store_document(tmp_path / "lake", "raw_weather_porto_2024-01-01_000000.json", PORTO)
+    line = "load --lake @/lake --layout documents --connector orc --option path=@/outside"
+    assert "'table_existed': False, 'rows_before': 0" in run(line)
+    assert "'rows_before': 3, 'rows_written': 3, 'rows_after': 6" in run(line)
+
+
 def test_tables_are_maintained_from_a_data_folder(run, tmp_path):
     write_tables(tmp_path, snapshots=[snapshot("only", [entry(NOON)])], payloads=[payload(1)])
     assert "no table at" in run("compact-table --folder @/history", status=1)

@@ -1,4 +1,4 @@
-"""The two kinds of stored table, and the shared folder."""
+"""Versioned and catalog tables, and the shared folder."""
 
 from datetime import date
 from pathlib import Path
