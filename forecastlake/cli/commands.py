@@ -107,9 +107,11 @@ def follow(spark: SparkSession, options: Namespace) -> None:
 
 def audit(spark: SparkSession, options: Namespace) -> None:
     """Show a table's size, time range, number of cities and nulls per column."""
-    rows = _target(spark, options).read()
-    quality.audit(rows).show(truncate=False)
-    quality.count_nulls(rows).show(truncate=False)
+    table = _target(spark, options)
+    if not table.exists():
+        raise FileNotFoundError("the table does not exist or cannot be reached")
+    quality.audit(table.read()).show(truncate=False)
+    quality.count_nulls(table.read()).show(truncate=False)
 
 
 def schema(spark: SparkSession, options: Namespace) -> None:

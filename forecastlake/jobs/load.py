@@ -54,16 +54,20 @@ def newest_object(lake: DataFrame) -> DataFrame:
 def newest_objects_per_city(lake: DataFrame, most_names: int = 10_000) -> DataFrame:
     """Each city's newest snapshot, chosen by name and time before any content is read.
 
-    Up to ``most_names`` become a filter, so that the scan skips other files. More are joined.
+    The oldest ``most_names`` of them become a filter, so that the scan skips other files. Any
+    further ones are joined, and only with the objects that were stored since.
     """
     listing = lake.where("city_key IS NOT NULL").select("snapshot_name", "fetched_at", "city_key")
-    names = latest_snapshot(listing, per=["city_key"]).select("snapshot_name")
-    few = [name for (name,) in names.limit(most_names + 1).collect()]
-    if len(few) > most_names:
-        return lookup_join(lake, names, ["snapshot_name"], "left_semi")
-    if not few and lake.isEmpty():
+    chosen = latest_snapshot(listing, per=["city_key"])
+    oldest = chosen.orderBy("fetched_at").limit(most_names).collect()
+    if not oldest and lake.isEmpty():
         raise EmptyLakeError
-    return lake.where(is_one_of("snapshot_name", few))
+    named = is_one_of("snapshot_name", [row.snapshot_name for row in oldest])
+    if len(oldest) < most_names:
+        return lake.where(named)
+    since = F.expr(f"fetched_at >= TIMESTAMP_NTZ '{oldest[-1].fetched_at}'")
+    names = chosen.select("snapshot_name")
+    return lookup_join(lake.where(named | since), names, ["snapshot_name"], "left_semi")
 
 
 def load_batch(batch: DataFrame, table: StoredTable | None) -> LoadReport:

@@ -5,6 +5,8 @@ wrong for one that is polled non-stop. Steps are therefore written once, against
 `Timeline.run` gives busy keys a variant that computes the same values over many tasks.
 """
 
+import functools
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -46,8 +48,8 @@ class Timeline:
 
     def once_per(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Keep the last of the rows that are equal in ``columns``, with which ``order`` begins."""
-        moment = F.struct(*columns)
-        marked = rows.withColumn("_hidden", F.lead(moment).over(self._window).eqNullSafe(moment))
+        repeats = [F.lead(name).over(self._window).eqNullSafe(F.col(name)) for name in columns]
+        marked = rows.withColumn("_hidden", functools.reduce(operator.and_, repeats))
         return marked.where("NOT _hidden").drop("_hidden")
 
     def previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:

@@ -58,8 +58,9 @@ class CatalogTable:
         arguments, options = {"namespace": self.namespace}, dict(self.options)
         if self.folder:
             statement += " LOCATION :folder"
-            arguments["folder"] = self.folder
-            options["path"] = f"{self.folder}/{self.name}"
+            # The catalog would take a relative path to lie inside its own warehouse folder.
+            arguments["folder"] = Folder(self.spark, self.folder).address
+            options["path"] = f"{arguments['folder']}/{self.name}"
         self.spark.sql(statement, arguments)
         self.spark.catalog.createTable(
             self.full_name, source=self.format, schema=schema.toNullable(), **options

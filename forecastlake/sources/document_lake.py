@@ -40,10 +40,10 @@ def read_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lake_from_files(files: DataFrame) -> DataFrame:
-    # The name comes from file metadata, so a filter on it skips files without opening them.
+    # Name and time come from file metadata, so a filter on them skips files without opening them.
     return files.select(
         F.expr(_FILE_NAME).alias("snapshot_name"),
-        micros_to_timestamp(F.unix_micros("modificationTime")).alias("fetched_at"),
+        micros_to_timestamp(F.unix_micros("_metadata.file_modification_time")).alias("fetched_at"),
         F.expr("length AS size_bytes"),
         F.expr("string(content) AS body"),
     ).withColumn("city_key", city_in_name("snapshot_name"))

@@ -76,10 +76,10 @@ class EnvelopeLake:
         dated = envelopes.select(*_COLUMNS, fetch_date().alias("fetch_date"))
         folders = set(Folder(self.spark, self.path).names())
         days = distinct_dates(fetches, fetch_date()) if folders else []
-        days = [day for day in days if f"fetch_date={day}" in folders]
-        if not days:
+        paths = [f"{self.path}/{name}" for name in folders & {f"fetch_date={day}" for day in days}]
+        if not paths:
             return dated
-        held = self.envelopes().where(F.col("fetch_date").isin(days))
+        held = self.spark.read.schema(_LINE_SCHEMA).options(**_OPTIONS).json(paths)
         held = held.selectExpr("snapshot_name AS held_name", "request_id AS held_id")
         same = F.expr("snapshot_name = held_name AND request_id <=> held_id")
         return dated.join(held, same, "left_anti")

@@ -24,7 +24,10 @@ class _Version(NamedTuple):
     batch_id: int = -1
 
     def includes(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self.batch_id
+        """Only the last batch is ever replayed. An earlier id comes from a new checkpoint."""
+        if batch_id is not None and batch_id < self.batch_id:
+            raise ValueError("the table is ahead of its stream; was the checkpoint lost?")
+        return batch_id == self.batch_id
 
     def folders_of(self, partitions: Iterable) -> list[str]:
         values = {_NULL_PARTITION if each is None else str(each) for each in partitions}

@@ -88,7 +88,7 @@ def revision_alerts(temperatures: DataFrame) -> DataFrame:
         return timeline.previous(rows, "before", "struct(snapshot_name, kelvin)")
 
     by_fetch = Timeline(["city_id", "dt"], ["fetched_at", "snapshot_name"])
-    return by_fetch.run(temperatures, compare).selectExpr(
+    revisions = by_fetch.run(temperatures, compare).selectExpr(
         "snapshot_name",
         "dt",
         "city_id",
@@ -96,7 +96,8 @@ def revision_alerts(temperatures: DataFrame) -> DataFrame:
         "before.snapshot_name AS previous_snapshot",
         "round(kelvin - before.kelvin, 2) AS revision",
         WEEK,
-    ).where(f"abs(revision) >= {ALERT_DEGREES}")
+    )
+    return revisions.where(f"abs(revision) >= {ALERT_DEGREES}")
 
 
 def track_revision_alerts(snapshots: DataFrame, folder: str) -> DataFrame:

@@ -12,10 +12,13 @@ from tests.helpers import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, whose clocks change within the tables' dates."""
+    """A session in a zone with daylight saving, whose clocks change within the tables' dates.
+
+    As on a cluster, a failed task is tried again.
+    """
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",

@@ -1,7 +1,9 @@
 """Calling the service and landing its answers. No test opens a connection."""
 
+import io
 import time
 from datetime import timedelta
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, quote_plus, urlsplit
 
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from forecastlake.jobs.extract import MissingApiKeyError, extract, fetch_payloads
 from forecastlake.jobs.queries import ENDPOINT_SETTING, fetch_live_forecasts
 from forecastlake.sources.envelope_lake import EnvelopeLake
-from forecastlake.sources.service import HttpService
+from forecastlake.sources.service import HttpService, http_get
 from tests.helpers import NOON, document, files_under, frame, payload, read_rows, settings
 
 # Made up for the tests.
@@ -101,6 +103,14 @@ def test_concurrency_and_rate_are_limited(spark):
     assert spans[-1][0] - spans[0][0] >= (len(spans) - 2) * 60 / 1_200
 
 
+def test_the_default_transport_returns_the_body_of_a_refusal(monkeypatch):
+    def refuse(url, timeout):
+        raise HTTPError(url, 404, "Not Found", {}, io.BytesIO("no such city: Åby".encode()))
+
+    monkeypatch.setattr("forecastlake.sources.service.urlopen", refuse)
+    assert http_get("https://example.invalid") == (404, "no such city: Åby")
+
+
 def test_a_live_fetch_records_an_error_for_every_city_if_nothing_answers(spark, awkward_dir):
     with settings(spark, {ENDPOINT_SETTING: "no-such-scheme://forecast"}):
         answers = fetch_live_forecasts(spark, awkward_dir).collect()
@@ -109,8 +119,9 @@ def test_a_live_fetch_records_an_error_for_every_city_if_nothing_answers(spark,
     assert {(row.status, row.error) for row in answers} == {(None, "URLError")}
 
 
-def test_landing_keeps_what_the_lake_holds_and_adds_nothing_twice(spark, tmp_path):
-    lake = EnvelopeLake(spark, str(tmp_path))
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_landing_keeps_what_the_lake_holds_and_adds_nothing_twice(spark, tmp_path, compression):
+    lake = EnvelopeLake(spark, str(tmp_path), compression)
     first = [payload(1), payload(1), payload(2, "Brant", status=500)]
     same_second = payload(3, "ALDMERE", NOON.replace(microsecond=7), body='{"a":\r\n"\\u00e9"}')
     later = [*first, same_second, payload(4, fetched_at=NOON + timedelta(1))]

@@ -54,7 +54,15 @@ def test_many_cities_are_joined_where_few_are_filtered(lake):
     filtered = sorted(newest_objects_per_city(lake).collect())
     assert [row.city_key for row in filtered] == ["a b+c%20", "brant", "porto"]
     assert filtered[-1].fetched_at == NOON + timedelta(hours=5)
-    assert sorted(newest_objects_per_city(lake, most_names=2).collect()) == filtered
+    for most_names in (1, 2):
+        assert sorted(newest_objects_per_city(lake, most_names).collect()) == filtered
+
+
+@pytest.mark.parametrize("most_names", [2, 100])
+def test_superseded_files_are_listed_but_never_opened(lake, tmp_path, most_names):
+    chosen = newest_objects_per_city(lake, most_names)
+    (tmp_path / "documents" / "raw_weather_porto_2024-01-02_000000.json").unlink()
+    assert PORTO in {row.body for row in chosen.collect()}
 
 
 def test_a_dry_run_creates_no_table(spark, lake):

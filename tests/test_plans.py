@@ -54,6 +54,11 @@ def test_each_task_keeps_only_its_newest_rows_before_the_shuffle(plan, name):
     assert operators.index("WindowGroupLimit") < operators.index("Exchange")
 
 
+@pytest.mark.parametrize("name", ["error_by_lead_day", "lagged_ensemble"])
+def test_independent_timeline_steps_share_one_pass(plan, name):
+    assert steps(plan(name)).count("Window") == 1
+
+
 def test_only_the_used_leaves_of_a_document_are_read(plan):
     (schema,) = re.findall("ReadSchema: .*", plan("flatten_forecasts"))
     assert "temp" in schema and not re.search("humidity|coord|rain|pop|deg", schema)

@@ -1,5 +1,6 @@
 """Versioned and catalog tables, and the shared folder."""
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -64,6 +65,17 @@ def test_a_replayed_batch_is_skipped(spark, table):
     assert numbers(VersionedTable(spark, table.path).read()) == [1, 2, 3, 11]
 
 
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, table):
+    table.append(rows(spark, (4, MONDAY)), batch_id=1)
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.append(rows(spark, (5, MONDAY)), batch_id=0)
+
+
+def test_a_relative_folder_starts_at_the_working_directory(spark, tmp_path):
+    CatalogTable.scratch(spark, "numbers", os.path.relpath(tmp_path)).append(rows(spark, (1, None)))
+    assert numbers(spark.read.parquet(str(tmp_path / "numbers"))) == [1]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("version", "first")
