@@ -1,7 +1,5 @@
 """Tables that say which forecast holds for a city and time: now, and at any moment before."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +12,14 @@ from forecastlake.operators.history import (
     timed_forecasts,
 )
 from forecastlake.operators.ranking import recency
-from forecastlake.operators.timeline import Timeline
+from forecastlake.operators.versions import keep_changes
 from forecastlake.schemas import (
     FORECAST_COLUMNS,
     FORECAST_KEY,
     FORECAST_VALUES,
     HISTORY_COLUMNS,
     LINEAGE_COLUMNS,
+    VERSION_COLUMNS,
     WEEK,
 )
 from forecastlake.session import materialize
@@ -70,28 +69,9 @@ def merge_forecasts(rows: DataFrame, table: VersionedTable) -> DataFrame:
 
 
 def forecast_versions(history: DataFrame) -> DataFrame:
-    """One row for each change in the forecast for a city and time.
+    """One row for each change in the forecast for a city and time, with the period it held for.
 
-    A version holds from ``valid_from`` until just before ``valid_to``, which is null for the last.
+    `versions.as_of` looks up what was forecast at any past moment.
     """
-    values = f"struct({', '.join(FORECAST_VALUES)})"
-
-    def changes(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return (
-            rows.transform(timeline.once_per, ["fetched_at"])
-            .transform(timeline.previous, "before", values)
-            .where(f"NOT before <=> {values}")
-            .drop("before")
-            .transform(timeline.numbered, "version")
-            .transform(timeline.following, "valid_to", "fetched_at")
-        )
-
-    return timed_forecasts(along_fetches(history, changes)).selectExpr(
-        *FORECAST_COLUMNS, "version", "fetched_at AS valid_from", "valid_to"
-    )
-
-
-def forecasts_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
-    """The rows of `forecast_versions` that held at a moment, given in UTC."""
-    at = f"TIMESTAMP_NTZ '{moment}'"
-    return versions.where(f"valid_from <= {at} AND (valid_to > {at} OR valid_to IS NULL)")
+    changes = along_fetches(history, keep_changes(FORECAST_VALUES))
+    return timed_forecasts(changes).select(*FORECAST_COLUMNS, *VERSION_COLUMNS)

@@ -1,5 +1,6 @@
 """Models of the weather condition: the chance of rain, and missing descriptions."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -26,30 +27,50 @@ _DESCRIPTION_CONTEXTS = [
 ]
 
 
-def _rain_cases(history: DataFrame) -> DataFrame:
-    """The cases among described rows, with ``wet``, its ``outcome`` and the model's features."""
+def rain_cases(history: DataFrame) -> DataFrame:
+    """The cases among described rows, with ``wet`` and its ``outcome``."""
     described = history.where("description IS NOT NULL").select(
         *FORECAST_KEY, "description", "pressure", wet().alias("wet"), *LINEAGE_COLUMNS
     )
-    features = {
-        "condition": condition(),
-        "lead_day": F.expr("least(int(lead), 5)"),
-        "pressure_band": F.floor(plausible("pressure") / 10),
-    }
-    return cases_of(described, "wet").withColumns(features)
+    return cases_of(described, "wet")
 
 
-def rain_chances(history: DataFrame, cutoff: date) -> DataFrame:
-    """For cases fetched from ``cutoff`` on, the ``probability`` that the outcome is wet.
+@dataclass(frozen=True)
+class RainModel:
+    """The share of wet outcomes among past cases of like description, lead and pressure."""
 
-    It is the share of wet outcomes among earlier cases of like description, lead and pressure.
-    """
-    wet_share = F.expr("(sum(outcome * examples) + 0.5D) / (sum(examples) + 1)")
-    training = _rain_cases(history.where(settled_before(cutoff)))
-    model = BackoffModel.fit(training, _RAIN_CONTEXTS, "outcome", wet_share, least_examples=100)
-    return model.predict(_rain_cases(history.where(fetched_from(cutoff))), "share").selectExpr(
-        "snapshot_name", "pos", "wet", "outcome", "coalesce(share, double(wet)) AS probability"
-    )
+    shares: BackoffModel
+
+    @classmethod
+    def fit(cls, cases: DataFrame) -> "RainModel":
+        """Count the outcomes of `rain_cases`. Half a case either way keeps shares off 0 and 1."""
+        share = F.expr("(sum(outcome * examples) + 0.5D) / (sum(examples) + 1)")
+        examples = cls._with_features(cases)
+        return cls(BackoffModel.fit(examples, _RAIN_CONTEXTS, "outcome", share, least_examples=100))
+
+    def apply(self, forecasts: DataFrame) -> DataFrame:
+        """Add ``probability``. With nothing to learn from, a description is taken at its word."""
+        predicted = self.shares.predict(self._with_features(forecasts), "share")
+        probability = F.coalesce("share", F.col("wet").cast("double"))
+        return predicted.select(*forecasts.columns, probability.alias("probability"))
+
+    @staticmethod
+    def _with_features(forecasts: DataFrame) -> DataFrame:
+        return forecasts.withColumns(
+            {
+                "wet": wet(),
+                "condition": condition(),
+                "lead_day": F.expr("least(int(lead), 5)"),
+                "pressure_band": F.floor(plausible("pressure") / 10),
+            }
+        )
+
+
+def rain_chances(history: DataFrame, cutoff: date) -> DataFrame:
+    """For cases fetched from ``cutoff`` on, the ``probability`` that the outcome is wet."""
+    model = RainModel.fit(rain_cases(history.where(settled_before(cutoff))))
+    predicted = model.apply(rain_cases(history.where(fetched_from(cutoff))))
+    return predicted.select("snapshot_name", "pos", "wet", "outcome", "probability")
 
 
 def _with_neighbouring_labels(rows: DataFrame) -> DataFrame:

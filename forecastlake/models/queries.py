@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecastlake.models import climate, conditions, oddness, temperature
+from forecastlake.models import climate, conditions, oddness, outlook, temperature
 from forecastlake.sources.datasets import read_history, read_snapshots
 
 # Models learn from what was settled before this date, and are applied to fetches from then on.
@@ -37,6 +37,12 @@ def impute_descriptions(spark: SparkSession, data_dir: str, cutoff: date = CUTOF
     return conditions.imputed_descriptions(read_history(spark, data_dir), cutoff)
 
 
+def calibrated_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's latest forecast, corrected, with an 80% range and a chance of rain."""
+    snapshots = read_snapshots(spark, data_dir)
+    return outlook.calibrated_outlook(snapshots, read_history(spark, data_dir))
+
+
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the cities into six kinds of climate."""
     return climate.climate_clusters(read_history(spark, data_dir))

@@ -117,10 +117,18 @@ def corrected_cases(history: DataFrame, cutoff: date) -> DataFrame:
     return correction.apply(temperature_cases(history.where(fetched_from(cutoff))))
 
 
+def with_ranges(forecasts: DataFrame, training: DataFrame, coverage: float = 0.8) -> DataFrame:
+    """Correct ``forecasts`` and add a range meant to hold the share ``coverage`` of outcomes.
+
+    Both are learned from the cases among the warehouse rows ``training``.
+    """
+    cases = temperature_cases(training)
+    cases = materialize(cases.select("city_name", "lead", "temperature_celsius", "outcome"))
+    correction = Correction.fit(cases)
+    return Intervals.fit(correction.apply(cases), coverage).apply(correction.apply(forecasts))
+
+
 def bounded_cases(history: DataFrame, cutoff: date, coverage: float = 0.8) -> DataFrame:
-    """As `corrected_cases`, with a range meant to hold the share ``coverage`` of outcomes."""
-    training = temperature_cases(history.where(settled_before(cutoff)))
-    training = materialize(training.select("city_name", "lead", "temperature_celsius", "outcome"))
-    correction = Correction.fit(training)
-    intervals = Intervals.fit(correction.apply(training), coverage)
-    return intervals.apply(correction.apply(temperature_cases(history.where(fetched_from(cutoff)))))
+    """As `corrected_cases`, with the ranges of `with_ranges`."""
+    held_out = temperature_cases(history.where(fetched_from(cutoff)))
+    return with_ranges(held_out, history.where(settled_before(cutoff)), coverage)

@@ -53,3 +53,22 @@ SELECT city_name, forecast_time AS gap_after, lead(forecast_time) OVER in_order
     (epoch(lead(ts) OVER in_order) - epoch(ts)) / 3600 AS gap_hours
 FROM (SELECT DISTINCT city_name, forecast_time, ts FROM {TIMED})
 WINDOW in_order AS (PARTITION BY city_name ORDER BY ts) QUALIFY gap_hours > 3"""
+
+_DIFFERENCES = ", ".join(
+    f"CASE WHEN fresh.{name} IS DISTINCT FROM kept.{name} THEN '{name}' END"
+    for name in [*FORECAST.split(", "), "fetched_at"]
+)
+
+RECONCILE_LOADED_VALUES_SQL = f"""
+WITH pairs AS (
+    SELECT snapshot_name, fresh.pos AS fresh_pos, kept.pos AS kept_pos,
+        CASE WHEN fresh.pos = kept.pos THEN list_distinct([{_DIFFERENCES}]) END AS differences
+    FROM {ARCHIVED_ONCE} AS fresh
+    FULL JOIN (SELECT DISTINCT * FROM forecast_history) AS kept USING (snapshot_name, pos))
+SELECT snapshot_name, count(*) FILTER (len(differences) = 0) AS matching_rows,
+    count(*) FILTER (len(differences) > 0) AS changed_rows,
+    count(*) - count(kept_pos) AS missing_rows, count(*) - count(fresh_pos) AS unexpected_rows,
+    list_sort(list_distinct(flatten(list(differences)))) AS changed_columns
+FROM pairs
+SEMI JOIN snapshots USING (snapshot_name) SEMI JOIN forecast_history USING (snapshot_name)
+GROUP BY snapshot_name"""

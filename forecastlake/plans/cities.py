@@ -5,8 +5,20 @@ from pyspark.sql import functions as F
 
 from forecastlake.operators.components import connected_components
 from forecastlake.operators.skew import lookup_join
+from forecastlake.operators.timeline import Timeline
+from forecastlake.operators.versions import keep_changes
+from forecastlake.schemas import VERSION_COLUMNS
 from forecastlake.session import checkpoint
 
+# What the service says about a city, and where that lies in a snapshot.
+CITY_ATTRIBUTES = {
+    "city_name": "city.name",
+    "country": "city.country",
+    "lat": "city.coord.lat",
+    "lon": "city.coord.lon",
+    "utc_offset": "city.timezone",
+}
+
 
 def ambiguous_city_names(snapshots: DataFrame) -> DataFrame:
     """Names shared by several cities, whose forecasts the name-keyed warehouse table mixes up.
@@ -55,3 +67,18 @@ def city_alias_groups(snapshots: DataFrame) -> DataFrame:
     )
     queries = nodes.where("city_query IS NOT NULL")
     return lookup_join(queries, groups, ["component"]).drop("component")
+
+
+def city_attribute_history(snapshots: DataFrame) -> DataFrame:
+    """The city dimension: one row for each change in a city's name, country, position or clock.
+
+    The warehouse table knows cities only by name. This tells which id a name stood for at the time
+    of a fetch, and when a renaming split one city's forecasts in two.
+    """
+    attributes = [F.col(path).alias(name) for name, path in CITY_ATTRIBUTES.items()]
+    sightings = snapshots.where("city.id IS NOT NULL").select(
+        F.col("city.id").alias("city_id"), *attributes, "fetched_at", "snapshot_name"
+    )
+    by_fetch = Timeline(["city_id"], ["fetched_at", "snapshot_name"])
+    changes = by_fetch.run(sightings, keep_changes(list(CITY_ATTRIBUTES)))
+    return changes.select("city_id", *CITY_ATTRIBUTES, *VERSION_COLUMNS)

@@ -1,6 +1,6 @@
 """The reports on city identities, stated in DuckDB's SQL."""
 
-from forecastlake.sql_fragments import ARCHIVED
+from forecastlake.sql_fragments import ARCHIVED, first_per
 
 AMBIGUOUS_CITY_NAMES_SQL = f"""
 WITH collisions AS (
@@ -24,3 +24,15 @@ reached AS (
 SELECT city_query, min(spelling) AS group_query, count(DISTINCT spelling) AS group_queries,
     count(DISTINCT id) AS group_cities
 FROM reached JOIN links USING (spelling) GROUP BY city_query"""
+
+CITY_ATTRIBUTE_HISTORY_SQL = f"""
+WITH changes AS (
+    SELECT city.id AS city_id, city.name AS city_name, city.country AS country,
+        city.coord.lat AS lat, city.coord.lon AS lon, city.timezone AS utc_offset, fetched_at,
+        (city_name, country, lat, lon, utc_offset) AS said
+    FROM {first_per("snapshots", "city.id, fetched_at", "snapshot_name DESC")}
+    WHERE city.id IS NOT NULL
+    QUALIFY said IS DISTINCT FROM lag(said) OVER (PARTITION BY city_id ORDER BY fetched_at))
+SELECT * EXCLUDE (fetched_at, said), (row_number() OVER in_order)::INTEGER AS version,
+    fetched_at AS valid_from, lead(fetched_at) OVER in_order AS valid_to
+FROM changes WINDOW in_order AS (PARTITION BY city_id ORDER BY fetched_at)"""

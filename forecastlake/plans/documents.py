@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import fetch_date
+from forecastlake.operators.entries import HAS_A_TIME
 from forecastlake.operators.json_paths import count_paths, outline
 from forecastlake.operators.payloads import (
     decode_documents,
@@ -13,6 +14,7 @@ from forecastlake.operators.payloads import (
     with_snapshot_name,
 )
 from forecastlake.operators.ranking import latest_snapshot
+from forecastlake.operators.skew import lookup_join
 from forecastlake.session import checkpoint
 from forecastlake.sources.document_lake import newest_name
 
@@ -45,6 +47,33 @@ def scan_snapshots(lake: DataFrame) -> DataFrame:
     )
 
 
+def superseded_lake_objects(lake: DataFrame) -> DataFrame:
+    """The snapshots that could expire if the lake kept one good snapshot per city and UTC day.
+
+    The one to keep, named in ``superseded_by``, is the day's newest that holds a forecast time. A
+    corrupt or empty file therefore never displaces a good one. Nothing is deleted here.
+    """
+    day = ["city_key", "fetch_date"]
+    objects = checkpoint(
+        decode_documents(lake.where("city_key IS NOT NULL")).select(
+            "snapshot_name",
+            "fetched_at",
+            "size_bytes",
+            "city_key",
+            fetch_date().alias("fetch_date"),
+            F.expr(HAS_A_TIME).alias("good"),
+        )
+    )
+    kept = latest_snapshot(objects.where("good"), per=day).selectExpr(
+        *day, "snapshot_name AS superseded_by", "fetched_at AS superseded_at"
+    )
+    return (
+        lookup_join(objects, kept, day)
+        .where("(fetched_at, snapshot_name) < (superseded_at, superseded_by)")
+        .select("snapshot_name", "fetched_at", "size_bytes", "city_key", "superseded_by")
+    )
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Decode each answered request into a typed snapshot, or flag it as corrupt."""
     decoded = decode_documents(with_snapshot_name(payloads.where(is_answered())))

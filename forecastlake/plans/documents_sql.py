@@ -17,6 +17,16 @@ SELECT snapshot_name, fetched_at, corrupt, city.name AS city_name,
     list_max([entry.dt FOR entry IN list]) AS last_dt
 FROM {decoded(LAKE)}"""
 
+SUPERSEDED_LAKE_OBJECTS_SQL = f"""
+WITH objects AS MATERIALIZED (
+    SELECT snapshot_name, fetched_at, strlen(body) AS size_bytes, city_key,
+        list_max([entry.dt FOR entry IN list]) IS NOT NULL AS good
+    FROM {decoded(LAKE)} WHERE city_key IS NOT NULL)
+SELECT * EXCLUDE (good), first(CASE WHEN good THEN snapshot_name END IGNORE NULLS) OVER (
+    PARTITION BY city_key, fetched_at::DATE ORDER BY fetched_at DESC, snapshot_name DESC
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS superseded_by
+FROM objects QUALIFY superseded_by IS NOT NULL"""
+
 FILTER_VALID_PAYLOADS_SQL = f"FROM payloads WHERE {IS_USABLE}"
 
 PARSE_PAYLOADS_SQL = f"""

@@ -8,6 +8,8 @@ from forecastlake.operators.payloads import is_usable, usable_payloads
 from forecastlake.operators.timeline import Timeline, TimelineSteps
 from forecastlake.session import checkpoint
 
+FEWEST_CITIES_IN_AN_OUTAGE = 3
+
 _REQUEST = ("request_id", "city_query", "fetched_at")
 _MOMENT = "struct(fetched_at, request_id)"
 
@@ -65,6 +67,39 @@ def request_rate_peaks(payloads: DataFrame) -> DataFrame:
     )
 
 
+def service_outages(payloads: DataFrame) -> DataFrame:
+    """Unbroken runs of hours in which most of the cities that were asked got no usable answer.
+
+    These point at the service or the API key, where a streak points at one city. Each city has one
+    vote per hour, so that one which is polled non-stop can neither fake an outage nor hide it.
+    ``peak_cities`` went without an answer in the worst hour, and ``client_errors`` counts the
+    requests refused with a 4xx status, for which the fault is likely our own.
+    """
+    requests = payloads.select(*_REQUEST, "status", (~is_usable()).alias("failed")).distinct()
+    city_hours = requests.groupBy(F.window("fetched_at", "1 hour"), "city_query").agg(
+        F.every("failed").alias("unserved"),
+        F.count_if("failed").alias("failed_requests"),
+        F.count_if(F.col("status").between(400, 499)).alias("client_errors"),
+    )
+    totals = [F.sum(name).alias(name) for name in ("failed_requests", "client_errors")]
+    bad_hours = (
+        city_hours.groupBy(F.col("window.start").alias("hour"))
+        .agg(F.count("*").alias("asked"), F.count_if("unserved").alias("cities"), *totals)
+        .where(f"cities >= {FEWEST_CITIES_IN_AN_OUTAGE} AND 2 * cities > asked")
+    )
+    # Only one row per bad hour is left to be joined up, however many cities there are.
+    outages = bad_hours.groupBy(F.session_window("hour", "1 hour")).agg(
+        F.max("cities").alias("peak_cities"), *totals
+    )
+    return outages.select(
+        F.col("session_window.start").alias("started_at"),
+        F.col("session_window.end").alias("ended_at"),
+        "peak_cities",
+        "failed_requests",
+        "client_errors",
+    )
+
+
 def fetch_failure_streaks(payloads: DataFrame) -> DataFrame:
     """Each city's runs of failed requests, during which loads silently reuse an old snapshot.
 

@@ -37,6 +37,11 @@ def scan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.scan_snapshots(read_lake_table(spark, data_dir))
 
 
+def superseded_lake_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots that could expire if one good one per city and day were kept."""
+    return documents.superseded_lake_objects(read_lake_table(spark, data_dir))
+
+
 def filter_valid_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the request log that hold an answer worth storing."""
     return payloads.usable_payloads(read_payloads(spark, data_dir))
@@ -76,6 +81,11 @@ def request_rate_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.request_rate_peaks(read_payloads(spark, data_dir))
 
 
+def service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which most cities got no usable answer."""
+    return fetches.service_outages(read_payloads(spark, data_dir))
+
+
 def fetch_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's runs of failed requests."""
     return fetches.fetch_failure_streaks(read_payloads(spark, data_dir))
@@ -169,6 +179,12 @@ def reconcile_snapshots_with_table(spark: SparkSession, data_dir: str) -> DataFr
     return audits.reconcile_snapshots_with_table(snapshots, read_history(spark, data_dir))
 
 
+def reconcile_loaded_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each loaded snapshot of the archive, the stored rows that differ from it."""
+    snapshots = read_snapshots(spark, data_dir)
+    return audits.reconcile_loaded_values(snapshots, read_history(spark, data_dir))
+
+
 def conflicting_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Times that occur twice in one snapshot, and whether their values differ."""
     return audits.conflicting_entries(read_snapshots(spark, data_dir))
@@ -199,6 +215,11 @@ def city_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.city_alias_groups(read_snapshots(spark, data_dir))
 
 
+def city_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's names, countries, positions and clocks, with the periods they held for."""
+    return cities.city_attribute_history(read_snapshots(spark, data_dir))
+
+
 def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's five nearest other cities."""
     return geography.nearest_cities(read_snapshots(spark, data_dir))
@@ -313,6 +334,11 @@ def error_by_lead_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.error_by_lead_day(read_history(spark, data_dir))
 
 
+def skill_over_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By day of lead, how far forecasts beat the guess that the weather stays as it is."""
+    return verification.skill_over_persistence(read_history(spark, data_dir))
+
+
 def lead_bias_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every city, the line along which its temperature error grows with the lead."""
     return verification.lead_bias_regression(read_history(spark, data_dir))

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecastlake.functions.times import days_between, epoch_to_timestamp
+from forecastlake.functions.times import DAY, days_between, epoch_to_timestamp
 from forecastlake.functions.weather import HAZARDS, first_description, is_plausible, wet
 from forecastlake.operators.entries import identified_entries
 from forecastlake.operators.evaluation import with_column_once
+from forecastlake.operators.history import timed_forecasts
 from forecastlake.operators.outcomes import IS_EARLY, IS_SHORT_RANGE, cases_of, temperature_cases
 from forecastlake.operators.ranking import latest_snapshot
 from forecastlake.schemas import FORECAST_KEY, LINEAGE_COLUMNS
+from forecastlake.session import materialize
 
 NEW_DAY_WEIGHT = 0.1
 
@@ -29,6 +31,34 @@ def error_by_lead_day(history: DataFrame) -> DataFrame:
     )
 
 
+def skill_over_persistence(history: DataFrame) -> DataFrame:
+    """Per day of lead, whether forecasts beat the guess that the weather stays as it is.
+
+    That guess is the last outcome for the same time of day that was settled before the fetch. A
+    case counts if that earlier time has cases too. ``skill`` is 1 for a perfect forecast and 0 or
+    less for one that is not worth fetching so far ahead.
+    """
+    scores = materialize(
+        temperature_cases(history)
+        .groupBy(*FORECAST_KEY, "outcome", F.expr("int(lead) AS lead_day"))
+        .agg(F.count("*").alias("cases"), F.sum(F.abs("error")).alias("misses"))
+        .transform(timed_forecasts)
+        .drop("forecast_time")
+    )
+    guesses = scores.selectExpr("city_name", "dt AS settled", "outcome AS guess").distinct()
+    return (
+        scores.withColumn("settled", F.expr(f"dt - (lead_day + 1L) * {DAY}"))
+        .join(guesses, ["city_name", "settled"])
+        .groupBy("lead_day")
+        .agg(
+            F.sum("cases").alias("case_count"),
+            F.expr("sum(misses) / sum(cases) AS forecast_mae"),
+            F.expr("sum(cases * abs(guess - outcome)) / sum(cases) AS persistence_mae"),
+        )
+        .withColumn("skill", 1 - F.try_divide("forecast_mae", "persistence_mae"))
+    )
+
+
 def lead_bias_regression(history: DataFrame) -> DataFrame:
     """For every city, the least-squares line of its temperature error on the lead in days."""
     varies = "min(lead) < max(lead)"

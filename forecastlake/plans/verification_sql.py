@@ -5,7 +5,7 @@ from forecastlake.sql_fragments import ARCHIVED_ONCE, TIMED, first_per
 _PLAUSIBLE = f"{TIMED} WHERE temperature_celsius BETWEEN -90 AND 60"
 _OUTCOMES = first_per(f"{_PLAUSIBLE} AND lead_days >= 0 AND lead_days < 1", "city_name, ts")
 _CASES = f"""(
-    SELECT early.*, early.temperature_celsius - late.temperature_celsius AS miss
+    SELECT early.*, late.temperature_celsius AS outcome, early.temperature_celsius - outcome AS miss
     FROM (FROM {_PLAUSIBLE} AND lead_days >= 1) AS early
     JOIN {_OUTCOMES} AS late USING (city_name, ts))"""
 
@@ -14,6 +14,16 @@ SELECT city_name, floor(lead_days)::INTEGER AS lead_day, count(*) AS case_count,
     avg(miss) AS bias, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
 FROM {_CASES} GROUP BY ALL"""
 
+SKILL_OVER_PERSISTENCE_SQL = f"""
+WITH cases AS MATERIALIZED {_CASES}
+SELECT floor(lead_days)::INTEGER AS lead_day, count(*) AS case_count,
+    avg(abs(miss)) AS forecast_mae, avg(abs(earlier.outcome - cases.outcome)) AS persistence_mae,
+    1 - forecast_mae / nullif(persistence_mae, 0) AS skill
+FROM cases JOIN (SELECT DISTINCT city_name, ts, outcome FROM cases) AS earlier
+    ON earlier.city_name = cases.city_name
+    AND earlier.ts = cases.ts - to_days(floor(lead_days)::INTEGER + 1)
+GROUP BY lead_day"""
+
 LEAD_BIAS_REGRESSION_SQL = f"""
 WITH cases AS MATERIALIZED {_CASES},
 lines AS (

@@ -29,6 +29,7 @@ FORECAST_VALUES = ("temperature_celsius", "pressure", "wind_speed", "description
 FORECAST_COLUMNS = FORECAST_KEY + FORECAST_VALUES
 LINEAGE_COLUMNS = ("snapshot_name", "fetched_at", "pos")
 HISTORY_COLUMNS = FORECAST_COLUMNS + LINEAGE_COLUMNS
+VERSION_COLUMNS = ("version", "valid_from", "valid_to")
 
 # The column by which tables are divided if new fetches change their rows.
 WEEK = "forecast_week"

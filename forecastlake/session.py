@@ -22,6 +22,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Jobs repeat their steps for every day or batch, and should compile them only once.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Isolation gives every stream its own class loader, and with it its own compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

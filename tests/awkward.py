@@ -196,6 +196,24 @@ def _bodies(snapshots, indent=None):
     return [json.dumps(_without_nan(each), indent=indent) for each in documents]
 
 
+def _outages():
+    """Bad hours as the clocks change, an hour without requests, and hours that are nearly bad."""
+    statuses = {
+        1: [503, None, 503, 200],
+        2: [503, 500, 404],
+        4: [401, 401, 401],
+        5: [503, 503],
+        6: [503, 503, 503, 200, 200, 200],
+    }
+    rows = []
+    for hour, answers in statuses.items():
+        time = ARCHIVE_START + timedelta(2, hours=hour)
+        many = answers * (4 if hour == 2 else 1)
+        for city, status in enumerate(many):
+            rows.append(payload(1_000 + len(rows), f"city {city}", time, status))
+    return rows + rows[:2]
+
+
 def _payloads(rng, snapshots):
     good = _bodies(snapshots[:40])
     answers = [(200, body) for body in [*ODD_BODIES, None, *good, *good[:2] * 40]]
@@ -206,7 +224,7 @@ def _payloads(rng, snapshots):
         for number, (status, body) in enumerate(answers)
     ]
     rows.append(payload(-1, "Aldmere", ARCHIVE_START - timedelta(2), 503, None))
-    return rows + rng.sample(rows, 25)
+    return rows + rng.sample(rows, 25) + _outages()
 
 
 def _lake_files(rng, snapshots):

@@ -18,6 +18,7 @@ SPLIT_BUSY_KEYS = [
     "ambiguous_city_names",
     "analog_days",
     "city_alias_groups",
+    "city_attribute_history",
     "compact_forecast_table",
     "error_by_lead_day",
     "fetch_failure_streaks",
@@ -30,9 +31,12 @@ SPLIT_BUSY_KEYS = [
     "quarantine_implausible_forecasts",
     "rain_probability_reliability",
     "rain_systems",
+    "reconcile_loaded_values",
+    "skill_over_persistence",
     "stand_in_forecasts",
     "stream_failure_recovery",
     "stream_revision_alerts",
+    "superseded_lake_objects",
     "unchanged_payloads",
 ]
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from forecastlake.jobs import maintenance
 from forecastlake.jobs.counting import CountMismatchError
-from forecastlake.jobs.current import forecast_versions, forecasts_as_of, merge_forecasts
+from forecastlake.jobs.current import forecast_versions, merge_forecasts
 from forecastlake.jobs.quarantine import quarantine_forecasts, quarantine_payloads
 from forecastlake.operators.history import current_forecasts
+from forecastlake.operators.versions import as_of
 from forecastlake.schemas import FORECAST_COLUMNS, HISTORY_COLUMNS, WEEK
 from forecastlake.sources.datasets import read_history, read_payloads
 from forecastlake.sources.versioned_table import VersionedTable
@@ -118,7 +119,7 @@ def test_a_merge_can_be_stopped_and_repeated(spark):
 def test_versions_give_back_the_forecasts_of_a_past_moment(spark, awkward_dir):
     history, moment = read_history(spark, awkward_dir), datetime(2024, 3, 20)
     back_then = current_forecasts(history.where(f"fetched_at <= TIMESTAMP_NTZ '{moment}'"))
-    looked_up = forecasts_as_of(forecast_versions(history), moment)
+    looked_up = as_of(forecast_versions(history), moment)
     assert_same_rows(*(records(rows.select(*FORECAST_COLUMNS)) for rows in (looked_up, back_then)))
 
 

@@ -9,11 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from forecastlake.models import climate, conditions, oddness, queries, temperature
+from forecastlake.models import climate, conditions, oddness, outlook, queries, temperature
 from forecastlake.models.holdout import fetched_from
 from forecastlake.models.queries import CUTOFF
-from forecastlake.sources.datasets import read_history
-from forecastlake.sql_fragments import CONDITION, CURRENT, TIMED, first_per
+from forecastlake.sources.datasets import read_history, read_snapshots
+from forecastlake.sql_fragments import ARCHIVED, CONDITION, CURRENT, TIMED, first_per
 from tests.helpers import NOON, entry, forecast, frame, read_rows, run_sql, snapshot
 
 ROW = ["snapshot_name", "pos"]
@@ -126,6 +126,52 @@ def test_later_fetches_change_no_prediction(spark, awkward_dir, model, predictio
     assert not before.outcome.equals(after.outcome[before.index])
 
 
+def test_the_outlook_removes_a_known_drift_and_predicts_nothing_from_bad_values(spark):
+    rng = random.Random(5)
+    past = []
+    for day in range(60):
+        fetched_at = NOON - timedelta(70 - day)
+        for lead in range(5):
+            too_warm = 10 + lead + rng.uniform(-0.5, 0.5) * bool(lead)
+            said = "light rain" if lead else "clear sky"
+            time = fetched_at + timedelta(lead)
+            past.append(forecast(str(day), lead, time, too_warm, fetched_at, description=said))
+    entries = [
+        entry(NOON + timedelta(0.5)),
+        entry(NOON + timedelta(2), 999.9, description=None),
+        entry(NOON + timedelta(3), 286.15, description="light rain"),
+        entry(NOON + timedelta(3), 250.0),
+        None,
+    ]
+    snapshots = [
+        snapshot("older", entries, NOON - timedelta(1)),
+        snapshot("newest", entries),
+        snapshot("no history", entries, city="Brant"),
+        snapshot("no name", entries, city=None),
+    ]
+    tables = frame(spark, "snapshots", snapshots), frame(spark, "forecast_history", 2 * past)
+    found = table(outlook.calibrated_outlook(*tables), ["forecast_time", "city_name"])
+
+    assert found.city_name.tolist() == 2 * ["Aldmere", "Brant"]
+    wild, sound = found[:2], found[2:]
+    assert wild[["corrected_celsius", "low_celsius", "rain_probability"]].isna().all(axis=None)
+    assert sound.corrected_celsius.tolist() == pytest.approx([10, 10], abs=0.2)
+    assert sound.low_celsius.between(9, 10).all() and sound.high_celsius.between(10, 11).all()
+    assert (sound.rain_probability < 0.05).all()
+
+
+def test_the_outlook_beats_the_raw_forecast_on_what_came_later(spark, sample_dir):
+    last = first_per(f"{ARCHIVED} WHERE {PLAUSIBLE}", "city_name, forecast_time")
+    came = f"SELECT city_name, forecast_time, temperature_celsius AS outcome FROM {last}"
+    back_then = read_snapshots(spark, sample_dir).where(~fetched_from(NOON.date()))
+    predicted = outlook.calibrated_outlook(back_then, read_history(spark, sample_dir))
+    found = table(predicted, "city_name").merge(run_sql(came, sample_dir).to_pandas()).dropna()
+
+    raw_error = (found.temperature_celsius - found.outcome).abs().mean()
+    assert (found.corrected_celsius - found.outcome).abs().mean() <= 0.95 * raw_error
+    assert 0.7 <= found.outcome.between(found.low_celsius, found.high_celsius).mean() <= 0.9
+
+
 def test_a_row_is_never_imputed_from_its_own_description(spark):
     labels = ["rain", "rain", "rain", "rain", "rain", "rain", "mist"]
     rows = [
