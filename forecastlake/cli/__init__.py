@@ -1,5 +1,6 @@
 """The ``forecastlake`` command, from which a scheduler or a person starts any job."""
 
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -7,14 +8,21 @@ from forecastlake.cli.arguments import build_parser
 from forecastlake.jobs.counting import CountMismatchError
 from forecastlake.jobs.extract import MissingApiKeyError
 from forecastlake.session import build_session
+from forecastlake.streaming.batches import ForeignTableError
+
+# Faults that whoever started the job can put right, and that need no stack trace.
+_REFUSALS = (FileNotFoundError, MissingApiKeyError, CountMismatchError, ForeignTableError)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is not 0 if it refused to start or did not finish."""
     options = build_parser().parse_args(arguments)
+    if options.verbose:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("forecastlake").setLevel(logging.INFO)
     try:
         options.command(build_session(dict(options.conf)), options)
-    except (FileNotFoundError, MissingApiKeyError, CountMismatchError) as problem:
+    except _REFUSALS as problem:
         print(f"forecastlake: {problem}", file=sys.stderr)
         return 1
     return 0

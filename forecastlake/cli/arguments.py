@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 from datetime import date
 
 from forecastlake.cli import commands
+from forecastlake.models.queries import BACKTESTS
 from forecastlake.registry import GROUPS, all_queries, queries_of
 
 Parser = argparse.ArgumentParser
@@ -50,6 +51,7 @@ def _service(parser: Parser) -> None:
     parser.add_argument("--requests-per-minute", type=float, help="limit for all tasks together")
     parser.add_argument("--attempts", type=int, default=3, help="tries for each request")
     parser.add_argument("--request-log", help="Parquet folder to which every request is added")
+    parser.add_argument("--missing-only", action="store_true", help="skip cities answered today")
 
 
 def _storage(parser: Parser) -> None:
@@ -69,6 +71,10 @@ def _versioned_table(parser: Parser) -> None:
     parser.add_argument("--folder", required=True, help="folder of the versioned table")
 
 
+def _checkpoint(parser: Parser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="folder that keeps the progress")
+
+
 def _result(parser: Parser) -> None:
     parser.add_argument("--output", help="new folder for the whole result; else 20 rows are shown")
 
@@ -99,6 +105,7 @@ def build_parser() -> Parser:
         for add_options in option_groups:
             add_options(subcommand)
         _settings(subcommand, "--conf", "a Spark setting; may be repeated")
+        subcommand.add_argument("--verbose", action="store_true", help="log each step's counts")
         return subcommand
 
     add(commands.extract, _service, _lake)
@@ -112,9 +119,14 @@ def build_parser() -> Parser:
     replay = add(commands.replay, _data, _lake, _target)
     replay.add_argument("--day", required=True, type=date.fromisoformat, help="a UTC date")
 
-    follow = add(commands.follow, _lake, _layout, _storage)
+    follow = add(commands.follow, _lake, _layout, _storage, _checkpoint)
     follow.add_argument("--table", required=True, metavar="NAMESPACE.NAME", help="its own table")
-    follow.add_argument("--checkpoint", required=True, help="folder that keeps the progress")
+
+    add(commands.archive, _lake, _layout, _data, _checkpoint)
+
+    quarantine = add(commands.quarantine, _data)
+    quarantine.add_argument("name", choices=["payloads", "forecast_history"], help="the table")
+    quarantine.add_argument("--output", required=True, help="new folder for both parts")
 
     add(commands.audit, _target)
     add(commands.schema, _lake)
@@ -137,4 +149,8 @@ def build_parser() -> Parser:
     query = add(commands.query, _data, _result)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.epilog = _overview(GROUPS)
+
+    backtest = add(commands.backtest, _data, _result)
+    backtest.add_argument("name", choices=[model.__name__ for model in BACKTESTS], help="the model")
+    backtest.add_argument("--cutoff", required=True, type=date.fromisoformat, help="a UTC date")
     return parser

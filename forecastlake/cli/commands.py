@@ -2,6 +2,7 @@
 
 import os
 from argparse import Namespace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from forecastlake.jobs import extract as extract_job
 from forecastlake.jobs.counting import StoredTable
 from forecastlake.jobs.daily import run_day
 from forecastlake.jobs.load import load_newest, load_newest_envelopes
+from forecastlake.jobs.quarantine import quarantine_forecasts, quarantine_payloads
 from forecastlake.operators import quality
 from forecastlake.operators.entries import flatten
 from forecastlake.registry import all_queries
@@ -18,10 +20,11 @@ from forecastlake.session import local_table
 from forecastlake.sources import document_lake
 from forecastlake.sources.catalog_table import CatalogTable
 from forecastlake.sources.connector_table import ConnectorTable
-from forecastlake.sources.datasets import read_payloads, read_snapshots
+from forecastlake.sources.datasets import read_history, read_payloads, read_snapshots
 from forecastlake.sources.envelope_lake import EnvelopeLake
 from forecastlake.sources.service import API_KEY_VARIABLE, HttpService
 from forecastlake.sources.versioned_table import VersionedTable
+from forecastlake.streaming import archive as archiving
 from forecastlake.streaming.loads import load_new_documents
 
 
@@ -66,6 +69,8 @@ def extract(spark: SparkSession, options: Namespace) -> None:
         attempts=options.attempts,
     )
     lake, api_key = EnvelopeLake(spark, options.lake), os.environ.get(API_KEY_VARIABLE)
+    if options.missing_only:
+        locations = extract_job.still_missing(locations, lake, datetime.now(timezone.utc).date())
     requests = extract_job.extract(locations, lake, service, api_key, options.request_log)
     requests.groupBy("outcome", "status").count().orderBy("outcome", "status").show()
 
@@ -105,6 +110,30 @@ def follow(spark: SparkSession, options: Namespace) -> None:
     quality.audit(loaded).show(truncate=False)
 
 
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Bring a data folder's snapshots and forecast_history up to date with the lake.
+
+    These are the tables that reports and models read. Each answer is added exactly once.
+    """
+    if options.layout == "documents":
+        documents = document_lake.stream_lake_folder(spark, options.lake)
+        answers = archiving.answers_in_documents(documents)
+    else:
+        answers = archiving.answers_in_envelopes(EnvelopeLake(spark, options.lake).stream())
+    archiving.archive_snapshots(answers, options.data, f"{options.checkpoint}/snapshots")
+    history = archiving.extend_history(spark, options.data, f"{options.checkpoint}/history")
+    quality.audit(history).show(truncate=False)
+
+
+def quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Split a table of a data folder into accepted rows and quarantined ones with a reason."""
+    if options.name == "payloads":
+        written = quarantine_payloads(read_payloads(spark, options.data), options.output)
+    else:
+        written = quarantine_forecasts(read_history(spark, options.data), options.output)
+    written.groupBy("part").count().show()
+
+
 def audit(spark: SparkSession, options: Namespace) -> None:
     """Show a table's size, time range, number of cities and nulls per column."""
     table = _target(spark, options)
@@ -168,3 +197,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of tables. `query --help` lists them."""
     _deliver(all_queries()[options.name](spark, options.data), options)
+
+
+def backtest(spark: SparkSession, options: Namespace) -> None:
+    """Train a model on what was settled before a date, and apply it to the fetches since."""
+    _deliver(all_queries()[options.name](spark, options.data, options.cutoff), options)

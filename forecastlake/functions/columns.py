@@ -13,8 +13,8 @@ def as_column(value: Column | str) -> Column:
 
 def is_one_of(name: str, texts: Collection[str]) -> Column:
     """As ``isin``, but passed to Spark in one call where that takes several for each text."""
-    literals = ", ".join(f"X'{text.encode().hex()}'" for text in texts)
-    return F.expr(f"binary({name}) IN ({literals})") if texts else F.lit(False)
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{name} IN ({literals})") if texts else F.lit(False)
 
 
 def names_that_apply(tests: Mapping[str, Column]) -> Column:

@@ -37,12 +37,17 @@ def opens_with_member(text: Column | str) -> Column:
 def parse_checked(text: Column | str, struct_type: str) -> Column:
     """Decode one object into ``STRUCT<values: ARRAY<struct_type>, unreadable: STRING>``.
 
-    The text fits the type if ``unreadable`` is null and ``values`` is the object and then a null.
+    If the text `fits` the type, the object is the first of ``values``.
     """
     framed = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
     return F.from_json(framed, f"values ARRAY<{struct_type}>, unreadable STRING", _STRICT)
 
 
+def fits(parsed: Column) -> Column:
+    """Whether `parse_checked` found exactly one value, with every field of its declared type."""
+    return parsed["unreadable"].isNull() & (F.array_size(parsed["values"]) == 2)
+
+
 def to_document(value: Column | str, pretty: bool = True) -> Column:
     """Encode a struct as JSON with its nulls written out, indented if ``pretty``."""
     options = {"ignoreNullFields": "false", "pretty": str(pretty).lower()}

@@ -4,7 +4,6 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forecastlake.functions.times import fetch_date
 from forecastlake.jobs.counting import StoredTable
@@ -31,10 +30,9 @@ def run_day(day: date, payloads: DataFrame, lake: EnvelopeLake, table: StoredTab
     """Land the answers fetched on one UTC day, then load the newest that the lake holds.
 
     Only the lake connects the two steps. A city whose request failed today therefore has its last
-    good snapshot loaded again. Of a log that is divided by ``fetch_date``, one folder is read.
+    good snapshot loaded again.
     """
-    dates = F.col("fetch_date") if "fetch_date" in payloads.columns else fetch_date()
-    landed = lake.land(payloads.where(dates == day.isoformat()))
+    landed = lake.land_day(payloads, day)
     return DailyRun(day, landed, load_batch(flatten(track_newest_snapshots(lake)), table))
 
 

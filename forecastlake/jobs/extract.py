@@ -1,5 +1,7 @@
 """Request every listed city's forecast and store the answers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ class MissingApiKeyError(ValueError):
         super().__init__("the extract job needs an API key")
 
 
+def still_missing(locations: DataFrame, lake: EnvelopeLake, day: date) -> DataFrame:
+    """The cities without an answer of that UTC day, so that a rerun spends no quota on others."""
+    served = lake.fetched_on([day]).select("city_query").distinct()
+    return locations.select("city_query").distinct().join(served, "city_query", "left_anti")
+
+
 def fetch_payloads(locations: DataFrame, service: Service, api_key: str) -> DataFrame:
     """Ask once for each distinct ``city_query``. A failed request is a row like any other.
 

@@ -1,15 +1,16 @@
 """Load the lake's newest documents: flatten, profile, remove repeats, append and audit."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecastlake.functions.columns import is_one_of
-from forecastlake.jobs.counting import AppendCounts, StoredTable, append_counted
+from forecastlake.jobs.counting import AppendCounts, StoredTable
 from forecastlake.operators import quality
 from forecastlake.operators.entries import flatten
+from forecastlake.operators.evaluation import count_while_writing
 from forecastlake.operators.history import newest_forecasts
 from forecastlake.operators.payloads import decode_documents
 from forecastlake.operators.ranking import latest_snapshot
@@ -76,14 +77,14 @@ def load_batch(batch: DataFrame, table: StoredTable | None) -> LoadReport:
     The batch is read three times, so it should be stored. Nothing is compared with the table, and
     a rerun appends the same rows again.
     """
-    profile = quality.profile(batch)
     rows = newest_forecasts(batch).select(*FORECAST_COLUMNS)
-    report = LoadReport(
-        *profile,
-        rows=rows,
-        counts=append_counted(table, rows) if table else None,
-        audit=quality.audit(table.read()).first() if table else None,
-    )
+    report = LoadReport(*quality.profile(batch), rows)
+    if table:
+        existed, before = table.exists(), table.row_count()
+        written = count_while_writing(rows, table.append)
+        audit = quality.audit(table.read()).first()
+        counts = AppendCounts(existed, before, written, rows_after=audit.total_rows)
+        report = replace(report, counts=counts, audit=audit)
     log.info("load finished\n%s", report)
     return report
 
@@ -100,7 +101,10 @@ def load_newest(lake: DataFrame, table: StoredTable | None, per_city: bool = Tru
 def load_newest_envelopes(
     lake: EnvelopeLake, table: StoredTable | None, per_city: bool = True
 ) -> LoadReport:
-    """As `load_newest`, from a lake of envelopes."""
+    """As `load_newest`, from a lake of envelopes.
+
+    Even a dry run brings the lake's own list of newest snapshots up to date.
+    """
     if lake.is_empty():
         raise EmptyLakeError
     newest = track_newest_snapshots(lake)

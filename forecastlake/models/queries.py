@@ -37,6 +37,14 @@ def impute_descriptions(spark: SparkSession, data_dir: str, cutoff: date = CUTOF
     return conditions.imputed_descriptions(read_history(spark, data_dir), cutoff)
 
 
+BACKTESTS = (
+    temperature_correction_model,
+    temperature_intervals,
+    rain_classifier,
+    impute_descriptions,
+)
+
+
 def calibrated_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's latest forecast, corrected, with an 80% range and a chance of rain."""
     snapshots = read_snapshots(spark, data_dir)

@@ -9,7 +9,6 @@ from forecastlake.operators.evaluation import with_column_once
 from forecastlake.operators.ranking import first_per_group
 from forecastlake.schemas import USED_DOCUMENT
 
-_FITS_SCHEMA = "_parsed.unreadable IS NULL AND array_size(_parsed.values) = 2"
 _TEXT_FIELDS = """city STRUCT<name: VARIANT>,
     list ARRAY<STRUCT<weather: ARRAY<STRUCT<description: VARIANT>>>>"""
 
@@ -60,16 +59,22 @@ def _has_only_real_texts(document: Column) -> Column:
     return F.when(doubtful, all_texts).otherwise(True)
 
 
-def decode_documents(rows: DataFrame) -> DataFrame:
-    """Parse each ``body`` once, and add ``corrupt`` and the used fields of ``city`` and ``list``.
+def decode_documents(rows: DataFrame, document_type: str = USED_DOCUMENT) -> DataFrame:
+    """Parse each ``body`` once, and add ``corrupt`` and the ``city`` and ``list`` that it holds.
 
     A body is corrupt if it is not one JSON object or if a used field has the wrong type. Nothing
     of a corrupt body is kept, because a partly read document would load as if it were complete.
+
+    ``document_type`` may have further fields, which read as null where their type is wrong. Only
+    a body that does not fit it is parsed again, to see whether the fault lies in a used field.
     """
+    fits = json_text.fits(F.col("_parsed"))
+    if document_type != USED_DOCUMENT:
+        fits |= json_text.fits(json_text.parse_checked("body", USED_DOCUMENT))
     document = F.expr("get(_parsed.values, 0)")
-    sound = F.when(F.expr(_FITS_SCHEMA) & _has_only_real_texts(document), document)
+    sound = F.when(fits & _has_only_real_texts(document), document)
     return (
-        rows.transform(with_column_once, "_parsed", json_text.parse_checked("body", USED_DOCUMENT))
+        rows.transform(with_column_once, "_parsed", json_text.parse_checked("body", document_type))
         .transform(with_column_once, "_document", sound)
         .select(*rows.columns, F.isnull("_document").alias("corrupt"), "_document.*")
     )

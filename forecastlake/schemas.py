@@ -15,6 +15,8 @@ ENTRY = """STRUCT<
     pop: DOUBLE,
     rain: STRUCT<mm: DOUBLE>>"""
 
+WHOLE_DOCUMENT = f"STRUCT<city: {CITY}, list: ARRAY<{ENTRY}>>"
+
 # The part of a document that loads depend on. Only these fields can make a document corrupt.
 USED_DOCUMENT = """STRUCT<
     city: STRUCT<name: STRING>,

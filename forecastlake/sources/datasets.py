@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from forecastlake.schemas import TABLES
+from forecastlake.sources.files import Folder
 
 BATCH_BYTES_SETTING = "spark.forecastlake.bytesPerBatch"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps one of `TABLES`."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of `TABLES` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +50,14 @@ def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of `TABLES` as a stream of its files."""
-    # A stream takes a single file only through a pattern, and the pattern fits a folder as well.
-    return file_stream(spark, TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    """Read one of `TABLES` as a stream of its files. The table may be yet to come.
+
+    A missing data folder is an error, or a mistyped path would pass for one with no news.
+    """
+    if not Folder(spark, data_dir).exists():
+        raise FileNotFoundError(f"no data folder at {data_dir}")
+    path = table_path(data_dir, name)
+    if not Folder(spark, path).is_folder():
+        # A stream takes a single file, or none, only through a pattern.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return file_stream(spark, TABLES[name]).parquet(path)

@@ -3,7 +3,9 @@
 Unlike one small file per city and day, these files are quick to list and split across tasks.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,11 @@ _SCHEMA = f"{_LINE_SCHEMA}, fetch_date DATE"
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 
 
+def _wrapped(payloads: DataFrame) -> DataFrame:
+    """One named envelope for each request with a usable answer."""
+    return with_snapshot_name(distinct_requests(usable_payloads(payloads).drop("status", "error")))
+
+
 @dataclass(frozen=True)
 class EnvelopeLake:
     """An append-only folder of envelopes, each of which wraps one unchanged ``body``.
@@ -59,30 +66,40 @@ class EnvelopeLake:
         newest = first_per_group(self.envelopes(), ["snapshot_name"], newest_request_first())
         return newest.select("snapshot_name", "city_query", "fetched_at", "fetch_date", "body")
 
+    def fetched_on(self, days: Iterable[date | str]) -> DataFrame:
+        """The envelopes of some UTC dates. No other date's files are even listed."""
+        folders = {f"fetch_date={day}" for day in days} & set(Folder(self.spark, self.path).names())
+        if not folders:
+            return empty_table(self.spark, _LINE_SCHEMA)
+        paths = [f"{self.path}/{name}" for name in sorted(folders)]
+        return self.spark.read.schema(_LINE_SCHEMA).options(**_OPTIONS).json(paths)
+
     def land(self, payloads: DataFrame) -> int:
         """Store every usable answer once, also if it is repeated or was landed before.
 
         Returns how many were new.
         """
-        usable = distinct_requests(usable_payloads(payloads).drop("status", "error"))
-        return self._write(self._not_held(with_snapshot_name(usable), payloads))
+        return self._write(self._not_held(_wrapped(payloads), self._days_to_check(payloads)))
+
+    def land_day(self, payloads: DataFrame, day: date) -> int:
+        """`land` one UTC day. Of a log that is divided by ``fetch_date``, one folder is read."""
+        dates = F.col("fetch_date") if "fetch_date" in payloads.columns else fetch_date()
+        answers = _wrapped(payloads.where(dates == day.isoformat()))
+        return self._write(self._not_held(answers, [day]))
 
     def add(self, envelopes: DataFrame) -> int:
         """Store distinct, named envelopes in few large files. Returns how many were new."""
-        return self._write(self._not_held(envelopes, envelopes).hint("rebalance", "fetch_date"))
+        new = self._not_held(envelopes, self._days_to_check(envelopes))
+        return self._write(new.hint("rebalance", "fetch_date"))
+
+    def _days_to_check(self, fetches: DataFrame) -> list[str]:
+        return [] if self.is_empty() else distinct_dates(fetches, fetch_date())
 
-    def _not_held(self, envelopes: DataFrame, fetches: DataFrame) -> DataFrame:
-        """Drop what the lake holds. Only its folders for the dates of ``fetches`` are read."""
+    def _not_held(self, envelopes: DataFrame, days: Iterable[date | str]) -> DataFrame:
+        """Add ``fetch_date``, and drop what the lake holds under one of ``days``."""
         dated = envelopes.select(*_COLUMNS, fetch_date().alias("fetch_date"))
-        folders = set(Folder(self.spark, self.path).names())
-        days = distinct_dates(fetches, fetch_date()) if folders else []
-        paths = [f"{self.path}/{name}" for name in folders & {f"fetch_date={day}" for day in days}]
-        if not paths:
-            return dated
-        held = self.spark.read.schema(_LINE_SCHEMA).options(**_OPTIONS).json(paths)
-        held = held.selectExpr("snapshot_name AS held_name", "request_id AS held_id")
-        same = F.expr("snapshot_name = held_name AND request_id <=> held_id")
-        return dated.join(held, same, "left_anti")
+        held = self.fetched_on(days).selectExpr("snapshot_name AS name", "request_id AS id")
+        return dated.join(held, F.expr("snapshot_name = name AND request_id <=> id"), "left_anti")
 
     def _write(self, dated: DataFrame) -> int:
         def append(rows: DataFrame) -> None:

@@ -22,6 +22,10 @@ class Folder:
         """Whether anything lies at the path."""
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether what lies at the path is a folder and not a file."""
+        return self._files.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The names of what lies directly in the folder."""
         if not self.exists():

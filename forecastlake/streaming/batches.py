@@ -15,6 +15,22 @@ from forecastlake.sources.versioned_table import VersionedTable
 Step = Callable[[DataFrame, int | None], None]
 
 
+class ForeignTableError(ValueError):
+    """A stream was to append to a table whose rows its checkpoint knows nothing of."""
+
+    def __init__(self, table: str) -> None:
+        super().__init__(f"{table} holds rows from another job, or its checkpoint was lost")
+
+
+def has_started(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a stream ever began a batch with this checkpoint.
+
+    One that has not must be given an empty table. Spark's file sink would hide the rows of other
+    writers, and silently skip as many batches as an earlier checkpoint wrote.
+    """
+    return Folder(spark, f"{checkpoint}/offsets").holds_data()
+
+
 def run_batches(stream: DataFrame, folder: str, step: Step, output_mode: str = "append") -> None:
     """Pass what has arrived since the last run to ``step`` with its batch id, then stop.
 

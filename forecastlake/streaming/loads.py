@@ -20,7 +20,12 @@ from forecastlake.session import materialize
 from forecastlake.sources.catalog_table import CatalogTable
 from forecastlake.sources.envelope_lake import EnvelopeLake
 from forecastlake.sources.versioned_table import VersionedTable
-from forecastlake.streaming.batches import run_batches, run_new_requests
+from forecastlake.streaming.batches import (
+    ForeignTableError,
+    has_started,
+    run_batches,
+    run_new_requests,
+)
 
 
 def load_new_documents(lake: DataFrame, table: CatalogTable, checkpoint: str) -> DataFrame:
@@ -32,6 +37,8 @@ def load_new_documents(lake: DataFrame, table: CatalogTable, checkpoint: str) ->
     rows = flatten(decode_documents(lake), origin=["snapshot_name"], first_per_time=True)
     rows = rows.select("snapshot_name", *FORECAST_COLUMNS)
     table.create_if_missing(rows.schema)
+    if not has_started(table.spark, checkpoint) and not table.read().isEmpty():
+        raise ForeignTableError(table.full_name)
     writer = rows.writeStream.format(table.format).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).toTable(table.full_name).awaitTermination()
     table.spark.catalog.refreshTable(table.full_name)

@@ -10,7 +10,7 @@ from forecastlake.session import scratch_folder
 from forecastlake.sources.catalog_table import CatalogTable
 from forecastlake.sources.datasets import stream_table
 from forecastlake.sources.document_lake import lake_from_table
-from forecastlake.streaming import loads, monitors
+from forecastlake.streaming import archive, loads, monitors
 
 
 def incremental_load(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
@@ -21,6 +21,14 @@ def incremental_load(spark: SparkSession, data_dir: str, folder: str = "") -> Da
     return loads.load_new_documents(lake, table, f"{folder}/checkpoint")
 
 
+def stream_archive_snapshots(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Stream the lake into an archive of decoded documents, unused fields included."""
+    folder = folder or scratch_folder(spark, "archive")
+    lake = lake_from_table(stream_table(spark, data_dir, "lake_files"))
+    answers = archive.answers_in_documents(lake)
+    return archive.archive_snapshots(answers, folder, f"{folder}/checkpoint")
+
+
 def stream_ingest_payloads(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Stream the request log straight into forecast rows, each request once."""
     payloads = stream_table(spark, data_dir, "payloads")

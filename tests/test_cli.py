@@ -39,6 +39,23 @@ def test_the_daily_command_fetches_lands_and_loads(run, spark, tmp_path, monkeyp
     assert "|3         |2024-01-01 03:00:00|" in run("audit --table daily.forecasts")
 
 
+def test_a_rerun_asks_only_missing_cities_and_reports_read_what_was_fetched(run, monkeypatch):
+    answering = partial(HttpService, transport=lambda url: (200, PORTO))
+    monkeypatch.setattr(commands, "HttpService", answering)
+    # The key is made up for the test.
+    monkeypatch.setenv(API_KEY_VARIABLE, "not-a-real-key")
+    extract = "extract --missing-only --endpoint https://example.invalid --lake @/lake --city Porto"
+    archive = "archive --lake @/lake --data @/tables --checkpoint @/progress"
+
+    assert "| landed|   200|    1|" in run(extract)
+    assert "|3         |" in run(archive)
+    assert "| landed|   200|    1|" in run(f"{extract} --city Oporto")
+    for _ in range(2):
+        assert "|6         |" in run(archive)
+    assert "15.56" in run("query latest_forecast_per_city --data @/tables")
+    assert run("query reconcile_snapshots_with_table --data @/tables").count("|ok ") == 2
+
+
 def test_a_lake_of_documents_is_loaded_compacted_and_followed(run, spark, tmp_path):
     (tmp_path / "old").mkdir()
     assert "holds no object" in run("load --lake @/old --layout documents", status=1)
@@ -46,6 +63,7 @@ def test_a_lake_of_documents_is_loaded_compacted_and_followed(run, spark, tmp_pa
     store_document(tmp_path / "old", "raw_weather_porto_2024-01-01_000000.json", PORTO)
     assert "unused: long" in run("schema --lake @/old")
     assert "rows: 4" in run("load --lake @/old --layout documents --newest-only")
+    assert "|3 " in run("archive --lake @/old --layout documents --data @/data --checkpoint @/done")
     run("compact-lake --documents @/old --lake @/new --left-out @/left-out")
     for _ in range(2):
         run("follow --lake @/new --table followed.all --warehouse @/tables --checkpoint @/progress")
@@ -67,6 +85,7 @@ def test_tables_are_maintained_from_a_data_folder(run, tmp_path):
     run("compact-table --folder @/history")
     assert run("obsolete --folder @/history").count("fetch_date=2024-03-30") == 2
     assert "inserted" in run("upsert --data @ --folder @/current")
+    assert "accepted" in run("quarantine payloads --data @ --output @/sorted")
     assert "landed: 1" in run("replay --day 2024-03-30 --data @ --lake @/lake --table replay.rows")
 
 
@@ -77,6 +96,12 @@ def test_results_are_shown_or_written(run, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [(1,)]
 
 
+def test_a_backtest_takes_any_cutoff(run, tmp_path):
+    write_tables(tmp_path, forecast_history=[forecast("only", 0, NOON)])
+    assert "only" in run("backtest impute_descriptions --data @ --cutoff 2024-03-30")
+    assert "only" not in run("backtest impute_descriptions --data @ --cutoff 2024-03-31")
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

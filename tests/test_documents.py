@@ -12,8 +12,18 @@ from forecastlake.operators.history import newest_forecasts
 from forecastlake.operators.payloads import decode_documents, judge_payloads
 from forecastlake.plans.forecasts import flatten_with_repaired_units
 from forecastlake.plans.queries import serialize_snapshots
-from forecastlake.schemas import FORECAST_COLUMNS
-from tests.helpers import NOON, entry, forecast, frame, payload, read_rows, records, snapshot
+from forecastlake.schemas import FORECAST_COLUMNS, WHOLE_DOCUMENT
+from tests.helpers import (
+    NOON,
+    document,
+    entry,
+    forecast,
+    frame,
+    payload,
+    read_rows,
+    records,
+    snapshot,
+)
 from tests.porto import PORTO, PORTO_ROWS
 
 
@@ -68,6 +78,17 @@ def test_a_text_that_looks_like_another_value_is_still_a_text(spark):
     assert all(row.city is None and row.list is None for row in judged if row.corrupt)
 
 
+def test_a_wrongly_typed_unused_field_costs_a_whole_document_only_that_field(spark):
+    unused = [entry(1, humidity={"percent": [5]}, rain=[{"mm": 1}], pop="some"), entry(2, pop=0.5)]
+    bodies = [document(entries=unused), document(entries=[*unused, entry(3, kelvin="warm")])]
+    rows = frame(spark, "payloads", [payload(n, body=body) for n, body in enumerate(bodies)])
+    sound, corrupt = decode_documents(rows, WHOLE_DOCUMENT).orderBy("request_id").collect()
+
+    found = [(each.dt, *each.main, each.wind.deg, each.pop, each.rain) for each in sound.list]
+    assert found == [(1, 280.15, 1010, None, 90, None, None), (2, 280.15, 1010, 50, 90, 0.5, None)]
+    assert corrupt.corrupt and corrupt.list is None
+
+
 def test_units_are_repaired_by_document_and_a_lone_zero_is_left(spark):
     def temperatures(name, *values):
         return snapshot(name, [entry(NOON, value) for value in values])

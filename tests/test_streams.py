@@ -12,7 +12,8 @@ from forecastlake.sources.catalog_table import CatalogTable
 from forecastlake.sources.datasets import BATCH_BYTES_SETTING, stream_table
 from forecastlake.sources.document_lake import stream_lake_folder
 from forecastlake.sources.files import Folder
-from forecastlake.streaming import queries
+from forecastlake.streaming import archive, queries
+from forecastlake.streaming.batches import ForeignTableError
 from forecastlake.streaming.loads import ingest_payloads, load_new_documents
 from tests.helpers import (
     NOON,
@@ -29,6 +30,7 @@ from tests.helpers import (
 
 INPUT_TABLES = {
     "incremental_load": "lake_files",
+    "stream_archive_snapshots": "lake_files",
     "stream_ingest_payloads": "payloads",
     "stream_current_forecasts": "snapshots",
     "stream_fetch_health": "payloads",
@@ -135,3 +137,22 @@ def test_a_file_is_loaded_however_old_it_is_on_arrival(spark, tmp_path):
     assert loaded_cities() == ["New", "New"]
     store_document(tmp_path / "lake", "old.json", document("Old"), hours=-24 * 400)
     assert loaded_cities() == ["New", "New", "Old", "Old"]
+
+
+def test_a_mistyped_data_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        queries.stream_fetch_health(spark, str(tmp_path / "mistyped"))
+
+
+def test_a_new_checkpoint_is_refused_a_table_that_holds_rows(spark, tmp_path):
+    store_document(tmp_path / "lake", "raw_weather_aldmere_2024-03-30_120000.json", document())
+    lake = stream_lake_folder(spark, str(tmp_path / "lake"))
+    answers, table = archive.answers_in_documents(lake), CatalogTable.scratch(spark, "forecasts")
+
+    assert load_new_documents(lake, table, f"{tmp_path}/loading").count() == 2
+    with pytest.raises(ForeignTableError):
+        load_new_documents(lake, table, f"{tmp_path}/another")
+
+    assert archive.archive_snapshots(answers, str(tmp_path), f"{tmp_path}/archiving").count() == 1
+    with pytest.raises(ForeignTableError):
+        archive.archive_snapshots(answers, str(tmp_path), f"{tmp_path}/another")
