@@ -6,12 +6,18 @@ from collections.abc import Sequence
 
 from forecastlake.cli.arguments import build_parser
 from forecastlake.jobs.counting import CountMismatchError
-from forecastlake.jobs.extract import MissingApiKeyError
+from forecastlake.jobs.extract import MissingApiKeyError, TooManyFailuresError
 from forecastlake.session import build_session
 from forecastlake.streaming.batches import ForeignTableError
 
 # Faults that whoever started the job can put right, and that need no stack trace.
-_REFUSALS = (FileNotFoundError, MissingApiKeyError, CountMismatchError, ForeignTableError)
+_REFUSALS = (
+    CountMismatchError,
+    FileNotFoundError,
+    ForeignTableError,
+    MissingApiKeyError,
+    TooManyFailuresError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

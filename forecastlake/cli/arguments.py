@@ -52,6 +52,7 @@ def _service(parser: Parser) -> None:
     parser.add_argument("--attempts", type=int, default=3, help="tries for each request")
     parser.add_argument("--request-log", help="Parquet folder to which every request is added")
     parser.add_argument("--missing-only", action="store_true", help="skip cities answered today")
+    parser.add_argument("--max-failed", type=float, metavar="SHARE", help="stop if more fail")
 
 
 def _storage(parser: Parser) -> None:

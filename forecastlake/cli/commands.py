@@ -73,6 +73,8 @@ def extract(spark: SparkSession, options: Namespace) -> None:
         locations = extract_job.still_missing(locations, lake, datetime.now(timezone.utc).date())
     requests = extract_job.extract(locations, lake, service, api_key, options.request_log)
     requests.groupBy("outcome", "status").count().orderBy("outcome", "status").show()
+    if options.max_failed is not None:
+        extract_job.require_answers(requests, options.max_failed)
 
 
 def load(spark: SparkSession, options: Namespace) -> None:

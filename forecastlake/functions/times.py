@@ -39,7 +39,7 @@ def epoch_to_date(seconds: Column | str) -> Column:
 
 
 def _micros_between(start: Column | str, end: Column | str) -> Column:
-    return F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))
+    return F.call_function("div", F.try_subtract(end, start), F.expr(_MICROSECOND))
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

@@ -21,6 +21,10 @@ class MissingApiKeyError(ValueError):
         super().__init__("the extract job needs an API key")
 
 
+class TooManyFailuresError(RuntimeError):
+    """More of an extract job's requests landed nothing than its caller allows."""
+
+
 def still_missing(locations: DataFrame, lake: EnvelopeLake, day: date) -> DataFrame:
     """The cities without an answer of that UTC day, so that a rerun spends no quota on others."""
     served = lake.fetched_on([day]).select("city_query").distinct()
@@ -63,3 +67,10 @@ def extract(
     return with_column_once(payloads, "outcome", outcome).select(
         "city_query", "fetched_at", "status", "outcome", name.alias("snapshot_name")
     )
+
+
+def require_answers(requests: DataFrame, most_failed_share: float) -> None:
+    """Stop after an `extract` that left too many cities to be loaded from an old snapshot."""
+    asked, failed = requests.agg(F.count("*"), F.count_if(F.col("outcome") != "landed")).first()
+    if failed > most_failed_share * asked:
+        raise TooManyFailuresError(f"{failed} of {asked} requests landed nothing")

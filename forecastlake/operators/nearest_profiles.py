@@ -26,6 +26,9 @@ REGION_PROFILES = 2_048
 _MOST_CUTS_DEEP = 18
 _SAMPLES_PER_REGION = 4
 _FEWEST_SAMPLES = 16_384
+# Profiles are placed as if no value exceeded this. That moves none further from another, so no
+# analog is missed, and it keeps wild values from overflowing the rotation.
+_EDGE = 1e6
 # How much a task works on at a time.
 _ROWS_PER_STEP = 1_024
 _DISTANCES_PER_STEP = 100_000
@@ -72,6 +75,7 @@ class _Regions:
         depth = min(max(math.ceil(math.log2(total / region_profiles)), 0), _MOST_CUTS_DEEP)
         share = min(max(_SAMPLES_PER_REGION * 2**depth, _FEWEST_SAMPLES) / total, 1.0)
         sample = _profiles(profiles.select("profile").sample(share, seed=1).toArrow())
+        sample = sample.clip(-_EDGE, _EDGE)
         tamed = np.clip(sample, *np.quantile(sample, [0.01, 0.99], axis=0))
         rotation = np.linalg.eigh(np.cov(tamed, rowvar=False, bias=True)).eigenvectors
         axis, cut = np.zeros(2**depth, np.int8), np.zeros(2**depth)
@@ -106,7 +110,7 @@ class _Regions:
         return rows.mapInArrow(spread_batches, f"{rows.schema.toNullable().toDDL()}, region BIGINT")
 
     def _descend(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        points, days = _profiles(rows) @ self.rotation, _days(rows)
+        points, days = _profiles(rows).clip(-_EDGE, _EDGE) @ self.rotation, _days(rows)
         # The margin covers what the rotation rounds away.
         reach = rows["reach"].to_numpy() + 1e-9 * (1 + np.abs(points).max(axis=1))
         row, region = np.arange(len(points)), np.ones(len(points), np.int64)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from forecastlake.operators.ranking import Columns
-from forecastlake.schemas import FORECAST_COLUMNS
+from forecastlake.schemas import FORECAST_COLUMNS, FORECAST_KEY
 
 PREVIEW_ROWS = 20
 
@@ -40,15 +40,18 @@ def filter_null_rows(rows: DataFrame, columns: Sequence[str] = FORECAST_COLUMNS)
 def audit(forecasts: DataFrame) -> DataFrame:
     """One row: the table's size, its first and last forecast time as text, and its cities.
 
-    The cities are counted in a scan of their own column. Beside a minimum of texts, a distinct
-    count would make Spark sort the whole table.
+    One scan groups the rows by city and, separately, by time. Written directly, a distinct count
+    beside a minimum of texts would make Spark sort the whole table.
     """
-    cities = forecasts.select(F.count_distinct("city_name")).scalar()
-    return forecasts.agg(
-        F.count("*").alias("total_rows"),
+    groups = forecasts.groupingSets([["city_name"], ["forecast_time"]], *FORECAST_KEY).agg(
+        F.when(F.grouping("city_name") == 0, F.count("*")).alias("city_rows")
+    )
+    return groups.agg(
+        F.zeroifnull(F.sum("city_rows")).alias("total_rows"),
         F.min("forecast_time").alias("earliest_forecast"),
         F.max("forecast_time").alias("latest_forecast"),
-    ).withColumn("unique_cities", cities)
+        F.count("city_name").alias("unique_cities"),
+    )
 
 
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS, order: Columns | None = None) -> DataFrame:

@@ -15,6 +15,9 @@ BUSY_ROWS_SETTING = "spark.forecastlake.busyKeyRows"
 BUSY_FILL_SETTING = "spark.forecastlake.busyKeyFill"
 BROADCAST_BYTES_SETTING = "spark.forecastlake.broadcastBytes"
 
+# How often the smallest busy key is seen when sizes are estimated: enough to be within 10%.
+_SIGHTINGS = 1_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many parts the session divides a shuffle of ``rows``."""
@@ -27,12 +30,17 @@ def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     A key is busy if it has more rows than `BUSY_ROWS_SETTING` and fills more of an average shuffle
     partition than `BUSY_FILL_SETTING`. That is half by default, so fewer than two keys for each
     partition can be collected. The test fits any DataFrame with the same key columns.
+
+    Sizes are estimated, as for a range partitioning, so that finding them shuffles few rows. A key
+    near the limit may take either route; every row takes one of the two.
     """
     settings = rows.sparkSession.conf
     most_rows = int(settings.get(BUSY_ROWS_SETTING, "100000"))
     greatest_share = float(settings.get(BUSY_FILL_SETTING, "0.5")) / shuffle_partitions(rows)
     key_hash = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(key_hash).alias("key_hash")).agg(F.count("*").alias("size"))
+    share = _SIGHTINGS / max(most_rows, _SIGHTINGS)
+    by_key = rows.sample(share, seed=1).groupBy(F.expr(key_hash).alias("key_hash"))
+    sizes = by_key.agg((F.count("*") / share).alias("size"))
     limit = F.greatest(F.lit(most_rows), sizes.select(F.sum("size") * greatest_share).scalar())
     busy = sizes.where(F.col("size") > limit).collect()
     if not busy:

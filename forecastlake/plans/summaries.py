@@ -29,7 +29,9 @@ def _dated_forecasts(history: DataFrame) -> DataFrame:
 
 def daily_city_summary(history: DataFrame) -> DataFrame:
     """Temperatures, pressure, wind and the prevailing weather per city and UTC day."""
-    by_day = _dated_forecasts(history).groupBy("city_name", "forecast_date")
+    day = ["city_name", "forecast_date"]
+    # A day's few rows lie in different tasks, and are smaller than partial summaries of them.
+    by_day = _dated_forecasts(history).repartition(*day).groupBy(*day)
     celsius = finite("temperature_celsius")
     return by_day.agg(
         F.count("*").alias("points"),

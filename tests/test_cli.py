@@ -39,6 +39,17 @@ def test_the_daily_command_fetches_lands_and_loads(run, spark, tmp_path, monkeyp
     assert "|3         |2024-01-01 03:00:00|" in run("audit --table daily.forecasts")
 
 
+def test_an_outage_can_stop_the_daily_command_before_its_load(run, spark, monkeypatch):
+    refusing = partial(HttpService, transport=lambda url: (401, "{}"))
+    monkeypatch.setattr(commands, "HttpService", refusing)
+    # The key is made up for the test.
+    monkeypatch.setenv(API_KEY_VARIABLE, "not-a-real-key")
+    line = """daily --city Porto --endpoint https://example.invalid --max-failed 0.5
+        --lake @/lake --table outage.forecasts"""
+    assert "1 of 1 requests landed nothing" in run(line, status=1)
+    assert not spark.catalog.tableExists("outage.forecasts")
+
+
 def test_a_rerun_asks_only_missing_cities_and_reports_read_what_was_fetched(run, monkeypatch):
     answering = partial(HttpService, transport=lambda url: (200, PORTO))
     monkeypatch.setattr(commands, "HttpService", answering)

@@ -12,6 +12,7 @@ from forecastlake.jobs.current import forecast_versions, merge_forecasts
 from forecastlake.jobs.quarantine import quarantine_forecasts, quarantine_payloads
 from forecastlake.operators.history import current_forecasts
 from forecastlake.operators.versions import as_of
+from forecastlake.plans.audits import reconcile_loaded_values
 from forecastlake.schemas import FORECAST_COLUMNS, HISTORY_COLUMNS, WEEK
 from forecastlake.sources.datasets import read_history, read_payloads
 from forecastlake.sources.versioned_table import VersionedTable
@@ -72,6 +73,18 @@ def test_a_rebuild_replaces_only_its_dates_and_a_rerun_gives_the_same(archive, t
     assert table.read().columns == [*HISTORY_COLUMNS, "fetch_date"]
 
 
+def test_a_rebuild_puts_right_the_values_that_differ_from_the_archive(spark, archive):
+    rows = [forecast("partial", 0, NOON, celsius=280.15), forecast("partial", 1, NOON)]
+    table = VersionedTable.scratch(spark, partition_by="fetch_date")
+    table.append(maintenance.with_partition(frame(spark, "forecast_history", rows), "fetch_date"))
+
+    before = reconcile_loaded_values(archive, table.read()).collect()
+    assert before == [("partial", 0, 1, 1, 1, ["temperature_celsius"])]
+    maintenance.rebuild_dates(archive, table)
+    after = sorted(reconcile_loaded_values(archive, table.read()).collect())
+    assert after == [("missed", 2, 0, 0, 0, []), ("partial", 2, 0, 0, 0, [])]
+
+
 def test_compaction_in_place_keeps_count_of_copies_across_runs(archive, table):
     maintenance.compact_history(table.read(), table)
     maintenance.backfill(archive, table)

@@ -37,6 +37,7 @@ def steps(text: str) -> list[str]:
         ("forecast_revisions", 1),
         ("day_ahead_forecasts", 1),
         ("lagged_ensemble", 1),
+        ("audit_table", 2),
         ("error_by_lead_day", 2),
         ("daily_city_summary", 2),
         ("rolling_day_statistics", 2),

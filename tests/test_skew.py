@@ -48,6 +48,13 @@ def test_only_a_key_that_is_large_by_both_measures_is_busy(spark, table):
         assert {row.key for row in table.where(find_busy_keys(table, ["key"])).collect()} == {0}
 
 
+def test_estimated_sizes_find_the_one_busy_key_among_many(spark):
+    rows = spark.range(900_000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    assert rows.where(find_busy_keys(rows, ["key"])).groupBy("key").count().collect() == [
+        (0, 300_000)
+    ]
+
+
 def test_salting_leaves_no_large_group(spark, table):
     with settings(spark, AS_IF_HUGE):
         salted, _, keys = salt_busy_keys(table, table, ["key"])
