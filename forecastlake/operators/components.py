@@ -56,9 +56,9 @@ def _contract(edges: DataFrame, tasks: int, seed: int, edges_per_task: int) -> D
             yield _contract_piece(piece)
 
     node_type = edges.schema["a"].dataType.simpleString()
+    divided = edges.coalesce(1) if tasks == 1 else edges.repartitionByRange(tasks, "a", "b")
     return (
-        edges.repartitionByRange(tasks, "a", "b")
-        .sortWithinPartitions("a", "b")
+        divided.sortWithinPartitions("a", "b")
         .selectExpr("*", f"xxhash64(a, {seed}) AS a_priority", f"xxhash64(b, {seed}) AS b_priority")
         .mapInArrow(contract_partition, f"node {node_type}, root {node_type}")
     )

@@ -48,30 +48,51 @@ def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in busy)})")
 
 
+@dataclass(frozen=True)
+class Salting:
+    """The keys of a join and a test for the busy ones, which several joins can share."""
+
+    keys: Sequence[str]
+    busy: Column | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
+        """Read ``rows`` once to find their busy keys."""
+        return cls(keys, find_busy_keys(rows, keys))
+
+    def sides(self, rows: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides of a join or cogroup, and keys that spread the busy ones of ``rows`` widely.
+
+        Rows of a busy key get a ``_salt`` from their own content, so a repeated task salts them
+        alike; identical rows stay together, so remove those first. The other side's rows of those
+        keys are copied once for each salt.
+        """
+        if self.busy is None:
+            return rows, other, list(self.keys)
+        salts = 4 * shuffle_partitions(rows)
+        own_salt = F.when(self.busy, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(self.busy, salts - 1).otherwise(0)))
+        salted, copied = rows.withColumn("_salt", own_salt), other.withColumn("_salt", every_salt)
+        return salted, copied, [*self.keys, "_salt"]
+
+    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join of any kind over the salted `sides`."""
+        rows, other, keys = self.sides(rows, other)
+        return rows.join(other, keys, how).drop("_salt")
+
+
 def salt_busy_keys(
     rows: DataFrame, other: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides of a join or cogroup, and keys that spread the busy ones of ``rows`` widely.
-
-    Rows of a busy key get a ``_salt`` from their own content, so a repeated task salts them alike.
-    The other side's rows of those keys are copied once for each salt. ``rows`` is read twice.
-    """
-    busy = find_busy_keys(rows, keys)
-    if busy is None:
-        return rows, other, list(keys)
-    salts = 4 * shuffle_partitions(rows)
-    own_salt = F.when(busy, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(busy, salts - 1).otherwise(0)))
-    salted, copied = rows.withColumn("_salt", own_salt), other.withColumn("_salt", every_salt)
-    return salted, copied, [*keys, "_salt"]
+    """`Salting.sides` for a single use. ``rows`` is read twice."""
+    return Salting.of(rows, keys).sides(rows, other)
 
 
 def salted_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join of any kind that spreads the busy keys of ``rows`` over many tasks."""
-    rows, other, keys = salt_busy_keys(rows, other, on)
-    return rows.join(other, keys, how).drop("_salt")
+    return Salting.of(rows, on).join(rows, other, how)
 
 
 @dataclass(frozen=True)
