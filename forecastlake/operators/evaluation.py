@@ -1,10 +1,15 @@
 """Control over how often costly expressions run, and small results that steer a job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+T, R = TypeVar("T"), TypeVar("R")
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
@@ -21,9 +26,28 @@ def distinct_dates(rows: DataFrame, date: Column | str) -> list[str | None]:
     return [text for (text,) in dates.selectExpr("string(date)").collect()]
 
 
+def sum_while_writing(
+    rows: DataFrame, write: Callable[[DataFrame], None], values: Sequence[Column]
+) -> list[int]:
+    """Pass ``rows`` to ``write`` and return the sums of ``values``, without a second pass."""
+    seen, names = Observation(), [f"sum_{number}" for number in range(len(values))]
+    write(rows.observe(seen, *(F.sum(value).alias(name) for name, value in zip(names, values))))
+    # Nothing is observed if the optimizer finds that there are no rows.
+    sums = seen.get
+    return [sums.get(name) or 0 for name in names]
+
+
 def count_while_writing(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Pass ``rows`` to ``write`` and return their number, without computing them twice."""
-    seen = Observation()
-    write(rows.observe(seen, F.count("*").alias("rows")))
-    # Nothing is observed if the optimizer finds that there are no rows.
-    return seen.get.get("rows", 0)
+    return sum_while_writing(rows, write, [F.lit(1)])[0]
+
+
+def one_ahead(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> Iterator[R]:
+    """Run ``job`` on the items in order, each while the caller still uses the result before."""
+    job, running = inheritable_thread_target(spark)(job), []
+    with ThreadPoolExecutor(1) as worker:
+        for item in items:
+            finished = [each.result() for each in running]
+            running = [worker.submit(job, item)]
+            yield from finished
+        yield from (each.result() for each in running)

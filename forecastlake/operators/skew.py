@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecastlake.operators.evaluation import sum_while_writing
 from forecastlake.session import checkpoint
 
 BUSY_ROWS_SETTING = "spark.forecastlake.busyKeyRows"
@@ -101,14 +102,15 @@ class Lookup:
 
     rows: DataFrame
     is_small: bool
+    is_empty: bool
 
     @classmethod
     def measure(cls, rows: DataFrame) -> "Lookup":
         """Store the rows and take their size as JSON, which counts long texts and arrays too."""
-        stored = checkpoint(rows)
-        size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        stored, as_json = [], F.expr("octet_length(to_json(struct(*)))")
+        (size,) = sum_while_writing(rows, lambda seen: stored.append(checkpoint(seen)), [as_json])
         limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))
-        return cls(stored, size <= limit)
+        return cls(stored[0], size <= limit, size == 0)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows``, whose keys may be busy, with the lookup: by broadcast, or else salted."""

@@ -20,7 +20,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            # Tasks here are tiny, and would spend most of their time clearing large memory pages.
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

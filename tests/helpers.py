@@ -153,9 +153,9 @@ def statements() -> dict[str, str]:
     }
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, tables=TABLES) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE TABLE {name} AS FROM read_parquet('{files}')")
@@ -189,9 +189,9 @@ def assert_same_rows(found: list[dict], expected: list[dict]) -> None:
     assert len(found) == len(expected)
 
 
-def assert_matches_sql(result, statement: str, data_dir: str) -> int:
+def assert_matches_sql(result, statement: str, data_dir: str, tables=TABLES) -> int:
     """Compare a DataFrame with what DuckDB makes of a statement; return the number of rows."""
-    expected = run_sql(statement, data_dir)
+    expected = run_sql(statement, data_dir, tables)
     assert result.columns == expected.column_names
     assert_same_rows(records(result), expected.to_pylist())
     return expected.num_rows
