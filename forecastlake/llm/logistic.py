@@ -1,10 +1,10 @@
-"""Sparse logistic regression on the words of a bounded number of examples."""
+"""Sparse logistic regression on the terms of a bounded number of examples."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-# A word takes part if it leans towards the positive examples by this many standard errors.
+# A term takes part if it leans towards the positive examples by this many standard errors.
 _LEAST_LEANING = 3.0
 _STEPS = 300
 
@@ -15,42 +15,46 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Bags:
-    """Sets of word numbers: set ``rows[i]`` of ``count`` holds ``words[i]``."""
+    """Bags of numbered terms: bag ``rows[i]`` of ``count`` holds ``terms[i]`` with ``values[i]``."""
 
     count: int
     rows: np.ndarray
-    words: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
 
-    def among(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The set and the index in the sorted ``words`` of every occurrence of one of them."""
-        found = np.isin(self.words, words, kind="table")
-        return self.rows[found], np.searchsorted(words, self.words[found])
+    def among(self, terms: np.ndarray) -> "Bags":
+        """Only these sorted terms, numbered by their places there."""
+        found = np.isin(self.terms, terms, kind="table")
+        places = np.searchsorted(terms, self.terms[found])
+        return Bags(self.count, self.rows[found], places, self.values[found])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each bag's weighted sum, given a weight for every term."""
+        return np.bincount(self.rows, weights[self.terms] * self.values, self.count)
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """One weight for each of ``words``, one for each dense input, and an intercept."""
+    """One weight for each of ``terms``, one for each dense input, and an intercept."""
 
-    words: np.ndarray
-    word_weights: np.ndarray
+    terms: np.ndarray
+    term_weights: np.ndarray
     input_weights: np.ndarray
     intercept: float
 
     def probabilities(self, bags: Bags, inputs: np.ndarray) -> np.ndarray:
         """The probability of the positive class for each bag and its row of ``inputs``."""
-        rows, columns = bags.among(self.words)
-        from_words = np.bincount(rows, self.word_weights[columns], bags.count)
-        return _sigmoid(from_words + inputs @ self.input_weights + self.intercept)
+        from_terms = bags.among(self.terms).times(self.term_weights)
+        return _sigmoid(from_terms + inputs @ self.input_weights + self.intercept)
 
 
-def _telling_words(bags: Bags, positive: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """The words that positive examples hold more often than their share of all words explains."""
-    seen = np.bincount(bags.words[used[bags.rows]])
-    in_positive = np.bincount(bags.words[(used & positive)[bags.rows]], minlength=len(seen))
+def _telling_terms(bags: Bags, positive: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """The terms that positive examples hold more often than their share of all terms explains."""
+    seen = np.bincount(bags.terms[used[bags.rows]])
+    terms, in_positive = np.unique(bags.terms[(used & positive)[bags.rows]], return_counts=True)
     share = in_positive.sum() / max(1, seen.sum())
-    words = np.flatnonzero(in_positive > 1)
-    excess = in_positive[words] - share * seen[words] - 0.5
-    return words[excess > _LEAST_LEANING * np.sqrt(seen[words] * share * (1 - share))]
+    excess = in_positive - share * seen[terms] - 0.5
+    return terms[excess > _LEAST_LEANING * np.sqrt(seen[terms] * share * (1 - share))]
 
 
 def fit_logistic(
@@ -58,23 +62,23 @@ def fit_logistic(
 ) -> LinearModel:
     """Fit the ``used`` examples, with an L1 ``penalty``, by accelerated proximal gradient steps.
 
-    Each weight has its own step size, from a diagonal bound on the curvature. If no example is
-    positive, every probability is 0.
+    Each weight has its own step size, from a diagonal bound on the curvature; values and inputs
+    must not be negative. If no example is positive, every probability is 0.
     """
     if not (positive & used).any():
         return LinearModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(inputs.shape[1]), -np.inf)
-    words = _telling_words(bags, positive, used)
-    rows, columns = bags.among(words)
-    dense = np.column_stack([inputs, np.ones(bags.count)])
+    terms = _telling_terms(bags, positive, used)
+    sparse, dense = bags.among(terms), np.column_stack([inputs, np.ones(bags.count)])
 
     def forward(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, weights[columns], bags.count) + dense @ weights[len(words) :]
+        return sparse.times(weights) + dense @ weights[len(terms) :]
 
-    def backward(values: np.ndarray) -> np.ndarray:
-        values = values * used
-        return np.concatenate([np.bincount(columns, values[rows], len(words)), values @ dense])
+    def backward(errors: np.ndarray) -> np.ndarray:
+        errors = errors * used
+        of_terms = np.bincount(sparse.terms, errors[sparse.rows] * sparse.values, len(terms))
+        return np.concatenate([of_terms, errors @ dense])
 
-    size = len(words) + dense.shape[1]
+    size = len(terms) + dense.shape[1]
     step = 4 / np.maximum(backward(forward(np.ones(size))), 1)
     shrinkage = step * np.append(np.full(size - 1, penalty), 0)
     weights = ahead = np.zeros(size)
@@ -82,4 +86,4 @@ def fit_logistic(
         moved = ahead - step * backward(_sigmoid(forward(ahead)) - positive)
         moved = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
         weights, ahead = moved, moved + number / (number + 3) * (moved - weights)
-    return LinearModel(words, weights[: len(words)], weights[len(words) : -1], weights[-1])
+    return LinearModel(terms, weights[: len(terms)], weights[len(terms) : -1], weights[-1])

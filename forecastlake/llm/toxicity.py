@@ -7,10 +7,11 @@ to trust them on texts that the earlier ones have never seen.
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
@@ -20,7 +21,9 @@ from forecastlake.llm.logistic import Bags, LinearModel, fit_logistic
 from forecastlake.llm.words import Words, as_bytes
 from forecastlake.session import materialize
 
-_WORD_BITS = 22
+_TERM_BITS = 22
+_STEM_LETTERS = 5
+_MOST_USES = 5
 _UNKNOWN = -1
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -29,31 +32,43 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 class Training:
     """The chain is fitted on a repeatable random sample of the labelled documents.
 
-    It has at most ``most_examples`` whole documents, with ``most_words`` words in all, counting a
-    word once per document. ``penalty`` is the L1 weight that keeps chance words out of the models.
+    It has at most ``most_examples`` whole documents, with ``most_terms`` terms in all, counting a
+    term once per document. ``penalty`` is the L1 weight that keeps chance terms out of the models.
     """
 
     most_examples: int = 20_000
-    most_words: int = 6_000_000
+    most_terms: int = 5_000_000
     folds: int = 5
-    penalty: float = 0.5
+    penalty: float = 0.1
+
+
+def _hashed(prints: np.ndarray) -> np.ndarray:
+    return (prints >> np.uint64(64 - _TERM_BITS)).view(np.int64)
 
 
 def _bags(texts: pa.Array) -> Bags:
-    """The hashed distinct words of each text, in lower case and without punctuation."""
+    """Each text's terms: its words in lower case without punctuation, and their stems.
+
+    Stems let rare inflections share their evidence. A term's value rises with its uses up to a
+    point, and falls with the root of the text's length; one use in 250 words is worth 1.
+    """
     lowered = (text.decode(errors="replace").lower().encode() for text in as_bytes(texts))
     plain = pa.array([text.translate(_PUNCTUATION_TO_SPACE) for text in lowered], pa.binary())
     words = Words.of(plain.view(pa.string()))
-    hashed = (words.fingerprints() >> np.uint64(64 - _WORD_BITS)).view(np.int64)
-    cells = np.sort(words.owners() << _WORD_BITS | hashed)
-    cells = cells[np.diff(cells, prepend=-1) != 0]
-    return Bags(len(texts), cells >> _WORD_BITS, cells & (2**_WORD_BITS - 1))
+    stems = replace(words, vocabulary=pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS))
+    owners = words.owners() << _TERM_BITS
+    of_words = owners | _hashed(words.fingerprints())
+    of_stems = (owners | _hashed(~stems.fingerprints()))[words.lengths() >= _STEM_LETTERS]
+    cells, uses = np.unique(np.concatenate([of_words, of_stems]), return_counts=True)
+    rows, terms = np.divmod(cells, 2**_TERM_BITS)
+    values = np.minimum(uses, _MOST_USES) * np.sqrt(300 / (words.counts + 50))[rows]
+    return Bags(len(texts), rows, terms.astype(np.int32), values.astype(np.float32))
 
 
-def _word_lists(texts: pa.Array) -> list[pa.Array]:
+def _term_lists(texts: pa.Array) -> list[pa.Array]:
     bags = _bags(texts)
     offsets = np.searchsorted(bags.rows, np.arange(bags.count + 1))
-    return [pa.ListArray.from_arrays(offsets, bags.words.astype(np.int32))]
+    return [pa.ListArray.from_arrays(offsets, flat) for flat in (bags.terms, bags.values)]
 
 
 @dataclass(frozen=True)
@@ -108,7 +123,7 @@ class ClassifierChain:
 def _sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training
 ) -> pa.Table:
-    """The ``words``, ``labels`` and ``fold`` of the examples. Equal texts share a fold."""
+    """The examples' ``terms``, ``values``, ``labels`` and ``fold``. Equal texts share a fold."""
     marks = [F.coalesce(F.max(F.col(name).cast("int")), F.lit(_UNKNOWN)) for name in categories]
     marked = labels.groupBy("doc_id").agg(F.array(*marks).alias("labels"))
     marked = marked.where(F.array_max("labels") > _UNKNOWN)
@@ -117,13 +132,13 @@ def _sample(
 
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
     fold = F.pmod(F.xxhash64("text"), F.lit(training.folds))
-    texts = texts.withColumns({"lot": F.xxhash64("doc_id", "text"), "fold": fold})
-    examples = map_texts(texts, _word_lists, "words ARRAY<INT>", ["lot", "fold", "labels"])
-    examples = materialize(examples.distinct())
+    texts = texts.distinct().withColumns({"lot": F.xxhash64("doc_id", "text"), "fold": fold})
+    columns = "terms ARRAY<INT>, values ARRAY<FLOAT>"
+    examples = materialize(map_texts(texts, _term_lists, columns, ["lot", "fold", "labels"]))
 
-    sizes = examples.select("lot", F.size("words")).orderBy("lot").limit(training.most_examples)
+    sizes = examples.select("lot", F.size("terms")).orderBy("lot").limit(training.most_examples)
     lots, sizes = (column.to_numpy() for column in sizes.toArrow().columns)
-    fitting = lots[np.cumsum(sizes) <= training.most_words]
+    fitting = lots[np.cumsum(sizes) <= training.most_terms]
     within_bounds = F.col("lot") <= int(fitting[-1]) if len(fitting) else F.lit(False)
     return examples.where(within_bounds).toArrow().sort_by("lot")
 
@@ -141,9 +156,9 @@ def fit_toxicity_chain(
     if not categories:
         raise ValueError("name at least one category")
     examples = _sample(docs, labels, categories, training)
-    words = examples["words"].combine_chunks()
-    rows = np.repeat(np.arange(len(words), dtype=np.int32), words.value_lengths().to_numpy())
-    bags = Bags(len(words), rows, words.flatten().to_numpy())
+    terms, values = (examples[name].combine_chunks() for name in ("terms", "values"))
+    rows = np.repeat(np.arange(len(terms), dtype=np.int32), terms.value_lengths().to_numpy())
+    bags = Bags(len(terms), rows, terms.flatten().to_numpy(), values.flatten().to_numpy())
     marks = as_matrix(examples["labels"].combine_chunks(), len(categories))
     folds = examples["fold"].to_numpy()
     return ClassifierChain.fit(bags, dict(zip(categories, marks.T)), folds, training.penalty)
