@@ -91,7 +91,7 @@ def _linked_sets(
 
     remaining = _still_apart(candidates.where("NOT crowded"), groups)
     unsettled = Lookup.measure(_unsettled(branches, groups))
-    if not unsettled.rows.isEmpty():
+    if not unsettled.is_empty:
         prefixes = materialize(rarest_shingles(unsettled.join(texts, ["id"]), similarity))
         remaining = remaining.union(pairs_across_components(prefixes, similarity))
     more_links = materialize(confirm(materialize(remaining.subtract(likeliest)), texts, similarity))
