@@ -1,7 +1,8 @@
 """Strict checks and decoding of JSON text.
 
 Spark's JSON functions stop after the first value and ignore whatever follows it. These functions
-parse the text as the first element of ``[<text>,null]``, so that trailing text is an error.
+parse the text inside an array, and require it to be all that stands before a closing mark. The mark
+holds the text's own hash, so a text cannot end the array early and supply the mark itself.
 """
 
 from pyspark.sql import Column
@@ -12,21 +13,35 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+_MARK = "_forecastlake_mark"
+
+
+def _hash(text: Column | str) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _framed(value: Column | str, text: Column | str) -> Column:
+    """Inside an object a text could open a second array, so the frame begins with a mark too."""
+    mark = F.concat(F.lit(f'{{"{_MARK}":"'), _hash(text), F.lit('"}'))
+    return F.concat(F.lit('{"values":['), mark, F.lit(","), value, F.lit(","), mark, F.lit("]}"))
 
 
 def _parse_framed(text: Column | str, element_type: str) -> Column:
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    return F.from_json(framed, f"ARRAY<{element_type}>", _STRICT)
+    schema = f"values ARRAY<{element_type}>, unreadable STRING"
+    return F.from_json(_framed(text, text), schema, _STRICT)
 
 
 def is_json(text: Column | str) -> Column:
     """Whether the text is exactly one JSON value of any kind. Never null."""
-    return F.array_size(_parse_framed(text, "STRING")).eqNullSafe(2)
+    framed = F.concat(F.lit("["), text, F.lit(',"'), _hash(text), F.lit('"]'))
+    following = F.slice(F.from_json(framed, "ARRAY<STRING>", _STRICT), 2, 2)
+    return following.eqNullSafe(F.array(_hash(text)))
 
 
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is exactly one JSON object. Members are checked but not decoded."""
-    return F.to_json(_parse_framed(text, "STRUCT<>")).eqNullSafe("[{},null]")
+    outline = F.to_json(_parse_framed(text, f"STRUCT<{_MARK}: STRING>"))
+    return outline.eqNullSafe(_framed(F.lit("{}"), text))
 
 
 def opens_with_member(text: Column | str) -> Column:
@@ -35,17 +50,19 @@ def opens_with_member(text: Column | str) -> Column:
 
 
 def parse_checked(text: Column | str, struct_type: str) -> Column:
-    """Decode one object into ``STRUCT<values: ARRAY<struct_type>, unreadable: STRING>``.
+    """Decode one object of a ``STRUCT<...>`` type, into a value for `fits` and `parsed_object`."""
+    return _parse_framed(text, struct_type.replace("<", f"<{_MARK}: STRING, ", 1))
 
-    If the text `fits` the type, the object is the first of ``values``.
-    """
-    framed = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
-    return F.from_json(framed, f"values ARRAY<{struct_type}>, unreadable STRING", _STRICT)
 
-
-def fits(parsed: Column) -> Column:
+def fits(parsed: Column, text: Column | str) -> Column:
     """Whether `parse_checked` found exactly one value, with every field of its declared type."""
-    return parsed["unreadable"].isNull() & (F.array_size(parsed["values"]) == 2)
+    marks = F.array(_hash(text), F.lit(None), _hash(text))
+    return parsed["unreadable"].isNull() & (parsed["values"][_MARK] == marks)
+
+
+def parsed_object(parsed: Column) -> Column:
+    """The object that `parse_checked` decoded. It is complete only if the text `fits`."""
+    return F.get(parsed["values"], 1).dropFields(_MARK)
 
 
 def to_document(value: Column | str, pretty: bool = True) -> Column:

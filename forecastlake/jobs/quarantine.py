@@ -8,7 +8,7 @@ from forecastlake.functions.times import parse_forecast_time
 from forecastlake.functions.weather import is_plausible
 from forecastlake.operators.evaluation import with_column_once
 from forecastlake.operators.history import distinct_rows
-from forecastlake.operators.payloads import distinct_requests, judge_payloads
+from forecastlake.operators.payloads import distinct_payloads, judge_payloads
 
 
 def _write_apart(rows: DataFrame, passes: str, path: str) -> DataFrame:
@@ -23,7 +23,7 @@ def _write_apart(rows: DataFrame, passes: str, path: str) -> DataFrame:
 
 def quarantine_payloads(payloads: DataFrame, path: str) -> DataFrame:
     """Write each request once, with its verdict and unchanged body, under the new ``path``."""
-    judged = judge_payloads(distinct_requests(payloads)).selectExpr(
+    judged = judge_payloads(distinct_payloads(payloads)).selectExpr(
         *payloads.columns, "verdict", "IF(verdict = 'ok', array_size(list), NULL) AS entries"
     )
     return _write_apart(judged, "verdict = 'ok'", path)

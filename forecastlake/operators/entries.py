@@ -26,12 +26,13 @@ HAS_A_TIME = "array_max(list.dt) IS NOT NULL"
 HAS_REPEATED_TIMES = "array_size(array_distinct(list.dt)) < array_size(list.dt)"
 
 
-def _with_repeats(snapshots: DataFrame) -> DataFrame:
-    """Add ``_repeats``: positions whose time came earlier in the list; null if there are none."""
-    by_time = "sort_array(transform(list.dt, (dt, pos) -> struct(dt, pos)))"
+def _with_repeats(arrays: DataFrame) -> DataFrame:
+    """Add ``_repeats``: positions whose time came earlier in ``dt``; null if there are none."""
+    any_repeat = "array_size(array_distinct(dt)) < array_size(dt)"
+    by_time = "sort_array(transform(dt, (time, pos) -> struct(time AS dt, pos)))"
     repeats = "filter(_by_time, (entry, i) -> i > 0 AND entry.dt <=> get(_by_time, i - 1).dt).pos"
-    ordered = snapshots.selectExpr("*", f"IF({HAS_REPEATED_TIMES}, {by_time}, NULL) AS _by_time")
-    return ordered.selectExpr("*", f"{repeats} AS _repeats")
+    ordered = arrays.selectExpr("*", f"IF({any_repeat}, {by_time}, NULL) AS _by_time")
+    return ordered.selectExpr("* EXCEPT (_by_time)", f"{repeats} AS _repeats")
 
 
 def explode_entries(
@@ -48,11 +49,9 @@ def explode_entries(
     exploded, so that a Parquet scan reads no other leaf of the document.
     """
     fields = ["dt", *fields]
-    columns = [*carry, *(f"{ENTRY_FIELDS[field]} AS {field}" for field in fields)]
+    arrays = snapshots.selectExpr(*carry, *(f"{ENTRY_FIELDS[field]} AS {field}" for field in fields))
     if first_per_time:
-        arrays = _with_repeats(snapshots).selectExpr(*columns, "_repeats")
-    else:
-        arrays = snapshots.selectExpr(*columns)
+        arrays = _with_repeats(arrays)
     carried = [name for name in arrays.columns if name not in fields]
     entries = arrays.select(*carried, F.posexplode(F.arrays_zip(*fields)).alias("pos", "entry"))
     entries = entries.select(*carried, "pos", "entry.*")

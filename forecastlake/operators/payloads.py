@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecastlake.functions import json_text
 from forecastlake.functions.naming import snapshot_name
 from forecastlake.operators.evaluation import with_column_once
-from forecastlake.operators.ranking import first_per_group
+from forecastlake.operators.ranking import first_of_repeats, first_per_group
 from forecastlake.schemas import USED_DOCUMENT
 
 _TEXT_FIELDS = """city STRUCT<name: VARIANT>,
@@ -33,6 +33,11 @@ def distinct_requests(rows: DataFrame) -> DataFrame:
     return first_per_group(rows, ["request_id"], ["request_id"])
 
 
+def distinct_payloads(payloads: DataFrame) -> DataFrame:
+    """`distinct_requests` with their bodies, of which only the copied ones are shuffled."""
+    return first_of_repeats(payloads, "request_id", ["request_id"])
+
+
 def with_snapshot_name(payloads: DataFrame) -> DataFrame:
     """Add the name under which each answer would be stored."""
     return payloads.withColumn("snapshot_name", snapshot_name("city_query", "fetched_at"))
@@ -68,10 +73,10 @@ def decode_documents(rows: DataFrame, document_type: str = USED_DOCUMENT) -> Dat
     ``document_type`` may have further fields, which read as null where their type is wrong. Only
     a body that does not fit it is parsed again, to see whether the fault lies in a used field.
     """
-    fits = json_text.fits(F.col("_parsed"))
+    fits = json_text.fits(F.col("_parsed"), "body")
     if document_type != USED_DOCUMENT:
-        fits |= json_text.fits(json_text.parse_checked("body", USED_DOCUMENT))
-    document = F.expr("get(_parsed.values, 0)")
+        fits |= json_text.fits(json_text.parse_checked("body", USED_DOCUMENT), "body")
+    document = json_text.parsed_object(F.col("_parsed"))
     sound = F.when(fits & _has_only_real_texts(document), document)
     return (
         rows.transform(with_column_once, "_parsed", json_text.parse_checked("body", document_type))
@@ -85,20 +90,24 @@ def encode_documents(snapshots: DataFrame, pretty: bool = True) -> DataFrame:
     return snapshots.withColumn("body", json_text.to_document(F.struct("city", "list"), pretty))
 
 
+def fault_of_corrupt_body() -> Column:
+    """'wrong_type' for a JSON object, 'empty' for any other JSON value, else 'not_json'."""
+    return (
+        F.when(json_text.is_json_object("body"), "wrong_type")
+        .when(json_text.is_json("body"), "empty")
+        .otherwise("not_json")
+    )
+
+
 def judge_payloads(payloads: DataFrame) -> DataFrame:
     """Decode every answer and add ``verdict``: 'ok', or the first reason why it gives no rows.
 
     Only corrupt bodies are read a second time, to tell what is wrong with them.
     """
-    fault = (
-        F.when(json_text.is_json_object("body"), "wrong_type")
-        .when(json_text.is_json("body"), "empty")
-        .otherwise("not_json")
-    )
     verdict = (
         F.when(F.isnull("status"), "no_response")
         .when(~is_answered(), "http_error")
-        .when(F.col("corrupt"), fault)
+        .when(F.col("corrupt"), fault_of_corrupt_body())
         .when(F.array_size("list") > 0, "ok")
         .when(json_text.opens_with_member("body"), "no_entries")
         .otherwise("empty")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecastlake.operators.skew import Lookup, lookup_join
 from forecastlake.session import checkpoint
 
 Columns = Sequence[Column | str]
@@ -27,6 +28,38 @@ def first_per_group(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
+def fetch_firsts(rows: DataFrame, keys: Columns, order: Columns, identity: str) -> DataFrame:
+    """`first_per_group` for wide rows: rank narrow columns, then fetch the winners by ``identity``.
+
+    ``rows`` is read twice. Rows of one identity must share their group, and all come if one wins.
+    """
+    winners = first_per_group(rows, keys, order).select(identity)
+    # Spark prunes nested fields through an inner join, but not through a semi-join.
+    return lookup_join(rows, winners, [identity]).select(*rows.columns)
+
+
+def split_off_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is known to occur once, and the rest.
+
+    Where few keys repeat, most wide rows thus need no shuffle. If the repeated keys are too many
+    to broadcast, all rows count as the rest.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(key))
+    repeated = Lookup.measure(hashed.groupBy("_key").count().where("count > 1").select("_key"))
+    if repeated.is_empty:
+        return rows, rows.limit(0)
+    if not repeated.is_small:
+        return rows.limit(0), rows
+    once, rest = (repeated.join(hashed, ["_key"], how) for how in ("left_anti", "left_semi"))
+    return once.drop("_key"), rest.drop("_key")
+
+
+def first_of_repeats(rows: DataFrame, key: str, order: Columns) -> DataFrame:
+    """`first_per_group` for wide rows whose ``key`` seldom repeats."""
+    once, rest = split_off_repeats(rows, key)
+    return once.union(first_per_group(rest, [key], order))
+
+
 def newest_snapshot_first() -> list[Column]:
     """The order of snapshots: latest fetch first, then greatest name."""
     return [F.desc("fetched_at"), F.desc("snapshot_name")]
@@ -54,6 +87,11 @@ def latest_snapshot(snapshots: DataFrame, per: Columns = ()) -> DataFrame:
     return snapshots.orderBy(*newest_snapshot_first()).limit(1)
 
 
+def latest_documents(snapshots: DataFrame, per: Columns) -> DataFrame:
+    """`latest_snapshot` of each group for rows of the archive, whose lists stay out of the ranking."""
+    return fetch_firsts(snapshots, per, newest_snapshot_first(), "snapshot_name")
+
+
 def with_overall_place(rows: DataFrame, order: Columns) -> DataFrame:
     """Number all rows from 1 in ``place``, without the single task of a window over everything.
 

@@ -8,6 +8,7 @@ from forecastlake.operators.entries import HAS_A_TIME
 from forecastlake.operators.json_paths import count_paths, outline
 from forecastlake.operators.payloads import (
     decode_documents,
+    distinct_payloads,
     distinct_requests,
     encode_documents,
     is_answered,
@@ -76,9 +77,9 @@ def superseded_lake_objects(lake: DataFrame) -> DataFrame:
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Decode each answered request into a typed snapshot, or flag it as corrupt."""
-    decoded = decode_documents(with_snapshot_name(payloads.where(is_answered())))
+    answers = with_snapshot_name(distinct_payloads(payloads.where(is_answered())))
     columns = ["request_id", "snapshot_name", "corrupt", "city", "list"]
-    return distinct_requests(decoded.select(*columns))
+    return decode_documents(answers).select(*columns)
 
 
 def serialize_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from forecastlake.operators.entries import (
 )
 from forecastlake.operators.history import count_distinct_rows, distinct_rows
 from forecastlake.operators.quality import PREVIEW_ROWS
-from forecastlake.operators.ranking import latest_snapshot, top_per_group
+from forecastlake.operators.ranking import latest_documents, top_per_group
 from forecastlake.schemas import FORECAST_COLUMNS, HISTORY_COLUMNS, LINEAGE_COLUMNS
 
 
@@ -55,7 +55,7 @@ def flatten_with_repaired_units(snapshots: DataFrame) -> DataFrame:
 
 def latest_forecast_per_city(snapshots: DataFrame) -> DataFrame:
     """Each city's newest snapshot in Celsius, one row per time. No other list is exploded."""
-    newest = latest_snapshot(snapshots, per=["city.name"])
+    newest = latest_documents(snapshots, per=["city.name"])
     return flatten(newest, first_per_time=True).select(*FORECAST_COLUMNS)
 
 
@@ -74,7 +74,7 @@ def sample_rows_per_city(history: DataFrame, size: int = PREVIEW_ROWS) -> DataFr
 
 def local_day_outlook(snapshots: DataFrame) -> DataFrame:
     """Each city's latest outlook by its own calendar days: low, high, rain and chance of rain."""
-    newest = latest_snapshot(snapshots.where(HAS_A_TIME), per=["city.id"])
+    newest = latest_documents(snapshots.where(HAS_A_TIME), per=["city.id"])
     carry = ["city.name AS city_name", "coalesce(city.timezone, 0) AS utc_offset"]
     entries = identified_entries(newest, ["kelvin", "pop", "rain_mm"], carry, first_per_time=True)
     local_date = epoch_to_date(F.try_add("dt", "utc_offset")).alias("local_date")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecastlake.functions.naming import request_url
-from forecastlake.operators.ranking import first_per_group, newest_request_first
+from forecastlake.operators.ranking import fetch_firsts, first_per_group, newest_request_first
 
 API_KEY_VARIABLE = "FORECAST_API_KEY"
 # A reserved address that never resolves. Deployments name their own.
@@ -113,5 +113,6 @@ class ReplayService:
     payloads: DataFrame
 
     def __call__(self, cities: DataFrame, api_key: str) -> DataFrame:
-        last = first_per_group(self.payloads, ["city_query"], newest_request_first())
+        with_copies = fetch_firsts(self.payloads, ["city_query"], newest_request_first(), "request_id")
+        last = first_per_group(with_copies, ["city_query"], ["request_id"])
         return cities.select("city_query").join(last, "city_query", "left")

@@ -13,6 +13,7 @@ from forecastlake.operators.payloads import decode_documents, judge_payloads
 from forecastlake.plans.forecasts import flatten_with_repaired_units
 from forecastlake.plans.queries import serialize_snapshots
 from forecastlake.schemas import FORECAST_COLUMNS, WHOLE_DOCUMENT
+from forecastlake.sources.envelope_lake import EnvelopeLake
 from tests.helpers import (
     NOON,
     document,
@@ -78,6 +79,15 @@ def test_a_text_that_looks_like_another_value_is_still_a_text(spark):
     assert all(row.city is None and row.list is None for row in judged if row.corrupt)
 
 
+def test_no_text_can_close_the_frame_in_which_it_is_checked(spark):
+    # Forged for the test, each around a sound document.
+    endings = [",null]", ",null]} x", "]}", f",{PORTO}]}}", '],"more":[1', f'],"values":[{PORTO}']
+    bodies = [*(PORTO + ending for ending in endings), f'1],"values":[{{}},{PORTO}', "1,2]", "1,2"]
+    answers = frame(spark, "payloads", [payload(n, body=body) for n, body in enumerate(bodies)])
+    assert set(judge_payloads(answers).select("corrupt", "verdict").collect()) == {(True, "not_json")}
+    assert EnvelopeLake.scratch(spark).land(answers) == 0
+
+
 def test_a_wrongly_typed_unused_field_costs_a_whole_document_only_that_field(spark):
     unused = [entry(1, humidity={"percent": [5]}, rain=[{"mm": 1}], pop="some"), entry(2, pop=0.5)]
     bodies = [document(entries=unused), document(entries=[*unused, entry(3, kelvin="warm")])]
