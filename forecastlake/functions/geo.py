@@ -11,10 +11,24 @@ def is_on_earth(lat: str, lon: str) -> Column:
     return F.expr(f"abs({lat}) <= 90 AND abs({lon}) <= 180")
 
 
+def on_unit_sphere(lat: str, lon: str) -> list[Column]:
+    """The three Cartesian coordinates, each from -1 to 1."""
+    return [
+        F.expr(f"cos(radians({lat})) * cos(radians({lon}))"),
+        F.expr(f"cos(radians({lat})) * sin(radians({lon}))"),
+        F.expr(f"sin(radians({lat}))"),
+    ]
+
+
+def _meridian(lat: str, lon: str) -> str:
+    """One longitude for each spot that has several, so that it is exactly 0 km from itself."""
+    return f"CASE WHEN abs({lat}) = 90 THEN 0 WHEN {lon} = 180 THEN -180 ELSE {lon} END"
+
+
 def great_circle_km(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
     """Distance by the haversine formula, which stays accurate for places close together."""
     haversine = f"""
         pow(sin(radians({other_lat} - {lat}) / 2), 2)
         + cos(radians({lat})) * cos(radians({other_lat}))
-          * pow(sin(radians({other_lon} - {lon}) / 2), 2)"""
+          * pow(sin(radians({_meridian(other_lat, other_lon)} - {_meridian(lat, lon)}) / 2), 2)"""
     return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least({haversine}, 1D)))")

@@ -9,26 +9,23 @@ searched. Crowded regions thus use small cubes and empty ones large, in a fixed
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecastlake.functions.geo import great_circle_km
+from forecastlake.functions.geo import great_circle_km, on_unit_sphere
 from forecastlake.operators.ranking import top_per_group
 from forecastlake.operators.skew import salted_join
 from forecastlake.session import checkpoint
 
 # Level 0 is one cube around the whole sphere. A cube of the finest level is 38 cm wide.
 _FINEST_LEVEL = 26
+_LEVELS = list(range(_FINEST_LEVEL + 1))
 _SIDE = "(4 / pow(2, level))"
 _AXES = ("x", "y", "z")
 _CUBE = ("level", "cube_x", "cube_y", "cube_z")
 
 
 def _on_sphere(places: DataFrame) -> DataFrame:
-    """Add coordinates from 0 to 2."""
-    return places.selectExpr(
-        "*",
-        "1 + cos(radians(lat)) * cos(radians(lon)) AS x",
-        "1 + cos(radians(lat)) * sin(radians(lon)) AS y",
-        "1 + sin(radians(lat)) AS z",
-    )
+    """The places, stored, with coordinates from 0 to 2."""
+    shifted = [(1 + value).alias(axis) for axis, value in zip(_AXES, on_unit_sphere("lat", "lon"))]
+    return checkpoint(places.select("id", "lat", "lon", *shifted))
 
 
 def _in_cubes(points: DataFrame, levels: list[int]) -> DataFrame:
@@ -37,22 +34,25 @@ def _in_cubes(points: DataFrame, levels: list[int]) -> DataFrame:
     return leveled.selectExpr("*", *(f"floor({axis} / {_SIDE}) AS cube_{axis}" for axis in _AXES))
 
 
-def _with_reach(points: DataFrame, count: int) -> DataFrame:
-    """Add ``reach``, within which ``count`` other points lie, and the ``level`` to search at."""
-    cubes = _in_cubes(points, list(range(_FINEST_LEVEL + 1)))
-    members = top_per_group(cubes, _CUBE, ["id"], count + 1)
+def _finest_with_others(points: DataFrame, count: int) -> DataFrame:
+    """Add the finest ``level`` at which a point's cube holds ``count`` other points."""
+    members = top_per_group(_in_cubes(points, _LEVELS), _CUBE, ["id"], count + 1)
     counted = members.withColumn("members", F.count("*").over(Window.partitionBy(*_CUBE)))
     too_empty = counted.where(f"members <= {count}").select(*points.columns, "level")
-    full_enough = (
+    return (
         too_empty.unionByName(points.withColumn("level", F.lit(_FINEST_LEVEL + 1)))
         .groupBy(*points.columns)
         .agg(F.expr("min(level) - 1 AS level"))
     )
+
+
+def _with_reach(points: DataFrame) -> DataFrame:
+    """Add the ``reach`` that covers a point's cube at ``level``, and search one level above."""
     far_corner = " + ".join(
         f"pow(greatest({axis} % {_SIDE}, {_SIDE} - {axis} % {_SIDE}), 2)" for axis in _AXES
     )
-    return full_enough.selectExpr(
-        *points.columns, f"sqrt({far_corner}) + 1e-12 AS reach", "greatest(level - 1, 0) AS level"
+    return points.selectExpr(
+        "* EXCEPT (level)", f"sqrt({far_corner}) + 1e-12 AS reach", "greatest(level - 1, 0) AS level"
     )
 
 
@@ -65,13 +65,9 @@ def _cubes_in_reach(seekers: DataFrame) -> DataFrame:
     return seekers
 
 
-def nearest_places(places: DataFrame, count: int) -> DataFrame:
-    """For places with a unique ``id``, ``lat`` and ``lon``, the ``count`` nearest others.
-
-    Returns ``id``, ``place`` from 1, ``neighbour_id`` and ``distance_km``. Ties go to the lower id.
-    """
-    points = checkpoint(_on_sphere(places.select("id", "lat", "lon")))
-    seekers = checkpoint(_with_reach(points, count))
+def _search(leveled: DataFrame, points: DataFrame, count: int) -> DataFrame:
+    """The ``count`` nearest ``points`` for seekers whose cube at their ``level`` holds as many."""
+    seekers = checkpoint(_with_reach(leveled))
     levels = [level for (level,) in seekers.select("level").distinct().collect()]
 
     # Of many places on one spot, only the lowest ids can win a tie.
@@ -88,3 +84,20 @@ def nearest_places(places: DataFrame, count: int) -> DataFrame:
     )
     nearest = top_per_group(pairs, ["id"], ["distance_km", "neighbour_id"], count)
     return nearest.select("id", "place", "neighbour_id", "distance_km")
+
+
+def nearest_places(places: DataFrame, count: int) -> DataFrame:
+    """For places with a unique ``id``, ``lat`` and ``lon``, the ``count`` nearest others.
+
+    Returns ``id``, ``place`` from 1, ``neighbour_id`` and ``distance_km``. Ties go to the lower id.
+    """
+    points = _on_sphere(places)
+    return _search(_finest_with_others(points, count), points, count)
+
+
+def nearest_among(places: DataFrame, others: DataFrame) -> DataFrame:
+    """As `nearest_places`, but the one nearest of ``others``, however far. No id may be in both."""
+    seekers, points = _on_sphere(places), _on_sphere(others)
+    occupied = _in_cubes(points, _LEVELS).select(*_CUBE).distinct()
+    in_company = salted_join(_in_cubes(seekers, _LEVELS), occupied, _CUBE)
+    return _search(in_company.groupBy(*seekers.columns).agg(F.max("level").alias("level")), points, 1)

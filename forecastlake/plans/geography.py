@@ -11,9 +11,10 @@ from forecastlake.functions.times import FORECAST_STEP, fetch_date
 from forecastlake.functions.weather import ZERO_CELSIUS_IN_KELVIN, finite, is_finite, is_plausible
 from forecastlake.operators.components import connected_components
 from forecastlake.operators.entries import HAS_A_TIME, current_entries, flatten
-from forecastlake.operators.nearest_places import nearest_places
+from forecastlake.operators.nearest_places import nearest_among, nearest_places
 from forecastlake.operators.ranking import first_per_group, latest_snapshot
 from forecastlake.operators.skew import lookup_join, salted_join, shuffle_partitions
+from forecastlake.operators.thinning import thin_out
 from forecastlake.schemas import FORECAST_VALUES
 from forecastlake.session import checkpoint, materialize
 
@@ -22,6 +23,7 @@ NEIGHBOURHOOD_KM = 500
 FEWEST_NEIGHBOURS = 3
 SUSPECT_KELVIN = 8
 GRID_REACH_KM = 100
+REPRESENTED_KM = 50
 
 # Half of the 26 cells around a cell. The other half reach it from their side.
 _TOUCHING = [move for move in itertools.product((-1, 0, 1), repeat=3) if move > (0, 0, 0)]
@@ -42,25 +44,32 @@ def nearest_cities(snapshots: DataFrame) -> DataFrame:
     return nearest.withColumnRenamed("id", "city_id")
 
 
+def representative_cities(snapshots: DataFrame, km: float = REPRESENTED_KM) -> DataFrame:
+    """Cities to fetch that lie over ``km`` apart, and for every city the nearest of them."""
+    cities = city_positions(snapshots).withColumnRenamed("city_id", "id")
+    return thin_out(cities, km).withColumnRenamed("id", "city_id")
+
+
 def stand_in_forecasts(snapshots: DataFrame) -> DataFrame:
     """A borrowed forecast for each city that got none on the archive's last fetch date.
 
-    It is that day's newest of the closest city that did, among the five nearest within 500 km.
+    It is that day's newest of the closest city that did, however far. Both need a position.
     """
     last_date = snapshots.select(F.max(fetch_date())).scalar()
     fresh = snapshots.where((fetch_date() == last_date) & F.expr(HAS_A_TIME))
-    lenders = latest_snapshot(fresh.withColumn("neighbour_id", F.col("city.id")), ["neighbour_id"])
-    served = fresh.selectExpr("city.id AS city_id").distinct()
-    offers = (
-        nearest_cities(snapshots)
-        .where(f"distance_km <= {NEIGHBOURHOOD_KM}")
-        .join(served, "city_id", "left_anti")
-    )
-    offers = lookup_join(checkpoint(offers), served.toDF("neighbour_id"), ["neighbour_id"])
-    chosen = first_per_group(offers, ["city_id"], ["place"])
-    origin = ["city_id", "neighbour_id", "distance_km"]
-    rows = flatten(salted_join(chosen, lenders, ["neighbour_id"]), origin, first_per_time=True)
-    return rows.select(*origin, "forecast_time", *FORECAST_VALUES).dropna(subset="forecast_time")
+    fresh = fresh.selectExpr("city.id", "fetched_at", "snapshot_name")
+    served = latest_snapshot(fresh, ["id"]).drop("fetched_at")
+    cities = city_positions(snapshots).withColumnRenamed("city_id", "id")
+    cities = checkpoint(cities.join(served, "id", "left"))
+    lenders = cities.where("snapshot_name IS NOT NULL")
+    nearest = nearest_among(cities.where("snapshot_name IS NULL"), lenders)
+
+    borrowers = checkpoint(nearest.withColumnRenamed("id", "city_id"))
+    names = lenders.selectExpr("id AS neighbour_id", "snapshot_name")
+    names = names.join(borrowers.select("neighbour_id").distinct(), "neighbour_id")
+    lent = flatten(lookup_join(snapshots, names, ["snapshot_name"]), ["neighbour_id"], True)
+    rows = salted_join(borrowers, lent.where("forecast_time IS NOT NULL"), ["neighbour_id"])
+    return rows.select("city_id", "neighbour_id", "distance_km", "forecast_time", *FORECAST_VALUES)
 
 
 def _neighbourhoods(snapshots: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from forecastlake.sql_fragments import ARCHIVED_ONCE, CURRENT_ENTRIES, ZERO_CELS
 
 _ON_EARTH = "city.coord.lat BETWEEN -90 AND 90 AND city.coord.lon BETWEEN -180 AND 180"
 _CITIES = f"""(
-    SELECT city.id AS city_id, city.coord.lat AS lat, city.coord.lon AS lon
+    SELECT city.id AS city_id, city.coord.lat AS lat,
+        if(abs(lat) = 90, 0, if(city.coord.lon = 180, -180, city.coord.lon)) AS lon
     FROM snapshots WHERE city.id IS NOT NULL AND {_ON_EARTH}
     QUALIFY row_number() OVER (
         PARTITION BY city.id ORDER BY fetched_at DESC, snapshot_name DESC) = 1)"""
@@ -21,13 +22,17 @@ STAND_IN_FORECASTS_SQL = f"""
 WITH fresh AS MATERIALIZED (
     SELECT *, city.id AS neighbour_id FROM {ARCHIVED_ONCE}
     WHERE city.id IS NOT NULL AND dt IS NOT NULL
-        AND fetched_at::DATE = (SELECT max(fetched_at)::DATE FROM snapshots))
+        AND fetched_at::DATE = (SELECT max(fetched_at)::DATE FROM snapshots)),
+nearest AS (
+    SELECT a.city_id, b.city_id AS neighbour_id, {_KM} AS distance_km
+    FROM {_CITIES} AS a, {_CITIES} AS b
+    WHERE a.city_id NOT IN (SELECT neighbour_id FROM fresh)
+        AND b.city_id IN (SELECT neighbour_id FROM fresh)
+    QUALIFY row_number() OVER (PARTITION BY a.city_id ORDER BY {_KM}, b.city_id) = 1)
 SELECT city_id, neighbour_id, distance_km, forecast_time,
     temperature_celsius, pressure, wind_speed, description
-FROM ({NEAREST_CITIES_SQL}) JOIN fresh USING (neighbour_id)
-WHERE distance_km <= 500 AND city_id NOT IN (SELECT neighbour_id FROM fresh)
-QUALIFY rank() OVER (
-    PARTITION BY city_id ORDER BY place, fetched_at DESC, snapshot_name DESC) = 1"""
+FROM nearest JOIN fresh USING (neighbour_id)
+QUALIFY rank() OVER (PARTITION BY city_id ORDER BY fetched_at DESC, snapshot_name DESC) = 1"""
 
 NEIGHBOUR_TEMPERATURE_CHECK_SQL = f"""
 WITH readings AS MATERIALIZED (

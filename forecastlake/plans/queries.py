@@ -117,7 +117,7 @@ def repair_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest archived snapshot of each city name, whole."""
-    return ranking.latest_snapshot(read_snapshots(spark, data_dir), per=["city.name"])
+    return ranking.latest_documents(read_snapshots(spark, data_dir), per=["city.name"])
 
 
 def latest_forecast_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,6 +225,11 @@ def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.nearest_cities(read_snapshots(spark, data_dir))
 
 
+def representative_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A thinned set of cities to fetch, which leaves no city more than 50 km from one of them."""
+    return geography.representative_cities(read_snapshots(spark, data_dir))
+
+
 def stand_in_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nearby city's forecast for each city that got none on the last fetch date."""
     return geography.stand_in_forecasts(read_snapshots(spark, data_dir))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from forecastlake.operators.skew import Lookup
 from forecastlake.plans import queries
 
 
@@ -31,8 +32,6 @@ def steps(text: str) -> list[str]:
         ("rows_with_nulls", 0),
         ("preview_rows", 0),
         ("null_profile", 1),
-        ("parse_payloads", 1),
-        ("latest_forecast_per_city", 1),
         ("dedup_forecasts", 1),
         ("forecast_revisions", 1),
         ("day_ahead_forecasts", 1),
@@ -49,7 +48,7 @@ def test_one_scan_few_shuffles_and_no_python(plan, name, shuffles):
     assert not [each for each in operators if re.search("Python|Arrow|Join|Cartesian", each)]
 
 
-@pytest.mark.parametrize("name", ["dedup_forecasts", "latest_forecast_per_city", "wind_rose"])
+@pytest.mark.parametrize("name", ["dedup_forecasts", "wind_rose"])
 def test_each_task_keeps_only_its_newest_rows_before_the_shuffle(plan, name):
     operators = steps(plan(name))
     assert operators.index("WindowGroupLimit") < operators.index("Exchange")
@@ -60,8 +59,31 @@ def test_independent_timeline_steps_share_one_pass(plan, name):
     assert steps(plan(name)).count("Window") == 1
 
 
-def test_only_the_used_leaves_of_a_document_are_read(plan):
-    (schema,) = re.findall("ReadSchema: .*", plan("flatten_forecasts"))
+@pytest.mark.parametrize("name", ["latest_forecast_per_city", "latest_snapshot", "local_day_outlook"])
+def test_the_newest_snapshots_are_ranked_without_their_lists(plan, monkeypatch, name):
+    def explaining(rows):
+        rows.explain("formatted")
+        return measure(rows)
+
+    measure = Lookup.measure
+    monkeypatch.setattr(Lookup, "measure", explaining)
+    _, ranking, fetching = plan(name).split("== Physical Plan ==")
+    assert steps(ranking).index("WindowGroupLimit") < steps(ranking).index("Exchange")
+    shuffled = re.findall(r"\) Exchange\n(Input.*)", ranking + fetching)
+    assert shuffled and not re.search("list|city#", str(shuffled))
+    assert steps(fetching).count("Exchange") == (name == "local_day_outlook")
+
+
+def test_only_copied_requests_are_shuffled_with_their_bodies(plan):
+    text = plan("parse_payloads")
+    assert steps(text).count("Exchange") == 1
+    assert text.index("+- Exchange") < text.index("LeftSemi")
+    assert text.index("LeftAnti") < text.index("+- Exchange")
+
+
+@pytest.mark.parametrize("name", ["flatten_forecasts", "latest_forecast_per_city"])
+def test_only_the_used_leaves_of_a_document_are_read(plan, name):
+    (schema,) = re.findall("ReadSchema: .*", plan(name))
     assert "temp" in schema and not re.search("humidity|coord|rain|pop|deg", schema)
 
 
