@@ -8,33 +8,37 @@ from forecastlake.functions.weather import is_plausible
 from forecastlake.models.conditions import RainModel, rain_cases
 from forecastlake.models.temperature import with_ranges
 from forecastlake.operators.entries import flatten
-from forecastlake.operators.evaluation import with_column_once
 from forecastlake.operators.outcomes import IS_EARLY
-from forecastlake.operators.ranking import latest_snapshot
+from forecastlake.operators.ranking import latest_documents
 from forecastlake.schemas import FORECAST_KEY
 from forecastlake.session import materialize
 
 
 def calibrated_outlook(snapshots: DataFrame, history: DataFrame) -> DataFrame:
-    """Each city's latest forecast from a day ahead on, improved by all that the warehouse teaches.
+    """Each named city's latest forecast for every time, improved by what the warehouse teaches.
 
-    A row gets a corrected temperature with an 80% range if its own temperature is plausible, and a
-    chance of rain or snow if it has a description. A city without history gets what holds for all.
+    From a day ahead on a row is ``calibrated``: it gets a corrected temperature with an 80% range
+    if its own is plausible, and a chance of rain or snow if it has a description. A city without
+    history gets what holds for all. Nearer forecasts are what the models aim at, so they keep their
+    temperature and get neither range nor chance.
     """
-    newest = latest_snapshot(snapshots.where("city.name IS NOT NULL"), per=["city.name"])
+    newest = latest_documents(snapshots.where("city.name IS NOT NULL"), per=["city.name"])
     lead = days_between("fetched_at", parse_forecast_time())
-    rows = with_column_once(flatten(newest, first_per_time=True), "lead", lead)
-    early = materialize(rows.where(IS_EARLY))
-    predicted = RainModel.fit(rain_cases(history)).apply(with_ranges(early, history))
+    rows = materialize(flatten(newest, first_per_time=True).withColumn("lead", lead))
+    early = with_ranges(rows.where(IS_EARLY), history)
+    predicted = RainModel.fit(rain_cases(history)).apply(early)
+    near = rows.where(f"forecast_time IS NOT NULL AND ({IS_EARLY}) IS NOT TRUE")
+    near = near.withColumn("corrected_celsius", F.col("temperature_celsius"))
     temperatures = [
         F.when(is_plausible("temperature_celsius"), F.col(name)).alias(name)
         for name in ("corrected_celsius", "low_celsius", "high_celsius")
     ]
-    return predicted.select(
+    return predicted.unionByName(near, allowMissingColumns=True).select(
         *FORECAST_KEY,
         "fetched_at",
         "temperature_celsius",
         *temperatures,
         "description",
         F.when(F.isnotnull("description"), F.col("probability")).alias("rain_probability"),
+        F.expr(f"({IS_EARLY}) IS TRUE AS calibrated"),
     )

@@ -4,6 +4,8 @@ The tables hold no observations, so the newest forecast made less than a day ahe
 the truth. A case is a forecast made at least a day ahead for which there is such an outcome.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from forecastlake.functions.times import days_between, parse_forecast_time
@@ -16,24 +18,27 @@ IS_SHORT_RANGE = "lead >= 0 AND lead < 1"
 IS_EARLY = "lead >= 1"
 
 
-def cases_of(history: DataFrame, value: str) -> DataFrame:
-    """The distinct cases among warehouse rows, with their ``lead`` in days and their ``outcome``.
+def with_outcomes(history: DataFrame, outcomes: Mapping[str, str], keep: str) -> DataFrame:
+    """The distinct warehouse rows that pass ``keep``, with their ``lead`` in days and outcomes.
 
-    The outcome is the column ``value`` of the newest short-range row in which it is not null. A
-    row with an invalid time has no lead, and so is neither a case nor an outcome.
+    ``outcomes`` maps each new column to a value, which is taken from the newest short-range row in
+    which it is not null. A row with an invalid time has no lead, and so is never short-range.
     """
 
     def judge(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return (
-            rows.withColumn("lead", days_between("fetched_at", parse_forecast_time()))
-            .transform(timeline.last, "outcome", f"IF({IS_SHORT_RANGE}, {value}, NULL)")
-            .transform(timeline.once_per, timeline.order)
-            .where(f"{IS_EARLY} AND outcome IS NOT NULL")
-        )
+        rows = rows.withColumn("lead", days_between("fetched_at", parse_forecast_time()))
+        for name, value in outcomes.items():
+            rows = timeline.last(rows, name, f"IF({IS_SHORT_RANGE}, {value}, NULL)")
+        return timeline.once_per(rows, timeline.order).where(keep)
 
     return along_fetches(history, judge)
 
 
+def cases_of(history: DataFrame, value: str) -> DataFrame:
+    """The distinct cases among warehouse rows, with their ``lead`` and the ``outcome`` of a column."""
+    return with_outcomes(history, {"outcome": value}, f"{IS_EARLY} AND outcome IS NOT NULL")
+
+
 def plausible_temperatures(history: DataFrame) -> DataFrame:
     """The city, time, temperature and origin of the rows whose temperature is plausible."""
     rows = history.where(is_plausible("temperature_celsius"))

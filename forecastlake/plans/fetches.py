@@ -8,8 +8,6 @@ from forecastlake.operators.payloads import is_usable, usable_payloads
 from forecastlake.operators.timeline import Timeline, TimelineSteps
 from forecastlake.session import checkpoint
 
-FEWEST_CITIES_IN_AN_OUTAGE = 3
-
 _REQUEST = ("request_id", "city_query", "fetched_at")
 _MOMENT = "struct(fetched_at, request_id)"
 
@@ -72,8 +70,8 @@ def service_outages(payloads: DataFrame) -> DataFrame:
 
     These point at the service or the API key, where a streak points at one city. Each city has one
     vote per hour, so that one which is polled non-stop can neither fake an outage nor hide it.
-    ``peak_cities`` went without an answer in the worst hour, and ``client_errors`` counts the
-    requests refused with a 4xx status, for which the fault is likely our own.
+    In the worst hour ``peak_cities`` of those ``asked`` went without an answer, which may be one of
+    one. ``client_errors`` counts the refusals with a 4xx status, for which the fault is likely ours.
     """
     requests = payloads.select(*_REQUEST, "status", (~is_usable()).alias("failed")).distinct()
     city_hours = requests.groupBy(F.window("fetched_at", "1 hour"), "city_query").agg(
@@ -85,16 +83,17 @@ def service_outages(payloads: DataFrame) -> DataFrame:
     bad_hours = (
         city_hours.groupBy(F.col("window.start").alias("hour"))
         .agg(F.count("*").alias("asked"), F.count_if("unserved").alias("cities"), *totals)
-        .where(f"cities >= {FEWEST_CITIES_IN_AN_OUTAGE} AND 2 * cities > asked")
+        .where("2 * cities > asked")
     )
     # Only one row per bad hour is left to be joined up, however many cities there are.
     outages = bad_hours.groupBy(F.session_window("hour", "1 hour")).agg(
-        F.max("cities").alias("peak_cities"), *totals
+        F.max(F.struct("cities", "asked")).alias("worst"), *totals
     )
     return outages.select(
         F.col("session_window.start").alias("started_at"),
         F.col("session_window.end").alias("ended_at"),
-        "peak_cities",
+        F.col("worst.cities").alias("peak_cities"),
+        "worst.asked",
         "failed_requests",
         "client_errors",
     )

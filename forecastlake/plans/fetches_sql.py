@@ -54,13 +54,13 @@ QUALIFY NOT changed"""
 
 SERVICE_OUTAGES_SQL = f"""
 WITH bad_hours AS (
-    SELECT date_trunc('hour', fetched_at) AS started,
-        count(DISTINCT city_query) - count(DISTINCT city_query) FILTER (success) AS cities,
+    SELECT date_trunc('hour', fetched_at) AS started, count(DISTINCT city_query) AS asked,
+        asked - count(DISTINCT city_query) FILTER (success) AS cities,
         count(*) FILTER (NOT success) AS failed, count(*) FILTER (status // 100 = 4) AS refused
     FROM (SELECT *, {IS_USABLE} AS success FROM {REQUESTS})
-    GROUP BY ALL HAVING cities >= 3 AND cities > count(DISTINCT city_query) / 2),
+    GROUP BY ALL HAVING cities > asked / 2),
 runs AS (SELECT *, epoch(started) / 3600 - rank() OVER (ORDER BY started) AS run FROM bad_hours)
 SELECT min(started) AS started_at, max(started) + INTERVAL 1 HOUR AS ended_at,
-    max(cities) AS peak_cities, sum(failed)::BIGINT AS failed_requests,
-    sum(refused)::BIGINT AS client_errors
+    max(cities) AS peak_cities, first(asked ORDER BY cities DESC, asked DESC) AS asked,
+    sum(failed)::BIGINT AS failed_requests, sum(refused)::BIGINT AS client_errors
 FROM runs GROUP BY run"""

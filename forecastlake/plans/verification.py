@@ -8,7 +8,13 @@ from forecastlake.functions.weather import HAZARDS, first_description, is_plausi
 from forecastlake.operators.entries import identified_entries
 from forecastlake.operators.evaluation import with_column_once
 from forecastlake.operators.history import timed_forecasts
-from forecastlake.operators.outcomes import IS_EARLY, IS_SHORT_RANGE, cases_of, temperature_cases
+from forecastlake.operators.outcomes import (
+    IS_EARLY,
+    IS_SHORT_RANGE,
+    plausible_temperatures,
+    temperature_cases,
+    with_outcomes,
+)
 from forecastlake.operators.ranking import latest_snapshot
 from forecastlake.schemas import FORECAST_KEY, LINEAGE_COLUMNS
 from forecastlake.session import materialize
@@ -34,20 +40,22 @@ def error_by_lead_day(history: DataFrame) -> DataFrame:
 def skill_over_persistence(history: DataFrame) -> DataFrame:
     """Per day of lead, whether forecasts beat the guess that the weather stays as it is.
 
-    That guess is the last outcome for the same time of day that was settled before the fetch. A
-    case counts if that earlier time has cases too. ``skill`` is 1 for a perfect forecast and 0 or
-    less for one that is not worth fetching so far ahead.
+    That guess is the last outcome for the same time of day that was settled before the fetch, and
+    every case counts that has one. ``skill`` is 1 for a perfect forecast and 0 or less for one that
+    is not worth fetching so far ahead.
     """
+    outcome, settled = {"outcome": "temperature_celsius"}, "lead >= 0 AND outcome IS NOT NULL"
     scores = materialize(
-        temperature_cases(history)
+        with_outcomes(plausible_temperatures(history), outcome, settled)
         .groupBy(*FORECAST_KEY, "outcome", F.expr("int(lead) AS lead_day"))
-        .agg(F.count("*").alias("cases"), F.sum(F.abs("error")).alias("misses"))
+        .agg(F.count("*").alias("cases"), F.expr("sum(abs(temperature_celsius - outcome)) AS misses"))
         .transform(timed_forecasts)
         .drop("forecast_time")
     )
-    guesses = scores.selectExpr("city_name", "dt AS settled", "outcome AS guess").distinct()
+    guesses = scores.where("lead_day = 0").selectExpr("city_name", "dt AS settled", "outcome AS guess")
     return (
-        scores.withColumn("settled", F.expr(f"dt - (lead_day + 1L) * {DAY}"))
+        scores.where("lead_day > 0")
+        .withColumn("settled", F.expr(f"dt - (lead_day + 1L) * {DAY}"))
         .join(guesses, ["city_name", "settled"])
         .groupBy("lead_day")
         .agg(
@@ -100,17 +108,20 @@ def running_bias_estimate(history: DataFrame) -> DataFrame:
 def hazard_warning_scores(history: DataFrame) -> DataFrame:
     """How far early warnings of frost, heat and strong wind can be trusted, by day of lead.
 
-    Only rows whose temperature and wind are both plausible count. Each carries one bit per hazard.
+    Each hazard takes its cases and its outcome from the rows whose own measure is plausible.
     """
-    bits = [f"(int({' '.join(rule)}) << {bit})" for bit, rule in enumerate(HAZARDS.values())]
-    rows = history.where(is_plausible("temperature_celsius") & is_plausible("wind_speed"))
-    warned = rows.selectExpr(*FORECAST_KEY, f"{' | '.join(bits)} AS warnings", *LINEAGE_COLUMNS)
+    warnings = [
+        F.when(is_plausible(measure), F.expr(f"int({measure} {test})")).alias(hazard)
+        for hazard, (measure, test) in HAZARDS.items()
+    ]
+    outcomes = {f"{hazard}_came": hazard for hazard in HAZARDS}
+    each = ", ".join(f"'{hazard}', {hazard}, {outcome}" for outcome, hazard in outcomes.items())
     return (
-        cases_of(warned, "warnings")
-        .groupBy(F.expr("int(lead) AS lead_day"), "warnings", "outcome")
+        with_outcomes(history.select(*FORECAST_KEY, *warnings, *LINEAGE_COLUMNS), outcomes, IS_EARLY)
+        .groupBy(F.expr("int(lead) AS lead_day"), *HAZARDS, *outcomes)
         .count()
-        .select("*", F.posexplode(F.lit(list(HAZARDS))).alias("bit", "hazard"))
-        .selectExpr("*", "getbit(warnings, bit) AS warned", "getbit(outcome, bit) AS came")
+        .selectExpr("lead_day", "count", f"stack({len(HAZARDS)}, {each}) AS (hazard, warned, came)")
+        .where("warned IS NOT NULL AND came IS NOT NULL")
         .groupBy("hazard", "lead_day")
         .agg(
             F.sum("count").alias("case_count"),

@@ -19,7 +19,7 @@ WITH cases AS MATERIALIZED {_CASES}
 SELECT floor(lead_days)::INTEGER AS lead_day, count(*) AS case_count,
     avg(abs(miss)) AS forecast_mae, avg(abs(earlier.outcome - cases.outcome)) AS persistence_mae,
     1 - forecast_mae / nullif(persistence_mae, 0) AS skill
-FROM cases JOIN (SELECT DISTINCT city_name, ts, outcome FROM cases) AS earlier
+FROM cases JOIN (SELECT city_name, ts, temperature_celsius AS outcome FROM {_OUTCOMES}) AS earlier
     ON earlier.city_name = cases.city_name
     AND earlier.ts = cases.ts - to_days(floor(lead_days)::INTEGER + 1)
 GROUP BY lead_day"""
@@ -44,9 +44,9 @@ FROM (
 
 HAZARD_WARNING_SCORES_SQL = f"""
 WITH judged AS MATERIALIZED (
-    SELECT *, unnest(['frost', 'heat', 'wind']) AS hazard,
-        unnest([temperature_celsius < 0, temperature_celsius >= 35, wind_speed >= 14]) AS met
-    FROM {_PLAUSIBLE} AND wind_speed BETWEEN 0 AND 120)
+    SELECT *, 'frost' AS hazard, temperature_celsius < 0 AS met FROM {_PLAUSIBLE}
+    UNION ALL SELECT *, 'heat', temperature_celsius >= 35 FROM {_PLAUSIBLE}
+    UNION ALL SELECT *, 'wind', wind_speed >= 14 FROM {TIMED} WHERE wind_speed BETWEEN 0 AND 120)
 SELECT hazard, floor(early.lead_days)::INTEGER AS lead_day, count(*) AS case_count,
     count(*) FILTER (early.met AND late.met) AS hits,
     count(*) FILTER (late.met AND NOT early.met) AS misses,

@@ -152,8 +152,10 @@ def test_the_outlook_removes_a_known_drift_and_predicts_nothing_from_bad_values(
     tables = frame(spark, "snapshots", snapshots), frame(spark, "forecast_history", 2 * past)
     found = table(outlook.calibrated_outlook(*tables), ["forecast_time", "city_name"])
 
-    assert found.city_name.tolist() == 2 * ["Aldmere", "Brant"]
-    wild, sound = found[:2], found[2:]
+    assert found.city_name.tolist() == 3 * ["Aldmere", "Brant"]
+    assert found.calibrated.tolist() == 2 * [False] + 4 * [True]
+    first_day, wild, sound = found[:2], found[2:4], found[4:]
+    assert first_day.corrected_celsius.tolist() == [7, 7] and first_day.low_celsius.isna().all()
     assert wild[["corrected_celsius", "low_celsius", "rain_probability"]].isna().all(axis=None)
     assert sound.corrected_celsius.tolist() == pytest.approx([10, 10], abs=0.2)
     assert sound.low_celsius.between(9, 10).all() and sound.high_celsius.between(10, 11).all()
