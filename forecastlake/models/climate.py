@@ -1,15 +1,14 @@
 """What the current forecasts say about each city's climate."""
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.functions.times import DAY
 from forecastlake.functions.weather import is_plausible
 from forecastlake.operators.history import current_forecasts
+from forecastlake.operators.singular_vectors import leading_directions
 from forecastlake.session import checkpoint, local_table, materialize
 
 _TRAITS = ("mean_celsius", "sd_celsius", "mean_wind")
@@ -81,7 +80,7 @@ def diurnal_cycle_fit(history: DataFrame) -> DataFrame:
 
 
 def _daily_anomalies(current: DataFrame) -> DataFrame:
-    """Per city, a map from day number to its mean departure from the normal of each time of day."""
+    """A matrix row per city, of length 1: each day's departure from its times' normals."""
     normal = f"avg(temperature_celsius) OVER (PARTITION BY city_name, pmod(dt, {DAY}))"
     return (
         current.selectExpr(
@@ -91,11 +90,15 @@ def _daily_anomalies(current: DataFrame) -> DataFrame:
         .agg(F.avg("anomaly").alias("anomaly"))
         .groupBy("city_name")
         .agg(
-            F.expr("map_from_entries(collect_list(struct(day, anomaly))) AS anomalies"),
+            F.expr("collect_list(struct(day, anomaly)) AS series"),
             F.expr("sqrt(sum(anomaly * anomaly)) AS length"),
-            F.count("*").alias("days"),
         )
         .where("length > 1e-9")
+        .selectExpr(
+            "city_name",
+            "series.day AS columns",
+            "transform(series.anomaly, anomaly -> anomaly / length) AS values",
+        )
     )
 
 
@@ -103,31 +106,20 @@ def regional_temperature_patterns(history: DataFrame, patterns: int = 5) -> Data
     """The leading patterns by which cities' temperatures rise and fall together.
 
     Each city is its series of daily anomalies, scaled to length 1, with 0 for missing days. The
-    patterns are the series' empirical orthogonal functions. They come from a matrix of days by
-    days, which does not grow with the number of cities. A city's ``loading``, from -1 to 1, is its
-    correlation with a ``pattern``, and ``variance_share`` is what the pattern explains overall.
+    patterns are the series' empirical orthogonal functions; finding them takes only a few numbers
+    per day in one place. A city's ``loading``, from -1 to 1, is its correlation with a ``pattern``,
+    and ``variance_share`` is what the pattern explains overall.
     """
     cities = materialize(_daily_anomalies(_current_temperatures(history)))
-    numbers = cities.selectExpr("explode(map_keys(anomalies))").distinct().collect()
-    if not numbers:
+    count = cities.count()
+    if count == 0:
         return local_table(history.sparkSession, [], _PATTERN_SCHEMA)
-    calendar = f"array({', '.join(f'{day}L' for (day,) in sorted(numbers))})"
-    scaled = f"transform({calendar}, day -> sign * coalesce(anomalies[day], 0D) / length)"
-    # With every series also negated the mean is zero, so that PCA keeps what all cities share.
-    mirrored = cities.selectExpr("*", "explode(array(1, -1)) AS sign")
-    series = mirrored.withColumn("series", array_to_vector(F.expr(scaled)))
-    pca = PCA(k=min(patterns, len(numbers)), inputCol="series", outputCol="loadings").fit(series)
-
-    # A pattern's sign is arbitrary. It is chosen so that its strongest day is a warm one.
-    shapes = pca.pc.toArray().T
-    signs = [float(np.sign(shape[np.abs(shape).argmax()])) for shape in shapes]
-    loadings = pca.transform(series.where("sign = 1")).select(
-        "city_name", "days", F.posexplode(vector_to_array("loadings")).alias("index", "loading")
-    )
-    return loadings.select(
+    shapes, strengths = leading_directions(cities, patterns)
+    loadings = cities.withColumn("loadings", shapes.coordinates())
+    return loadings.selectExpr("*", "posexplode(loadings) AS (index, loading)").select(
         "city_name",
         F.expr("index + 1 AS pattern"),
-        (F.col("loading") * F.get(F.lit(signs), "index")).alias("loading"),
-        F.get(F.lit(pca.explainedVariance.toArray().tolist()), "index").alias("variance_share"),
-        "days",
+        "loading",
+        F.get(F.lit((strengths / count).tolist()), "index").alias("variance_share"),
+        F.size("columns").cast("long").alias("days"),
     )

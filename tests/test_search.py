@@ -4,13 +4,17 @@ import math
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from forecastlake.operators.components import connected_components
-from forecastlake.operators.nearest_places import nearest_places
+from forecastlake.operators.nearest_places import nearest_among, nearest_places
 from forecastlake.operators.nearest_profiles import nearest_earlier_profiles
+from forecastlake.operators.singular_vectors import leading_directions
 from forecastlake.operators.skew import BUSY_ROWS_SETTING
+from forecastlake.operators.thinning import thin_out
 from forecastlake.session import local_table
 from tests.helpers import settings
 
@@ -52,6 +56,51 @@ def test_nearest_places_are_exact(spark, places):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def place_table(spark, places: dict):
+    rows = [(number, *place) for number, place in places.items()]
+    return local_table(spark, rows, "id INT, lat DOUBLE, lon DOUBLE")
+
+
+def test_the_nearest_among_other_places_is_exact(spark):
+    places = dict(enumerate(scattered_and_crowded_places()))
+    others = {number: places.pop(number) for number in list(places) if places[number][0] < -30}
+    found = nearest_among(place_table(spark, places), place_table(spark, others)).collect()
+    assert {row.id: row.neighbour_id for row in found} == {
+        own: min(others, key=lambda other: haversine_km(here, others[other]))
+        for own, here in places.items()
+    }
+
+
+def test_thinned_places_lie_apart_and_serve_all_whatever_the_order(spark):
+    row = [(-20.0, (step / 10 + 350) % 360 - 180) for step in range(200)]
+    places = dict(enumerate(scattered_and_crowded_places() + row))
+    found = sorted(thin_out(place_table(spark, places), 50).collect())
+    chosen = [places[row.id] for row in found if row.chosen]
+
+    assert [row.id for row in found] == list(places)
+    assert all(haversine_km(*pair) > 50 for pair in combinations(chosen, 2))
+    for row in found:
+        nearest = min(haversine_km(places[row.id], there) for there in chosen)
+        assert nearest <= 50 and found[row.served_by].chosen
+        assert row.distance_km == pytest.approx(nearest, abs=1e-6)
+    with settings(spark, {BUSY_ROWS_SETTING: 1}):
+        backwards = place_table(spark, dict(reversed(places.items())))
+        assert sorted(thin_out(backwards, 50).collect()) == found
+
+
+def test_leading_directions_agree_with_a_dense_decomposition(spark):
+    rng = np.random.default_rng(3)
+    dense = (rng.normal(size=(60, 3)) * [9, 5, 3]) @ rng.normal(size=(3, 400))
+    dense *= rng.random(dense.shape) < 0.7
+    rows = [((10**9 * np.flatnonzero(row)).tolist(), row[row != 0].tolist()) for row in dense]
+    matrix = local_table(spark, rows, "columns ARRAY<BIGINT>, values ARRAY<DOUBLE>")
+    basis, strengths = leading_directions(matrix.coalesce(3), 3)
+
+    _, values, vectors = np.linalg.svd(dense, full_matrices=False)
+    assert strengths == pytest.approx(values[:3] ** 2, rel=1e-3)
+    assert np.abs(basis.vectors @ vectors[:3].T) == pytest.approx(np.eye(3), abs=0.01)
+
+
 def test_analogs_are_exact_across_regions_with_copies_outliers_and_few_early_days(spark):
     rng = random.Random(11)
     common = [round(rng.uniform(0, 20), 2) for _ in range(8)]
