@@ -1,5 +1,7 @@
 """The five input tables, kept as ``<folder>/<name>.parquet``: a file or a folder of files."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -7,6 +9,11 @@ from forecastlake.schemas import TABLES
 from forecastlake.sources.files import Folder
 
 BATCH_BYTES_SETTING = "spark.forecastlake.bytesPerBatch"
+FILE_AGE_SETTING = "spark.forecastlake.maxFileAge"
+SINCE_SETTING = "spark.forecastlake.fetchedSince"
+UNTIL_SETTING = "spark.forecastlake.fetchedUntil"
+
+_ARCHIVE_TABLES = ("snapshots", "forecast_history")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,9 +21,39 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _stored_schema(name: str) -> str:
+    """The archive also records the objects that it could not decode, each with its ``fault``."""
+    return f"{TABLES[name]}, fault STRING" if name == "snapshots" else TABLES[name]
+
+
+def _as_declared(stored: DataFrame, name: str) -> DataFrame:
+    sound = stored.where("fault IS NULL") if name == "snapshots" else stored
+    return sound.drop("fault", "fetch_date") if name in _ARCHIVE_TABLES else sound
+
+
+def _in_period(rows: DataFrame) -> DataFrame:
+    """Apply the session's range of fetch dates. Of a table divided by date, it picks folders."""
+    day = "fetch_date" if "fetch_date" in rows.columns else "date(fetched_at)"
+    for setting, comparison in ((SINCE_SETTING, ">="), (UNTIL_SETTING, "<=")):
+        if bound := rows.sparkSession.conf.get(setting, None):
+            rows = rows.where(f"{day} {comparison} DATE '{date.fromisoformat(bound)}'")
+    return rows
+
+
+def _read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    stored = spark.read.schema(_stored_schema(name)).parquet(table_path(data_dir, name))
+    return _in_period(stored) if name in _ARCHIVE_TABLES else stored
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of `TABLES` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return _as_declared(_read_stored(spark, data_dir, name), name)
+
+
+def read_unarchived(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's objects that gave the archive no snapshot, and why."""
+    faulty = _read_stored(spark, data_dir, "snapshots").where("fault IS NOT NULL")
+    return faulty.select("snapshot_name", "fetched_at", "fault")
 
 
 def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +79,13 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
     """A stream reader that takes every new file, in batches of limited size.
 
-    By default Spark skips a file that arrives more than a week older than the newest one.
+    Spark skips a file that is older than the newest one by more than `FILE_AGE_SETTING`, and
+    remembers the names of all younger ones. The default here skips none.
     """
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(256 * 2**30))
     reader = spark.readStream.schema(schema)
-    return reader.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+    file_age = spark.conf.get(FILE_AGE_SETTING, "36500d")
+    return reader.options(maxFileAge=file_age, maxBytesPerTrigger=batch_bytes)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,4 +99,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not Folder(spark, path).is_folder():
         # A stream takes a single file, or none, only through a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return file_stream(spark, TABLES[name]).parquet(path)
+    return _as_declared(file_stream(spark, _stored_schema(name)).parquet(path), name)

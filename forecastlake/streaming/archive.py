@@ -1,13 +1,15 @@
 """Streams that turn the raw lake into the two tables which reports and models read.
 
-Neither has state or a shuffle, and each takes only the files that arrived since its last run.
+Neither has state or a shuffle, and each takes only the files that arrived since its last run. Both
+tables are divided by fetch date.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecastlake.functions.times import fetch_date
 from forecastlake.operators.entries import flatten
-from forecastlake.operators.payloads import decode_documents
+from forecastlake.operators.payloads import decode_documents, fault_of_corrupt_body
 from forecastlake.schemas import WHOLE_DOCUMENT
 from forecastlake.sources.datasets import read_table, stream_table, table_path
 from forecastlake.sources.files import Folder
@@ -15,8 +17,8 @@ from forecastlake.streaming.batches import ForeignTableError, has_started
 
 
 def answers_in_documents(lake: DataFrame) -> DataFrame:
-    """The objects of a document lake that are named as snapshots, ready to be archived."""
-    return lake.where("city_key IS NOT NULL").withColumnRenamed("city_key", "city_query")
+    """All objects of a document lake, ready to be archived. An odd name gives an empty request."""
+    return lake.withColumn("city_query", F.coalesce("city_key", F.lit("")))
 
 
 def answers_in_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -32,18 +34,21 @@ def _append_new(rows: DataFrame, data_dir: str, name: str, checkpoint: str) -> D
     path = table_path(data_dir, name)
     if not has_started(spark, checkpoint) and Folder(spark, path).holds_data():
         raise ForeignTableError(path)
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start(path).awaitTermination()
+    writer = rows.withColumn("fetch_date", fetch_date()).writeStream.partitionBy("fetch_date")
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer.start(path, "parquet").awaitTermination()
     return read_table(spark, data_dir, name)
 
 
 def archive_snapshots(answers: DataFrame, data_dir: str, checkpoint: str) -> DataFrame:
     """Decode streamed answers whole into the table ``snapshots`` of a data folder; return it.
 
-    Corrupt documents are left out. They stay in the lake.
+    A corrupt document is recorded by the same write, with its fault in place of its content. So
+    every object is in either ``read_snapshots`` or ``read_unarchived``.
     """
-    decoded = decode_documents(answers, WHOLE_DOCUMENT).where("NOT corrupt")
-    snapshots = decoded.select("snapshot_name", "city_query", "fetched_at", "city", "list")
+    fault = F.when(F.col("corrupt"), fault_of_corrupt_body()).alias("fault")
+    decoded = decode_documents(answers, WHOLE_DOCUMENT)
+    snapshots = decoded.select("snapshot_name", "city_query", "fetched_at", "city", "list", fault)
     return _append_new(snapshots, data_dir, "snapshots", checkpoint)
 
 

@@ -12,7 +12,7 @@ _WHOLE_STRUCTURE = """{
         "pop": "DOUBLE", "rain": {"mm": "DOUBLE"}}]}"""
 
 STREAM_ARCHIVE_SNAPSHOTS_SQL = f"""
-WITH sound AS MATERIALIZED (FROM {decoded(LAKE)} WHERE city_key IS NOT NULL AND NOT corrupt)
-SELECT snapshot_name, city_key AS city_query, fetched_at,
+WITH sound AS MATERIALIZED (FROM {decoded(LAKE)} WHERE NOT corrupt)
+SELECT snapshot_name, coalesce(city_key, '') AS city_query, fetched_at,
     unnest(json_transform(body, '{_WHOLE_STRUCTURE}'))
 FROM sound"""

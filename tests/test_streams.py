@@ -1,5 +1,6 @@
 """Streams end with the same tables however their input is batched, ordered or interrupted."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,7 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from forecastlake.registry import queries_of
 from forecastlake.sources.catalog_table import CatalogTable
-from forecastlake.sources.datasets import BATCH_BYTES_SETTING, stream_table
+from forecastlake.sources.datasets import (
+    BATCH_BYTES_SETTING,
+    SINCE_SETTING,
+    UNTIL_SETTING,
+    read_table,
+    read_unarchived,
+    stream_table,
+)
 from forecastlake.sources.document_lake import stream_lake_folder
 from forecastlake.sources.files import Folder
 from forecastlake.streaming import archive, queries
@@ -156,3 +164,22 @@ def test_a_new_checkpoint_is_refused_a_table_that_holds_rows(spark, tmp_path):
     assert archive.archive_snapshots(answers, str(tmp_path), f"{tmp_path}/archiving").count() == 1
     with pytest.raises(ForeignTableError):
         archive.archive_snapshots(answers, str(tmp_path), f"{tmp_path}/another")
+
+
+def test_the_archive_accounts_for_every_object_and_is_read_by_date(spark, tmp_path, capsys):
+    contents = {"a.bak": document(), "b": document(), "c": document(), "cut": "{", "odd": '{"list":1}'}
+    for day, (name, content) in enumerate(contents.items()):
+        store_document(tmp_path / "lake", name, content, hours=24 * day)
+    answers = archive.answers_in_documents(stream_lake_folder(spark, str(tmp_path / "lake")))
+    archived = archive.archive_snapshots(answers, str(tmp_path), f"{tmp_path}/archiving")
+    archive.extend_history(spark, str(tmp_path), f"{tmp_path}/extending")
+
+    assert sorted(row.snapshot_name for row in archived.collect()) == ["a.bak", "b", "c"]
+    faults = read_unarchived(spark, str(tmp_path)).drop("fetched_at").collect()
+    assert sorted(faults) == [("cut", "not_json"), ("odd", "wrong_type")]
+    with settings(spark, {SINCE_SETTING: "2024-03-31", UNTIL_SETTING: "2024-03-31"}):
+        for name in ("snapshots", "forecast_history"):
+            one_day = read_table(spark, str(tmp_path), name)
+            one_day.explain("formatted")
+            assert re.search("PartitionFilters: .*2024-03-31", capsys.readouterr().out)
+            assert {row.snapshot_name for row in one_day.collect()} == {"b"}
