@@ -5,19 +5,22 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 
 from forecastlake.operators.evaluation import count_while_writing
+from forecastlake.operators.quality import Audit
 
 
 class StoredTable(Protocol):
-    """What a load needs of its target: a `CatalogTable`, `ConnectorTable` or `VersionedTable`."""
+    """What a load needs of its target: any `SparkTable`, or a `WarehouseTable`."""
 
     def exists(self) -> bool: ...
 
-    def read(self) -> DataFrame: ...
-
     def row_count(self) -> int: ...
 
     def append(self, rows: DataFrame) -> None: ...
 
+    def audit(self) -> Audit: ...
+
+    def null_counts(self) -> dict[str, int]: ...
+
 
 class CountMismatchError(RuntimeError):
     """What was stored does not add up to what was read."""

@@ -1,5 +1,6 @@
 """The scheduled job: land a day's answers, then load each city's newest snapshot."""
 
+from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -8,11 +9,11 @@ from pyspark.sql import DataFrame
 from forecastlake.functions.times import fetch_date
 from forecastlake.jobs.counting import StoredTable
 from forecastlake.jobs.load import LoadReport, load_batch
+from forecastlake.jobs.newest import newest_envelopes
 from forecastlake.operators.entries import flatten
-from forecastlake.operators.evaluation import distinct_dates
-from forecastlake.session import local_table, materialize
-from forecastlake.sources.envelope_lake import EnvelopeLake
-from forecastlake.streaming.loads import track_newest_snapshots
+from forecastlake.operators.evaluation import distinct_dates, one_ahead
+from forecastlake.session import local_table
+from forecastlake.sources.envelope_lake import EnvelopeLake, Landing
 
 _RUN_SCHEMA = """run_date DATE, landed BIGINT, appended BIGINT, total_rows BIGINT,
     earliest_forecast STRING, latest_forecast STRING, unique_cities BIGINT"""
@@ -26,23 +27,45 @@ class DailyRun(NamedTuple):
     load: LoadReport
 
 
-def run_day(day: date, payloads: DataFrame, lake: EnvelopeLake, table: StoredTable) -> DailyRun:
-    """Land the answers fetched on one UTC day, then load the newest that the lake holds.
+def run_days(
+    days: Iterable[date],
+    payloads: DataFrame,
+    lake: EnvelopeLake,
+    table: StoredTable,
+    state: str | None = None,
+) -> list[DailyRun]:
+    """Catch up on several UTC days, with the same result as `run_day` for each in turn.
 
-    Only the lake connects the two steps. A city whose request failed today therefore has its last
-    good snapshot loaded again.
+    All are landed in one pass over the log. Each load then sees the lake as of its own day, and
+    the next day's batch is prepared while this one's is appended.
     """
-    landed = lake.land_day(payloads, day)
-    return DailyRun(day, landed, load_batch(flatten(track_newest_snapshots(lake)), table))
+
+    def prepare(landing: Landing) -> LoadReport:
+        return load_batch(flatten(newest_envelopes(lake, state, through=landing.number)), None)
+
+    landed = lake.land_days(payloads, days)
+    return [
+        DailyRun(date.fromisoformat(landing.day), landed[landing], dry_run.appended_to(table))
+        for dry_run, landing in zip(one_ahead(lake.spark, prepare, landed), landed)
+    ]
 
 
-def run_all_days(payloads: DataFrame, lake: EnvelopeLake, table: StoredTable) -> DataFrame:
-    """Run every day of a request log in order; one row per run.
+def run_day(
+    day: date, payloads: DataFrame, lake: EnvelopeLake, table: StoredTable, state: str | None = None
+) -> DailyRun:
+    """Land the answers fetched on one UTC day, then load the newest that the lake holds.
 
-    The log is divided by date first, so that the runs together read it only once.
+    Only the lake connects the two steps. A city whose request failed today therefore has its last
+    good snapshot loaded again. For ``state`` see `newest_envelopes`.
     """
-    log = materialize(payloads.withColumn("fetch_date", fetch_date()), partition_by="fetch_date")
-    days = sorted(map(date.fromisoformat, distinct_dates(log, "fetch_date")))
-    runs = [run_day(day, log, lake, table) for day in days]
+    return run_days([day], payloads, lake, table, state)[0]
+
+
+def run_all_days(
+    payloads: DataFrame, lake: EnvelopeLake, table: StoredTable, state: str | None = None
+) -> DataFrame:
+    """Run every day of a request log in order; one row per run."""
+    days = map(date.fromisoformat, distinct_dates(payloads, fetch_date()))
+    runs = run_days(days, payloads, lake, table, state)
     rows = [(day, landed, load.counts.rows_written, *load.audit) for day, landed, load in runs]
     return local_table(payloads.sparkSession, rows, _RUN_SCHEMA)

@@ -4,22 +4,20 @@ import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from forecastlake.functions.columns import is_one_of
-from forecastlake.jobs.counting import AppendCounts, StoredTable
+from forecastlake.jobs.counting import AppendCounts, StoredTable, require_equal
+from forecastlake.jobs.newest import newest_envelopes
 from forecastlake.operators import quality
 from forecastlake.operators.entries import flatten
 from forecastlake.operators.evaluation import count_while_writing
 from forecastlake.operators.history import newest_forecasts
 from forecastlake.operators.payloads import decode_documents
 from forecastlake.operators.ranking import latest_snapshot
-from forecastlake.operators.skew import lookup_join
 from forecastlake.schemas import FORECAST_COLUMNS
 from forecastlake.session import materialize
-from forecastlake.sources.document_lake import EmptyLakeError, newest_name
+from forecastlake.sources.document_lake import DocumentLake, EmptyLakeError, newest_name
 from forecastlake.sources.envelope_lake import EnvelopeLake
-from forecastlake.streaming.loads import track_newest_snapshots
+from forecastlake.sources.warehouse import WarehouseTable
 
 log = logging.getLogger(__name__)
 
@@ -36,76 +34,76 @@ class LoadReport:
     null_counts: dict[str, int]
     rows: DataFrame
     counts: AppendCounts | None = None
-    audit: Row | None = None
+    audit: quality.Audit | None = None
+
+    def appended_to(self, table: StoredTable) -> "LoadReport":
+        """Carry out what a dry run has prepared."""
+        counts, audit = append_and_audit(self.rows, table)
+        return replace(self, counts=counts, audit=audit)
 
     def __str__(self) -> str:
         lines = [" | ".join(FORECAST_COLUMNS)]
         lines += [" | ".join(str(row[name]) for name in FORECAST_COLUMNS) for row in self.preview]
         lines += [f"rows: {self.row_count}", f"nulls: {self.null_counts}"]
         if self.counts:
-            lines += [f"table: {self.counts._asdict()}", f"audit: {self.audit.asDict()}"]
+            lines += [f"table: {self.counts._asdict()}", f"audit: {self.audit._asdict()}"]
         return "\n".join(lines)
 
 
-def newest_object(lake: DataFrame) -> DataFrame:
-    """The one object stored last, whatever its name."""
-    return lake.where(F.col("snapshot_name") == newest_name(lake))
+def newest_objects_per_city(lake: DocumentLake) -> DataFrame:
+    """Each city's newest snapshot, chosen by name and time before any content is read."""
+    if lake.listing.isEmpty():
+        raise EmptyLakeError
+    return lake.open(latest_snapshot(lake.listing.where("city_key IS NOT NULL"), per=["city_key"]))
 
 
-def newest_objects_per_city(lake: DataFrame, most_names: int = 10_000) -> DataFrame:
-    """Each city's newest snapshot, chosen by name and time before any content is read.
-
-    The oldest ``most_names`` of them become a filter, so that the scan skips other files. Any
-    further ones are joined, and only with the objects that were stored since.
-    """
-    listing = lake.where("city_key IS NOT NULL").select("snapshot_name", "fetched_at", "city_key")
-    chosen = latest_snapshot(listing, per=["city_key"])
-    oldest = chosen.orderBy("fetched_at").limit(most_names).collect()
-    if not oldest and lake.isEmpty():
-        raise EmptyLakeError
-    named = is_one_of("snapshot_name", [row.snapshot_name for row in oldest])
-    if len(oldest) < most_names:
-        return lake.where(named)
-    since = F.expr(f"fetched_at >= TIMESTAMP_NTZ '{oldest[-1].fetched_at}'")
-    names = chosen.select("snapshot_name")
-    return lookup_join(lake.where(named | since), names, ["snapshot_name"], "left_semi")
+def append_and_audit(rows: DataFrame, table: StoredTable) -> tuple[AppendCounts, quality.Audit]:
+    """Append rows, comparing nothing with the table, and audit all that it then holds."""
+    existed, before = table.exists(), table.row_count()
+    written = count_while_writing(rows, table.append)
+    audit = table.audit()
+    counts = AppendCounts(existed, before, written, rows_after=audit.total_rows)
+    log.info("appended: %s, %s", counts, audit)
+    return counts, audit
 
 
 def load_batch(batch: DataFrame, table: StoredTable | None) -> LoadReport:
     """Append the newest of a batch's rows per city and time; with no table, only report.
 
-    The batch is read three times, so it should be stored. Nothing is compared with the table, and
-    a rerun appends the same rows again.
+    The batch is read three times, so it should be stored. A rerun appends the same rows again.
+    """
+    report = LoadReport(*quality.profile(batch), newest_forecasts(batch).select(*FORECAST_COLUMNS))
+    log.info("batch prepared\n%s", report)
+    return report.appended_to(table) if table else report
+
+
+def load_into_warehouse(
+    batch: DataFrame, table: WarehouseTable
+) -> tuple[bool, AppendCounts, quality.Audit]:
+    """Append the newest row per city and time to an outside warehouse, and check its own count.
+
+    Returns whether the namespace existed, the table's sizes and its audit.
     """
-    rows = newest_forecasts(batch).select(*FORECAST_COLUMNS)
-    report = LoadReport(*quality.profile(batch), rows)
-    if table:
-        existed, before = table.exists(), table.row_count()
-        written = count_while_writing(rows, table.append)
-        audit = quality.audit(table.read()).first()
-        counts = AppendCounts(existed, before, written, rows_after=audit.total_rows)
-        report = replace(report, counts=counts, audit=audit)
-    log.info("load finished\n%s", report)
-    return report
-
-
-def load_newest(lake: DataFrame, table: StoredTable | None, per_city: bool = True) -> LoadReport:
-    """Load each city's newest document, or the newest of all. An empty lake is an error.
-
-    A corrupt document gives no rows, and no older one takes its place.
+    namespace_existed = table.namespace_exists()
+    counts, audit = append_and_audit(newest_forecasts(batch).select(*FORECAST_COLUMNS), table)
+    require_equal("rows after the load", counts.rows_after, counts.rows_before + counts.rows_written)
+    return namespace_existed, counts, audit
+
+
+def load_newest(lake: DocumentLake, table: StoredTable | None, per_city: bool = True) -> LoadReport:
+    """Load each city's newest document, or the newest of any name. An empty lake is an error.
+
+    A corrupt or empty document gives no rows, and no older one takes its place.
     """
-    documents = newest_objects_per_city(lake) if per_city else newest_object(lake)
+    documents = newest_objects_per_city(lake) if per_city else lake.open_one(newest_name(lake.listing))
     return load_batch(materialize(flatten(decode_documents(documents))), table)
 
 
 def load_newest_envelopes(
-    lake: EnvelopeLake, table: StoredTable | None, per_city: bool = True
+    lake: EnvelopeLake, table: StoredTable | None, per_city: bool = True, state: str | None = None
 ) -> LoadReport:
-    """As `load_newest`, from a lake of envelopes.
-
-    Even a dry run brings the lake's own list of newest snapshots up to date.
-    """
+    """As `load_newest`, from a lake of envelopes. A dry run only reads the ``state`` folder."""
     if lake.is_empty():
         raise EmptyLakeError
-    newest = track_newest_snapshots(lake)
+    newest = newest_envelopes(lake, state, save=table is not None)
     return load_batch(flatten(newest if per_city else latest_snapshot(newest)), table)

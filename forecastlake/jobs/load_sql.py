@@ -32,3 +32,15 @@ SELECT load_number, load_number > 1 AS table_existed,
     (sum(rows_written) OVER (ORDER BY load_number) - rows_written)::BIGINT AS rows_before,
     rows_written, rows_before + rows_written AS rows_after
 FROM loads"""
+
+LOAD_OUTSIDE_WAREHOUSE_SQL = """
+WITH loaded AS (
+    SELECT DISTINCT 1 + (fetched_at >= '2024-03-18')::INTEGER AS batch, city_name, forecast_time
+    FROM forecast_history)
+SELECT load_number, load_number > 1 AS namespace_existed, load_number > 1 AS table_existed,
+    count(*) FILTER (batch < load_number) AS rows_before,
+    count(*) FILTER (batch = load_number) AS rows_written, count(batch) AS total_rows,
+    min(forecast_time) AS earliest_forecast, max(forecast_time) AS latest_forecast,
+    count(DISTINCT city_name) AS unique_cities
+FROM (VALUES (1), (2)) AS loads(load_number) LEFT JOIN loaded ON batch <= load_number
+GROUP BY load_number"""

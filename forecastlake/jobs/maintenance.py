@@ -12,6 +12,7 @@ from forecastlake.operators.entries import flatten
 from forecastlake.operators.evaluation import distinct_dates
 from forecastlake.operators.history import split_off_reloads
 from forecastlake.session import materialize
+from forecastlake.sources.spark_table import SparkTable
 from forecastlake.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ def _append(table: StoredTable, rows: DataFrame) -> AppendCounts:
     return counts
 
 
-def backfill(snapshots: DataFrame, table: StoredTable) -> tuple[DataFrame, AppendCounts]:
+def backfill(snapshots: DataFrame, table: SparkTable) -> tuple[DataFrame, AppendCounts]:
     """Load the snapshots whose name the table has never seen. A second run adds nothing.
 
     Returns the rows added and the table's size before and after.

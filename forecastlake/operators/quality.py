@@ -61,6 +61,15 @@ def preview(rows: DataFrame, count: int = PREVIEW_ROWS, order: Columns | None =
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+class Audit(NamedTuple):
+    """The row of `audit`."""
+
+    total_rows: int
+    earliest_forecast: str | None
+    latest_forecast: str | None
+    unique_cities: int
+
+
 class Profile(NamedTuple):
     """A batch's first rows, its size and the nulls in each forecast column."""
 

@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from forecastlake.session import scratch_folder
 from forecastlake.sources.files import Folder
+from forecastlake.sources.spark_table import SparkTable
 
 
 @dataclass(frozen=True)
-class CatalogTable:
+class CatalogTable(SparkTable):
     """The table ``namespace.name``, in any format that the session can write.
 
     With a ``folder``, the namespace lies there and the table below it. Without one, the catalog
@@ -46,10 +47,6 @@ class CatalogTable:
         """The rows stored now."""
         return self.spark.table(self.full_name)
 
-    def row_count(self) -> int:
-        """The number of stored rows; 0 for a missing table."""
-        return self.read().count() if self.exists() else 0
-
     def create_if_missing(self, schema: StructType) -> None:
         """Create the namespace and the table. Files already in the table's folder are kept."""
         if self.exists():
@@ -71,6 +68,9 @@ class CatalogTable:
         folder, settings = self.folder, self.spark.conf
         if not folder and settings.get("spark.sql.catalogImplementation") == "in-memory":
             folder = f"{settings.get('spark.sql.warehouse.dir')}/{self.namespace}.db"
+            on_cluster = not self.spark.sparkContext.master.startswith("local")
+            if on_cluster and Folder(self.spark, folder).address.startswith("file:"):
+                raise ValueError("name a warehouse folder that all executors share")
         table, path = replace(self, folder=folder), f"{folder}/{self.name}"
         if folder and not table.exists() and Folder(self.spark, path).holds_data():
             reader = self.spark.read.format(self.format).options(mergeSchema=True, **self.options)

@@ -1,44 +1,40 @@
-"""Append-only tables in an outside warehouse or database, reached through a Spark connector."""
+"""Append-only tables that Spark reads and writes through a connector.
+
+For a SQL database use `forecastlake.sources.warehouse`, which leaves the counting to the database.
+"""
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
+from forecastlake.sources.spark_table import SparkTable
+
+_NOT_FOUND = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND"}
 
 
 @dataclass(frozen=True)
-class ConnectorTable:
-    """The table that the connector ``format``, such as 'jdbc', finds by its ``options``."""
+class ConnectorTable(SparkTable):
+    """The table that the connector ``format`` finds by its ``options``."""
 
     spark: SparkSession
     format: str
     options: Mapping[str, str] = field(repr=False)
 
     def exists(self) -> bool:
-        """Whether the connector can describe the table.
-
-        Connectors share no error for a missing table, so any refusal counts as one. A real fault,
-        such as a wrong password, is then raised by `append`.
-        """
+        """False only if the connector says that it found nothing. Any other error is raised."""
         try:
             return bool(self.read().columns)
-        except (AnalysisException, Py4JJavaError) as refusal:
-            log.info("the %s table counts as missing: %s", self.format, type(refusal).__name__)
-            return False
+        except AnalysisException as refusal:
+            if refusal.getCondition() in _NOT_FOUND:
+                return False
+            raise
 
     def read(self) -> DataFrame:
         """The rows stored now."""
         return self.spark.read.format(self.format).options(**self.options).load()
 
-    def row_count(self) -> int:
-        """The number of stored rows; 0 for a missing table."""
-        return self.read().count() if self.exists() else 0
-
     def append(self, rows: DataFrame) -> None:
         """Add rows, comparing nothing with the table. The connector creates a missing one."""
         rows.write.format(self.format).options(**self.options).mode("append").save()

@@ -5,12 +5,16 @@ was stored), ``size_bytes``, ``city_key`` (from the name; null for other objects
 It comes from a folder of files or from a table of objects, as a batch or as a stream.
 """
 
+from dataclasses import dataclass
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastlake.functions.naming import city_in_name
 from forecastlake.functions.times import micros_to_timestamp
 from forecastlake.operators.ranking import latest_snapshot
+from forecastlake.operators.skew import lookup_join
 from forecastlake.sources.datasets import file_stream, read_table
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -24,6 +28,36 @@ class EmptyLakeError(FileNotFoundError):
         super().__init__("the lake holds no object")
 
 
+class DocumentLake(Protocol):
+    """A lake whose objects are chosen from its ``listing``: a `TableLake` or a `FolderLake`."""
+
+    listing: DataFrame
+
+    def open(self, chosen: DataFrame) -> DataFrame:
+        """The objects in some rows of the listing, with their ``body``."""
+
+    def open_one(self, name: str) -> DataFrame:
+        """The object of this name, with its ``body``."""
+
+
+@dataclass(frozen=True)
+class TableLake:
+    """A `DocumentLake` over a table of whole objects."""
+
+    objects: DataFrame
+
+    @property
+    def listing(self) -> DataFrame:
+        return self.objects.drop("body")
+
+    def open(self, chosen: DataFrame) -> DataFrame:
+        names = chosen.select("snapshot_name")
+        return lookup_join(self.objects, names, ["snapshot_name"], "left_semi")
+
+    def open_one(self, name: str) -> DataFrame:
+        return self.objects.where(F.col("snapshot_name") == name)
+
+
 def lake_from_table(lake_files: DataFrame) -> DataFrame:
     """The lake held in a table of ``object_name``, ``created_at`` and ``content``."""
     return lake_files.selectExpr(
@@ -39,29 +73,20 @@ def read_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_from_table(read_table(spark, data_dir, "lake_files"))
 
 
-def _lake_from_files(files: DataFrame) -> DataFrame:
-    # Name and time come from file metadata, so a filter on them skips files without opening them.
+def stream_lake_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The lake held in a folder or bucket, as a stream of the files that arrive.
+
+    Spark's file source skips empty files, and those whose name starts with a dot or an underscore.
+    """
+    files = file_stream(spark, _FILE_SCHEMA).format("binaryFile").load(path)
     return files.select(
         F.expr(_FILE_NAME).alias("snapshot_name"),
-        micros_to_timestamp(F.unix_micros("_metadata.file_modification_time")).alias("fetched_at"),
+        micros_to_timestamp(F.unix_micros("modificationTime")).alias("fetched_at"),
         F.expr("length AS size_bytes"),
         F.expr("string(content) AS body"),
     ).withColumn("city_key", city_in_name("snapshot_name"))
 
 
-def read_lake_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The lake held in a folder or bucket. Files are opened only if ``body`` is used.
-
-    Spark does not list empty files, nor those whose name starts with a dot or an underscore.
-    """
-    return _lake_from_files(spark.read.format("binaryFile").load(path))
-
-
-def stream_lake_folder(spark: SparkSession, path: str) -> DataFrame:
-    """`read_lake_folder` as a stream of the files that arrive."""
-    return _lake_from_files(file_stream(spark, _FILE_SCHEMA).format("binaryFile").load(path))
-
-
 def read_documents(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A folder's documents with all their fields, for exploring. Without a schema it is inferred.
 

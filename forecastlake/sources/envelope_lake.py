@@ -3,31 +3,57 @@
 Unlike one small file per city and day, these files are quick to list and split across tasks.
 """
 
-from collections.abc import Iterable
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecastlake.functions.columns import is_one_of
 from forecastlake.functions.times import fetch_date
-from forecastlake.operators.evaluation import count_while_writing, distinct_dates
-from forecastlake.operators.payloads import distinct_requests, usable_payloads, with_snapshot_name
-from forecastlake.operators.ranking import first_per_group, newest_request_first
+from forecastlake.operators.evaluation import distinct_dates, sum_while_writing, with_column_once
+from forecastlake.operators.payloads import is_answered, is_usable, with_snapshot_name
+from forecastlake.operators.ranking import first_of_repeats, newest_request_first, split_off_repeats
+from forecastlake.operators.skew import lookup_join
 from forecastlake.session import empty_table, scratch_folder
 from forecastlake.sources.datasets import file_stream
 from forecastlake.sources.files import Folder
 
-_COLUMNS = ("snapshot_name", "city_query", "fetched_at", "request_id", "body")
+# ``replaces`` is true if the lake already held an earlier answer of that name, and else missing.
+_COLUMNS = ("snapshot_name", "city_query", "fetched_at", "request_id", "replaces", "body")
 _LINE_SCHEMA = """snapshot_name STRING, city_query STRING, fetched_at TIMESTAMP_NTZ,
-    request_id BIGINT, body STRING"""
+    request_id BIGINT, replaces BOOLEAN, body STRING"""
 _SCHEMA = f"{_LINE_SCHEMA}, fetch_date DATE"
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
+_DAY_FOLDER = "fetch_date="
+_JOURNAL = "_landings-"
+_MOMENT = "struct(fetched_at, request_id)"
 
 
-def _wrapped(payloads: DataFrame) -> DataFrame:
-    """One named envelope for each request with a usable answer."""
-    return with_snapshot_name(distinct_requests(usable_payloads(payloads).drop("status", "error")))
+class Landing(NamedTuple):
+    """An entry of a lake's journal: answers of this UTC ``day`` may have been added."""
+
+    number: int
+    day: str
+
+
+def _one_per_name(answers: DataFrame) -> DataFrame:
+    """The last usable answer of each name, and for how many ``requests`` it stands.
+
+    Only the few bodies whose name repeats are shuffled.
+    """
+    once, rest = (
+        with_column_once(part, "usable", is_usable()).where("usable")
+        for part in split_off_repeats(answers, "snapshot_name")
+    )
+    settled = rest.groupBy("snapshot_name").agg(
+        F.expr(f"max_by(struct({', '.join(_COLUMNS)}), {_MOMENT}) AS last"),
+        F.expr("size(collect_set(request_id)) AS requests"),
+    )
+    return once.selectExpr(*_COLUMNS, "1 AS requests").union(settled.select("last.*", "requests"))
 
 
 @dataclass(frozen=True)
@@ -35,6 +61,7 @@ class EnvelopeLake:
     """An append-only folder of envelopes, each of which wraps one unchanged ``body``.
 
     A ``compression`` such as 'gzip' saves most of the space, but one task must then read each file.
+    The lake has one writer at a time.
     """
 
     spark: SparkSession
@@ -54,56 +81,118 @@ class EnvelopeLake:
 
     def is_empty(self) -> bool:
         """Whether nothing was ever landed."""
-        return not Folder(self.spark, self.path).holds_data()
+        return not self._folder.holds_data()
+
+    def days(self) -> set[str]:
+        """The UTC dates that have a folder."""
+        return self._names_after(_DAY_FOLDER)
 
     def stream(self) -> DataFrame:
         """The envelopes as a stream of the files that are written."""
         reader = file_stream(self.spark, _LINE_SCHEMA)
         return reader.options(recursiveFileLookup=True, **_OPTIONS).json(self.path)
 
+    def stream_snapshots(self) -> DataFrame:
+        """A stream in which each name comes once. As with files, overwriting one is no news."""
+        return self.stream().where("replaces IS NOT TRUE")
+
     def snapshots(self) -> DataFrame:
         """One envelope per name. As in an object store, a later one hides an earlier namesake."""
-        newest = first_per_group(self.envelopes(), ["snapshot_name"], newest_request_first())
+        newest = first_of_repeats(self.envelopes(), "snapshot_name", newest_request_first())
         return newest.select("snapshot_name", "city_query", "fetched_at", "fetch_date", "body")
 
     def fetched_on(self, days: Iterable[date | str]) -> DataFrame:
         """The envelopes of some UTC dates. No other date's files are even listed."""
-        folders = {f"fetch_date={day}" for day in days} & set(Folder(self.spark, self.path).names())
-        if not folders:
+        held = sorted(self.days().intersection(map(str, days)))
+        if not held:
             return empty_table(self.spark, _LINE_SCHEMA)
-        paths = [f"{self.path}/{name}" for name in sorted(folders)]
+        paths = [f"{self.path}/{_DAY_FOLDER}{day}" for day in held]
         return self.spark.read.schema(_LINE_SCHEMA).options(**_OPTIONS).json(paths)
 
+    def landings(self, after: int = -1) -> list[Landing]:
+        """The journal beyond a number, which tells a reader what to look at without listing files.
+
+        Each of its small files is named after its first entry and has one day per line.
+        """
+        firsts = self._journal_files()
+        firsts = firsts[max(bisect_right(firsts, after + 1) - 1, 0) :]
+        return [each for first in firsts for each in self._read_journal(first) if each.number > after]
+
     def land(self, payloads: DataFrame) -> int:
-        """Store every usable answer once, also if it is repeated or was landed before.
+        """Store every usable answer. Of namesakes the last stays; landing again adds nothing.
 
-        Returns how many were new.
+        Returns how many distinct requests were new.
         """
-        return self._write(self._not_held(_wrapped(payloads), self._days_to_check(payloads)))
+        days = self._days_to_check(payloads)
+        (landed,) = self._write(self._wrapped(payloads, days), [F.col("requests")])
+        self._record(days or self.days())
+        return landed
 
-    def land_day(self, payloads: DataFrame, day: date) -> int:
-        """`land` one UTC day. Of a log that is divided by ``fetch_date``, one folder is read."""
+    def land_days(self, payloads: DataFrame, days: Iterable[date]) -> dict[Landing, int]:
+        """`land` some UTC days in one pass, and give each day's journal entry and count.
+
+        Of a log that is divided by ``fetch_date``, only those days' folders are read.
+        """
+        days = sorted(set(map(str, days)))
         dates = F.col("fetch_date") if "fetch_date" in payloads.columns else fetch_date()
-        answers = _wrapped(payloads.where(dates == day.isoformat()))
-        return self._write(self._not_held(answers, [day]))
+        wanted = payloads.withColumn("_day", dates.cast("string")).where(is_one_of("_day", days))
+        per_day = [F.expr(f"IF(fetch_date = DATE '{day}', requests, 0)") for day in days]
+        counts = self._write(self._wrapped(wanted, days), per_day) if days else []
+        return dict(zip(self._record(days), counts))
 
     def add(self, envelopes: DataFrame) -> int:
-        """Store distinct, named envelopes in few large files. Returns how many were new."""
-        new = self._not_held(envelopes, self._days_to_check(envelopes))
-        return self._write(new.hint("rebalance", "fetch_date"))
+        """Store envelopes with distinct names in few large files. Returns how many were new."""
+        days = self._days_to_check(envelopes)
+        (added,) = self._write(self._not_held(envelopes, days), [F.lit(1)], rebalance=True)
+        self._record(days or self.days())
+        return added
 
     def _days_to_check(self, fetches: DataFrame) -> list[str]:
-        return [] if self.is_empty() else distinct_dates(fetches, fetch_date())
-
-    def _not_held(self, envelopes: DataFrame, days: Iterable[date | str]) -> DataFrame:
-        """Add ``fetch_date``, and drop what the lake holds under one of ``days``."""
-        dated = envelopes.select(*_COLUMNS, fetch_date().alias("fetch_date"))
-        held = self.fetched_on(days).selectExpr("snapshot_name AS name", "request_id AS id")
-        return dated.join(held, F.expr("snapshot_name = name AND request_id <=> id"), "left_anti")
-
-    def _write(self, dated: DataFrame) -> int:
+        return [] if self.is_empty() else list(filter(None, distinct_dates(fetches, fetch_date())))
+
+    def _wrapped(self, payloads: DataFrame, days: Sequence[str]) -> DataFrame:
+        return _one_per_name(self._not_held(with_snapshot_name(payloads.where(is_answered())), days))
+
+    def _not_held(self, envelopes: DataFrame, days: Sequence[str]) -> DataFrame:
+        """Drop what is no newer than its namesake under one of ``days``, and add ``replaces``."""
+        if self.days().isdisjoint(days):
+            return envelopes.withColumn("replaces", F.lit(None).cast("boolean"))
+        namesakes = self.fetched_on(days).join(envelopes, "snapshot_name", "left_semi")
+        held = namesakes.groupBy("snapshot_name").agg(F.expr(f"max({_MOMENT}) AS held"))
+        compared = lookup_join(envelopes, held, ["snapshot_name"], "left")
+        return compared.withColumn("replaces", F.expr(f"{_MOMENT} > held")).where(
+            "replaces IS NOT FALSE"
+        )
+
+    def _write(
+        self, envelopes: DataFrame, counted: Sequence[Column], rebalance: bool = False
+    ) -> list[int]:
         def append(rows: DataFrame) -> None:
-            writer = rows.write.partitionBy("fetch_date").options(**_OPTIONS)
-            writer.json(self.path, mode="append", compression=self.compression)
-
-        return count_while_writing(dated, append)
+            writer = rows.select(*_COLUMNS, "fetch_date").write.partitionBy("fetch_date")
+            writer.options(**_OPTIONS).json(self.path, mode="append", compression=self.compression)
+
+        dated = envelopes.withColumn("fetch_date", fetch_date())
+        dated = dated.hint("rebalance", "fetch_date") if rebalance else dated
+        return sum_while_writing(dated, append, counted)
+
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def _names_after(self, prefix: str) -> set[str]:
+        return {name[len(prefix) :] for name in self._folder.names() if name.startswith(prefix)}
+
+    def _journal_files(self) -> list[int]:
+        return sorted(map(int, self._names_after(_JOURNAL)))
+
+    def _read_journal(self, first: int) -> list[Landing]:
+        days = self._folder.read_text(f"{_JOURNAL}{first}").split()
+        return [Landing(*entry) for entry in enumerate(days, first)]
+
+    def _record(self, days: Iterable[str]) -> list[Landing]:
+        """Also if nothing was new, so that a rerun makes up for a stop right after the write."""
+        firsts, days = self._journal_files(), sorted(days)
+        first = self._read_journal(firsts[-1])[-1].number + 1 if firsts else 0
+        if days:
+            self._folder.publish_text(f"{_JOURNAL}{first}", "\n".join(days))
+        return [Landing(*entry) for entry in enumerate(days, first)]

@@ -1,6 +1,7 @@
 """Small files and listings on any file system that the session can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,13 @@ class Folder:
         """The absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def local_path(self) -> str:
+        """The path for tools other than Spark, which need it mounted on this machine."""
+        if not self.address.startswith("file:"):
+            raise ValueError(f"{self.address} is not on a mounted file system")
+        return self.address.removeprefix("file:")
+
     def exists(self) -> bool:
         """Whether anything lies at the path."""
         return self._files.exists(self._path)
@@ -32,15 +40,34 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The path below the folder, modification time in milliseconds and size of every file."""
+        files, skipped = self._unfiltered(), len(self.address.rstrip("/")) + 1
+        folders = [self._path] if self.exists() else []
+        while folders:
+            entries = files.listStatusIterator(folders.pop())
+            while entries.hasNext():
+                entry = entries.next()
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                else:
+                    name = entry.getPath().toString()[skipped:]
+                    yield name, entry.getModificationTime(), entry.getLen()
+
+    def _unfiltered(self):
+        """Hadoop's local file system hides the names that it uses for its own checksums."""
+        is_local = self.address.startswith("file:")
+        return self._files.getRawFileSystem() if is_local else self._files
+
     def holds_data(self) -> bool:
         """Whether the folder holds anything but markers and hidden files."""
         return bool(self._files.globStatus(self._new_path(self._path, "[!_.]*")))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._new_path(self._path, name))
+        stream = self._unfiltered().open(self._new_path(f"{self.address}/{name}"))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes()).decode(errors="replace")
         finally:
             stream.close()
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecastlake.session import empty_table, scratch_folder
 from forecastlake.sources.files import Folder
+from forecastlake.sources.spark_table import SparkTable
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -34,7 +35,7 @@ class _Version(NamedTuple):
         return [folder for folder in self.folders if folder.rpartition("=")[2] in values]
 
 
-class VersionedTable:
+class VersionedTable(SparkTable):
     """A table that is changed by writing new files and then publishing a list of its folders.
 
     Overwriting Parquet in place deletes the old rows before the new ones are safe, and cannot
@@ -66,6 +67,11 @@ class VersionedTable:
         """How many writes were published."""
         return self._latest().number
 
+    @property
+    def batch_id(self) -> int:
+        """The last batch that was written; -1 if none."""
+        return self._latest().batch_id
+
     def exists(self) -> bool:
         """Whether a write was ever published."""
         return self.version > 0
@@ -89,10 +95,6 @@ class VersionedTable:
         folders = [each for each in version.folders if each.startswith(version.last_write)]
         return self._scan(version._replace(folders=folders))
 
-    def row_count(self) -> int:
-        """The number of stored rows; 0 for a missing table."""
-        return self.read().count() if self.exists() else 0
-
     def obsolete_folders(self) -> list[str]:
         """Where the rows lie that were replaced, for whoever decides how long to keep them."""
         versions = [self._read_version(name) for name in self._version_names()]
@@ -133,6 +135,10 @@ class VersionedTable:
         emptied = base._replace(folders=(), partition_by=partition_by or base.partition_by)
         self._write(rows, emptied, batch_id, check)
 
+    def compact(self) -> None:
+        """Rewrite the many small folders of a stream's batches as one. Its progress is kept."""
+        self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
+
     def _version_names(self) -> list[str]:
         return sorted(name for name in self._versions.names() if name.endswith(".json"))
 

@@ -46,10 +46,17 @@ SNAPSHOT_NAME = """
 REQUESTS = "(SELECT DISTINCT * FROM payloads)"
 
 _NAME_SHAPE = r"(?s)^raw_weather_(.*)_\d{4}-\d{2}-\d{2}_\d{6}\.json$"
+
+
+def city_in_name(name: str) -> str:
+    """The city part of a snapshot's name; null for a name of any other shape."""
+    return f"""CASE WHEN regexp_matches({name}, '{_NAME_SHAPE}')
+        THEN regexp_extract({name}, '{_NAME_SHAPE}', 1) END"""
+
+
 LAKE = f"""(
     SELECT object_name AS snapshot_name, created_at AS fetched_at, content AS body,
-        CASE WHEN regexp_matches(object_name, '{_NAME_SHAPE}')
-            THEN regexp_extract(object_name, '{_NAME_SHAPE}', 1) END AS city_key
+        {city_in_name("object_name")} AS city_key
     FROM lake_files)"""
 
 VALID_TIME = """CASE

@@ -9,8 +9,9 @@ from forecastlake.jobs.landing import compact_lake
 from forecastlake.jobs.load import load_newest, load_newest_envelopes, newest_objects_per_city
 from forecastlake.schemas import FORECAST_COLUMNS
 from forecastlake.sources.catalog_table import CatalogTable
-from forecastlake.sources.document_lake import EmptyLakeError, read_documents, read_lake_folder
+from forecastlake.sources.document_lake import EmptyLakeError, read_documents
 from forecastlake.sources.envelope_lake import EnvelopeLake
+from forecastlake.sources.folder_lake import FolderLake
 from tests.helpers import NOON, document, files_under, frame, payload, store_document
 from tests.porto import PORTO, PORTO_ROWS
 
@@ -30,7 +31,7 @@ def lake(spark, tmp_path):
     store_document(folder, "raw_weather_brant_2024-01-01_000000.json", document("Brant"))
     store_document(folder, "raw_weather_brant_2024-01-02_000000.json", PORTO[:200], hours=1)
     store_document(folder, "notes.txt", "nothing to load")
-    return read_lake_folder(spark, str(folder))
+    return FolderLake.list(spark, str(folder))
 
 
 def test_a_load_profiles_before_it_removes_repeats_and_a_rerun_appends_again(lake, table):
@@ -50,19 +51,50 @@ def test_no_older_file_replaces_a_corrupt_one(lake, table):
     assert report.audit.unique_cities == 2
 
 
-def test_many_cities_are_joined_where_few_are_filtered(lake):
-    filtered = sorted(newest_objects_per_city(lake).collect())
-    assert [row.city_key for row in filtered] == ["a b+c%20", "brant", "porto"]
-    assert filtered[-1].fetched_at == NOON + timedelta(hours=5)
-    for most_names in (1, 2):
-        assert sorted(newest_objects_per_city(lake, most_names).collect()) == filtered
+@pytest.mark.parametrize("per_city", [True, False])
+def test_no_older_file_replaces_an_empty_one(spark, tmp_path, per_city):
+    store_document(tmp_path, "raw_weather_porto_2024-01-01_000000.json", PORTO)
+    store_document(tmp_path, "raw_weather_porto_2024-01-02_000000.json", "", hours=24)
+    assert load_newest(FolderLake.list(spark, str(tmp_path)), None, per_city).row_count == 0
+
+
+def test_the_newest_file_is_loaded_even_under_a_hidden_name(spark, tmp_path):
+    store_document(tmp_path, "older.json", document())
+    store_document(tmp_path, "_newer", PORTO, hours=1)
+    assert load_newest(FolderLake.list(spark, str(tmp_path)), None, per_city=False).row_count == 4
+
+
+def test_superseded_files_are_never_opened_however_long_other_cities_sleep(spark, tmp_path):
+    polled = [f"raw_weather_porto_2024-01-01_{number:06d}.json" for number in range(20)]
+    for hours, name in enumerate(polled):
+        store_document(tmp_path, name, PORTO, hours)
+    for city in "abc":
+        store_document(tmp_path, f"raw_weather_{city}_2023-01-01_000000.json", document(), -999)
+    lake = FolderLake.list(spark, str(tmp_path))
+    for name in polled[:-1]:
+        (tmp_path / name).unlink()
+
+    chosen = sorted(newest_objects_per_city(lake).collect())
+    assert [row.city_key for row in chosen] == ["a", "b", "c", "porto"]
+    assert (chosen[-1].fetched_at, chosen[-1].body) == (NOON + timedelta(hours=19), PORTO)
+
+
+def test_a_dry_run_changes_neither_the_lake_nor_the_state(spark, tmp_path, table):
+    def dry_run():
+        before = files_under(tmp_path)
+        report = load_newest_envelopes(lake, None, state=state)
+        assert files_under(tmp_path) == before
+        return report.row_count
 
+    lake, state = EnvelopeLake(spark, str(tmp_path / "lake")), str(tmp_path / "state")
+    lake.land(frame(spark, "payloads", [payload(1), payload(2, "Brant", NOON + timedelta(5))]))
+    assert dry_run() == 4
+    landed = files_under(lake.path)
+    load_newest_envelopes(lake, table, state=state)
+    assert files_under(lake.path) == landed
 
-@pytest.mark.parametrize("most_names", [2, 100])
-def test_superseded_files_are_listed_but_never_opened(lake, tmp_path, most_names):
-    chosen = newest_objects_per_city(lake, most_names)
-    (tmp_path / "documents" / "raw_weather_porto_2024-01-02_000000.json").unlink()
-    assert PORTO in {row.body for row in chosen.collect()}
+    lake.land(frame(spark, "payloads", [payload(3, "Late for a day that was merged")]))
+    assert dry_run() == 6
 
 
 def test_a_dry_run_creates_no_table(spark, lake):
@@ -75,7 +107,7 @@ def test_a_dry_run_creates_no_table(spark, lake):
 @pytest.mark.parametrize("per_city", [True, False])
 def test_an_empty_lake_is_an_error(spark, tmp_path, table, per_city):
     with pytest.raises(EmptyLakeError):
-        load_newest(read_lake_folder(spark, str(tmp_path)), table, per_city)
+        load_newest(FolderLake.list(spark, str(tmp_path)), table, per_city)
     with pytest.raises(EmptyLakeError):
         load_newest_envelopes(EnvelopeLake(spark, str(tmp_path)), table, per_city)
     assert not table.exists()
@@ -90,7 +122,7 @@ def test_an_inferred_schema_has_the_unused_fields_too(spark, tmp_path):
 def test_compaction_accounts_for_every_object_and_can_be_repeated(spark, tmp_path, lake):
     envelopes = EnvelopeLake(spark, str(tmp_path / "envelopes"))
     for run in ("first", "second"):
-        left_out = compact_lake(lake, envelopes, str(tmp_path / run))
+        left_out = compact_lake(lake.open_all(), envelopes, str(tmp_path / run))
         assert sorted(row.reason for row in left_out.collect()) == ["not_json", "other_name"]
         assert envelopes.envelopes().count() == 4
     assert sum(path.suffix == ".json" for path in files_under(envelopes.path)) == 1
@@ -103,16 +135,17 @@ def test_a_city_that_failed_today_is_reloaded_without_reading_old_days(spark, tm
     rows = [payload(0, "Aldmere", days[0], status=503)]
     rows += [payload(1, "Aldmere", days[1]), payload(2, "Brant", days[1])]
     rows += [payload(3, "Aldmere", days[2], status=503), payload(4, "BRANT", days[2], body=PORTO)]
-    log, lake = frame(spark, "payloads", rows), EnvelopeLake(spark, str(tmp_path))
+    log, lake = frame(spark, "payloads", rows), EnvelopeLake(spark, str(tmp_path / "lake"))
+    state = str(tmp_path / "state")
 
-    outage = run_day(days[0].date(), log, lake, table)
+    outage = run_day(days[0].date(), log, lake, table, state)
     assert (outage.landed, outage.load.audit) == (0, (0, None, None, 0))
-    assert run_day(days[1].date(), log, lake, table).load.counts == (True, 0, 4, 4)
+    assert run_day(days[1].date(), log, lake, table, state).load.counts == (True, 0, 4, 4)
 
     # Made unreadable for the test: a run that opened these files again would fail.
-    for path in tmp_path.glob("fetch_date=*/*.json"):
+    for path in tmp_path.glob("lake/fetch_date=*/*.json"):
         path.write_text("unreadable")
-    last = run_day(days[2].date(), log, lake, table)
+    last = run_day(days[2].date(), log, lake, table, state)
     assert last.landed == 1
     cities = sorted(row.city_name for row in last.load.rows.collect())
     assert cities == 2 * ["Aldmere"] + 3 * ["Porto"]

@@ -65,6 +65,13 @@ def test_a_replayed_batch_is_skipped(spark, table):
     assert numbers(VersionedTable(spark, table.path).read()) == [1, 2, 3, 11]
 
 
+def test_compaction_gathers_files_and_keeps_the_streams_progress(spark, table):
+    table.append(rows(spark, (4, MONDAY)), batch_id=1)
+    table.compact()
+    table.append(rows(spark, (4, MONDAY)), batch_id=1)
+    assert numbers(table.read()) == [1, 2, 3, 4] and len(table.read([MONDAY]).inputFiles()) == 1
+
+
 def test_a_stream_that_lost_its_checkpoint_is_refused(spark, table):
     table.append(rows(spark, (4, MONDAY)), batch_id=1)
     with pytest.raises(ValueError, match="checkpoint"):
