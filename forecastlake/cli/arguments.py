@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 from datetime import date
 
 from forecastlake.cli import commands
+from forecastlake.jobs.retirement import REQUEST_COLUMNS
 from forecastlake.models.queries import BACKTESTS
 from forecastlake.registry import GROUPS, all_queries, queries_of
 
@@ -64,7 +65,7 @@ def _storage(parser: Parser) -> None:
 def _target(parser: Parser, required: bool = True) -> None:
     target = parser.add_mutually_exclusive_group(required=required)
     target.add_argument("--table", metavar="NAMESPACE.NAME", help="a table in Spark's catalog")
-    target.add_argument("--connector", help="or a connector, such as jdbc, and its options")
+    target.add_argument("--connector", help="or jdbc, duckdb or a Spark connector, with options")
     _storage(parser)
 
 
@@ -76,6 +77,10 @@ def _checkpoint(parser: Parser) -> None:
     parser.add_argument("--checkpoint", required=True, help="folder that keeps the progress")
 
 
+def _state(parser: Parser) -> None:
+    parser.add_argument("--state", help="folder that spares the next load reading the whole lake")
+
+
 def _result(parser: Parser) -> None:
     parser.add_argument("--output", help="new folder for the whole result; else 20 rows are shown")
 
@@ -111,13 +116,13 @@ def build_parser() -> Parser:
 
     add(commands.extract, _service, _lake)
 
-    load = add(commands.load, _lake, _layout)
+    load = add(commands.load, _lake, _layout, _state)
     _target(load, required=False)
     load.add_argument("--newest-only", action="store_true", help="one snapshot, not one per city")
 
-    add(commands.daily, _service, _lake, _target)
+    add(commands.daily, _service, _lake, _target, _state)
 
-    replay = add(commands.replay, _data, _lake, _target)
+    replay = add(commands.replay, _data, _lake, _target, _state)
     replay.add_argument("--day", required=True, type=date.fromisoformat, help="a UTC date")
 
     follow = add(commands.follow, _lake, _layout, _storage, _checkpoint)
@@ -132,6 +137,9 @@ def build_parser() -> Parser:
     add(commands.audit, _target)
     add(commands.schema, _lake)
 
+    inventory = add(commands.inventory, _lake, _result)
+    inventory.add_argument("--listing", required=True, help="new folder for one row per file")
+
     compact_lake = add(commands.compact_lake, _lake)
     compact_lake.add_argument("--documents", required=True, help="the lake of single documents")
     compact_lake.add_argument("--left-out", required=True, help="new folder for what is not copied")
@@ -140,8 +148,14 @@ def build_parser() -> Parser:
     add(commands.rebuild, _data, _versioned_table)
     add(commands.upsert, _data, _versioned_table)
     add(commands.compact_table, _versioned_table)
+    add(commands.compact_files, _versioned_table)
+    add(commands.migrate, _data, _versioned_table)
     add(commands.obsolete, _versioned_table)
 
+    retire = add(commands.retire, _data, _versioned_table)
+    retire.add_argument("name", choices=REQUEST_COLUMNS, help="which kind of table it is")
+    retire.add_argument("--cold", required=True, help="folder of the table of retired rows")
+
     stream = add(commands.stream, _data, _result)
     stream.add_argument("name", choices=queries_of("streams"), metavar="NAME")
     stream.add_argument("--folder", required=True, help="keeps the progress and the tables")

@@ -6,10 +6,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecastlake.jobs import current, landing, maintenance
+from forecastlake.jobs import current, landing, maintenance, migration, retirement
 from forecastlake.jobs import extract as extract_job
 from forecastlake.jobs.counting import StoredTable
 from forecastlake.jobs.daily import run_day
+from forecastlake.jobs.inventory import stock_by_day, write_listing
 from forecastlake.jobs.load import load_newest, load_newest_envelopes
 from forecastlake.jobs.quarantine import quarantine_forecasts, quarantine_payloads
 from forecastlake.operators import quality
@@ -20,10 +21,18 @@ from forecastlake.session import local_table
 from forecastlake.sources import document_lake
 from forecastlake.sources.catalog_table import CatalogTable
 from forecastlake.sources.connector_table import ConnectorTable
-from forecastlake.sources.datasets import read_history, read_payloads, read_snapshots
+from forecastlake.sources.datasets import (
+    read_history,
+    read_locations,
+    read_payloads,
+    read_snapshots,
+    read_unarchived,
+)
 from forecastlake.sources.envelope_lake import EnvelopeLake
+from forecastlake.sources.folder_lake import FolderLake
 from forecastlake.sources.service import API_KEY_VARIABLE, HttpService
 from forecastlake.sources.versioned_table import VersionedTable
+from forecastlake.sources.warehouse import DuckDbWarehouse, JdbcWarehouse, WarehouseTable
 from forecastlake.streaming import archive as archiving
 from forecastlake.streaming.loads import load_new_documents
 
@@ -36,9 +45,18 @@ def _catalog_table(spark: SparkSession, options: Namespace) -> CatalogTable:
     return table.attach()
 
 
+def _outside_table(spark: SparkSession, connector: str, settings: dict[str, str]) -> StoredTable:
+    namespace, _, name = settings.get("dbtable", "").rpartition(".")
+    if connector == "jdbc":
+        return WarehouseTable(JdbcWarehouse(spark, settings), namespace, name)
+    if connector == "duckdb":
+        return WarehouseTable(DuckDbWarehouse(settings["path"]), namespace, name)
+    return ConnectorTable(spark, connector, settings)
+
+
 def _target(spark: SparkSession, options: Namespace) -> StoredTable | None:
     if options.connector:
-        return ConnectorTable(spark, options.connector, dict(options.option))
+        return _outside_table(spark, options.connector, dict(options.option))
     return _catalog_table(spark, options) if options.table else None
 
 
@@ -84,21 +102,23 @@ def load(spark: SparkSession, options: Namespace) -> None:
     """
     table, per_city = _target(spark, options), not options.newest_only
     if options.layout == "documents":
-        print(load_newest(document_lake.read_lake_folder(spark, options.lake), table, per_city))
+        print(load_newest(FolderLake.list(spark, options.lake), table, per_city))
     else:
-        print(load_newest_envelopes(EnvelopeLake(spark, options.lake), table, per_city))
+        lake = EnvelopeLake(spark, options.lake)
+        print(load_newest_envelopes(lake, table, per_city, options.state))
 
 
 def daily(spark: SparkSession, options: Namespace) -> None:
     """Extract and then load: the command to schedule once a day."""
     extract(spark, options)
-    print(load_newest_envelopes(EnvelopeLake(spark, options.lake), _target(spark, options)))
+    lake, table = EnvelopeLake(spark, options.lake), _target(spark, options)
+    print(load_newest_envelopes(lake, table, state=options.state))
 
 
 def replay(spark: SparkSession, options: Namespace) -> None:
     """Run the daily job for one day of the request log, without calling the service."""
     lake, table = EnvelopeLake(spark, options.lake), _target(spark, options)
-    run = run_day(options.day, read_payloads(spark, options.data), lake, table)
+    run = run_day(options.day, read_payloads(spark, options.data), lake, table, options.state)
     print(f"landed: {run.landed}\n{run.load}")
 
 
@@ -107,7 +127,7 @@ def follow(spark: SparkSession, options: Namespace) -> None:
     if options.layout == "documents":
         lake = document_lake.stream_lake_folder(spark, options.lake)
     else:
-        lake = EnvelopeLake(spark, options.lake).stream()
+        lake = EnvelopeLake(spark, options.lake).stream_snapshots()
     loaded = load_new_documents(lake, _catalog_table(spark, options), options.checkpoint)
     quality.audit(loaded).show(truncate=False)
 
@@ -115,7 +135,8 @@ def follow(spark: SparkSession, options: Namespace) -> None:
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Bring a data folder's snapshots and forecast_history up to date with the lake.
 
-    These are the tables that reports and models read. Each answer is added exactly once.
+    These are the tables that reports and models read. Each answer is added exactly once, or
+    recorded with its fault.
     """
     if options.layout == "documents":
         documents = document_lake.stream_lake_folder(spark, options.lake)
@@ -125,6 +146,7 @@ def archive(spark: SparkSession, options: Namespace) -> None:
     archiving.archive_snapshots(answers, options.data, f"{options.checkpoint}/snapshots")
     history = archiving.extend_history(spark, options.data, f"{options.checkpoint}/history")
     quality.audit(history).show(truncate=False)
+    read_unarchived(spark, options.data).groupBy("fault").count().show()
 
 
 def quarantine(spark: SparkSession, options: Namespace) -> None:
@@ -140,9 +162,14 @@ def audit(spark: SparkSession, options: Namespace) -> None:
     """Show a table's size, time range, number of cities and nulls per column."""
     table = _target(spark, options)
     if not table.exists():
-        raise FileNotFoundError("the table does not exist or cannot be reached")
-    quality.audit(table.read()).show(truncate=False)
-    quality.count_nulls(table.read()).show(truncate=False)
+        raise FileNotFoundError("the table does not exist")
+    print(f"audit: {table.audit()._asdict()}\nnulls: {table.null_counts()}")
+
+
+def inventory(spark: SparkSession, options: Namespace) -> None:
+    """List every file of a folder or bucket into a table, and show what it holds by day."""
+    stock = stock_by_day(write_listing(spark, options.lake, options.listing))
+    _deliver(stock.orderBy(stock.file_date.desc(), "kind"), options)
 
 
 def schema(spark: SparkSession, options: Namespace) -> None:
@@ -152,7 +179,7 @@ def schema(spark: SparkSession, options: Namespace) -> None:
 
 def compact_lake(spark: SparkSession, options: Namespace) -> None:
     """Copy a lake of single documents into JSON Lines by fetch date, losing nothing."""
-    documents = document_lake.read_lake_folder(spark, options.documents)
+    documents = FolderLake.list(spark, options.documents).open_all()
     left_out = landing.compact_lake(documents, EnvelopeLake(spark, options.lake), options.left_out)
     left_out.groupBy("reason").count().show()
 
@@ -185,6 +212,25 @@ def compact_table(spark: SparkSession, options: Namespace) -> None:
     quality.audit(table.read()).show(truncate=False)
 
 
+def compact_files(spark: SparkSession, options: Namespace) -> None:
+    """Gather the small files that a stream's batches left in one of its tables."""
+    VersionedTable(spark, options.folder).compact()
+
+
+def migrate(spark: SparkSession, options: Namespace) -> None:
+    """Write a data folder's history as a new table with city ids and real timestamps."""
+    table, history = VersionedTable(spark, options.folder), read_history(spark, options.data)
+    migration.migrate_to_city_ids(history, read_snapshots(spark, options.data), table)
+    table.read().groupBy("matched_by").count().show()
+
+
+def retire(spark: SparkSession, options: Namespace) -> None:
+    """Move a table's rows of the requests that are no longer listed into cold storage."""
+    live, cold = VersionedTable(spark, options.folder), VersionedTable(spark, options.cold)
+    counts = retirement.retire_delisted(options.name, read_locations(spark, options.data), live, cold)
+    counts.groupBy().sum().show()
+
+
 def obsolete(spark: SparkSession, options: Namespace) -> None:
     """List the folders that only earlier versions of a table use. Nothing is deleted."""
     for folder in VersionedTable(spark, options.folder).obsolete_folders():

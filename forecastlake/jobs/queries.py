@@ -4,11 +4,24 @@ Whatever a query writes goes under the shared folder, so the data folder is neve
 """
 
 import os
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecastlake.functions.naming import request_url
-from forecastlake.jobs import current, daily, extract, landing, load, maintenance, quarantine
+from forecastlake.functions.times import fetch_date
+from forecastlake.jobs import (
+    current,
+    daily,
+    extract,
+    landing,
+    load,
+    maintenance,
+    migration,
+    quarantine,
+    retirement,
+)
 from forecastlake.jobs.counting import append_counted
 from forecastlake.operators.entries import flatten
 from forecastlake.operators.history import newest_forecasts
@@ -20,9 +33,11 @@ from forecastlake.sources.datasets import (
     read_locations,
     read_payloads,
     read_snapshots,
+    read_table,
 )
-from forecastlake.sources.document_lake import read_lake_table
+from forecastlake.sources.document_lake import TableLake, read_lake_table
 from forecastlake.sources.envelope_lake import EnvelopeLake
+from forecastlake.sources.files import Folder
 from forecastlake.sources.service import (
     API_KEY_VARIABLE,
     EXAMPLE_ENDPOINT,
@@ -30,6 +45,7 @@ from forecastlake.sources.service import (
     ReplayService,
 )
 from forecastlake.sources.versioned_table import VersionedTable
+from forecastlake.sources.warehouse import DuckDbWarehouse, WarehouseTable
 
 ENDPOINT_SETTING = "spark.forecastlake.endpoint"
 
@@ -87,18 +103,18 @@ def compact_lake_to_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_newest_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lake's newest object into a copy of the warehouse table; return the new rows."""
     table = _new_table_with(read_history(spark, data_dir).select(*FORECAST_COLUMNS))
-    return load.load_newest(read_lake_table(spark, data_dir), table, per_city=False).rows
+    return load.load_newest(TableLake(read_lake_table(spark, data_dir)), table, per_city=False).rows
 
 
 def load_newest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each city's newest snapshot into a copy of the warehouse table; return the new rows."""
     table = _new_table_with(read_history(spark, data_dir).select(*FORECAST_COLUMNS))
-    return load.load_newest(read_lake_table(spark, data_dir), table).rows
+    return load.load_newest(TableLake(read_lake_table(spark, data_dir)), table).rows
 
 
 def transform_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the nulls of the batch that a load would take now. No table is touched."""
-    report = load.load_newest(read_lake_table(spark, data_dir), table=None)
+    report = load.load_newest(TableLake(read_lake_table(spark, data_dir)), table=None)
     rows = [(name, report.row_count, nulls) for name, nulls in report.null_counts.items()]
     return local_table(spark, rows, "column_name STRING, row_count BIGINT, null_count BIGINT")
 
@@ -121,7 +137,28 @@ def append_and_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_extract_then_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every day of the request log from an empty lake and table; one row per run."""
     lake, table = EnvelopeLake.scratch(spark), CatalogTable.scratch(spark, "forecasts")
-    return daily.run_all_days(read_payloads(spark, data_dir), lake, table)
+    state = scratch_folder(spark, "newest")
+    return daily.run_all_days(read_payloads(spark, data_dir), lake, table, state)
+
+
+def load_outside_warehouse(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 18)
+) -> DataFrame:
+    """Load the history into a new SQL warehouse, before and from a date; one row per load.
+
+    A DuckDB file stands in for the warehouse, and does the counting and auditing.
+    """
+    folder = Folder(spark, scratch_folder(spark, "warehouse")).local_path
+    table = WarehouseTable(DuckDbWarehouse(f"{folder}/outside.duckdb"), "weather", "forecasts")
+    history, is_early = read_history(spark, data_dir), fetch_date() < cutoff
+    loads = []
+    for number, batch in enumerate([history.where(is_early), history.where(~is_early)], start=1):
+        namespace_existed, counts, audit = load.load_into_warehouse(batch, table)
+        loads.append((number, namespace_existed, *counts[:3], *audit))
+    schema = """load_number INT, namespace_existed BOOLEAN, table_existed BOOLEAN,
+        rows_before BIGINT, rows_written BIGINT, total_rows BIGINT,
+        earliest_forecast STRING, latest_forecast STRING, unique_cities BIGINT"""
+    return local_table(spark, loads, schema)
 
 
 # Quarantine
@@ -185,3 +222,20 @@ def forecast_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable.scratch(spark)
     table.replace(current.forecast_versions(read_history(spark, data_dir)))
     return table.read()
+
+
+def migrate_history_to_city_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the warehouse table anew with city ids and real timestamps, and read it back."""
+    table, history = VersionedTable.scratch(spark), read_history(spark, data_dir)
+    migration.migrate_to_city_ids(history, read_snapshots(spark, data_dir), table)
+    return table.read()
+
+
+def retire_delisted_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move unlisted requests from copies of four tables to cold storage, and count both places."""
+    reports = []
+    for name in retirement.REQUEST_COLUMNS:
+        live, cold = VersionedTable.scratch(spark), VersionedTable.scratch(spark)
+        live.append(read_table(spark, data_dir, name))
+        reports.append(retirement.retire_delisted(name, read_locations(spark, data_dir), live, cold))
+    return reduce(DataFrame.union, reports)

@@ -26,12 +26,18 @@ SPLIT_BUSY_KEYS = [
     "forecast_version_history",
     "hazard_warning_scores",
     "lagged_ensemble",
+    "land_snapshots",
+    "latest_forecast_per_city",
+    "load_newest_per_city",
+    "migrate_history_to_city_ids",
     "nearest_cities",
     "neighbour_temperature_check",
+    "parse_payloads",
     "quarantine_implausible_forecasts",
     "rain_probability_reliability",
     "rain_systems",
     "reconcile_loaded_values",
+    "retire_delisted_cities",
     "skill_over_persistence",
     "stand_in_forecasts",
     "stream_failure_recovery",

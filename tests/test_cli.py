@@ -6,8 +6,18 @@ import pytest
 
 from forecastlake.cli import commands, main
 from forecastlake.registry import all_queries
+from forecastlake.sources.envelope_lake import EnvelopeLake
 from forecastlake.sources.service import API_KEY_VARIABLE, HttpService
-from tests.helpers import NOON, entry, forecast, payload, snapshot, store_document, write_tables
+from tests.helpers import (
+    NOON,
+    entry,
+    forecast,
+    frame,
+    payload,
+    snapshot,
+    store_document,
+    write_tables,
+)
 from tests.porto import PORTO
 
 
@@ -26,7 +36,7 @@ def test_the_daily_command_fetches_lands_and_loads(run, spark, tmp_path, monkeyp
     answering = partial(HttpService, transport=lambda url: (200, PORTO))
     monkeypatch.setattr(commands, "HttpService", answering)
     line = """daily --city Porto --endpoint https://example.invalid --request-log @/log
-        --lake @/lake --table daily.forecasts"""
+        --lake @/lake --state @/state --table daily.forecasts"""
 
     monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
     assert "needs an API key" in run(line, status=1)
@@ -36,7 +46,9 @@ def test_the_daily_command_fetches_lands_and_loads(run, spark, tmp_path, monkeyp
     printed = run(line)
     assert "Porto | 2024-01-01 03:00:00 | 15.56 | 1018 | 3.4 | light rain" in printed
     assert spark.read.parquet(str(tmp_path / "log")).count() == 1
-    assert "|3         |2024-01-01 03:00:00|" in run("audit --table daily.forecasts")
+    assert "'total_rows': 3, 'earliest_forecast': '2024-01-01 03:00:00'" in run(
+        "audit --table daily.forecasts"
+    )
 
 
 def test_an_outage_can_stop_the_daily_command_before_its_load(run, spark, monkeypatch):
@@ -72,6 +84,7 @@ def test_a_lake_of_documents_is_loaded_compacted_and_followed(run, spark, tmp_pa
     assert "holds no object" in run("load --lake @/old --layout documents", status=1)
 
     store_document(tmp_path / "old", "raw_weather_porto_2024-01-01_000000.json", PORTO)
+    assert "|snapshot|1 " in run("inventory --lake @/old --listing @/listing")
     assert "unused: long" in run("schema --lake @/old")
     assert "rows: 4" in run("load --lake @/old --layout documents --newest-only")
     assert "|3 " in run("archive --lake @/old --layout documents --data @/data --checkpoint @/done")
@@ -81,9 +94,18 @@ def test_a_lake_of_documents_is_loaded_compacted_and_followed(run, spark, tmp_pa
         assert spark.table("followed.all").count() == 3
 
 
-def test_a_connector_creates_a_missing_table_and_then_appends(run, tmp_path):
+def test_requests_of_one_second_are_followed_as_one_snapshot(run, spark, tmp_path):
+    lake = EnvelopeLake(spark, str(tmp_path / "lake"))
+    lake.land(frame(spark, "payloads", [payload(1), payload(2, body=PORTO)]))
+    lake.land(frame(spark, "payloads", [payload(3, body=PORTO)]))
+    run("follow --lake @/lake --table second.rows --warehouse @/tables --checkpoint @/progress")
+    assert [row.city_name for row in spark.table("second.rows").collect()] == 3 * ["Porto"]
+
+
+@pytest.mark.parametrize("connector", ["orc", "duckdb --option dbtable=weather.forecasts"])
+def test_a_connector_creates_a_missing_table_and_then_appends(run, tmp_path, connector):
     store_document(tmp_path / "lake", "raw_weather_porto_2024-01-01_000000.json", PORTO)
-    line = "load --lake @/lake --layout documents --connector orc --option path=@/outside"
+    line = f"load --lake @/lake --layout documents --connector {connector} --option path=@/outside"
     assert "'table_existed': False, 'rows_before': 0" in run(line)
     assert "'rows_before': 3, 'rows_written': 3, 'rows_after': 6" in run(line)
 
@@ -95,6 +117,9 @@ def test_tables_are_maintained_from_a_data_folder(run, tmp_path):
     assert "2024-03-30" in run("rebuild --data @ --folder @/history")
     run("compact-table --folder @/history")
     assert run("obsolete --folder @/history").count("fetch_date=2024-03-30") == 2
+    run("compact-files --folder @/history")
+    assert "rows_cold" in run("retire forecast_history --data @ --folder @/history --cold @/cold")
+    assert "matched_by" in run("migrate --data @ --folder @/by-id")
     assert "inserted" in run("upsert --data @ --folder @/current")
     assert "accepted" in run("quarantine payloads --data @ --output @/sorted")
     assert "landed: 1" in run("replay --day 2024-03-30 --data @ --lake @/lake --table replay.rows")
