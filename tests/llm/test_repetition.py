@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecastlake.llm.queries import repetition_rules
+from forecastlake.llm.__main__ import main
 from forecastlake.llm.repetition import judge_repetition
 from forecastlake.llm.suffix_array import common_prefixes, maximal_repeats, suffix_array
 from tests.helpers import read_rows
@@ -22,7 +22,9 @@ from tests.llm.corpus import (
     words_of,
 )
 
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = [
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+]
 
 
 def base_measures(doc_id, text) -> tuple:
@@ -33,7 +35,15 @@ def base_measures(doc_id, text) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(words) < 10 or 100 * covered > 20 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), covered, failed
+    return (
+        doc_id,
+        len(words),
+        len("".join(words)),
+        symbols,
+        len(lines) - len(set(lines)),
+        covered,
+        failed,
+    )
 
 
 @settings(deadline=None, database=None, max_examples=200)
@@ -61,7 +71,10 @@ def test_maximal_repeats_are_those_that_cannot_be_extended(body, end, shortest):
     assert len(found.examples) == len(maximal)
     assert all(tuple(text[start:stop]) in maximal for start, stop in spans)
     assert {place for span in spans for place in range(*span)} == {
-        start + offset for repeat in maximal for start in maximal[repeat] for offset in range(len(repeat))
+        start + offset
+        for repeat in maximal
+        for start in maximal[repeat]
+        for offset in range(len(repeat))
     }
 
 
@@ -90,13 +103,19 @@ def test_each_limit_holds_exactly_and_carried_columns_give_way(spark):
     found = judge_repetition(docs, carry=docs.columns).orderBy("doc_id").collect()
     assert [(row.base_failed, row.kept) for row in found] == list(cases.values())
     assert found[0].repeat_spans == [(0, 5), (45, 50)]
-    assert (found[3].n_maximal_repeats, found[3].longest_repeat, found[3].score) == (1, 200, "extra")
+    assert (
+        (found[3].n_maximal_repeats, found[3].longest_repeat, found[3].score) == (1, 200, "extra")
+    )
 
 
 def test_no_documents_give_no_rows(spark):
     assert judge_repetition(documents(spark, [])).collect() == []
 
 
-def test_the_query_on_the_sample_corpus(spark, sample_dir):
-    expected = [base_measures(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
-    assert sorted(repetition_rules(spark, sample_dir).select(BASE).collect()) == sorted(expected)
+def test_the_command_on_the_sample_corpus(spark, sample_dir, tmp_path):
+    main(["repetition_rules", "--data", sample_dir, "--output", f"{tmp_path}/rules"])
+    written = spark.read.parquet(f"{tmp_path}/rules")
+    expected = [
+        base_measures(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")
+    ]
+    assert sorted(written.select(BASE).collect()) == sorted(expected)
