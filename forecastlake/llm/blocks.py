@@ -91,8 +91,9 @@ class _Network:
         ranges, first = self.fan_out ** (level + 1), own_range * self.fan_out
         lowest = [((first + step) << 64) // ranges for step in range(self.fan_out)]
         cuts = [*np.searchsorted(keys, np.array(lowest, np.uint64)), len(keys)]
+        first_target = group // self.fan_out * ranges + first
         compressor, rows = zstandard.ZstdCompressor(1), []
-        for target, (low, high) in enumerate(pairwise(cuts), group // self.fan_out * ranges + first):
+        for target, (low, high) in enumerate(pairwise(cuts), first_target):
             gaps = _pack(np.diff(keys[low:high], prepend=np.uint64(0)), compressor)
             rows.append((target, kind, sender, gaps, _pack(counts[low:high], compressor)))
         return rows
@@ -112,10 +113,11 @@ class _Inbox:
 
     def replies(self, totals: Totals) -> list[tuple]:
         """Give each sender the totals of its own keys."""
+        sizes = totals.distinct_keys, totals.total
         compressor, rows = zstandard.ZstdCompressor(1), []
         for sender, (low, high) in zip(self.senders, pairwise(self.bounds)):
             counts = _pack(totals.counts[self.places[low:high]], compressor)
-            rows.append((sender, self.kind, self.address, counts, totals.distinct_keys, totals.total))
+            rows.append((sender, self.kind, self.address, counts, *sizes))
         return rows
 
 
@@ -227,8 +229,10 @@ class Blocks:
         network = _Network(math.ceil(self.count ** (1 / levels)), levels)
 
         def ask(block: Block) -> Sequence:
-            tallies = count(block).items()
-            return zip(*(row for each in tallies for row in network.requests(0, block.number, *each)))
+            rows = []
+            for kind, tally in count(block).items():
+                rows += network.requests(0, block.number, kind, tally)
+            return zip(*rows)
 
         replies = _answer(self.map(ask, _REQUEST, join), network, 1)
         return replies.repartitionById(self.count, "block")

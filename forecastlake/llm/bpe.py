@@ -24,8 +24,9 @@ from forecastlake.llm.words import Words, as_bytes, bounds_of
 _SLICE_BYTES = 12 * 2**20
 _CHUNK_BYTES_AT_ONCE = 2**19
 
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-_UNSUPPORTED_IN_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
+# Options of a model and of an added token that would change the encoding.
+_UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
+_UNSUPPORTED_IN_ADDED = "single_word lstrip rstrip normalized".split()
 
 
 def _byte_of_character() -> dict[int, int]:
@@ -37,13 +38,42 @@ def _byte_of_character() -> dict[int, int]:
 def _refuse_unsupported(spec: dict) -> None:
     model, decoder = spec["model"], spec["decoder"]
     found = [name for name in _UNSUPPORTED if model.get(name)]
-    found += [name for name in _UNSUPPORTED_IN_ADDED for token in spec["added_tokens"] if token[name]]
+    for token in spec["added_tokens"]:
+        found += [name for name in _UNSUPPORTED_IN_ADDED if token[name]]
     found += [model["type"]] if model["type"] != "BPE" else []
     found += [decoder["type"]] if decoder and decoder["type"] != "ByteLevel" else []
     if found:
         raise ValueError(f"unsupported in a BPE vocabulary: {', '.join(sorted(set(found)))}")
 
 
+def _merge_rules(model: dict) -> MergeRules:
+    """Older files write a merge as one text, newer ones as a pair."""
+    ids, rules = model["vocab"], {}
+    for rank, pair in enumerate(model["merges"]):
+        left, right = pair.split(" ") if isinstance(pair, str) else pair
+        rules[ids[left], ids[right]] = rank, ids[left + right]
+    return MergeRules(rules)
+
+
+def _symbol_table(ids: dict[str, int], suffix: str) -> np.ndarray:
+    """By code point, the id of that character with ``suffix``; -1 if none, as in last place."""
+    single = {ord(token[0]): ids[token] for token in ids if token and token[1:] == suffix}
+    table = np.full(max(single, default=0) + 2, -1)
+    table[list(single)] = list(single.values())
+    return table
+
+
+def _spellings(ids: dict[str, int], added: dict[str, int], is_byte_level: bool) -> pa.Array:
+    """By id, the bytes that a token decodes to."""
+    byte_of = _byte_of_character()
+    spellings = {
+        number: token.translate(byte_of).encode("latin-1") if is_byte_level else token.encode()
+        for token, number in ids.items()
+    }
+    spellings |= {number: token.encode() for token, number in added.items()}
+    return pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)])
+
+
 class Vocabulary:
     """A tokenizer file, read once and sent to the tasks. Its size does not depend on the corpus."""
 
@@ -51,36 +81,20 @@ class Vocabulary:
         content = Path(path).read_text(encoding="utf-8")
         spec = json.loads(content)
         _refuse_unsupported(spec)
-        tokenizer, ids = Tokenizer.from_str(content), spec["model"]["vocab"]
+        tokenizer, model = Tokenizer.from_str(content), spec["model"]
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        word_by_word = self._split("a") + 2 * self._split(".")
+        self._drops_spaces = self._split("a \t\n\v\f\r. .") == word_by_word
+
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._drops_spaces = self._split("a \t\n\v\f\r. .") == self._split("a") + 2 * self._split(".")
-
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
-        self._rules = MergeRules(
-            {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        )
-        word_end = spec["model"].get("end_of_word_suffix") or ""
-        self._inner_symbols = self._symbol_table(ids, "")
-        self._last_symbols = self._symbol_table(ids, word_end)
-
-        self._is_byte_level, byte_of = spec["decoder"] is not None, _byte_of_character()
-        spellings = {
-            number: token.translate(byte_of).encode("latin-1") if self._is_byte_level else token.encode()
-            for token, number in ids.items()
-        }
-        spellings |= {number: token.encode() for token, number in self._added.items()}
-        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
-
-    @staticmethod
-    def _symbol_table(ids: dict[str, int], suffix: str) -> np.ndarray:
-        """By code point, the id of that character with ``suffix``; -1 if none, as in last place."""
-        single = {ord(token[0]): ids[token] for token in ids if token and token[1:] == suffix}
-        table = np.full(max(single, default=0) + 2, -1)
-        table[list(single)] = list(single.values())
-        return table
+
+        self._rules = _merge_rules(model)
+        self._inner_symbols = _symbol_table(model["vocab"], "")
+        self._last_symbols = _symbol_table(model["vocab"], model.get("end_of_word_suffix") or "")
+        self._is_byte_level = spec["decoder"] is not None
+        self._spellings = _spellings(model["vocab"], self._added, self._is_byte_level)
 
     def _split(self, text: str) -> list[str]:
         if self._normalizer is not None:
@@ -115,7 +129,7 @@ class Vocabulary:
         return _concatenate(encoded, np.array(numbers, np.int64), bounds)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. If white space only separates, each distinct word is encoded once."""
+        """The ids of each text. If white space only separates, a word is encoded just once."""
         words = Words.of(texts) if self._drops_spaces else None
         chunks = as_bytes(texts if words is None else words.vocabulary)
         parts = slices(np.fromiter(map(len, chunks), np.int64, len(chunks)), _CHUNK_BYTES_AT_ONCE)
@@ -128,7 +142,7 @@ class Vocabulary:
         flat = ids.flatten().fill_null(-1).to_numpy()
         unknown = np.flatnonzero((flat < 0) | (flat >= len(self._spellings)))
         bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
-        spellings = self._spellings.fill_null(b"").take(np.delete(flat, unknown))
+        spellings = self._spellings.take(np.delete(flat, unknown))
         tokens = pa.ListArray.from_arrays(bounds - np.searchsorted(unknown, bounds), spellings)
         if not self._is_byte_level:
             return pc.binary_join(tokens, b" ").view(pa.string())
@@ -143,7 +157,10 @@ def _concatenate(lists: pa.Array, numbers: np.ndarray, bounds: Sequence[int]) ->
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, decode: bool = False, carry: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    decode: bool = False,
+    carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """For every row the columns in ``carry``, its token ``ids`` and ``n_tokens``; no shuffle.
 

@@ -19,7 +19,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecastlake.operators.skew import Lookup, lookup_join
+from forecastlake.operators.skew import lookup_join
 from forecastlake.session import materialize
 
 _BITS = 64
@@ -41,7 +41,7 @@ class Matching:
 
     def __post_init__(self):
         if self.shingle_words < 1 or self.radius < 0 or not 2 <= self.blocks <= _BITS:
-            raise ValueError("need a shingle of 1 word or more, a radius from 0, and 2 to 64 blocks")
+            raise ValueError("need shingles from 1 word, a radius from 0, and 2 to 64 blocks")
 
 
 def _shingles(texts: DataFrame, keys: list[Column], width: int) -> DataFrame:
@@ -55,16 +55,17 @@ def _shingles(texts: DataFrame, keys: list[Column], width: int) -> DataFrame:
 
 
 def _simhash() -> Column:
-    """Aggregates rows of ``shingle`` and ``weight``: each bit is set if most of the weight has it."""
+    """Aggregates ``shingle`` and ``weight``: each bit is set if most of the weight has it."""
     vote = "if(sum(weight * (2 * getbit(shingle, {0}) - 1)) > 0, shiftleft(1L, {0}), 0L)"
     return F.expr(" | ".join(vote.format(bit) for bit in range(_BITS))).alias("fingerprint")
 
 
 def _block_keys(fingerprints: DataFrame, blocks: int, flips: int) -> DataFrame:
-    """A row for each ``block`` of each fingerprint and its ``bits`` with up to ``flips`` changed."""
+    """Each ``block`` of each fingerprint, and its ``bits`` with up to ``flips`` changed."""
     cuts, keys = [_BITS * number // blocks for number in range(blocks + 1)], []
     for number, (low, high) in enumerate(pairwise(cuts)):
-        changes = (bits for count in range(flips + 1) for bits in combinations(range(high - low), count))
+        places = range(high - low)
+        changes = (bits for count in range(flips + 1) for bits in combinations(places, count))
         masks = ", ".join(f"{sum(1 << bit for bit in bits)}L" for bits in changes)
         own = f"shiftrightunsigned(fingerprint, {low}) & {2 ** (high - low) - 1}L"
         keys.append(f"struct({number} AS block, {own} AS own, array({masks}) AS masks)")

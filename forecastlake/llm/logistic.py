@@ -15,7 +15,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Bags:
-    """Bags of numbered terms: bag ``rows[i]`` of ``count`` holds ``terms[i]`` with ``values[i]``."""
+    """Of ``count`` bags, number ``rows[i]`` holds ``terms[i]`` with ``values[i]``."""
 
     count: int
     rows: np.ndarray

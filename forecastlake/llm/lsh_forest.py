@@ -41,14 +41,15 @@ class Forest:
         return math.ceil(math.log(self.miss_rate, miss_in_one))
 
     def signatures(self, sets: list[np.ndarray], threshold: float) -> list[bytes]:
-        """MinHash values of 16 bits. Each tree has its own root values, and goes on in the next's."""
+        """MinHash values of 16 bits. A tree's label goes on into the root values of the next."""
         count = self.trees(threshold) * self.root_depth + self.extra_depth
         factors, shifts = np.random.default_rng(self.seed).integers(0, 2**32, (2, count), np.uint32)
         factors |= 1
         least = np.full((len(sets), count), 2**32 - 1, np.uint32)
         for row, shingles in zip(least, sets):
             for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-                values = shingles[start : start + _SHINGLES_AT_ONCE, None].astype(np.uint32) * factors
+                some = shingles[start : start + _SHINGLES_AT_ONCE, None]
+                values = some.astype(np.uint32) * factors
                 values += shifts
                 np.minimum(row, values.min(axis=0), out=row)
         return [row.tobytes() for row in (least ^ least >> 16).astype("<u2")]
@@ -61,10 +62,11 @@ class Forest:
         """
         root_bytes, path_bytes = _VALUE_BYTES * self.root_depth, _VALUE_BYTES * self.extra_depth
         trees = F.explode(F.sequence(F.lit(0), F.lit(self.trees(threshold) - 1)))
+        root = f"substring(signature, 1 + tree * {root_bytes}, {root_bytes})"
         labels = sets.withColumn("tree", trees).selectExpr(
             "id",
             "size",
-            f"xxhash64(tree, substring(signature, 1 + tree * {root_bytes}, {root_bytes})) AS branch",
+            f"xxhash64(tree, {root}) AS branch",
             f"substring(signature, 1 + (tree + 1) * {root_bytes}, {path_bytes}) AS path",
         )
         shared = labels.groupBy("branch").agg(F.count("*").alias("members")).where("members > 1")
@@ -93,11 +95,12 @@ class Forest:
                 "beyond": F.lead("path", self.region_size).over(in_order),
             }
         )
-        overfull = F.max(self._common_depth("beyond")).over(in_order.rowsBetween(-self.region_size, 0))
+        runs_with_this_set = in_order.rowsBetween(-self.region_size, 0)
+        overfull = F.max(self._common_depth("beyond")).over(runs_with_this_set)
         depth = F.least(F.coalesce(overfull + 1, F.lit(0)), F.lit(self.extra_depth))
-        pairs = ahead.withColumn("depth", depth).select(
-            "id", "size", "path", "crowded", "depth", F.posexplode("following").alias("gap", "other")
-        )
+        each = F.posexplode("following").alias("gap", "other")
+        placed = ahead.withColumn("depth", depth)
+        pairs = placed.select("id", "size", "path", "crowded", "depth", each)
         pairs = pairs.withColumn("common", self._common_depth("other.path"))
         return pairs.where("gap = 0 OR common >= depth").selectExpr(
             "id",

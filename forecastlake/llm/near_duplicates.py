@@ -28,7 +28,7 @@ def _sketches(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFr
     def sketch(texts: pa.Array) -> list:
         sets = similarity.sets(texts)
         digests = [xxhash.xxh3_128_digest(each.tobytes()) for each in sets]
-        return [[len(each) for each in sets], digests, forest.signatures(sets, similarity.threshold)]
+        return [list(map(len, sets)), digests, forest.signatures(sets, similarity.threshold)]
 
     return map_texts(docs, sketch, "n_shingles BIGINT, digest BINARY, signature BINARY")
 
@@ -133,7 +133,9 @@ def drop_near_duplicates(
     Of rows that repeat an id, only the one with the least text stays. Rows without an id all stay.
     """
     verdicts = find_near_duplicates(docs, similarity, forest).where("doc_id IS NOT NULL")
-    verdicts = verdicts.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    verdicts = verdicts.groupBy("doc_id").agg(
+        F.bool_and("kept").alias("kept"), F.count("*").alias("n")
+    )
     exceptions = Lookup.measure(verdicts.where("NOT kept OR n > 1").drop("n"))
     rows = exceptions.join(docs.select("doc_id", F.struct("*").alias("row")), ["doc_id"], "left")
     staying = rows.where("kept IS NULL")

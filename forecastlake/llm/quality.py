@@ -56,7 +56,8 @@ def document_statistics(docs: DataFrame) -> DataFrame:
 
     They describe length, word shapes, kinds of character and repetition, in any language.
     """
-    return map_texts(docs, lambda texts: [as_vectors(_statistics(texts))], "statistics ARRAY<DOUBLE>")
+    columns = "statistics ARRAY<DOUBLE>"
+    return map_texts(docs, lambda texts: [as_vectors(_statistics(texts))], columns)
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ def isotonic_fit(sums: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge ``weights``, and the ``probabilities`` of being good at rising ridge scores ``knots``."""
+    """Ridge ``weights``, and the ``probabilities`` of being good at the ridge scores ``knots``."""
 
     features: FourierFeatures
     weights: np.ndarray

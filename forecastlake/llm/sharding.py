@@ -63,8 +63,8 @@ def _cells(spark: SparkSession, matrix: list[list[int]]) -> DataFrame:
         "source", F.posexplode("sizes").alias("shard", "size")
     )
     last = F.sum("size").over(Window.partitionBy("source").orderBy("shard"))
-    first = last - F.col("size") + 1
-    return cells.where("size > 0").select("source", "shard", first.alias("first"), last.alias("last"))
+    first = (last - F.col("size") + 1).alias("first")
+    return cells.where("size > 0").select("source", "shard", first, last.alias("last"))
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:

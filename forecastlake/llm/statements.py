@@ -12,7 +12,8 @@ WITH RECURSIVE shingles AS MATERIALIZED (
         FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents)
         WHERE len(words) > 0)),
 sizes AS MATERIALIZED (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 links AS MATERIALIZED (
     SELECT one, other FROM (
         SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared

@@ -47,7 +47,7 @@ class _Walks:
         return Totals.read(self.totals, kind).counts[np.unique(keys, return_inverse=True)[1]]
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All edges' counts; the repeated edges followed by an equally frequent one; those pairs."""
+        """The edges' counts; where equally frequent repeated edges meet; those pairs' keys."""
         counts = self._in_corpus(self.edges, _EDGES)
         firsts = np.flatnonzero(self.goes_on & (counts > 1) & (counts == np.roll(counts, -1)))
         return counts, firsts, combine(self.edges[firsts], self.edges[firsts + 1])
@@ -113,7 +113,8 @@ def _cut(block: Block) -> list:
     removed = words.covered(starts, starts + lengths)
     spans = words.spans(removed)
     texts = pa.array(list(map(_without, as_bytes(block.texts), spans.to_pylist())), pa.binary())
-    return [block.carried, texts.view(pa.string()), words.counts, words.sum_per_text(removed), spans]
+    lost = words.sum_per_text(removed)
+    return [block.carried, texts.view(pa.string()), words.counts, lost, spans]
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

@@ -33,6 +33,10 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {self.verdict}")
 
+    def precedence(self) -> tuple[int, bool]:
+        """Sorts the longest rule first, and among rules of one length a block."""
+        return -len(self.host + self.path), self.verdict != BLOCK
+
 
 @dataclass(frozen=True)
 class Propagation:
@@ -53,11 +57,12 @@ def _lower(text: Column) -> Column:
 
 
 def _url_part(group: int) -> Column:
-    return F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), _HOST_AND_PATH, group)
+    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    return F.regexp_extract(url, _HOST_AND_PATH, group)
 
 
 def url_host() -> Column:
-    """What ``url`` has after its first ``://`` up to ``/``, ``?`` or ``#``, A to Z in lower case."""
+    """``url`` from its first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case."""
     return _lower(_url_part(1))
 
 
@@ -68,7 +73,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     host, path = F.col("host"), F.col("path")
     ruling = F.when(F.lit(False), F.lit(None).cast("STRUCT<rule: STRING, verdict: STRING>"))
-    for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK)):
+    for rule in sorted(rules, key=Rule.precedence):
         name = rule.host.lower()
         fits = ((host == name) | host.endswith(f".{name}")) & path.startswith(rule.path)
         found = F.lit(name + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
@@ -80,19 +85,21 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def host_links(pages: DataFrame) -> DataFrame:
     """A row of ``source`` and ``target`` host for the anchors in each page's ``html``."""
     targets = F.regexp_extract_all(F.col("html").cast("string"), F.lit(_LINKED_HOST), 1)
-    links = pages.select(url_host().alias("source"), F.explode(F.array_distinct(targets)).alias("to"))
+    each = F.explode(F.array_distinct(targets)).alias("to")
+    links = pages.select(url_host().alias("source"), each)
     return links.select("source", _lower(F.col("to")).alias("target"))
 
 
 def seed_hosts(ruled: DataFrame, blocked_words: Sequence[str] = ()) -> DataFrame:
-    """``host`` and ``verdict`` of the hosts for most of whose pages `apply_rules` gave that verdict.
+    """Each ``host`` for most of whose pages `apply_rules` gave one ``verdict``.
 
     A host is a blocked seed too if one of ``blocked_words`` stands between its dots and hyphens.
     """
     words = F.lit(list(blocked_words)).cast("ARRAY<STRING>")
     suspect = F.arrays_overlap(F.split("host", "[.-]"), words)
-    mostly = {each: 2 * F.count_if(F.col("verdict") == each) > F.count("*") for each in (ALLOW, BLOCK)}
-    verdict = F.when(suspect | mostly[BLOCK], BLOCK).when(mostly[ALLOW], ALLOW)
+    allowed, blocked = (F.count_if(F.col("verdict") == each) for each in (ALLOW, BLOCK))
+    half = F.count("*") / 2
+    verdict = F.when(suspect | (blocked > half), BLOCK).when(allowed > half, ALLOW)
     hosts = ruled.groupBy("host").agg(verdict.alias("seed"))
     return hosts.where("seed IS NOT NULL").withColumnRenamed("seed", "verdict")
 

@@ -16,7 +16,9 @@ from tests.test_retries import failing_once
 
 
 def test_slices_cover_all_rows_and_never_divide_one():
-    assert list(slices(np.array([0, 4, 4, 4, 50, 1, 0]), 10)) == [slice(0, 4), slice(4, 5), slice(5, 7)]
+    assert list(slices(np.array([0, 4, 4, 4, 50, 1, 0]), 10)) == [
+        slice(0, 4), slice(4, 5), slice(5, 7)
+    ]
     assert list(slices(np.zeros(0, int))) == []
 
 
@@ -48,4 +50,6 @@ def test_every_word_gets_its_count_although_tasks_fail(spark, fan_out):
         found = blocks.map(look_up, columns, blocks.totals(count)).collect()
 
     counts = Counter(word for _, text in rows for word in words_of(text))
-    assert Counter(found) == {(word, n, len(counts), counts.total()): n for word, n in counts.items()}
+    assert Counter(found) == {
+        (word, n, len(counts), counts.total()): n for word, n in counts.items()
+    }

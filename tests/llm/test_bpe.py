@@ -21,7 +21,9 @@ from forecastlake.llm.words import bounds_of
 from tests.helpers import read_rows
 from tests.llm.corpus import documents, in_any_order, with_odd_rows
 
-TRICKY = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'s", "'LL", " ", "\n", "\u0301", "\x85"]
+TRICKY = [
+    "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'s", "'LL", " ", "\n", "\u0301", "\x85"
+]
 TRICKY += ["ΟΔΟΣ", "İ", "e\u0301", "\u2000", "\x1c", "½", "42", "漢字", "👩‍👩‍👧", "aaaa", "!!!", "the"]
 
 
@@ -49,7 +51,9 @@ def test_the_leftmost_pair_of_lowest_rank_merges_first(pieces, seed):
     merged, bounds = merge_pieces(flat, bounds, MergeRules(rules))
 
     for piece, (low, high) in zip(map(list, pieces), pairwise(bounds)):
-        while found := [(rules[pair], at) for at, pair in enumerate(pairwise(piece)) if pair in rules]:
+        while found := [
+            (rules[pair], at) for at, pair in enumerate(pairwise(piece)) if pair in rules
+        ]:
             (_, symbol), at = min(found)
             piece[at : at + 2] = [symbol]
         assert merged[low:high].tolist() == piece
@@ -76,7 +80,9 @@ def test_odd_rows_a_long_text_and_a_long_word(spark, both):
     rows = with_odd_rows(["".join(TRICKY), 10_000 * "It's long. ", 2_000 * "abc"])
     encoded = encode_documents(documents(spark, rows), vocabulary, carry=["doc_id", "ids"])
     found = encoded.select("doc_id", "ids", decoded_text("ids", vocabulary)).collect()
-    assert in_any_order(found) == in_any_order((i, *by_library(tokenizer, text)) for i, text in rows)
+    assert in_any_order(found) == in_any_order(
+        (i, *by_library(tokenizer, text)) for i, text in rows
+    )
     assert encode_documents(documents(spark, []), vocabulary).collect() == []
 
 

@@ -50,14 +50,18 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radiu
 def test_copies_and_edits_match_but_fragments_and_templates_do_not(spark, layout):
     rng = random.Random(4)
     first, second, long_item = numbered("a", 32), numbered("é", 12), numbered("long", 300)
-    items = [(1, first), (1, first), (2, second), (3, long_item), (None, "item without an id number")]
+    items = [
+        (1, first), (1, first), (2, second), (3, long_item), (None, "item without an id number")
+    ]
     items += [(4, None), (5, ""), (6, "two words"), (7, 8 * "ha ")]
     items += [(10 + number, f"{TEMPLATE} q{number} r{number}") for number in range(11)]
     cases = {
         f"{prose(rng, 50)} {first} {prose(rng, 50)} {first}": [(1, 50, 82, 1.0)],
         second.upper().replace(" ", ",\n"): [(2, 0, 12, 1.0)],
         first.replace("a15 ", "changed "): [(1, 0, 32, 27 / 33)],
-        f"{prose(rng, 30_000)} {second} {first}": [(1, 30_012, 30_044, 1.0), (2, 30_000, 30_012, 1.0)],
+        f"{prose(rng, 30_000)} {second} {first}": [
+            (1, 30_012, 30_044, 1.0), (2, 30_000, 30_012, 1.0)
+        ],
         f"before {long_item}": [(3, 1, 301, 1.0)],
         200 * "ha ": [(7, 0, 8, 1.0)],
         f"ha ha ha {prose(rng, 9)}": [],
@@ -65,12 +69,16 @@ def test_copies_and_edits_match_but_fragments_and_templates_do_not(spark, layout
         f"{TEMPLATE} of owls": [],
         " ".join(reversed(first.split())): [],
     }
-    rows = [*with_odd_rows(list(cases)), (None, "Item without an ID number!"), (1, "same id, no item")]
+    rows = [
+        *with_odd_rows(list(cases)), (None, "Item without an ID number!"), (1, "same id, no item")
+    ]
     cases["Item without an ID number!"] = [(None, 0, 5, 1.0)]
     with settings(spark, layout):
         found = find_benchmark_items(documents(spark, rows), benchmark(spark, items)).collect()
 
-    matches = [(row.doc_id, row.contaminated, [match[:4] for match in row.matches]) for row in found]
+    matches = [
+        (row.doc_id, row.contaminated, [match[:4] for match in row.matches]) for row in found
+    ]
     expected = [(doc_id, bool(cases.get(text)), cases.get(text, [])) for doc_id, text in rows]
     assert in_any_order(matches) == in_any_order(expected)
 
@@ -78,7 +86,9 @@ def test_copies_and_edits_match_but_fragments_and_templates_do_not(spark, layout
 def test_an_empty_benchmark_matches_nothing_and_no_documents_give_no_rows(spark):
     found = find_benchmark_items(documents(spark, [(1, "a b c d")]), benchmark(spark, []))
     assert found.collect() == [(1, False, 0.0, [])]
-    assert find_benchmark_items(documents(spark, []), benchmark(spark, [(1, "a b c")])).collect() == []
+    assert find_benchmark_items(
+        documents(spark, []), benchmark(spark, [(1, "a b c")])
+    ).collect() == []
 
 
 def test_the_query_finds_the_items_in_the_sample_corpus(spark, sample_dir):
@@ -91,4 +101,6 @@ def test_the_query_finds_the_items_in_the_sample_corpus(spark, sample_dir):
     }
     result = benchmark_contamination(spark, sample_dir)
     assert_no_python(result)
-    assert {(row.doc_id, match.item_id) for row in result.collect() for match in row.matches} == expected
+    assert {
+        (row.doc_id, match.item_id) for row in result.collect() for match in row.matches
+    } == expected

@@ -26,7 +26,9 @@ START, END, PRIOR = " start", " end", 2.0
 def by_formula(rows, order) -> list[tuple]:
     texts = [(i, i is None or i % 3 == 1, [START, *words_of(text, True), END]) for i, text in rows]
     trained = [tokens for _, held_out, tokens in texts if not held_out]
-    counts = Counter(gram for each in trained for n in range(order) for gram in windows(each, n + 1))
+    counts = Counter(
+        gram for each in trained for n in range(order) for gram in windows(each, n + 1)
+    )
     singles = Counter(token for each in trained for token in each[1:])
     size = singles.total()
 
@@ -54,7 +56,9 @@ def test_scores_of_odd_and_long_texts(spark, order, layout):
     with settings(spark, layout):
         held_out = F.col("doc_id") % 3 == 1
         scores = score_with_ngrams(documents(spark, rows), held_out, order, Smoothing(prior=PRIOR))
-    assert in_any_order(scores.drop("perplexity").collect()) == in_any_order(by_formula(rows, order))
+    assert (
+        in_any_order(scores.drop("perplexity").collect()) == in_any_order(by_formula(rows, order))
+    )
 
 
 def test_without_training_rows_or_without_any(spark):

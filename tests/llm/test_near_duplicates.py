@@ -34,7 +34,9 @@ def shingles(text) -> set:
 def similar_pairs(rows) -> list[tuple]:
     sets = {doc_id: shingles(text) for doc_id, text in rows if doc_id is not None}
     overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2))
-    return [(a, b) for a, b, n in overlaps if n and 100 * n >= 85 * (len(sets[a]) + len(sets[b]) - n)]
+    return [
+        (a, b) for a, b, n in overlaps if n and 100 * n >= 85 * (len(sets[a]) + len(sets[b]) - n)
+    ]
 
 
 def by_all_pairs(rows) -> list[tuple]:
@@ -94,7 +96,9 @@ def test_the_exact_filter_keeps_every_link_between_components_and_no_pair_within
 def test_regions_lie_deeper_where_a_branch_is_dense(spark):
     paths = [b"aaaa", b"aabb", b"aacc", b"bbaa", b"bbbb", b"bbcc", b"bbdd"]
     rows = [(number, 9, 1, path, len(paths), True) for number, path in enumerate(paths)]
-    rows += [(10 + number, 9, 2, path, 3, False) for number, path in enumerate([b"aa", b"bb", b"cc"])]
+    rows += [
+        (10 + number, 9, 2, path, 3, False) for number, path in enumerate([b"aa", b"bb", b"cc"])
+    ]
     columns = "id INT, size INT, branch INT, path BINARY, members INT, crowded BOOLEAN"
     found = Forest(extra_depth=2, region_size=3).neighbours(local_table(spark, rows, columns))
     adjacent = {(number, number + 1) for number in [*range(6), 10, 11]}

@@ -36,7 +36,7 @@ def planted(spark, tmp_path_factory):
         600: f"{prose(rng, 80)} {item} {prose(rng, 30)}",
         None: prose(rng, 100),
     }
-    rows = [(doc_id, text, None, "web", text and len(text) or None) for doc_id, text in texts.items()]
+    rows = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in texts.items()]
     folder = tmp_path_factory.mktemp("corpus")
     write_corpus(spark, folder, documents=[*rows, rows[0]], labels=labels, benchmark=[(1, item)])
 

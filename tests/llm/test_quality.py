@@ -44,12 +44,17 @@ def test_the_isotonic_fit_equals_its_minimax_formula():
 def test_summed_equations_give_the_ridge_fit_and_odd_rows_get_scores(spark):
     rng = random.Random(5)
     texts = [prose(rng, rng.randrange(30, 200)) for _ in range(60)]
-    texts = [text if number % 3 else text.upper().replace(" ", "!! ") for number, text in enumerate(texts)]
+    texts = [
+        text if number % 3 else text.upper().replace(" ", "!! ")
+        for number, text in enumerate(texts)
+    ]
     rows = with_odd_rows([*texts, prose(rng, 100_000)])
     marks = {number: int(number % 3 > 0) for number in range(45)}
     docs = documents(spark, rows)
     statistics = document_statistics(docs)
-    model = fit_quality_model(statistics, labels(spark, [*marks.items(), (1, 1), (50, None), (None, 0)]))
+    model = fit_quality_model(
+        statistics, labels(spark, [*marks.items(), (1, 1), (50, None), (None, 0)])
+    )
 
     examples = [row for row in statistics.collect() if row.doc_id in marks]
     design = model.features(np.array([row.statistics for row in examples]))

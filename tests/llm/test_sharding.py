@@ -64,7 +64,9 @@ def test_few_rows_or_none(spark):
 def test_written_files_are_in_slot_order(spark, tmp_path):
     sharded = shuffle_into_shards(documents(spark, [(n, "text") for n in range(50)]), 2)
     write_shards(sharded, str(tmp_path / "shards"))
-    files = [pq.read_table(path)["slot"].to_pylist() for path in tmp_path.glob("*/shard=1/*.parquet")]
+    files = [
+        pq.read_table(path)["slot"].to_pylist() for path in tmp_path.glob("*/shard=1/*.parquet")
+    ]
     assert all(slots == sorted(slots) for slots in files) and sorted(sum(files, [])) == [*range(25)]
 
 

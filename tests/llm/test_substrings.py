@@ -46,7 +46,13 @@ def test_branching_paths_cycles_and_odd_rows(spark, width, layout):
     handovers = [source[1_000:1_060], source[1_061 - width : 1_120]]
     texts = [f"{prose(rng, 9)} {' '.join(each)} {prose(rng, 9)}" for each in excerpts + handovers]
     texts += [prose(rng, 150, 3) for _ in range(10)]
-    texts += [" ".join(source), 2_000 * "loop ", 40 * "tick tock ", width * "once ", (width + 1) * "twice "]
+    texts += [
+        " ".join(source),
+        2_000 * "loop ",
+        40 * "tick tock ",
+        width * "once ",
+        (width + 1) * "twice ",
+    ]
     with settings(spark, layout):
         assert_as_by_counting(spark, with_odd_rows(texts), width)
 

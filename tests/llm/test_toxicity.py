@@ -73,7 +73,9 @@ def test_the_sample_keeps_within_both_bounds(spark, monkeypatch):
     tables = documents(spark, list(enumerate(texts))), labels(spark, marks)
     monkeypatch.setattr(ClassifierChain, "fit", lambda bags, *others: bags)
     assert fit_toxicity_chain(*tables, CATEGORIES, Training(most_examples=30)).count == 30
-    assert 800 < len(fit_toxicity_chain(*tables, CATEGORIES, Training(most_terms=1_000)).terms) <= 1_000
+    assert 800 < len(
+        fit_toxicity_chain(*tables, CATEGORIES, Training(most_terms=1_000)).terms
+    ) <= 1_000
 
 
 def test_empty_tables_give_a_chain_that_flags_nothing(spark):

@@ -22,7 +22,9 @@ from tests.llm.corpus import AS_IF_HUGE, assert_no_python, in_any_order, with_cl
 
 def pages(spark, rows):
     """All addresses and pages are made up for the tests."""
-    return with_clashing_columns(local_table(spark, rows, "page_id BIGINT, url STRING, html STRING"))
+    return with_clashing_columns(
+        local_table(spark, rows, "page_id BIGINT, url STRING, html STRING")
+    )
 
 
 def test_the_longest_fitting_rule_decides(spark):
