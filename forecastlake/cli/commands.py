@@ -227,8 +227,8 @@ def migrate(spark: SparkSession, options: Namespace) -> None:
 def retire(spark: SparkSession, options: Namespace) -> None:
     """Move a table's rows of the requests that are no longer listed into cold storage."""
     live, cold = VersionedTable(spark, options.folder), VersionedTable(spark, options.cold)
-    counts = retirement.retire_delisted(options.name, read_locations(spark, options.data), live, cold)
-    counts.groupBy().sum().show()
+    locations = read_locations(spark, options.data)
+    retirement.retire_delisted(options.name, locations, live, cold).groupBy().sum().show()
 
 
 def obsolete(spark: SparkSession, options: Namespace) -> None:

@@ -86,7 +86,7 @@ def load_into_warehouse(
     """
     namespace_existed = table.namespace_exists()
     counts, audit = append_and_audit(newest_forecasts(batch).select(*FORECAST_COLUMNS), table)
-    require_equal("rows after the load", counts.rows_after, counts.rows_before + counts.rows_written)
+    require_equal("rows added", counts.rows_after - counts.rows_before, counts.rows_written)
     return namespace_existed, counts, audit
 
 
@@ -95,7 +95,10 @@ def load_newest(lake: DocumentLake, table: StoredTable | None, per_city: bool =
 
     A corrupt or empty document gives no rows, and no older one takes its place.
     """
-    documents = newest_objects_per_city(lake) if per_city else lake.open_one(newest_name(lake.listing))
+    if per_city:
+        documents = newest_objects_per_city(lake)
+    else:
+        documents = lake.open_one(newest_name(lake.listing))
     return load_batch(materialize(flatten(decode_documents(documents))), table)
 
 

@@ -17,7 +17,9 @@ def _merge(lake: EnvelopeLake, days: set[str], known: DataFrame | None) -> DataF
         # Most answers of one day are the newest of their city, but few of several days are.
         envelopes = fetch_firsts(envelopes, city, order, "snapshot_name")
     snapshots = decode_documents(envelopes).drop("body", "replaces")
-    return first_per_group(snapshots if known is None else snapshots.unionByName(known), city, order)
+    if known is not None:
+        snapshots = snapshots.unionByName(known)
+    return first_per_group(snapshots, city, order)
 
 
 def newest_envelopes(

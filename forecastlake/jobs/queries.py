@@ -233,9 +233,9 @@ def migrate_history_to_city_ids(spark: SparkSession, data_dir: str) -> DataFrame
 
 def retire_delisted_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move unlisted requests from copies of four tables to cold storage, and count both places."""
-    reports = []
+    locations, reports = read_locations(spark, data_dir), []
     for name in retirement.REQUEST_COLUMNS:
         live, cold = VersionedTable.scratch(spark), VersionedTable.scratch(spark)
         live.append(read_table(spark, data_dir, name))
-        reports.append(retirement.retire_delisted(name, read_locations(spark, data_dir), live, cold))
+        reports.append(retirement.retire_delisted(name, locations, live, cold))
     return reduce(DataFrame.union, reports)

@@ -7,7 +7,8 @@ WITH stored AS (
     SELECT 'payloads' AS table_name, lower(city_query) AS city_key FROM payloads
     UNION ALL SELECT 'lake_files', lower({city_in_name("object_name")}) FROM lake_files
     UNION ALL SELECT 'snapshots', lower(city_query) FROM snapshots
-    UNION ALL SELECT 'forecast_history', lower({city_in_name("snapshot_name")}) FROM forecast_history),
+    UNION ALL SELECT 'forecast_history', lower({city_in_name("snapshot_name")})
+    FROM forecast_history),
 listed AS (SELECT DISTINCT lower(city_query) AS wanted FROM locations)
 SELECT table_name, city_key, count(*) AS rows_before,
     count(*) FILTER (city_key IS NULL OR wanted IS NOT NULL) AS rows_live,

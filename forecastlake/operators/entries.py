@@ -49,7 +49,8 @@ def explode_entries(
     exploded, so that a Parquet scan reads no other leaf of the document.
     """
     fields = ["dt", *fields]
-    arrays = snapshots.selectExpr(*carry, *(f"{ENTRY_FIELDS[field]} AS {field}" for field in fields))
+    leaves = [f"{ENTRY_FIELDS[field]} AS {field}" for field in fields]
+    arrays = snapshots.selectExpr(*carry, *leaves)
     if first_per_time:
         arrays = _with_repeats(arrays)
     carried = [name for name in arrays.columns if name not in fields]

@@ -52,7 +52,9 @@ def _with_reach(points: DataFrame) -> DataFrame:
         f"pow(greatest({axis} % {_SIDE}, {_SIDE} - {axis} % {_SIDE}), 2)" for axis in _AXES
     )
     return points.selectExpr(
-        "* EXCEPT (level)", f"sqrt({far_corner}) + 1e-12 AS reach", "greatest(level - 1, 0) AS level"
+        "* EXCEPT (level)",
+        f"sqrt({far_corner}) + 1e-12 AS reach",
+        "greatest(level - 1, 0) AS level",
     )
 
 
@@ -100,4 +102,5 @@ def nearest_among(places: DataFrame, others: DataFrame) -> DataFrame:
     seekers, points = _on_sphere(places), _on_sphere(others)
     occupied = _in_cubes(points, _LEVELS).select(*_CUBE).distinct()
     in_company = salted_join(_in_cubes(seekers, _LEVELS), occupied, _CUBE)
-    return _search(in_company.groupBy(*seekers.columns).agg(F.max("level").alias("level")), points, 1)
+    finest = in_company.groupBy(*seekers.columns).agg(F.max("level").alias("level"))
+    return _search(finest, points, 1)

@@ -35,7 +35,7 @@ def with_outcomes(history: DataFrame, outcomes: Mapping[str, str], keep: str) ->
 
 
 def cases_of(history: DataFrame, value: str) -> DataFrame:
-    """The distinct cases among warehouse rows, with their ``lead`` and the ``outcome`` of a column."""
+    """The distinct cases among warehouse rows, with ``lead`` and a column's ``outcome``."""
     return with_outcomes(history, {"outcome": value}, f"{IS_EARLY} AND outcome IS NOT NULL")
 
 

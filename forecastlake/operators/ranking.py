@@ -88,7 +88,7 @@ def latest_snapshot(snapshots: DataFrame, per: Columns = ()) -> DataFrame:
 
 
 def latest_documents(snapshots: DataFrame, per: Columns) -> DataFrame:
-    """`latest_snapshot` of each group for rows of the archive, whose lists stay out of the ranking."""
+    """`latest_snapshot` of each group in the archive, with the lists kept out of the ranking."""
     return fetch_firsts(snapshots, per, newest_snapshot_first(), "snapshot_name")
 
 

@@ -52,7 +52,8 @@ class Basis:
                     total += np.bincount(places, cells * dots[rows], len(total))
             yield pa.record_batch([np.arange(sums.size), sums.ravel()], ["entry", "value"])
 
-        parts = matrix.select("columns", "values").mapInArrow(sum_partition, "entry LONG, value DOUBLE")
+        matrix = matrix.select("columns", "values")
+        parts = matrix.mapInArrow(sum_partition, "entry BIGINT, value DOUBLE")
         entries = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
         return entries.sort_by("entry")["value"].to_numpy().reshape(self.vectors.shape)
 

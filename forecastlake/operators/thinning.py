@@ -1,7 +1,7 @@
 """Choosing places that lie far enough apart, and yet leave none out of reach.
 
 Space is divided into cubes as wide as the reach, so all that a place reaches lies in the 27 cubes
-around it. A cube puts forward one place per round and holds only a few chosen ones, so however
+around it. A cube puts forward one place per pass and holds only a few chosen ones, so however
 crowded it is, no place is compared with more than a bounded number of others.
 """
 
@@ -33,7 +33,7 @@ def thin_out(places: DataFrame, km: float) -> DataFrame:
     """Choose places more than ``km`` apart, such that every place has a chosen one within ``km``.
 
     Takes a unique ``id``, ``lat`` and ``lon``. Returns ``id``, ``chosen``, and the nearest chosen
-    place ``served_by`` with its ``distance_km``. In each round a place is chosen if its lot, a hash
+    place ``served_by`` with its ``distance_km``. In each pass a place is chosen if its lot, a hash
     of its id, is the lowest within reach, and all that it reaches drop out (Luby).
     """
     cubes = [
@@ -49,8 +49,11 @@ def thin_out(places: DataFrame, km: float) -> DataFrame:
         lowest = rivals.groupBy(*places.columns).agg(F.min("other")["id"].alias("lowest"))
         winners = checkpoint(lowest.where("lowest = id").drop("lowest"))
         reached = _within(salting.join(waiting, _around(winners)), km).select("id")
-        waiting, chosen = checkpoint(waiting.join(reached, "id", "left_anti")), chosen.union(winners)
+        waiting = checkpoint(waiting.join(reached, "id", "left_anti"))
+        chosen = chosen.union(winners)
 
     offers = _within(salting.join(places, _around(chosen)), km)
     nearest = first_per_group(offers, ["id"], ["distance_km", "other.id"])
-    return nearest.selectExpr("id", "id = other.id AS chosen", "other.id AS served_by", "distance_km")
+    return nearest.selectExpr(
+        "id", "id = other.id AS chosen", "other.id AS served_by", "distance_km"
+    )

@@ -27,7 +27,12 @@ def ambiguous_city_names(snapshots: DataFrame) -> DataFrame:
     """
     # The snapshot's name makes every row different, so that a busy name's rows can be salted apart.
     named = snapshots.where("city.id IS NOT NULL AND city.name IS NOT NULL").selectExpr(
-        "city.name AS city_name", "city.id", "city.country", "city_query", "snapshot_name", "list.dt"
+        "city.name AS city_name",
+        "city.id",
+        "city.country",
+        "city_query",
+        "snapshot_name",
+        "list.dt",
     )
     several_ids = F.expr("min(id) < max(id) AS shared")
     names = named.groupBy("city_name").agg(several_ids).where("shared").select("city_name")

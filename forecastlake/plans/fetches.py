@@ -71,7 +71,7 @@ def service_outages(payloads: DataFrame) -> DataFrame:
     These point at the service or the API key, where a streak points at one city. Each city has one
     vote per hour, so that one which is polled non-stop can neither fake an outage nor hide it.
     In the worst hour ``peak_cities`` of those ``asked`` went without an answer, which may be one of
-    one. ``client_errors`` counts the refusals with a 4xx status, for which the fault is likely ours.
+    one. ``client_errors`` counts the refusals with a 4xx status, which are likely our own fault.
     """
     requests = payloads.select(*_REQUEST, "status", (~is_usable()).alias("failed")).distinct()
     city_hours = requests.groupBy(F.window("fetched_at", "1 hour"), "city_query").agg(

@@ -48,11 +48,14 @@ def skill_over_persistence(history: DataFrame) -> DataFrame:
     scores = materialize(
         with_outcomes(plausible_temperatures(history), outcome, settled)
         .groupBy(*FORECAST_KEY, "outcome", F.expr("int(lead) AS lead_day"))
-        .agg(F.count("*").alias("cases"), F.expr("sum(abs(temperature_celsius - outcome)) AS misses"))
+        .agg(
+            F.count("*").alias("cases"), F.expr("sum(abs(temperature_celsius - outcome)) AS misses")
+        )
         .transform(timed_forecasts)
         .drop("forecast_time")
     )
-    guesses = scores.where("lead_day = 0").selectExpr("city_name", "dt AS settled", "outcome AS guess")
+    short_range = scores.where("lead_day = 0")
+    guesses = short_range.selectExpr("city_name", "dt AS settled", "outcome AS guess")
     return (
         scores.where("lead_day > 0")
         .withColumn("settled", F.expr(f"dt - (lead_day + 1L) * {DAY}"))
@@ -116,8 +119,9 @@ def hazard_warning_scores(history: DataFrame) -> DataFrame:
     ]
     outcomes = {f"{hazard}_came": hazard for hazard in HAZARDS}
     each = ", ".join(f"'{hazard}', {hazard}, {outcome}" for outcome, hazard in outcomes.items())
+    rows = history.select(*FORECAST_KEY, *warnings, *LINEAGE_COLUMNS)
     return (
-        with_outcomes(history.select(*FORECAST_KEY, *warnings, *LINEAGE_COLUMNS), outcomes, IS_EARLY)
+        with_outcomes(rows, outcomes, IS_EARLY)
         .groupBy(F.expr("int(lead) AS lead_day"), *HAZARDS, *outcomes)
         .count()
         .selectExpr("lead_day", "count", f"stack({len(HAZARDS)}, {each}) AS (hazard, warned, came)")

@@ -116,7 +116,8 @@ class EnvelopeLake:
         """
         firsts = self._journal_files()
         firsts = firsts[max(bisect_right(firsts, after + 1) - 1, 0) :]
-        return [each for first in firsts for each in self._read_journal(first) if each.number > after]
+        entries = (each for first in firsts for each in self._read_journal(first))
+        return [each for each in entries if each.number > after]
 
     def land(self, payloads: DataFrame) -> int:
         """Store every usable answer. Of namesakes the last stays; landing again adds nothing.
@@ -151,7 +152,8 @@ class EnvelopeLake:
         return [] if self.is_empty() else list(filter(None, distinct_dates(fetches, fetch_date())))
 
     def _wrapped(self, payloads: DataFrame, days: Sequence[str]) -> DataFrame:
-        return _one_per_name(self._not_held(with_snapshot_name(payloads.where(is_answered())), days))
+        answers = with_snapshot_name(payloads.where(is_answered()))
+        return _one_per_name(self._not_held(answers, days))
 
     def _not_held(self, envelopes: DataFrame, days: Sequence[str]) -> DataFrame:
         """Drop what is no newer than its namesake under one of ``days``, and add ``replaces``."""

@@ -1,6 +1,6 @@
 """A lake of documents that is a real folder or bucket, listed in full.
 
-Spark's own listing leaves out empty files and hidden names, and keeps all others in the driver.
+Spark's own listing leaves out empty files and hidden names, and keeps all others in memory.
 Here the file system's listing is written to a table, a page at a time, and files are opened only
 once they were chosen from that table.
 """
@@ -36,7 +36,9 @@ def _is_for_spark() -> Column:
     return ~F.col("snapshot_name").rlike(_NOT_FOR_SPARK) & (F.col("size_bytes") > 0)
 
 
-def _described(files: DataFrame, name: Column, micros: Column, size: str, *more: Column) -> DataFrame:
+def _described(
+    files: DataFrame, name: Column, micros: Column, size: str, *more: Column
+) -> DataFrame:
     return files.select(
         name.alias("snapshot_name"),
         micros_to_timestamp(micros).alias("fetched_at"),

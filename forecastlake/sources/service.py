@@ -113,6 +113,6 @@ class ReplayService:
     payloads: DataFrame
 
     def __call__(self, cities: DataFrame, api_key: str) -> DataFrame:
-        with_copies = fetch_firsts(self.payloads, ["city_query"], newest_request_first(), "request_id")
-        last = first_per_group(with_copies, ["city_query"], ["request_id"])
+        copies = fetch_firsts(self.payloads, ["city_query"], newest_request_first(), "request_id")
+        last = first_per_group(copies, ["city_query"], ["request_id"])
         return cities.select("city_query").join(last, "city_query", "left")

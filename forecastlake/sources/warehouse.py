@@ -1,8 +1,8 @@
 """Forecast tables in a SQL warehouse outside Spark, which counts and audits them itself."""
 
 import re
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Protocol
@@ -16,7 +16,7 @@ from forecastlake.schemas import FORECAST_COLUMNS, FORECAST_KEY
 from forecastlake.session import scratch_folder
 from forecastlake.sources.files import Folder
 
-# The SQLSTATE codes for a missing table or schema: ODBC and MySQL, SQL Server, PostgreSQL, Derby, Db2.
+# SQLSTATE codes for a missing table or schema: ODBC and MySQL, SQL Server, PostgreSQL, Derby, Db2.
 _NOT_FOUND_STATES = {"42S02", "S0002", "42P01", "3F000", "42X05", "42Y07", "42704"}
 
 
@@ -47,8 +47,7 @@ class JdbcWarehouse:
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
 
-    @contextmanager
-    def _connection(self) -> Iterator[JavaObject]:
+    def _connection(self) -> closing:
         jvm = self.spark._jvm
         if "driver" in self.options:
             registry = jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
@@ -56,15 +55,15 @@ class JdbcWarehouse:
         properties = jvm.java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        with closing(jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)) as own:
-            yield own
+        return closing(jvm.java.sql.DriverManager.getConnection(self.options["url"], properties))
 
     def has_namespace(self, namespace: str) -> bool:
         with self._connection() as connection:
             about = connection.getMetaData()
             has_schemas = about.supportsSchemasInTableDefinitions()
             found = about.getSchemas() if has_schemas else about.getCatalogs()
-            return any(found.getString(1).lower() == namespace.lower() for _ in iter(found.next, False))
+            names = (found.getString(1).lower() for _ in iter(found.next, False))
+            return namespace.lower() in names
 
     def quote(self, column: str) -> str:
         dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects

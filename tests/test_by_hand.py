@@ -135,7 +135,9 @@ def test_only_a_good_later_file_of_the_same_day_supersedes(check):
 
 def test_the_earliest_of_equally_busy_minutes_is_the_peak(check):
     sent = [(0, 200), (59, 429), (60, 200), (61, 200), (43_200, 429)]
-    log = [payload(n, CITY, NOON + timedelta(seconds=s), status) for n, (s, status) in enumerate(sent)]
+    log = [
+        payload(n, CITY, NOON + timedelta(seconds=s), status) for n, (s, status) in enumerate(sent)
+    ]
     expected = [(TODAY, 4, 1, NOON, 2), (TODAY + timedelta(1), 1, 1, at(12), 1)]
     check("request_rate_peaks", expected, payloads=[*log, log[2]])
 
@@ -170,7 +172,9 @@ def test_the_trailing_day_excludes_its_start_which_gives_the_pressure_change(che
 def test_an_anomaly_needs_ten_rows_of_its_hour(check):
     days = [(24 * day, celsius) for day, celsius in enumerate(5 * [9.0] + 4 * [11.0] + [20.0])]
     rows = series(*days) + series(*days[1:], city="Too few")
-    check("temperature_anomalies", [(CITY, text(216), 20.0, 10.0, 10 / 1.4826)], forecast_history=rows)
+    check(
+        "temperature_anomalies", [(CITY, text(216), 20.0, 10.0, 10 / 1.4826)], forecast_history=rows
+    )
 
 
 def test_an_episode_ends_at_zero_degrees_or_after_three_hours(check):
@@ -208,7 +212,9 @@ def test_a_summary_takes_the_newest_finite_values_of_the_utc_day(check):
 
 def test_degree_days_add_up_over_the_months(check):
     rows = series((0, 4.0), (1, 5.0), (2, 12.0), (24, 60.0), (25, 60.01), (48, 15.0), (72, 18.0))
-    expected = [(CITY, date(2024, 3, 1), 2, 10.0, 42.0, 10.0), (CITY, date(2024, 4, 1), 2, 3.0, 0.0, 13.0)]
+    expected = [
+        (CITY, date(2024, 3, 1), 2, 10.0, 42.0, 10.0), (CITY, date(2024, 4, 1), 2, 3.0, 0.0, 13.0)
+    ]
     check("monthly_degree_days", expected, forecast_history=rows)
 
 
@@ -222,7 +228,9 @@ def test_ten_cities_are_ranked_and_ties_go_by_name(check):
 
 def test_a_missing_country_is_not_the_total(check):
     entries = [entry(at(0), 283.15, rain={"mm": 1.0}), entry(at(12), 293.15, rain={"mm": 0.0})]
-    snapshots = [snapshot("a", entries, country="PT"), snapshot("b", [entry(at(0), None)], city_id=2)]
+    snapshots = [
+        snapshot("a", entries, country="PT"), snapshot("b", [entry(at(0), None)], city_id=2)
+    ]
     expected = [
         ("country_day", "PT", TODAY, 1, 1, 10.0, 3.0, 1.0),
         ("country_day", "PT", TODAY + timedelta(1), 1, 1, 20.0, 3.0, 0.0),
@@ -237,13 +245,17 @@ def test_a_missing_country_is_not_the_total(check):
 def test_wind_sectors_meet_at_north_and_calm_is_below_half_a_metre(check):
     winds = [(0.5, 360), (2.5, 22), (1.0, 23), (0.4, 90), (1.0, 361), (121.0, 0)]
     entries = [entry(at(n), speed=speed, deg=deg) for n, (speed, deg) in enumerate(winds)]
-    expected = [(1, "N", 2, 0.5, 1.5, 2.5), (1, "NE", 1, 0.25, 1.0, 1.0), (1, "calm", 1, 0.25, 0.4, 0.4)]
+    expected = [
+        (1, "N", 2, 0.5, 1.5, 2.5), (1, "NE", 1, 0.25, 1.0, 1.0), (1, "calm", 1, 0.25, 0.4, 0.4)
+    ]
     check("wind_rose", expected, snapshots=[snapshot("only", entries)])
 
 
 def test_a_standstill_between_two_revisions_hides_no_reversal(check):
     rows = issues(0, (5, 10.0), (4, 13.0), (3, 13.0), (2, 99.0), (1, 9.0), (0, 8.0))
-    expected = [(CITY, text(0), 5, 10.0, 8.0, 4.0, 8.0, 1), (CITY, text(3), 1, 5.0, 5.0, 0.0, 0.0, 0)]
+    expected = [
+        (CITY, text(0), 5, 10.0, 8.0, 4.0, 8.0, 1), (CITY, text(3), 1, 5.0, 5.0, 0.0, 0.0, 0)
+    ]
     check("forecast_revisions", expected, forecast_history=2 * rows + issues(3, (0, 5.0)))
 
 
@@ -255,7 +267,9 @@ def test_a_day_ahead_means_at_least_24_hours_and_a_null_is_not_filled(check):
 
 def test_a_member_loses_half_its_weight_each_day(check):
     rows = issues(0, (48, 14.0), (24, 12.0), (0, 10.0))
-    check("lagged_ensemble", [(CITY, text(0), 3, 19.5 / 1.75, 12.0, 2.0)], forecast_history=2 * rows)
+    check(
+        "lagged_ensemble", [(CITY, text(0), 3, 19.5 / 1.75, 12.0, 2.0)], forecast_history=2 * rows
+    )
 
 
 CASES = issues(0, (48, 14.0), (24, 12.0), (23, 50.0), (0, 10.0), (-1, 50.0))
@@ -278,7 +292,9 @@ def test_a_day_without_cases_does_not_decay_the_bias(check):
 
 def test_a_certain_chance_of_rain_falls_into_the_last_bin(check):
     said = [(-30, 0.9, "sun"), (-24, 1.0, "sun"), (-2, 0.0, "Light SNOW"), (-1, 0.0, None)]
-    snapshots = [snapshot(str(h), [entry(NOON, description=d, pop=pop)], at(h)) for h, pop, d in said]
+    snapshots = [
+        snapshot(str(h), [entry(NOON, description=d, pop=pop)], at(h)) for h, pop, d in said
+    ]
     check("rain_probability_reliability", [(1, 9, 2, 0.95, 1.0, 0.005)], snapshots=snapshots)
 
 
@@ -289,7 +305,9 @@ def test_a_gap_is_more_than_three_hours(check):
 
 
 def test_repeated_times_with_and_without_other_values(check):
-    entries = [entry(at(1)), entry(NOON), entry(NOON, 282.15), entry(at(1)), entry(NOON), None, None]
+    entries = [
+        entry(at(1)), entry(NOON), entry(NOON, 282.15), entry(at(1)), entry(NOON), None, None
+    ]
     expected = [("s", seconds(at(1)), 2, 0, 1, 0.0), ("s", seconds(NOON), 3, 1, 2, 2.0)]
     check("conflicting_entries", expected, snapshots=[snapshot("s", entries)])
 

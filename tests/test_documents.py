@@ -84,7 +84,9 @@ def test_no_text_can_close_the_frame_in_which_it_is_checked(spark):
     endings = [",null]", ",null]} x", "]}", f",{PORTO}]}}", '],"more":[1', f'],"values":[{PORTO}']
     bodies = [*(PORTO + ending for ending in endings), f'1],"values":[{{}},{PORTO}', "1,2]", "1,2"]
     answers = frame(spark, "payloads", [payload(n, body=body) for n, body in enumerate(bodies)])
-    assert set(judge_payloads(answers).select("corrupt", "verdict").collect()) == {(True, "not_json")}
+    assert (
+        set(judge_payloads(answers).select("corrupt", "verdict").collect()) == {(True, "not_json")}
+    )
     assert EnvelopeLake.scratch(spark).land(answers) == 0
 
 

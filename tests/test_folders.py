@@ -13,19 +13,25 @@ SNAPSHOT = "raw_weather_a_2024-03-30_120000.json"
 
 
 def test_every_file_is_listed_in_pages_and_can_be_opened(spark, tmp_path):
-    names = [SNAPSHOT, "_marker", ".hidden", ".x.crc", "a b+c%20é", "[a]*{b}", "x:y", "in/side", "_in/x"]
+    names = [
+        SNAPSHOT, "_marker", ".hidden", ".x.crc", "a b+c%20é", "[a]*{b}", "x:y", "in/side", "_in/x"
+    ]
     contents = {name: f"content of {name}" for name in names} | {"empty": ""}
     for name, content in contents.items():
         store_document(tmp_path / "a lake", name, content)
     lake = FolderLake.list(spark, str(tmp_path / "a lake"), page=4)
 
-    expected = sorted((name, NOON, len(content.encode()), content) for name, content in contents.items())
+    expected = sorted(
+        (name, NOON, len(content.encode()), content) for name, content in contents.items()
+    )
     for objects in (lake.open(lake.listing), lake.open_all()):
         assert sorted(objects.drop("city_key").collect()) == expected
 
 
 def test_stock_is_taken_by_day_and_kind(spark, tmp_path):
-    files = [(SNAPSHOT, "{}", 0), (f"_{SNAPSHOT}", "", 1), (".a", "é", 1), ("x", "", 11), ("y", "z", 12)]
+    files = [
+        (SNAPSHOT, "{}", 0), (f"_{SNAPSHOT}", "", 1), (".a", "é", 1), ("x", "", 11), ("y", "z", 12)
+    ]
     for file in files:
         store_document(tmp_path / "lake", *file)
     listing = write_listing(spark, str(tmp_path / "lake"), str(tmp_path / "listing"))

@@ -59,7 +59,9 @@ def test_independent_timeline_steps_share_one_pass(plan, name):
     assert steps(plan(name)).count("Window") == 1
 
 
-@pytest.mark.parametrize("name", ["latest_forecast_per_city", "latest_snapshot", "local_day_outlook"])
+@pytest.mark.parametrize(
+    "name", ["latest_forecast_per_city", "latest_snapshot", "local_day_outlook"]
+)
 def test_the_newest_snapshots_are_ranked_without_their_lists(plan, monkeypatch, name):
     def explaining(rows):
         rows.explain("formatted")

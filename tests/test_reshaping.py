@@ -16,9 +16,14 @@ def named(city: str) -> str:
 @pytest.fixture
 def old_tables(spark):
     answers = [(named("twin"), "Twin", 1), ("b", "TWIN", 2), ("c", "Solo", 3), ("d", "Solo", None)]
-    snapshots = [snapshot(name, [], city=query, city_id=city_id) for name, query, city_id in answers]
+    snapshots = [
+        snapshot(name, [], city=query, city_id=city_id) for name, query, city_id in answers
+    ]
     names = [named("twin"), named("solo"), named("twin").replace("12", "13"), named("Solo"), "d"]
-    history = [forecast(name, pos, NOON if pos else "2024-02-30 00:00:00") for pos, name in enumerate(names)]
+    history = [
+        forecast(name, pos, NOON if pos else "2024-02-30 00:00:00")
+        for pos, name in enumerate(names)
+    ]
     return frame(spark, "forecast_history", 2 * history), frame(spark, "snapshots", snapshots)
 
 
@@ -45,13 +50,17 @@ def test_a_migration_that_doubles_rows_is_not_published(spark, old_tables, monke
 def test_a_stopped_retirement_is_finished_although_the_list_has_changed(spark, monkeypatch):
     def retire(*listed):
         locations = frame(spark, "locations", [{"city_query": city} for city in listed])
-        return sorted(row[1:] for row in retire_delisted("payloads", locations, live, cold).collect())
+        return sorted(
+            row[1:] for row in retire_delisted("payloads", locations, live, cold).collect()
+        )
 
     def stop(*arguments):
         raise OSError("stopped")
 
     live, cold = VersionedTable.scratch(spark), VersionedTable.scratch(spark)
-    log = frame(spark, "payloads", 2 * [payload(n, city) for n, city in enumerate(["É", "é ", "b"])])
+    log = frame(
+        spark, "payloads", 2 * [payload(n, city) for n, city in enumerate(["É", "é ", "b"])]
+    )
     live.append(log)
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(VersionedTable, "replace", stop)

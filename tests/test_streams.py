@@ -167,7 +167,9 @@ def test_a_new_checkpoint_is_refused_a_table_that_holds_rows(spark, tmp_path):
 
 
 def test_the_archive_accounts_for_every_object_and_is_read_by_date(spark, tmp_path, capsys):
-    contents = {"a.bak": document(), "b": document(), "c": document(), "cut": "{", "odd": '{"list":1}'}
+    contents = {
+        "a.bak": document(), "b": document(), "c": document(), "cut": "{", "odd": '{"list":1}'
+    }
     for day, (name, content) in enumerate(contents.items()):
         store_document(tmp_path / "lake", name, content, hours=24 * day)
     answers = archive.answers_in_documents(stream_lake_folder(spark, str(tmp_path / "lake")))

@@ -16,7 +16,9 @@ from tests.helpers import NOON, forecast, frame
 
 @pytest.fixture
 def batch(spark):
-    rows = [forecast("a", 0, NOON), forecast("b", 0, NOON), forecast("c", 0, NOON, None, city="Brant")]
+    rows = [
+        forecast("a", 0, NOON), forecast("b", 0, NOON), forecast("c", 0, NOON, None, city="Brant")
+    ]
     return frame(spark, "forecast_history", rows)
 
 
@@ -25,14 +27,18 @@ def warehouse(request, spark, tmp_path):
     if request.param == "duckdb":
         return DuckDbWarehouse(str(tmp_path / "outside.duckdb"))
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    texts = ", ".join(f"{name} VARCHAR(99)" for name in ("city_name", "forecast_time", "description"))
+    texts = ", ".join(
+        f"{name} VARCHAR(99)" for name in ("city_name", "forecast_time", "description")
+    )
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     return JdbcWarehouse(spark, {"url": url, "createTableColumnTypes": texts})
 
 
 def test_what_is_missing_is_created_and_the_warehouse_audits(warehouse, batch):
     table, noon = WarehouseTable(warehouse, "weather", "forecasts"), str(NOON)
-    assert load_into_warehouse(batch.limit(0), table) == (False, (False, 0, 0, 0), (0, None, None, 0))
+    assert load_into_warehouse(batch.limit(0), table) == (
+        False, (False, 0, 0, 0), (0, None, None, 0)
+    )
     assert load_into_warehouse(batch, table) == (True, (True, 0, 2, 2), (2, noon, noon, 2))
     assert load_into_warehouse(batch, table) == (True, (True, 2, 2, 4), (4, noon, noon, 2))
     assert table.null_counts()["temperature_celsius"] == 2
@@ -69,7 +75,8 @@ def test_each_figure_is_one_aggregate_and_lost_rows_fail_the_load(batch):
     assert [each for each in warehouse.statements if "1 = 0" not in each] == [
         "SELECT COUNT(*) FROM w.f",
         "append 2",
-        "SELECT COUNT(*), MIN(forecast_time), MAX(forecast_time), COUNT(DISTINCT city_name) FROM w.f",
+        "SELECT COUNT(*), MIN(forecast_time), MAX(forecast_time), COUNT(DISTINCT city_name)"
+        " FROM w.f",
     ]
 
 
