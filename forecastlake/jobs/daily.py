@@ -13,7 +13,7 @@ from forecastlake.jobs.newest import newest_envelopes
 from forecastlake.operators.entries import flatten
 from forecastlake.operators.evaluation import distinct_dates, one_ahead
 from forecastlake.session import local_table
-from forecastlake.sources.envelope_lake import EnvelopeLake, Landing
+from forecastlake.sources.envelope_lake import EnvelopeLake
 
 _RUN_SCHEMA = """run_date DATE, landed BIGINT, appended BIGINT, total_rows BIGINT,
     earliest_forecast STRING, latest_forecast STRING, unique_cities BIGINT"""
@@ -39,14 +39,13 @@ def run_days(
     All are landed in one pass over the log. Each load then sees the lake as of its own day, and
     the next day's batch is prepared while this one's is appended.
     """
-
-    def prepare(landing: Landing) -> LoadReport:
-        return load_batch(flatten(newest_envelopes(lake, state, through=landing.number)), None)
-
     landed = lake.land_days(payloads, days)
+    numbers = [landing.number for landing in landed]
+    newest = one_ahead(lake.spark, lambda end: newest_envelopes(lake, state, through=end), numbers)
+    dry_runs = one_ahead(lake.spark, lambda snapshots: load_batch(flatten(snapshots), None), newest)
     return [
         DailyRun(date.fromisoformat(landing.day), landed[landing], dry_run.appended_to(table))
-        for dry_run, landing in zip(one_ahead(lake.spark, prepare, landed), landed)
+        for dry_run, landing in zip(dry_runs, landed)
     ]
 
 

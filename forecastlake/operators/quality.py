@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from forecastlake.operators.ranking import Columns
@@ -54,9 +54,13 @@ def audit(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _by_city_and_origin() -> Columns:
+    return [F.asc_nulls_last("city_name"), "fetched_at", "snapshot_name", "pos"]
+
+
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS, order: Columns | None = None) -> DataFrame:
     """The first ``count`` rows, numbered in ``place``; by default by city and then origin."""
-    order = order or [F.asc_nulls_last("city_name"), "fetched_at", "snapshot_name", "pos"]
+    order = order or _by_city_and_origin()
     first = rows.orderBy(*order).limit(count)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
@@ -79,6 +83,14 @@ class Profile(NamedTuple):
 
 
 def profile(batch: DataFrame) -> Profile:
-    """The `preview` and the counts of a batch, brought to the caller for a report."""
-    row_count, *nulls = batch.agg(*_counters(FORECAST_COLUMNS)).first()
-    return Profile(preview(batch).collect(), row_count, dict(zip(FORECAST_COLUMNS, nulls)))
+    """The first rows of a batch as in `preview`, and its counts, taken on the same single pass.
+
+    Spark reads a batch twice if it knows it to be no longer than the preview. Its counts then come
+    out doubled, so any that small are taken again.
+    """
+    seen, counters = Observation(), _counters(FORECAST_COLUMNS)
+    observed = batch.observe(seen, *counters)
+    first = observed.orderBy(*_by_city_and_origin()).limit(PREVIEW_ROWS).collect()
+    is_large = seen.get.get("row_count", 0) > 2 * PREVIEW_ROWS
+    row_count, *nulls = seen.get.values() if is_large else batch.agg(*counters).first()
+    return Profile(first, row_count, dict(zip(FORECAST_COLUMNS, nulls)))
