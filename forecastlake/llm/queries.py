@@ -104,7 +104,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses with its repeated passages, and a checksum of the rest."""
-    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    text = F.coalesce("text", F.lit(""))
+    kept_words = F.trim(F.regexp_replace(text, r"\s{2,}|[\x09-\x0D]", " "))
     return remove_repeated_passages(_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )

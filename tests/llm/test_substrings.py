@@ -1,5 +1,6 @@
 """Repeated passages, against counting every window."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -13,6 +14,7 @@ from forecastlake.llm.substrings import remove_repeated_passages
 from forecastlake.llm.words import window_fingerprints
 from tests.helpers import assert_matches_sql, settings
 from tests.llm.corpus import (
+    ODD_TEXTS,
     SEVERAL_LEVELS,
     documents,
     in_any_order,
@@ -87,3 +89,10 @@ def test_the_query_on_the_sample_corpus_shuffles_the_texts_once(spark, sample_di
     assert assert_matches_sql(digests, REPEATED_PASSAGES_SQL, sample_dir, ["documents"])
     final_plan = digests._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final_plan.count("FileScan") == 1
+
+
+def test_a_null_text_has_the_checksum_of_an_empty_one(spark, tmp_path):
+    documents(spark, list(enumerate(ODD_TEXTS))).write.parquet(f"{tmp_path}/documents.parquet")
+    digests = sorted(repeated_passages(spark, str(tmp_path)).collect())
+    expected = [hashlib.sha256(" ".join(words_of(text)).encode()).hexdigest() for text in ODD_TEXTS]
+    assert [row.kept_sha256 for row in digests] == expected
