@@ -1,5 +1,7 @@
 """Running a function of texts over a corpus, a few megabytes at a time."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -36,6 +38,17 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A Python worker outlives its task. Arrow and NumPy allocate from separate pools, each of which
+    would otherwise stay as large as it was at its peak in any earlier job.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.Array], Sequence],
@@ -60,6 +73,7 @@ def map_texts(
             for rows in slices(byte_sizes(batch.columns[-1]), slice_bytes):
                 *kept, texts = batch[rows].columns
                 yield pa.record_batch([*kept, *compute(texts)], schema=arrow_schema)
+            release_memory()
 
     numbered = given.toDF(*(f"c{number}" for number in range(len(given.columns))))
     return numbered.mapInArrow(compute_partition, schema)

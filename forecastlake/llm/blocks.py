@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecastlake.llm.batches import map_texts
+from forecastlake.llm.batches import map_texts, release_memory
 from forecastlake.llm.words import as_bytes, bounds_of
 
 BLOCK_BYTES_SETTING = "spark.forecastlake.corpusBlockBytes"
@@ -134,7 +134,9 @@ def _apply(
     arrow_schema = to_arrow_schema(schema)
 
     def both(own: pa.Table, other: pa.Table | None) -> pa.Table:
-        return pa.table(list(compute(own, other)), schema=arrow_schema)
+        result = pa.table(list(compute(own, other)), schema=arrow_schema)
+        release_memory()
+        return result
 
     def alone(own: pa.Table) -> pa.Table:
         return both(own, None)

@@ -21,8 +21,8 @@ from forecastlake.llm.merges import MergeRules, merge_pieces
 from forecastlake.llm.words import Words, as_bytes, bounds_of
 
 # A word is encoded once per slice, so larger slices than usual save work.
-_SLICE_BYTES = 12 * 2**20
-_CHUNK_BYTES_AT_ONCE = 2**19
+_SLICE_BYTES = 6 * 2**20
+_CHUNK_BYTES_AT_ONCE = 2**18
 
 # Options of a model and of an added token that would change the encoding.
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
