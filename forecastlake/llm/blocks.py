@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from forecastlake.llm.batches import map_texts, release_memory
 from forecastlake.llm.words import as_bytes, bounds_of
+from forecastlake.operators.skew import shuffle_partitions
 
 BLOCK_BYTES_SETTING = "spark.forecastlake.corpusBlockBytes"
 FAN_OUT_SETTING = "spark.forecastlake.corpusFanOut"
@@ -121,15 +122,20 @@ class _Inbox:
         return rows
 
 
+def _by_block(rows: DataFrame, blocks: int) -> DataFrame:
+    """Deal blocks evenly to a bounded number of tasks, each of which takes one at a time."""
+    return rows.repartitionById(min(blocks, 4 * shuffle_partitions(rows)), "block")
+
+
 def _apply(
     compute: Callable[[pa.Table, pa.Table | None], Sequence],
     columns: str | StructType,
     keys: Sequence[str],
-    tasks: int,
+    blocks: int,
     rows: DataFrame,
     others: DataFrame | None = None,
 ) -> DataFrame:
-    """Compute columns from each group of ``rows`` and its ``others``, in one task per block."""
+    """Compute columns from each group of ``rows`` and its ``others``."""
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     arrow_schema = to_arrow_schema(schema)
 
@@ -141,10 +147,10 @@ def _apply(
     def alone(own: pa.Table) -> pa.Table:
         return both(own, None)
 
-    groups = rows.repartitionById(tasks, "block").groupBy(*keys)
+    groups = _by_block(rows, blocks).groupBy(*keys)
     if others is None:
         return groups.applyInArrow(alone, schema)
-    partners = others.repartitionById(tasks, "block").groupBy(*keys)
+    partners = _by_block(others, blocks).groupBy(*keys)
     return groups.cogroup(partners).applyInArrow(both, schema)
 
 
@@ -163,10 +169,10 @@ def _answer(requests: DataFrame, network: _Network, level: int) -> DataFrame:
             totals = Totals.read(from_above, inbox.kind)
         return zip(*inbox.replies(totals))
 
-    keys, tasks, above = ["block", "kind"], network.fan_out**network.levels, None
+    keys, blocks, above = ["block", "kind"], network.fan_out**network.levels, None
     if level < network.levels:
-        above = _answer(_apply(pass_on, _REQUEST, keys, tasks, requests), network, level + 1)
-    return _apply(reply, _REPLY, keys, tasks, requests, above)
+        above = _answer(_apply(pass_on, _REQUEST, keys, blocks, requests), network, level + 1)
+    return _apply(reply, _REPLY, keys, blocks, requests, above)
 
 
 @dataclass(frozen=True)
@@ -237,4 +243,4 @@ class Blocks:
             return zip(*rows)
 
         replies = _answer(self.map(ask, _REQUEST, join), network, 1)
-        return replies.repartitionById(self.count, "block")
+        return _by_block(replies, self.count)

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecastlake.llm.batches import slices
-from forecastlake.llm.blocks import FAN_OUT_SETTING, Blocks, Totals
+from forecastlake.llm.blocks import BLOCK_BYTES_SETTING, FAN_OUT_SETTING, Blocks, Totals
 from forecastlake.llm.words import Words, window_fingerprints
 from tests.helpers import settings
 from tests.llm.corpus import documents, prose, windows, with_odd_rows, words_of
 from tests.test_retries import failing_once
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def test_slices_cover_all_rows_and_never_divide_one():
     assert list(slices(np.array([0, 4, 4, 4, 50, 1, 0]), 10)) == [
@@ -44,7 +46,8 @@ def test_every_word_gets_its_count_although_tasks_fail(spark, fan_out):
 
     rng = random.Random(1)
     rows = with_odd_rows([*(prose(rng, 40, 300) for _ in range(30)), 300 * "hot "])
-    with settings(spark, {FAN_OUT_SETTING: fan_out}):
+    layout = {BLOCK_BYTES_SETTING: 1_200, FAN_OUT_SETTING: fan_out, PARTITIONS: 1}
+    with settings(spark, layout):
         blocks = Blocks.deal(failing_once(documents(spark, rows)), F.struct("doc_id"))
         columns = "word STRING, count BIGINT, kinds BIGINT, total BIGINT"
         found = blocks.map(look_up, columns, blocks.totals(count)).collect()
