@@ -13,6 +13,7 @@ more the fewer items hold it, so the wording that many questions share counts fo
 3. Each candidate is confirmed by the weighted Jaccard similarity of all shingles of both sides.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
@@ -23,6 +24,7 @@ from forecastlake.operators.skew import lookup_join
 from forecastlake.session import materialize
 
 _BITS = 64
+_WINDOW = ["document", "start", "size"]
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -31,13 +33,15 @@ class Matching:
     """A window matches an item within ``radius`` bits and from a similarity of ``threshold``.
 
     At the default threshold nine in ten windows lie within the radius, and nearly all from 0.7 on.
-    An unchanged item is at distance 0.
+    An unchanged item is at distance 0. An item of more than ``longest_window`` shingles is cut into
+    equal parts, each of which is searched for like an item.
     """
 
     shingle_words: int = 3
     threshold: float = 0.6
     radius: int = 14
     blocks: int = 5
+    longest_window: int = 128
 
     def __post_init__(self):
         if self.shingle_words < 1 or self.radius < 0 or not 2 <= self.blocks <= _BITS:
@@ -75,13 +79,15 @@ def _block_keys(fingerprints: DataFrame, blocks: int, flips: int) -> DataFrame:
     return varied.selectExpr(*columns, "block", "own ^ mask AS bits")
 
 
-def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """Join all rows whose ``fingerprint`` columns differ in at most ``radius`` bits.
+def within_radius(
+    probes: DataFrame, indexed: DataFrame, radius: int, blocks: int, on: Sequence[str] = ()
+) -> DataFrame:
+    """Join all rows equal in ``on`` whose ``fingerprint`` differs in at most ``radius`` bits.
 
     Returns the other columns of both sides and the ``distance``, once for each distinct pair.
     """
     index = _block_keys(indexed, blocks, radius // blocks).withColumnRenamed("fingerprint", "known")
-    met = lookup_join(_block_keys(probes, blocks, 0), index, ["block", "bits"])
+    met = lookup_join(_block_keys(probes, blocks, 0), index, [*on, "block", "bits"])
     near = met.withColumn("distance", F.expr("bit_count(fingerprint ^ known)"))
     near = near.where(F.col("distance") <= radius)
     return near.drop("block", "bits", "fingerprint", "known").distinct()
@@ -89,20 +95,24 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, blocks: in
 
 @dataclass(frozen=True)
 class _Benchmark:
-    """``shingles`` has a row per item and distinct shingle, with its weight and ``uses`` there."""
+    """``shingles`` has a row per ``item`` or part of one and shingle, with its weight and uses."""
 
     shingles: DataFrame
     longest: int
     foreign_weight: int
 
     @classmethod
-    def prepare(cls, benchmark: DataFrame, width: int) -> "_Benchmark":
+    def prepare(cls, benchmark: DataFrame, matching: Matching) -> "_Benchmark":
         """Weights are whole numbers, so sums do not depend on the order of rows."""
         items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
         keys = [F.xxhash64("item_id", "text").alias("item"), F.col("item_id")]
-        used = _shingles(items, keys, width).groupBy("item", "item_id", "shingle")
+        in_item = Window.partitionBy("item")
+        length = F.count("*").over(in_item)
+        part = F.floor(F.col("pos") * F.ceil(length / matching.longest_window) / length)
+        parted = _shingles(items, keys, matching.shingle_words).withColumn("part", part)
+        used = parted.groupBy(F.xxhash64("item", "part").alias("item"), "item_id", "shingle")
         used = used.agg(F.count("*").alias("uses"))
-        used = materialize(used.withColumn("size", F.sum("uses").over(Window.partitionBy("item"))))
+        used = materialize(used.withColumn("size", F.sum("uses").over(in_item)))
         count, longest = used.select(F.count_distinct("item"), F.max("size")).first()
         rarity = F.length(F.bin(F.expr(f"{count} div count(*)"))).alias("weight")
         weighted = used.join(used.groupBy("shingle").agg(rarity), "shingle")
@@ -115,7 +125,7 @@ class _Benchmark:
     def items(self) -> DataFrame:
         """Each item's size, total weight and fingerprint."""
         weighted = self.shingles.withColumn("weight", F.expr("weight * uses"))
-        by_item = weighted.groupBy("item", "item_id", F.col("size").alias("item_size"))
+        by_item = weighted.groupBy("item", "item_id", "size")
         return by_item.agg(F.sum("weight").alias("item_weight"), _simhash())
 
 
@@ -143,21 +153,30 @@ def _windows(docs: DataFrame, benchmark: _Benchmark, matching: Matching) -> Data
     return sized.where(F.size("hits") >= least_hits)
 
 
-def _matches(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    benchmark = _Benchmark.prepare(items, matching.shingle_words)
-    window = ["document", "start", "size"]
-    hits = materialize(_windows(docs, benchmark, matching)).select(*window, F.inline("hits"))
+def _candidates(windows: DataFrame, benchmark: _Benchmark, matching: Matching) -> DataFrame:
+    """The windows and items of one size whose fingerprints lie within the radius."""
     weight = F.sum("weight") + (F.col("size") - F.count("*")) * benchmark.foreign_weight
-    windows = hits.groupBy(*window).agg(weight.alias("window_weight"), _simhash())
-    candidates = within_radius(windows, benchmark.items(), matching.radius, matching.blocks)
-    candidates = candidates.where("size = item_size")
+    probes = windows.select(*_WINDOW, F.inline("hits")).groupBy(*_WINDOW)
+    probes = probes.agg(weight.alias("window_weight"), _simhash())
+    return within_radius(probes, benchmark.items(), matching.radius, matching.blocks, on=["size"])
+
 
-    found = hits.groupBy(*window, "shingle").agg(F.count("*").alias("found"))
+def _with_similarity(candidates: DataFrame, windows: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """Add the weight that window and item share, over the weight of either. Repeats count."""
+    found = candidates.join(windows.select(*_WINDOW, "hits.shingle"), _WINDOW)
+    found = found.withColumn("shingle", F.explode("shingle"))
+    found = found.groupBy(*found.columns).agg(F.count("*").alias("found"))
     in_items = benchmark.shingles.select("item", "shingle", "uses", "weight")
-    common = lookup_join(candidates.join(found, window), in_items, ["item", "shingle"])
+    common = lookup_join(found, in_items, ["item", "shingle"])
     shared = F.sum(F.col("weight") * F.least("found", "uses"))
     similarity = shared / (F.col("window_weight") + F.col("item_weight") - shared)
-    compared = common.groupBy(*candidates.columns).agg(similarity.alias("similarity"))
+    return common.groupBy(*candidates.columns).agg(similarity.alias("similarity"))
+
+
+def _matches(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    benchmark = _Benchmark.prepare(items, matching)
+    windows = materialize(_windows(docs, benchmark, matching))
+    compared = _with_similarity(_candidates(windows, benchmark, matching), windows, benchmark)
     confirmed = compared.where(F.col("similarity") >= matching.threshold)
 
     end = F.col("start") + F.col("size") + matching.shingle_words - 1
@@ -166,7 +185,7 @@ def _matches(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame
         "STRUCT<item_id: BIGINT, start: BIGINT, end: BIGINT, similarity: DOUBLE, distance: INT>"
     )
     best = F.min_by(match, F.struct(-F.col("similarity"), "start")).alias("match")
-    by_document = confirmed.groupBy("document", "item").agg(best).groupBy("document")
+    by_document = confirmed.groupBy("document", "item_id").agg(best).groupBy("document")
     return by_document.agg(F.sort_array(F.collect_list("match")).alias("matches"))
 
 

@@ -49,7 +49,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radiu
 @pytest.mark.parametrize("layout", [{}, AS_IF_HUGE], ids=["broadcast", "salted"])
 def test_copies_and_edits_match_but_fragments_and_templates_do_not(spark, layout):
     rng = random.Random(4)
-    first, second, long_item = numbered("a", 32), numbered("é", 12), numbered("long", 300)
+    first, second, long_item = numbered("a", 32), numbered("é", 12), numbered("long", 1_282)
     items = [
         (1, first), (1, first), (2, second), (3, long_item), (None, "item without an id number")
     ]
@@ -62,7 +62,8 @@ def test_copies_and_edits_match_but_fragments_and_templates_do_not(spark, layout
         f"{prose(rng, 30_000)} {second} {first}": [
             (1, 30_012, 30_044, 1.0), (2, 30_000, 30_012, 1.0)
         ],
-        f"before {long_item}": [(3, 1, 301, 1.0)],
+        f"before {long_item}": [(3, 1, 131, 1.0)],
+        " ".join(long_item.split()[-200:]): [(3, 70, 200, 1.0)],
         200 * "ha ": [(7, 0, 8, 1.0)],
         f"ha ha ha {prose(rng, 9)}": [],
         f"{numbered('a', 16)} {prose(rng, 30)}": [],
