@@ -4,7 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# A term takes part if it leans towards the positive examples by this many standard errors.
+# A term takes part if it multiplies the odds of a positive example by this much,
+_LEAST_ODDS_RATIO = 3.0
+# and leans that way by this many standard errors.
 _LEAST_LEANING = 3.0
 _STEPS = 300
 
@@ -52,9 +54,10 @@ def _telling_terms(bags: Bags, positive: np.ndarray, used: np.ndarray) -> np.nda
     """The terms that positive examples hold more often than their share of all terms explains."""
     seen = np.bincount(bags.terms[used[bags.rows]])
     terms, in_positive = np.unique(bags.terms[(used & positive)[bags.rows]], return_counts=True)
-    share = in_positive.sum() / max(1, seen.sum())
-    excess = in_positive - share * seen[terms] - 0.5
-    return terms[excess > _LEAST_LEANING * np.sqrt(seen[terms] * share * (1 - share))]
+    share, seen = in_positive.sum() / max(1, seen.sum()), seen[terms]
+    strong = in_positive * (1 - share) > _LEAST_ODDS_RATIO * share * (seen - in_positive)
+    sure = in_positive - share * seen - 0.5 > _LEAST_LEANING * np.sqrt(seen * share * (1 - share))
+    return terms[strong & sure]
 
 
 def fit_logistic(
