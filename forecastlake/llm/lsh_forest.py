@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecastlake.operators.skew import salted_join
+from forecastlake.operators.skew import lookup_join, salted_join
 
 _VALUE_BYTES = 2
 _SHINGLES_AT_ONCE = 1024
@@ -119,7 +119,8 @@ def pairs_with_centres(branches: DataFrame) -> DataFrame:
     original shares the most branches with them, which is what counts as central.
     """
     centrality = F.sum("members").over(Window.partitionBy("id")).alias("centrality")
-    rated = branches.where("crowded").select("branch", "id", centrality)
+    members = branches.where("crowded")
+    rated = members.select("branch", "id", centrality)
     centres = rated.groupBy("branch").agg(F.max(F.struct("centrality", "id")).alias("centre"))
-    met = branches.where("crowded").select("branch", F.col("id").alias("b")).join(centres, "branch")
+    met = lookup_join(members.selectExpr("branch", "id AS b"), centres, ["branch"])
     return met.groupBy("b").agg(F.max("centre")["id"].alias("a")).where("a != b").select("a", "b")

@@ -72,7 +72,7 @@ def _unsettled(branches: DataFrame, groups: Lookup) -> DataFrame:
     members = _with_component(branches.where("crowded").select("branch", "id"), groups)
     is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
     mixed = members.groupBy("branch").agg(is_mixed).where("is_mixed")
-    return members.join(mixed, "branch", "semi").select("id", "component").distinct()
+    return lookup_join(members, mixed, ["branch"]).select("id", "component").distinct()
 
 
 def _linked_sets(
@@ -116,7 +116,7 @@ def find_near_duplicates(
     linked = _linked_sets(docs, sets, similarity, forest)
 
     leaders = linked.groupBy("component").agg(F.min("id").alias("leader"))
-    led = sets.join(linked.join(leaders, "component"), "id", "left")
+    led = sets.join(lookup_join(linked, leaders, ["component"]), "id", "left")
     led = led.where("copies > 1 OR leader != id").selectExpr("digest", "nvl(leader, id) AS leader")
     members = lookup_join(sketches.drop("signature"), led, ["digest"], "left")
     component = "if(doc_id IS NULL, NULL, nvl(leader, doc_id))"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecastlake.llm.batches import byte_sizes, slices
 from forecastlake.llm.blocks import Block, Blocks, Tally, Totals
 from forecastlake.llm.words import Words, bounds_of, window_fingerprints
-from forecastlake.operators.skew import salted_join
+from forecastlake.operators.skew import lookup_join, salted_join
 
 _PREFIXES = "shingle BIGINT, id BIGINT, component BIGINT, size BIGINT, rest BIGINT"
 
@@ -116,12 +116,12 @@ def pairs_across_components(prefixes: DataFrame, similarity: Similarity) -> Data
         F.count("*").alias("components"),
     )
     hopeful = similarity.is_reached(F.col("rest"), F.col("size"), F.col("smallest"))
-    seekers = prefixes.join(contested.where("components > 1"), "shingle")
+    seekers = lookup_join(prefixes, contested.where("components > 1"), ["shingle"])
     seekers = seekers.where((F.col("component") != F.col("largest")) & hopeful)
     seekers = seekers.select("shingle", F.struct("id", "component", "size", "rest").alias("seeker"))
 
     overlap = F.least("rest", "seeker.rest")
     possible = similarity.is_reached(overlap, F.col("size"), F.col("seeker.size"))
-    met = salted_join(prefixes, seekers, ["shingle"])
+    met = lookup_join(prefixes, seekers, ["shingle"])
     met = met.where((F.col("component") != F.col("seeker.component")) & possible)
     return met.selectExpr("least(id, seeker.id) AS a", "greatest(id, seeker.id) AS b")
