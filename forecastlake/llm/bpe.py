@@ -6,7 +6,7 @@ that both go by the same Unicode tables; merging and decoding are done here.
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forecastlake.llm.batches import map_texts, slices
+from forecastlake.llm.batches import byte_sizes, map_texts, slices
 from forecastlake.llm.merges import MergeRules, merge_pieces
 from forecastlake.llm.words import Words, as_bytes, bounds_of
 
-# A word is encoded once per slice, so larger slices than usual save work.
-_SLICE_BYTES = 6 * 2**20
+_IDS = pa.list_(pa.int32())
+_MEMO_BYTES = 12 * 2**20
 _CHUNK_BYTES_AT_ONCE = 2**18
 
 # Options of a model and of an added token that would change the encoding.
@@ -74,6 +74,23 @@ def _spellings(ids: dict[str, int], added: dict[str, int], is_byte_level: bool)
     return pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)])
 
 
+class WordMemo:
+    """The ids of the words that a task has met. Once it is full, new words are not kept."""
+
+    def __init__(self):
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each word, calling ``encode`` for those that are not known yet."""
+        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, encode(new)])
+        if ids.nbytes + self._words.nbytes + new.nbytes <= _MEMO_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+
 class Vocabulary:
     """A tokenizer file, read once and sent to the tasks. Its size does not depend on the corpus."""
 
@@ -124,18 +141,22 @@ class Vocabulary:
                     for piece in self._split(part):
                         numbers.append(pieces.setdefault(piece, len(added) + len(pieces)))
             bounds.append(len(numbers))
-        added_ids = pa.array([[number] for number in self._added.values()], pa.list_(pa.int32()))
+        added_ids = pa.array([[number] for number in self._added.values()], _IDS)
         encoded = pa.concat_arrays([added_ids, self._encode_pieces(list(pieces))])
         return _concatenate(encoded, np.array(numbers, np.int64), bounds)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def _encode_each(self, chunks: pa.Array) -> pa.Array:
+        parts = slices(byte_sizes(chunks), _CHUNK_BYTES_AT_ONCE)
+        encoded = [self._encode_chunks(as_bytes(chunks[rows])) for rows in parts]
+        return pa.chunked_array(encoded, _IDS).combine_chunks()
+
+    def encode(self, texts: pa.Array, memo: WordMemo | None = None) -> pa.Array:
         """The ids of each text. If white space only separates, a word is encoded just once."""
-        words = Words.of(texts) if self._drops_spaces else None
-        chunks = as_bytes(texts if words is None else words.vocabulary)
-        parts = slices(np.fromiter(map(len, chunks), np.int64, len(chunks)), _CHUNK_BYTES_AT_ONCE)
-        encoded = [self._encode_chunks(chunks[rows]) for rows in parts]
-        encoded = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
-        return encoded if words is None else _concatenate(encoded, words.ids, words.bounds)
+        if not self._drops_spaces:
+            return self._encode_each(texts)
+        words = Words.of(texts)
+        encoded = (memo or WordMemo()).ids_of(words.vocabulary, self._encode_each)
+        return _concatenate(encoded, words.ids, words.bounds)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids, special tokens included. Unknown ids are skipped."""
@@ -169,13 +190,14 @@ def encode_documents(
     empty; a long one is never truncated. Repeated rows and null ids are encoded like any other.
     Other columns are ignored unless carried, and then give way to results of the same name.
     """
+    memo = WordMemo()
 
     def encode(texts: pa.Array) -> list:
-        ids = vocabulary.encode(texts)
+        ids = vocabulary.encode(texts, memo)
         return [ids, ids.value_lengths(), *([vocabulary.decode(ids)] if decode else [])]
 
     columns = "ids ARRAY<INT>, n_tokens BIGINT" + (", decoded STRING" if decode else "")
-    return map_texts(docs, encode, columns, carry, _SLICE_BYTES)
+    return map_texts(docs, encode, columns, carry)
 
 
 def decoded_text(ids: Column | str, vocabulary: Vocabulary) -> Column:

@@ -14,12 +14,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from forecastlake.llm.bpe import Vocabulary, decoded_text, encode_documents
+from forecastlake.llm import bpe
+from forecastlake.llm.bpe import Vocabulary, WordMemo, decoded_text, encode_documents
 from forecastlake.llm.merges import MergeRules, merge_pieces
 from forecastlake.llm.queries import VOCABULARY_FILE, token_digests
 from forecastlake.llm.words import bounds_of
 from tests.helpers import read_rows
-from tests.llm.corpus import documents, in_any_order, with_odd_rows
+from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows
 
 TRICKY = [
     "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'s", "'LL", " ", "\n", "\u0301", "\x85"
@@ -68,6 +69,14 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(both, texts):
     assert list(found) == [by_library(tokenizer, text) for text in texts]
 
 
+def test_remembered_words_give_the_same_ids_also_once_the_memo_is_full(both, monkeypatch):
+    (vocabulary, tokenizer), memo, rng = both, WordMemo(), random.Random(3)
+    monkeypatch.setattr(bpe, "_MEMO_BYTES", 2_000)
+    for text in [prose(rng, rng.randrange(30), 200) for _ in range(30)]:
+        ids = vocabulary.encode(pa.array([text, text]), memo).to_pylist()
+        assert ids == 2 * [by_library(tokenizer, text)[0]]
+
+
 def test_any_ids_are_decoded_as_by_the_library(both):
     vocabulary, tokenizer = both
     lists = [[], [127, 300, 10**6, 158], list(range(49_400, 49_410))]
