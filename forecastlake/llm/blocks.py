@@ -204,12 +204,15 @@ class Blocks:
     count: int
 
     @classmethod
-    def deal(cls, docs: DataFrame, carried: Column) -> "Blocks":
-        """Measure the texts and spread them evenly, copies too. A null text becomes empty."""
+    def deal(cls, docs: DataFrame, carried: Column, block_bytes: int = 6 * 2**20) -> "Blocks":
+        """Measure the texts and spread them evenly, copies too. A null text becomes empty.
+
+        `BLOCK_BYTES_SETTING` overrides ``block_bytes``. Neither changes a result.
+        """
         spark = docs.sparkSession
         text = F.col("text").cast("string")
         size = docs.select(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 32)).first()[0] or 0
-        block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(6 * 2**20)))
+        block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(block_bytes)))
         count = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
         block = F.pmod(F.xxhash64("doc_id", text), F.lit(count)).cast("int")
         dealt = docs.select(block.alias("block"), carried.alias("carried"), "text")

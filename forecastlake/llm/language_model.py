@@ -20,6 +20,8 @@ from forecastlake.llm.words import Words, combine
 _START, _END = 0, 1
 _ROOT = 0
 _LANE = 128
+# Short n-grams repeat, so a larger block adds up more of them before it sends any.
+_BLOCK_BYTES = 7 * 2**20
 
 _SCORES = """doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT,
     base_score DOUBLE, score DOUBLE"""
@@ -198,7 +200,8 @@ def score_with_ngrams(
     if order < 1:
         raise ValueError("order must be at least 1")
     held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
-    blocks = Blocks.deal(docs, F.struct(F.col("doc_id").cast("long").alias("doc_id"), held_out))
+    carried = F.struct(F.col("doc_id").cast("long").alias("doc_id"), held_out)
+    blocks = Blocks.deal(docs, carried, _BLOCK_BYTES)
     totals = blocks.totals(lambda block: _count_block(block, order))
     scores = blocks.map(lambda block: _score_block(block, order, smoothing), _SCORES, totals)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
