@@ -63,10 +63,12 @@ def _unpack(packs: pa.ChunkedArray) -> list[np.ndarray]:
 class Totals:
     """The corpus-wide ``counts`` of the keys of one `Tally`, in their order.
 
-    ``distinct_keys`` is how many keys of that kind count anywhere, ``total`` their summed counts.
+    A key is ``shared`` if another block sent it too, even with a count of 0. ``distinct_keys`` is
+    how many keys of that kind count anywhere, ``total`` their summed counts.
     """
 
     counts: np.ndarray
+    shared: np.ndarray
     distinct_keys: int
     total: int
 
@@ -74,8 +76,9 @@ class Totals:
     def read(cls, replies: pa.Table, kind: int) -> "Totals":
         """Decode one block's rows of `Blocks.totals`."""
         own = replies.filter(pc.equal(replies["kind"], kind)).sort_by("sender")
-        counts = np.concatenate(_unpack(own["counts"])).view(np.int64)
-        return cls(counts, pc.sum(own["distinct_keys"]).as_py(), pc.sum(own["total"]).as_py())
+        marked = np.concatenate(_unpack(own["counts"])).view(np.int64)
+        sizes = (pc.sum(own[name]).as_py() for name in ("distinct_keys", "total"))
+        return cls(marked >> 1, (marked & 1).astype(bool), *sizes)
 
 
 @dataclass(frozen=True)
@@ -112,12 +115,18 @@ class _Inbox:
         self.counts = np.zeros(len(self.keys), np.uint64)
         np.add.at(self.counts, self.places, np.concatenate(_unpack(requests["counts"])))
 
+    def totals(self) -> Totals:
+        """What a task at the last level knows, before it looks at who sent a key."""
+        sizes = np.count_nonzero(self.counts), int(self.counts.sum())
+        return Totals(self.counts, np.zeros(len(self.keys), bool), *sizes)
+
     def replies(self, totals: Totals) -> list[tuple]:
-        """Give each sender the totals of its own keys."""
+        """Give each sender the totals of its own keys. The lowest bit marks the shared ones."""
         sizes = totals.distinct_keys, totals.total
+        marked = totals.counts << 1 | totals.shared | (np.bincount(self.places) > 1)
         compressor, rows = zstandard.ZstdCompressor(1), []
         for sender, (low, high) in zip(self.senders, pairwise(self.bounds)):
-            counts = _pack(totals.counts[self.places[low:high]], compressor)
+            counts = _pack(marked[self.places[low:high]], compressor)
             rows.append((sender, self.kind, self.address, counts, *sizes))
         return rows
 
@@ -163,10 +172,7 @@ def _answer(requests: DataFrame, network: _Network, level: int) -> DataFrame:
 
     def reply(received: pa.Table, from_above: pa.Table | None) -> Sequence:
         inbox = _Inbox(received)
-        if from_above is None:
-            totals = Totals(inbox.counts, np.count_nonzero(inbox.counts), int(inbox.counts.sum()))
-        else:
-            totals = Totals.read(from_above, inbox.kind)
+        totals = inbox.totals() if from_above is None else Totals.read(from_above, inbox.kind)
         return zip(*inbox.replies(totals))
 
     keys, blocks, above = ["block", "kind"], network.fan_out**network.levels, None
@@ -204,15 +210,15 @@ class Blocks:
     count: int
 
     @classmethod
-    def deal(cls, docs: DataFrame, carried: Column, block_bytes: int = 6 * 2**20) -> "Blocks":
+    def deal(cls, docs: DataFrame, carried: Column) -> "Blocks":
         """Measure the texts and spread them evenly, copies too. A null text becomes empty.
 
-        `BLOCK_BYTES_SETTING` overrides ``block_bytes``. Neither changes a result.
+        `BLOCK_BYTES_SETTING` is the size of a block, which never changes a result.
         """
         spark = docs.sparkSession
         text = F.col("text").cast("string")
         size = docs.select(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 32)).first()[0] or 0
-        block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(block_bytes)))
+        block_bytes = int(spark.conf.get(BLOCK_BYTES_SETTING, str(6 * 2**20)))
         count = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
         block = F.pmod(F.xxhash64("doc_id", text), F.lit(count)).cast("int")
         dealt = docs.select(block.alias("block"), carried.alias("carried"), "text")

@@ -4,6 +4,9 @@ A state is a history seen in training. It has an arc for every token that follow
 arc to the same history without its oldest token (Allauzen, Mohri and Roark). Nothing is pruned, so
 the automaton grows with the corpus and no machine holds it: each block of documents gets the
 corpus-wide counts of the n-grams in it, which make up just the part that its texts can reach.
+
+Tokens and pairs of them are counted first. Another block can hold a longer n-gram only if it holds
+all its pairs, so for many of those a block's own count is already the corpus's, and is never sent.
 """
 
 from collections.abc import Iterator
@@ -19,9 +22,8 @@ from forecastlake.llm.words import Words, combine
 
 _START, _END = 0, 1
 _ROOT = 0
-_LANE = 128
-# Short n-grams repeat, so a larger block adds up more of them before it sends any.
-_BLOCK_BYTES = 7 * 2**20
+_PAIR = 2
+_LANE = 32
 
 _SCORES = """doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT,
     base_score DOUBLE, score DOUBLE"""
@@ -82,6 +84,38 @@ class _Tokens:
         return np.add.reduceat(np.where(self.ids == _START, 0, values), self.starts)
 
 
+class _Counts:
+    """The n-grams of a block by length, and how often training texts hold them."""
+
+    def __init__(self, block: Block, order: int):
+        self.tokens, self._totals = _Tokens(block.texts), block.joined
+        self.grams = dict(enumerate(self.tokens.grams(order), 1))
+        held_out = block.carried.field("held_out").to_numpy(zero_copy_only=False)
+        self._trains = np.repeat(~held_out, self.tokens.sizes)
+
+    def _in_block(self, length: int) -> np.ndarray:
+        gram = self.grams[length]
+        return np.bincount(gram.ending_at[self._trains] + 1, minlength=len(gram.keys) + 1)[1:]
+
+    def _maybe_elsewhere(self, length: int) -> np.ndarray:
+        if length <= _PAIR:
+            return np.ones(len(self.grams[length].keys), bool)
+        shared_at = Totals.read(self._totals, _PAIR).shared[self.grams[_PAIR].ending_at]
+        ends = self.grams[length].examples()
+        return np.all([shared_at[ends - back] for back in range(length - 1)], axis=0)
+
+    def tally(self, length: int) -> Tally:
+        """What the block sends off to be added up."""
+        sent = self._maybe_elsewhere(length)
+        return self.grams[length].keys[sent], self._in_block(length)[sent]
+
+    def in_corpus(self, length: int) -> np.ndarray:
+        """The count of each n-gram, once the totals of its `tally` have come back."""
+        counts = self._in_block(length)
+        counts[self._maybe_elsewhere(length)] = Totals.read(self._totals, length).counts
+        return counts
+
+
 def _arc_keys(states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return states.astype(np.int64) << 32 | tokens
 
@@ -101,8 +135,11 @@ class Automaton:
         """Move each state over its token, failing until an arc fits; return the weights passed."""
         passed, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
+            wanted = _arc_keys(states[waiting], tokens[waiting])
+            # Searches in ascending order go the same way down, which the processor has cached.
+            ascending = np.argsort(wanted)
+            waiting, wanted = waiting[ascending], wanted[ascending]
             here = states[waiting]
-            wanted = _arc_keys(here, tokens[waiting])
             arcs = np.searchsorted(self.arcs, wanted, "right") - 1
             fits = self.arcs[arcs] == wanted
             passed[waiting] += np.where(fits, self.weights[arcs], self.failure_weights[here])
@@ -128,15 +165,14 @@ def _training_size(unigrams: Totals, start_count: int) -> tuple[int, int]:
     return unigrams.total - start_count, unigrams.distinct_keys - (start_count > 0)
 
 
-def _build_automaton(
-    tokens: _Tokens, grams: list[_Grams], totals: pa.Table, base: np.ndarray, prior: float
-) -> Automaton:
+def _build_automaton(counted: _Counts, base: np.ndarray, prior: float) -> Automaton:
     """The root has an arc for every token, with its probability in ``base``."""
+    tokens, grams = counted.tokens, counted.grams
     arcs, failures = [], [(np.array([_ROOT], np.int32), np.zeros(1))]
     shorter_at, shorter_counts = np.zeros(len(tokens.ids), np.int32), None
     first_shorter, first_own, probabilities = _ROOT, _ROOT + 1, base
-    for length, gram in enumerate(grams, 1):
-        counts, ends = Totals.read(totals, length).counts, gram.examples()
+    for length, gram in grams.items():
+        counts, ends = counted.in_corpus(length), gram.examples()
         history, suffix = shorter_at[ends - 1], shorter_at[ends]
         if length > 1:
             probabilities = counts + prior * probabilities[suffix]
@@ -154,23 +190,23 @@ def _build_automaton(
     return Automaton(len(grams), *map(np.concatenate, [*zip(*arcs), *zip(*failures)]))
 
 
-def _count_block(block: Block, order: int) -> dict[int, Tally]:
-    tokens = _Tokens(block.texts)
-    held_out = block.carried.field("held_out").to_numpy(zero_copy_only=False)
-    trains, tallies = np.repeat(~held_out, tokens.sizes), {}
-    for length, gram in enumerate(tokens.grams(order), 1):
-        counts = np.bincount(gram.ending_at[trains] + 1, minlength=len(gram.keys) + 1)
-        tallies[length] = gram.keys, counts[1:]
-    return tallies
+def _count_corpus(blocks: Blocks, order: int) -> DataFrame:
+    def tallies(block: Block, shortest: int, longest: int) -> dict[int, Tally]:
+        counted = _Counts(block, longest)
+        return {length: counted.tally(length) for length in range(shortest, longest + 1)}
+
+    short = blocks.totals(lambda block: tallies(block, 1, min(order, _PAIR)))
+    if order <= _PAIR:
+        return short
+    return short.union(blocks.totals(lambda block: tallies(block, _PAIR + 1, order), short))
 
 
 def _score_block(block: Block, order: int, smoothing: Smoothing) -> list:
-    tokens = _Tokens(block.texts)
-    grams, unigrams = list(tokens.grams(order)), Totals.read(block.joined, 1)
-    word_at = grams[0].ending_at
+    counted, unigrams = _Counts(block, order), Totals.read(block.joined, 1)
+    tokens, word_at = counted.tokens, counted.grams[1].ending_at
     size, kinds = _training_size(unigrams, int(unigrams.counts[word_at[0]]))
     base = (unigrams.counts + smoothing.additive) / (size + smoothing.additive * (kinds + 1))
-    automaton = _build_automaton(tokens, grams, block.joined, base, smoothing.prior)
+    automaton = _build_automaton(counted, base, smoothing.prior)
     return [
         *block.carried.flatten(),
         tokens.sizes - 1,
@@ -201,7 +237,7 @@ def score_with_ngrams(
         raise ValueError("order must be at least 1")
     held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
     carried = F.struct(F.col("doc_id").cast("long").alias("doc_id"), held_out)
-    blocks = Blocks.deal(docs, carried, _BLOCK_BYTES)
-    totals = blocks.totals(lambda block: _count_block(block, order))
+    blocks = Blocks.deal(docs, carried)
+    totals = _count_corpus(blocks, order)
     scores = blocks.map(lambda block: _score_block(block, order, smoothing), _SCORES, totals)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

@@ -56,3 +56,25 @@ def test_every_word_gets_its_count_although_tasks_fail(spark, fan_out):
     assert Counter(found) == {
         (word, n, len(counts), counts.total()): n for word, n in counts.items()
     }
+
+
+@pytest.mark.parametrize("fan_out", [2, 512])
+def test_a_key_is_shared_if_another_block_sends_it_with_any_count(spark, fan_out):
+    def count(block):
+        keys = np.unique(Words.of(block.texts).fingerprints())
+        return {0: (keys, np.full(len(keys), block.number % 3))}
+
+    def look_up(block):
+        words = Words.of(block.texts)
+        firsts = np.unique(words.fingerprints(), return_index=True)[1]
+        return [words.vocabulary.take(words.ids[firsts]), Totals.read(block.joined, 0).shared]
+
+    rng = random.Random(2)
+    rows = list(enumerate(prose(rng, 40, 900) for _ in range(30)))
+    with settings(spark, {BLOCK_BYTES_SETTING: 1_200, FAN_OUT_SETTING: fan_out, PARTITIONS: 1}):
+        blocks = Blocks.deal(documents(spark, rows), F.struct("doc_id"))
+        found = blocks.map(look_up, "word STRING, shared BOOLEAN", blocks.totals(count)).collect()
+
+    senders = Counter(row.word for row in found)
+    assert {row.shared for row in found} == {True, False}
+    assert all(row.shared == (senders[row.word] > 1) for row in found)

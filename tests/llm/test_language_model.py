@@ -61,6 +61,14 @@ def test_scores_of_odd_and_long_texts(spark, order, layout):
     )
 
 
+def test_phrases_that_one_block_alone_trains_on_count_in_all_blocks(spark):
+    rows = [(0, "x y z"), (3, "a b"), (6, "b c"), (9, "p q r p q r")]
+    rows += [(number, "x y z a b c") for number in range(1, 100, 3)]
+    held_out = F.col("doc_id") % 3 == 1
+    scores = score_with_ngrams(documents(spark, rows), held_out, 4, Smoothing(prior=PRIOR))
+    assert in_any_order(scores.drop("perplexity").collect()) == in_any_order(by_formula(rows, 4))
+
+
 def test_without_training_rows_or_without_any(spark):
     untrained = score_with_ngrams(documents(spark, [(1, "a b")]), F.lit(True))
     assert untrained.collect() == [(1, True, 3, 0, 0, 0.0, 0.0, 1.0)]
