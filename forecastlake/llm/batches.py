@@ -1,6 +1,7 @@
 """Running a function of texts over a corpus, a few megabytes at a time."""
 
 import ctypes
+import gc
 import platform
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -8,13 +9,28 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 2**20
 
+# Texts make two of Spark's buffers large. Both lie outside the heap, where nothing can spill them.
+SMALL_BUFFERS = {
+    # A batch for Python may otherwise grow to 64 MiB, and a task holds it several times.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    # Each thread of a vectored read from a mounted disk keeps a copy of a whole column chunk.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
+
+def bound_buffers(spark: SparkSession) -> None:
+    """Give the session those of `SMALL_BUFFERS` for which it has no value of its own."""
+    for name, value in SMALL_BUFFERS.items():
+        if not (spark.conf.get(name, None) or spark.conf.get(f"spark.hadoop.{name}", None)):
+            spark.conf.set(name, value)
+
 
 def slices(sizes: np.ndarray, most: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to about ``most``. A larger row is never divided."""
@@ -61,6 +77,7 @@ def map_texts(
     ``compute`` gets whole texts and returns one array per column. A computed column replaces a
     carried one of the same name. Nothing is shuffled.
     """
+    bound_buffers(docs.sparkSession)
     computed = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     taken = {name.lower() for name in computed.names}
     carried = [F.col(f"`{name}`") for name in carry if name.lower() not in taken]
@@ -69,6 +86,8 @@ def map_texts(
     arrow_schema = to_arrow_schema(schema)
 
     def compute_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The models of a worker's earlier tasks linger in reference cycles.
+        gc.collect()
         for batch in batches:
             for rows in slices(byte_sizes(batch.columns[-1]), slice_bytes):
                 *kept, texts = batch[rows].columns

@@ -81,8 +81,11 @@ class WordMemo:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-        """The ids of each word, calling ``encode`` for those that are not known yet."""
-        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        """The ids of distinct words, calling ``encode`` for those that are not known yet."""
+        # The hash table is built over the few words asked for, not over the many that are known.
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         ids = pa.concat_arrays([self._ids, encode(new)])

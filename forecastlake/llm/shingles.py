@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecastlake.llm.batches import byte_sizes, slices
 from forecastlake.llm.blocks import Block, Blocks, Tally, Totals
-from forecastlake.llm.words import Words, bounds_of, window_fingerprints
+from forecastlake.llm.words import Words, bounds_of, ranks, window_fingerprints
 from forecastlake.operators.skew import lookup_join, salted_join
 
 _PREFIXES = "shingle BIGINT, id BIGINT, component BIGINT, size BIGINT, rest BIGINT"
@@ -83,7 +83,7 @@ def _prefixes(block: Block, similarity: Similarity) -> list:
     sets, (above, below) = similarity.sets(block.texts), similarity.ratio
     sizes = np.array([len(each) for each in sets])
     shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    holders = Totals.read(block.joined, 0).counts[np.unique(shingles, return_inverse=True)[1]]
+    holders = Totals.read(block.joined, 0).counts[ranks(shingles)]
     rarest_first = np.lexsort((holders, owners))
     rest = bounds_of(sizes)[owners + 1] - np.arange(len(owners))
     kept = (below * rest >= above * sizes[owners]) & (holders[rarest_first] > 1)

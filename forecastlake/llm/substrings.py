@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecastlake.llm.batches import release_memory
 from forecastlake.llm.blocks import Block, Blocks, Tally, Totals
-from forecastlake.llm.words import SPANS, Words, as_bytes, combine, window_fingerprints
+from forecastlake.llm.words import SPANS, Words, as_bytes, combine, ranks, window_fingerprints
 
 WINDOW_WORDS = 35
 
@@ -38,13 +39,15 @@ class _Walks:
 
     def __init__(self, block: Block, width: int):
         self.words, self.width, self.totals = Words.of(block.texts), width, block.joined
-        remaining = self.words.remaining()
-        self.starts = np.flatnonzero(remaining >= width)
+        release_memory()
+        remaining = self.words.remaining().astype(np.int32)
+        self.starts = np.flatnonzero(remaining >= width).astype(np.int32)
         self.goes_on = remaining[self.starts] > width
         self.edges = window_fingerprints(self.words.fingerprints(), width)[self.starts]
 
     def _in_corpus(self, keys: np.ndarray, kind: int) -> np.ndarray:
-        return Totals.read(self.totals, kind).counts[np.unique(keys, return_inverse=True)[1]]
+        places = ranks(keys)
+        return Totals.read(self.totals, kind).counts[places]
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The edges' counts; where equally frequent repeated edges meet; those pairs' keys."""
@@ -108,6 +111,7 @@ def _without(text: bytes, spans: list[dict]) -> bytes:
 
 def _cut(block: Block) -> list:
     words, places = Words.of(block.texts), block.joined["starts"].combine_chunks()
+    release_memory()
     starts = places.flatten().to_numpy()
     lengths = np.repeat(block.joined["words"].to_numpy(), places.value_lengths().to_numpy())
     removed = words.covered(starts, starts + lengths)

@@ -42,6 +42,17 @@ def window_fingerprints(prints: np.ndarray, width: int) -> np.ndarray:
     return prints
 
 
+def ranks(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the distinct ones, in a third of the memory of ``np.unique``."""
+    order, rises = np.argsort(keys), np.zeros(len(keys), bool)
+    ascending = keys[order]
+    np.not_equal(ascending[1:], ascending[:-1], out=rises[1:])
+    del ascending
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(rises, dtype=np.int32)
+    return places
+
+
 def count_repeated_lines(text: bytes) -> int:
     """How many lines hold a word and equal an earlier line."""
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]

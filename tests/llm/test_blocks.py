@@ -4,12 +4,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from forecastlake.llm.batches import slices
+from forecastlake.llm.batches import SMALL_BUFFERS, bound_buffers, slices
 from forecastlake.llm.blocks import BLOCK_BYTES_SETTING, FAN_OUT_SETTING, Blocks, Totals
-from forecastlake.llm.words import Words, window_fingerprints
+from forecastlake.llm.words import Words, ranks, window_fingerprints
 from tests.helpers import settings
 from tests.llm.corpus import documents, prose, windows, with_odd_rows, words_of
 from tests.test_retries import failing_once
@@ -24,6 +25,33 @@ def test_slices_cover_all_rows_and_never_divide_one():
     assert list(slices(np.zeros(0, int))) == []
 
 
+def test_texts_reach_python_in_small_batches_and_a_long_one_stays_whole(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch([[[len(text) for text in batch["text"].to_pylist()]]], ["sizes"])
+
+    session = spark.newSession()
+    bound_buffers(session)
+    texts = session.range(0, 100, 1, 1).selectExpr("repeat('x', if(id < 99, 1e5, 5e6)) AS text")
+    batches = [row.sizes for row in texts.mapInArrow(measure, "sizes ARRAY<BIGINT>").collect()]
+    assert sum(batches, []) == [*99 * [100_000], 5_000_000]
+    assert max(map(len, batches)) < 25
+
+
+def test_a_session_keeps_its_own_buffer_settings(spark):
+    session, own = spark.newSession(), dict(zip(SMALL_BUFFERS, ["1000", "true"]))
+    for name, value in own.items():
+        session.conf.set(name, value)
+    bound_buffers(session)
+    assert {name: session.conf.get(name) for name in own} == own
+
+
+@pytest.mark.parametrize("keys", [[], [7], [2**64 - 1, 0, 5, 5, 0, 2**63]])
+def test_ranks_count_distinct_keys(keys):
+    expected = [sorted(set(keys)).index(key) for key in keys]
+    assert ranks(np.array(keys, np.uint64)).tolist() == expected
+
+
 @pytest.mark.parametrize("width", [1, 2, 3, 7, 35, 400])
 def test_windows_share_a_fingerprint_only_if_they_are_equal(width):
     symbols = [number.bit_count() % 2 for number in range(300)]
