@@ -19,10 +19,15 @@ class Folder:
         """The absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the path belongs to the operating system's own file tree."""
+        return self.address.startswith("file:")
+
     @property
     def local_path(self) -> str:
         """The path for tools other than Spark, which need it mounted on this machine."""
-        if not self.address.startswith("file:"):
+        if not self.is_mounted:
             raise ValueError(f"{self.address} is not on a mounted file system")
         return self.address.removeprefix("file:")
 
@@ -56,8 +61,7 @@ class Folder:
 
     def _unfiltered(self):
         """Hadoop's local file system hides the names that it uses for its own checksums."""
-        is_local = self.address.startswith("file:")
-        return self._files.getRawFileSystem() if is_local else self._files
+        return self._files.getRawFileSystem() if self.is_mounted else self._files
 
     def holds_data(self) -> bool:
         """Whether the folder holds anything but markers and hidden files."""

@@ -8,7 +8,7 @@ once they were chosen from that table.
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from forecastlake.functions.naming import city_in_name
 from forecastlake.functions.times import micros_to_timestamp
 from forecastlake.session import local_table, materialize, scratch_folder
 from forecastlake.sources.files import Folder
+from forecastlake.sources.mounted import FILE_COLUMNS, mounted_files
 
 FILES_PER_PAGE = 100_000
 _BODIES_PER_PAGE = 1_000
@@ -32,6 +33,16 @@ def _pages(items: Iterable, size: int) -> Iterator[list]:
     return iter(lambda: list(islice(items, size)), [])
 
 
+def _files_of(spark: SparkSession, folder: Folder, page: int) -> Iterator[DataFrame]:
+    """All files in one part or more. Only the session has a client for a bucket, not its tasks."""
+    if folder.is_mounted and folder.is_folder():
+        yield mounted_files(spark, folder.local_path, page)
+        return
+    pages = _pages(folder.files(), page)
+    for rows in chain([next(pages, [])], pages):
+        yield local_table(spark, rows, FILE_COLUMNS).coalesce(1)
+
+
 def _is_for_spark() -> Column:
     return ~F.col("snapshot_name").rlike(_NOT_FOR_SPARK) & (F.col("size_bytes") > 0)
 
@@ -61,9 +72,8 @@ class FolderLake:
     ) -> "FolderLake":
         """List every file into the new table ``listing_path``, opening none of them."""
         folder, listing_path = Folder(spark, path), listing_path or scratch_folder(spark, "listing")
-        files, mode = folder.files(), "errorifexists"
-        while (rows := [*islice(files, page)]) or mode != "append":
-            found = local_table(spark, rows, "name STRING, millis BIGINT, size BIGINT").coalesce(1)
+        mode = "errorifexists"
+        for found in _files_of(spark, folder, page):
             described = _described(found, F.col("name"), F.col("millis") * 1000, "size")
             described.write.parquet(listing_path, mode=mode)
             mode = "append"

@@ -6,8 +6,9 @@ import pytest
 
 from forecastlake.jobs.inventory import stock_by_day, write_listing
 from forecastlake.sources.document_lake import EmptyLakeError
+from forecastlake.sources.files import Folder
 from forecastlake.sources.folder_lake import FolderLake
-from tests.helpers import NOON, store_document
+from tests.helpers import NOON, seconds, store_document
 
 SNAPSHOT = "raw_weather_a_2024-03-30_120000.json"
 
@@ -49,3 +50,19 @@ def test_a_folder_without_files_is_an_error(spark, tmp_path):
     for name in ("lake", "mistyped"):
         with pytest.raises(EmptyLakeError):
             write_listing(spark, str(tmp_path / name), str(tmp_path / f"listing of {name}"))
+
+
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["by tasks alone", "as a bucket"])
+def test_a_listing_agrees_with_the_file_system(spark, tmp_path, monkeypatch, is_mounted):
+    lake = tmp_path / "lake é"
+    for hours, name in enumerate([SNAPSHOT, ".x.crc", "é %20", "a/b/deep", "a/_c", "d/e"]):
+        store_document(lake, name, "x" * hours, hours)
+    (lake / "link").symlink_to(lake / "d")
+    (lake / "broken link").symlink_to(lake / "nothing")
+    expected = sorted(Folder(spark, str(lake)).files())
+    monkeypatch.setattr(Folder, *(("files", None) if is_mounted else ("is_mounted", False)))
+    monkeypatch.setattr(Folder, "_unfiltered", lambda folder: folder._files.getRawFileSystem())
+
+    listing = FolderLake.list(spark, str(lake), page=2).listing.collect()
+    assert len(listing) == 7
+    assert sorted((name, 1000 * seconds(at), size) for name, at, size, _ in listing) == expected
