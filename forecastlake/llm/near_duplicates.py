@@ -5,7 +5,8 @@
    connects most groups with about one comparison per member.
 3. The remaining candidates are compared if they still lie in different groups. A crowded branch
    proposes only some of its pairs, so where one still holds several groups, an exact filter finds
-   every further pair that could be similar.
+   every further pair that could be similar. It offers a set ever more partners, and at last all,
+   but only for as long as the set has not joined their group.
 
 Every link is confirmed on the full sets, and no similar pair that shares a branch stays apart.
 """
@@ -17,12 +18,22 @@ from pyspark.sql import functions as F
 
 from forecastlake.llm.batches import map_texts
 from forecastlake.llm.lsh_forest import Forest, pairs_with_centres
-from forecastlake.llm.shingles import Similarity, confirm, pairs_across_components, rarest_shingles
+from forecastlake.llm.shingles import (
+    Similarity,
+    confirm,
+    count_meetings,
+    pairs_across_components,
+    rarest_shingles,
+    still_contested,
+)
 from forecastlake.operators.components import connected_components
 from forecastlake.operators.ranking import first_per_group
 from forecastlake.operators.skew import Lookup, lookup_join
 from forecastlake.session import materialize
 
+# How many holders of a shingle a set meets in the passes before the one in which it meets all.
+_PARTNERS = (8, 64, 512)
+
 
 def _sketches(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
     def sketch(texts: pa.Array) -> list:
@@ -75,6 +86,40 @@ def _unsettled(branches: DataFrame, groups: Lookup) -> DataFrame:
     return lookup_join(members, mixed, ["branch"]).select("id", "component").distinct()
 
 
+class _Links:
+    """The pairs that were compared so far, and the ``groups`` that the similar ones make."""
+
+    def __init__(self, pairs: DataFrame, texts: DataFrame, similarity: Similarity):
+        self._texts, self._similarity = texts, similarity
+        self._compared = materialize(pairs.distinct())
+        self._links = materialize(confirm(self._compared, texts, similarity))
+        self.groups = _groups(self._links)
+
+    def compare(self, pairs: DataFrame) -> None:
+        """Compare those of ``pairs`` that are new, and merge the groups that they link."""
+        new = materialize(pairs.subtract(self._compared))
+        links = materialize(confirm(new, self._texts, self._similarity))
+        self._compared = self._compared.union(new)
+        if not links.isEmpty():
+            self._links = self._links.union(links)
+            self.groups = _groups(self._links)
+
+
+def _link_with_likeliest(prefixes: DataFrame, links: _Links, similarity: Similarity) -> DataFrame:
+    """Merge groups by a few pairs each, while the exact filter would make more rows than it reads.
+
+    One link is enough to join a group of any size. Returns the prefixes that are left to search.
+    """
+    size = prefixes.count()
+    for partners in _PARTNERS:
+        if count_meetings(prefixes, similarity) <= size:
+            break
+        links.compare(pairs_across_components(prefixes, similarity, partners))
+        regrouped = _with_component(prefixes.drop("component"), links.groups)
+        prefixes = materialize(still_contested(regrouped, similarity, partners))
+    return prefixes
+
+
 def _linked_sets(
     docs: DataFrame, sets: DataFrame, similarity: Similarity, forest: Forest
 ) -> DataFrame:
@@ -85,17 +130,16 @@ def _linked_sets(
     candidates = materialize(_candidates(branches, similarity, forest))
 
     closest = candidates.groupBy("b").agg(F.max(F.struct("closeness", "a"))["a"].alias("a"))
-    likeliest = materialize(pairs_with_centres(branches).unionByName(closest).distinct())
-    links = materialize(confirm(likeliest, texts, similarity))
-    groups = _groups(links)
+    links = _Links(pairs_with_centres(branches).unionByName(closest), texts, similarity)
 
-    remaining = _still_apart(candidates.where("NOT crowded"), groups)
-    unsettled = Lookup.measure(_unsettled(branches, groups))
+    remaining = _still_apart(candidates.where("NOT crowded"), links.groups)
+    unsettled = Lookup.measure(_unsettled(branches, links.groups))
     if not unsettled.is_empty:
         prefixes = materialize(rarest_shingles(unsettled.join(texts, ["id"]), similarity))
+        prefixes = _link_with_likeliest(prefixes, links, similarity)
         remaining = remaining.union(pairs_across_components(prefixes, similarity))
-    more_links = materialize(confirm(materialize(remaining.subtract(likeliest)), texts, similarity))
-    return (groups if more_links.isEmpty() else _groups(links.union(more_links))).rows
+    links.compare(remaining)
+    return links.groups.rows
 
 
 def find_near_duplicates(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forecastlake.llm.batches import byte_sizes, slices
 from forecastlake.llm.blocks import Block, Blocks, Tally, Totals
 from forecastlake.llm.words import Words, bounds_of, ranks, window_fingerprints
+from forecastlake.operators.ranking import top_per_group
 from forecastlake.operators.skew import lookup_join, salted_join
 
 _PREFIXES = "shingle BIGINT, id BIGINT, component BIGINT, size BIGINT, rest BIGINT"
@@ -101,11 +102,11 @@ def rarest_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
     return blocks.map(lambda block: _prefixes(block, similarity), _PREFIXES, blocks.totals(count))
 
 
-def pairs_across_components(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs ``a < b`` that include every similar pair from two different components.
+def _seekers(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``shingle`` with its number of ``holders`` and a ``seeker`` that may gain a link by it.
 
-    This is exact prefix and position filtering (Xiao, Wang, Lin and Yu). Only sets outside a
-    shingle's largest component look for partners, so a group of copies is never paired with itself.
+    Only sets outside a shingle's largest component look for partners, so a group of copies is
+    never paired with itself.
     """
     groups = prefixes.groupBy("shingle", "component").agg(
         F.count("*").alias("members"), F.min("size").alias("smallest")
@@ -113,15 +114,42 @@ def pairs_across_components(prefixes: DataFrame, similarity: Similarity) -> Data
     contested = groups.groupBy("shingle").agg(
         F.max(F.struct("members", "component"))["component"].alias("largest"),
         F.min("smallest").alias("smallest"),
+        F.sum("members").alias("holders"),
         F.count("*").alias("components"),
     )
     hopeful = similarity.is_reached(F.col("rest"), F.col("size"), F.col("smallest"))
     seekers = lookup_join(prefixes, contested.where("components > 1"), ["shingle"])
     seekers = seekers.where((F.col("component") != F.col("largest")) & hopeful)
-    seekers = seekers.select("shingle", F.struct("id", "component", "size", "rest").alias("seeker"))
+    seeker = F.struct("id", "component", "size", "rest").alias("seeker")
+    return seekers.select("shingle", "holders", seeker)
+
 
+def pairs_across_components(
+    prefixes: DataFrame, similarity: Similarity, partners: int | None = None
+) -> DataFrame:
+    """Pairs ``a < b`` that include every similar pair from two different components.
+
+    This is exact prefix and position filtering (Xiao, Wang, Lin and Yu). With ``partners``, a set
+    meets only so many holders of each shingle, those that can overlap with the greatest part of
+    themselves, and `still_contested` gives what is left to search.
+    """
+    holders = prefixes
+    if partners is not None:
+        likeliest_first = [F.expr("size / rest"), F.xxhash64("id", "shingle")]
+        holders = top_per_group(prefixes, ["shingle"], likeliest_first, partners)
     overlap = F.least("rest", "seeker.rest")
     possible = similarity.is_reached(overlap, F.col("size"), F.col("seeker.size"))
-    met = lookup_join(prefixes, seekers, ["shingle"])
+    met = lookup_join(holders, _seekers(prefixes, similarity).drop("holders"), ["shingle"])
     met = met.where((F.col("component") != F.col("seeker.component")) & possible)
     return met.selectExpr("least(id, seeker.id) AS a", "greatest(id, seeker.id) AS b")
+
+
+def count_meetings(prefixes: DataFrame, similarity: Similarity) -> int:
+    """How many pairs `pairs_across_components` looks at if the partners are not limited."""
+    return _seekers(prefixes, similarity).agg(F.zeroifnull(F.sum("holders"))).first()[0]
+
+
+def still_contested(prefixes: DataFrame, similarity: Similarity, partners: int) -> DataFrame:
+    """The rows of the shingles that have over ``partners`` holders and may yet join components."""
+    seekers = _seekers(prefixes, similarity).where(F.col("holders") > partners)
+    return lookup_join(prefixes, seekers.select("shingle").distinct(), ["shingle"])

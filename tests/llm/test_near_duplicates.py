@@ -8,7 +8,7 @@ import pytest
 from forecastlake.llm.lsh_forest import Forest
 from forecastlake.llm.near_duplicates import find_near_duplicates
 from forecastlake.llm.queries import near_duplicate_groups
-from forecastlake.llm.shingles import Similarity, pairs_across_components, rarest_shingles
+from forecastlake.llm.shingles import Similarity, confirm, pairs_across_components, rarest_shingles
 from forecastlake.llm.statements import NEAR_DUPLICATE_GROUPS_SQL
 from forecastlake.session import local_table, materialize
 from tests.helpers import assert_matches_sql, settings
@@ -93,6 +93,40 @@ def test_the_exact_filter_keeps_every_link_between_components_and_no_pair_within
     assert all(b > 99 for _, b in found)
 
 
+def cloud_with_outliers(size: int) -> list[tuple]:
+    """Copies of a lost original with one word changed, and a quarter as many with four changed.
+
+    An outlier is similar only to the copies that were changed in one of its own four places.
+    """
+    rng, words, places = random.Random(size), numbered("word", 150).split(), range(3, 147, 3)
+    changes = [[places[number % len(places)]] for number in range(size)]
+    changes += [rng.sample(places, 4) for _ in range(size // 4)]
+    return [
+        (i, " ".join(f"edit{i}" if place in own else word for place, word in enumerate(words)))
+        for i, own in enumerate(changes)
+    ]
+
+
+def test_outliers_of_a_large_group_are_not_compared_with_all_its_members(spark, monkeypatch):
+    rows, compared = cloud_with_outliers(600), []
+
+    def counted(pairs, texts, similarity):
+        compared.append(pairs.count())
+        return confirm(pairs, texts, similarity)
+
+    monkeypatch.setattr("forecastlake.llm.near_duplicates.confirm", counted)
+    found = find_near_duplicates(documents(spark, rows), SIMILARITY).collect()
+    assert in_any_order(found) == in_any_order(by_all_pairs(rows))
+    assert sum(compared) < 15 * len(rows)
+
+
+def test_a_link_beyond_the_likeliest_partners_is_still_found(spark, monkeypatch):
+    rows = cloud_with_outliers(240)
+    monkeypatch.setattr("forecastlake.llm.near_duplicates._PARTNERS", (1,))
+    found = find_near_duplicates(documents(spark, rows), SIMILARITY, Forest(region_size=2))
+    assert in_any_order(found.collect()) == in_any_order(by_all_pairs(rows))
+
+
 def test_regions_lie_deeper_where_a_branch_is_dense(spark):
     paths = [b"aaaa", b"aabb", b"aacc", b"bbaa", b"bbbb", b"bbcc", b"bbdd"]
     rows = [(number, 9, 1, path, len(paths), True) for number, path in enumerate(paths)]
