@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecastlake.llm.blocks import Block, Blocks, Tally, Totals
-from forecastlake.llm.words import Words, combine
+from forecastlake.llm.words import Words, combine, distinct_with_ranks, sort_with_order
 
 _START, _END = 0, 1
 _ROOT = 0
@@ -64,19 +64,21 @@ class _Tokens:
         words = Words.of(texts, lower=True)
         edges, marks = np.repeat(words.bounds, 2)[1:-1], np.tile([_START, _END], len(texts))
         self.ids = np.insert(words.ids + 2, edges, marks)
-        self.prints = np.insert(words.fingerprints(), edges, marks + 1)
+        self._prints_by_id = np.insert(words.vocabulary_fingerprints(), 0, [_START + 1, _END + 1])
         self.sizes = words.counts + 2
         self.starts = np.flatnonzero(self.ids == _START)
 
     def grams(self, order: int) -> Iterator[_Grams]:
         """The n-grams within the texts, from single tokens up to ``order``."""
-        prints, fits = self.prints, np.ones(len(self.ids), bool)
-        for length in range(1, order + 1):
-            if length > 1:
-                prints = combine(np.roll(prints, 1), self.prints)
-                fits = np.roll(fits, 1) & (self.ids != _START)
+        keys, places = distinct_with_ranks(self._prints_by_id)
+        yield _Grams(keys, places.take(self.ids))
+        prints = singles = self._prints_by_id.take(self.ids)
+        fits = np.ones(len(self.ids), bool)
+        for _ in range(1, order):
+            prints = combine(np.roll(prints, 1), singles)
+            fits = np.roll(fits, 1) & (self.ids != _START)
             ending_at = np.full(len(prints), -1, np.int32)
-            keys, ending_at[fits] = np.unique(prints[fits], return_inverse=True)
+            keys, ending_at[fits] = distinct_with_ranks(prints[fits])
             yield _Grams(keys, ending_at)
 
     def sum_per_text(self, values: np.ndarray) -> np.ndarray:
@@ -116,8 +118,8 @@ class _Counts:
         return counts
 
 
-def _arc_keys(states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return states.astype(np.int64) << 32 | tokens
+def _arc_keys(states: np.ndarray, tokens: np.ndarray, token_bits: int) -> np.ndarray:
+    return states.astype(np.int64) << token_bits | tokens
 
 
 @dataclass(frozen=True)
@@ -125,6 +127,7 @@ class Automaton:
     """Arcs sorted by state and token, and one failure arc per state. Weights are log10."""
 
     order: int
+    token_bits: int
     arcs: np.ndarray
     targets: np.ndarray
     weights: np.ndarray
@@ -135,11 +138,10 @@ class Automaton:
         """Move each state over its token, failing until an arc fits; return the weights passed."""
         passed, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            wanted = _arc_keys(states[waiting], tokens[waiting])
+            wanted = _arc_keys(states[waiting], tokens[waiting], self.token_bits)
             # Searches in ascending order go the same way down, which the processor has cached.
-            ascending = np.argsort(wanted)
-            waiting, wanted = waiting[ascending], wanted[ascending]
-            here = states[waiting]
+            wanted, ascending = sort_with_order(wanted)
+            waiting, here = waiting[ascending], wanted >> self.token_bits
             arcs = np.searchsorted(self.arcs, wanted, "right") - 1
             fits = self.arcs[arcs] == wanted
             passed[waiting] += np.where(fits, self.weights[arcs], self.failure_weights[here])
@@ -168,6 +170,7 @@ def _training_size(unigrams: Totals, start_count: int) -> tuple[int, int]:
 def _build_automaton(counted: _Counts, base: np.ndarray, prior: float) -> Automaton:
     """The root has an arc for every token, with its probability in ``base``."""
     tokens, grams = counted.tokens, counted.grams
+    token_bits = int(tokens.ids.max()).bit_length()
     arcs, failures = [], [(np.array([_ROOT], np.int32), np.zeros(1))]
     shorter_at, shorter_counts = np.zeros(len(tokens.ids), np.int32), None
     first_shorter, first_own, probabilities = _ROOT, _ROOT + 1, base
@@ -181,13 +184,14 @@ def _build_automaton(counted: _Counts, base: np.ndarray, prior: float) -> Automa
         if length < len(grams):
             failures.append((targets, np.log10(prior / (counts + prior))))
             targets = first_own + np.arange(len(counts), dtype=np.int32)
-        seen = (counts > 0) | (length == 1)
-        keys = _arc_keys(first_shorter + history[seen], tokens.ids[ends[seen]])
-        by_key = np.argsort(keys)
-        arcs.append((keys[by_key], targets[seen][by_key], np.log10(probabilities[seen][by_key])))
+        seen = np.flatnonzero((counts > 0) | (length == 1))
+        keys = _arc_keys(first_shorter + history[seen], tokens.ids[ends[seen]], token_bits)
+        keys, by_key = sort_with_order(keys)
+        seen = seen[by_key]
+        arcs.append((keys, targets[seen], np.log10(probabilities[seen])))
         shorter_at, shorter_counts = gram.ending_at, counts
         first_shorter, first_own = first_own, first_own + len(counts)
-    return Automaton(len(grams), *map(np.concatenate, [*zip(*arcs), *zip(*failures)]))
+    return Automaton(len(grams), token_bits, *map(np.concatenate, [*zip(*arcs), *zip(*failures)]))
 
 
 def _count_corpus(blocks: Blocks, order: int) -> DataFrame:

@@ -53,6 +53,36 @@ def ranks(keys: np.ndarray) -> np.ndarray:
     return places
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in ascending order, and the positions from which they come.
+
+    Sorting plain numbers is several times faster than ``np.argsort``, so each position rides in
+    the low bits of its key. Keys that differ only in bits which had to make room are then mended.
+    """
+    bits = len(keys).bit_length()
+    packed = keys.view(np.uint64) >> max(0, int(keys.max(initial=0)).bit_length() + bits - 64)
+    packed <<= bits
+    packed |= np.arange(len(keys), dtype=np.uint32)
+    packed.sort()
+    packed &= (1 << bits) - 1
+    order = packed.view(np.int64)
+    ascending = keys.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        order = order.take(np.argsort(ascending, kind="stable"))
+        ascending = keys.take(order)
+    return ascending, order
+
+
+def distinct_with_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and each key's place among them."""
+    (ascending, order), is_first = sort_with_order(keys), np.ones(len(keys), bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=is_first[1:])
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(is_first, dtype=np.int32)
+    places -= 1
+    return ascending.compress(is_first), places
+
+
 def count_repeated_lines(text: bytes) -> int:
     """How many lines hold a word and equal an earlier line."""
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
@@ -88,10 +118,14 @@ class Words:
         """The text to which each position belongs."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def fingerprints(self) -> np.ndarray:
-        """A 64-bit hash of the word at each position, which is the same in every task."""
+    def vocabulary_fingerprints(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word, which is the same in every task."""
         hashes = map(xxhash.xxh3_64_intdigest, as_bytes(self.vocabulary))
-        return np.fromiter(hashes, np.uint64, len(self.vocabulary))[self.ids]
+        return np.fromiter(hashes, np.uint64, len(self.vocabulary))
+
+    def fingerprints(self) -> np.ndarray:
+        """The fingerprint of the word at each position."""
+        return self.vocabulary_fingerprints()[self.ids]
 
     def lengths(self) -> np.ndarray:
         """The code points of the word at each position."""

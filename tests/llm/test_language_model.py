@@ -4,11 +4,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from forecastlake.llm.language_model import Smoothing, score_with_ngrams
+from forecastlake.llm.language_model import Smoothing, _Tokens, score_with_ngrams
 from forecastlake.llm.queries import language_model_scores
+from forecastlake.llm.words import distinct_with_ranks
 from tests.helpers import settings
 from tests.llm.corpus import (
     SEVERAL_LEVELS,
@@ -79,3 +82,19 @@ def test_context_helps_on_held_out_documents(spark, sample_dir):
     held_out = language_model_scores(spark, sample_dir).where("held_out")
     with_context, without = held_out.select(F.sum("score"), F.sum("base_score")).first()
     assert without < with_context < 0
+
+
+def test_ngrams_are_numbered_without_the_slow_indirect_sorts(monkeypatch):
+    tokens = _Tokens(pa.array(["a b a b", "A b", None]))
+    with monkeypatch.context() as patch:
+        for name in ("argsort", "unique"):
+            patch.setattr(np, name, None)
+        grams = list(tokens.grams(3))
+    assert [len(gram.keys) for gram in grams] == [4, 5, 4]
+
+
+@pytest.mark.parametrize("keys", [[], [0], [7, 3, 7, 0], [2**64 - 1, 2**64 - 2, 1, 0, 2**64 - 1]])
+def test_keys_that_differ_only_in_their_last_bit_stay_apart(keys):
+    distinct, places = distinct_with_ranks(np.array(keys, np.uint64))
+    assert distinct.tolist() == sorted(set(keys))
+    assert distinct[places].tolist() == keys
