@@ -32,8 +32,10 @@ def _winners(arriving: DataFrame, stored: DataFrame) -> DataFrame:
         stored.selectExpr("*", "true AS is_stored")
     )
     row = F.struct(*FORECAST_VALUES, *LINEAGE_COLUMNS, "updated_in")
+    # Each side has a key once, so sorting whole files to merge before the shuffle gains nothing.
     return (
-        both.groupBy(*FORECAST_KEY, WEEK)
+        both.repartition(*FORECAST_KEY)
+        .groupBy(*FORECAST_KEY, WEEK)
         .agg(
             F.max_by(row, F.struct(recency(), "is_stored")).alias("winner"),
             F.max_by("inserted_in", "is_stored").alias("inserted_in"),

@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from forecastlake.jobs.current import WEEK, merge_forecasts
 from forecastlake.sources.datasets import read_table
-from tests.helpers import NOON, add_file, arrow_table, entry, forecast, settings, snapshot
+from forecastlake.sources.versioned_table import VersionedTable
+from tests.helpers import NOON, add_file, arrow_table, entry, forecast, frame, settings, snapshot
 
 SPLIT_BYTES = "spark.forecastlake.archiveSplitBytes"
 ROWS = {
@@ -37,3 +39,13 @@ def test_tiny_files_still_share_a_task(spark, tmp_path):
     with settings(spark, {"spark.sql.files.minPartitionNum": 1}):
         rows = read_table(spark, str(tmp_path), "forecast_history")
         assert rows.select(F.spark_partition_id()).distinct().count() == 1
+
+
+def test_a_merge_sorts_nothing_before_its_shuffle(spark, monkeypatch, capsys):
+    rows = frame(spark, "forecast_history", map(ROWS["forecast_history"], range(3)))
+    table = VersionedTable.scratch(spark, partition_by=WEEK)
+    merge_forecasts(rows, table)
+    monkeypatch.setattr(table, "replace_partitions", lambda merged, weeks: merged.explain())
+    merge_forecasts(rows, table)
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Sort" not in before_shuffle
