@@ -9,7 +9,19 @@ from pyspark.sql import functions as F
 from forecastlake.jobs.current import WEEK, merge_forecasts
 from forecastlake.sources.datasets import read_table
 from forecastlake.sources.versioned_table import VersionedTable
-from tests.helpers import NOON, add_file, arrow_table, entry, forecast, frame, settings, snapshot
+from tests.helpers import (
+    NOON,
+    add_file,
+    arrow_table,
+    assert_same_rows,
+    entry,
+    forecast,
+    frame,
+    read_rows,
+    records,
+    settings,
+    snapshot,
+)
 
 SPLIT_BYTES = "spark.forecastlake.archiveSplitBytes"
 ROWS = {
@@ -33,6 +45,50 @@ def test_a_task_reads_a_bounded_share(spark, tmp_path, name, size):
     assert spark.sql("SHOW VIEWS IN global_temp LIKE 'forecastlake*'").isEmpty()
 
 
+def task_shares(rows) -> list[int]:
+    return [share for _, share in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("name", ROWS)
+@pytest.mark.parametrize("size", [6_000, 18_000])
+def test_a_large_row_group_is_divided_among_tasks(spark, tmp_path, name, size):
+    add_file(tmp_path, name, map(ROWS[name], range(size)))
+    add_file(tmp_path, name, [ROWS[name](size)])
+    with settings(spark, {SPLIT_BYTES: 16_384}):
+        rows = read_table(spark, str(tmp_path), name)
+    assert max(task_shares(rows)) <= 1_500
+    assert_same_rows(records(rows), read_rows(tmp_path, name))
+
+
+def test_copies_of_one_row_in_a_large_row_group_are_divided_too(spark, tmp_path):
+    numbers = [*range(6_000), *[0] * 6_000]
+    add_file(tmp_path, "forecast_history", map(ROWS["forecast_history"], numbers))
+    with settings(spark, {SPLIT_BYTES: 16_384}):
+        shares = task_shares(read_table(spark, str(tmp_path), "forecast_history"))
+    assert sum(shares) == 12_000
+    assert len(shares) >= 5 and max(shares) <= 1.5 * 12_000 / len(shares)
+
+
+def test_a_period_still_picks_folders_of_large_row_groups(spark, tmp_path):
+    table = arrow_table("forecast_history", map(ROWS["forecast_history"], range(6_000)))
+    for day in ("2024-03-29", "2024-03-30"):
+        folder = tmp_path / "forecast_history.parquet" / f"fetch_date={day}"
+        folder.mkdir(parents=True)
+        pq.write_table(table, folder / "rows.parquet")
+    with settings(spark, {SPLIT_BYTES: 16_384, "spark.forecastlake.fetchedSince": "2024-03-30"}):
+        rows = read_table(spark, str(tmp_path), "forecast_history")
+    assert max(task_shares(rows)) <= 1_500
+    assert_same_rows(records(rows), table.to_pylist())
+
+
+def test_a_large_file_of_small_row_groups_is_not_shuffled(spark, tmp_path, capsys):
+    table = arrow_table("forecast_history", map(ROWS["forecast_history"], range(10_000)))
+    pq.write_table(table, tmp_path / "forecast_history.parquet", row_group_size=200)
+    with settings(spark, {SPLIT_BYTES: 16_384}):
+        read_table(spark, str(tmp_path), "forecast_history").explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_tiny_files_still_share_a_task(spark, tmp_path):
     for number in range(20):
         add_file(tmp_path, "forecast_history", [ROWS["forecast_history"](number)])
